@@ -71,7 +71,7 @@ def rolling_woba_leaders(spark: SparkSession, source: Source, places: int = 10)
     """The best batters and pitchers on each opening day, by wOBA over the year before. Pitchers want it low."""
     workspace = Workspace(spark, source)
     year_before = f"explode(sequence(opening_day - {LONG_WINDOW}, opening_day - 1)) AS game_date"
-    calendar = broadcast_if_small(workspace.read("season_openers").selectExpr("season", year_before))
+    calendar = broadcast_if_small(workspace.read("season_openers").selectExpr("int(season) AS season", year_before))
     roles = "stack(2, 'batter', batter, 'pitcher', pitcher) AS (player_type, player)"
     rows = workspace.appearances.join(calendar, "game_date").selectExpr("season", "events", roles)
     players = tally(rows, ["season", "player_type", "player"], ["pa", "points"]).where(f"pa >= {MIN_SAMPLE}")

@@ -78,12 +78,13 @@ def prepare_plate_appearances(spark: SparkSession, source: Source) -> DataFrame:
     """Clean raw pitches into the 23-column table of plate appearances, written as CSV with the newest first."""
     workspace = Workspace(spark, source)
     pitches = workspace.pitches()
-    table, _ = run_together(
+    appearances = clean_pitches(pitches)
+    run_together(
         spark,
-        lambda: write_newest_first(clean_pitches(pitches), workspace.output_path("plate_appearances")),
+        lambda: write_newest_first(appearances, workspace.output_path("plate_appearances")),
         lambda: workspace.quarantine("undated_pitches").replace(undated_appearances(pitches)),
     )
-    return table.read()
+    return appearances
 
 
 def export_newest_first(spark: SparkSession, source: Source) -> DataFrame:
