@@ -1 +1,8 @@
 """Spark jobs that turn pitch logs into plate-appearance features and outcome predictions."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,26 +7,47 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# These change how a query runs, never its result. A job applies them where the session has no value of its own.
+QUERY_SETTINGS = {
+    # Join through a hash table, without sorting the wide side, wherever the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a hot key's partition even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let stages of the same shape, as in every batch and iteration, share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These only take effect when a session is created.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A feature table needs more generated classes than the default cache holds, and one class loader lets the
+    # batches of a stream reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_FOLDER_LOCK = Lock()
+
 
 def session_builder(app_name: str = "platewise") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def apply_query_settings(spark: SparkSession) -> None:
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """A folder of this process's own making, which goes away with the process."""
@@ -44,7 +65,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder().name
+    with _FOLDER_LOCK:
+        return _local_folder().name
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -64,13 +86,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of heavy per-row work.
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into a fixed number of tasks, ahead of work that far outweighs the rows' size.
+
+    Adaptive execution would go by that size alone, and merge the partitions into a few overloaded tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
+def spread(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that stem from a scan with too few splits, ahead of heavy per-row work.
 
-    A large input has more splits than the cluster has cores, and is returned without a shuffle.
+    A large input has splits enough, and its rows are returned without a shuffle.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from pathlib import Path
 from typing import Any
 
 
@@ -95,10 +94,3 @@ class JobConfig:
             "park_corrections": lambda entries: tuple(ParkCorrection(**entry) for entry in entries),
         }
         return cls(**{name: sections[name](value) if name in sections else value for name, value in settings.items()})
-
-    @classmethod
-    def from_file(cls, path: str) -> JobConfig:
-        """Read a YAML or JSON file on the submitting machine. This is the only use of PyYAML."""
-        import yaml
-
-        return cls.from_mapping(yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {})

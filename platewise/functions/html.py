@@ -40,5 +40,5 @@ def first_script_in_div(html: str, css_class: str) -> str:
 
 def assigned_records(script: str, variable: str) -> str:
     """The text of the one-line array of objects that a script assigns to a variable; empty if there is none."""
-    pattern = rf"var {re.escape(variable)} = (\[\{{[^\n]*\}}\])"
+    pattern = rf"var {re.escape(variable)} = (\[[^\n]*\}}\])"
     return f"regexp_extract({script}, {literal(pattern)}, 1)"

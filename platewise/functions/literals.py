@@ -19,7 +19,8 @@ def quoted(name: str) -> str:
 
 
 def is_in(column: str, values: Iterable[Value]) -> str:
-    return f"{column} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def recode(column: str, mapping: Mapping[Value, Value], otherwise: str = "NULL") -> str:

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from platewise.cluster import cut_lineage
-
-# Tasks are sent the code in this module, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from platewise.functions.literals import quoted
 
 # A block's widest activations should stay within the processor's cache.
 BLOCK_ROWS = 2048
@@ -23,15 +20,18 @@ BLOCK_ROWS = 2048
 # No task, and no final collection, adds up more partial sums than this.
 FAN_IN = 64
 
+# What a pass computes: named numbers and arrays, or further such mappings, that add up over blocks and tasks.
+Sums = dict[Hashable, Any]
+
 
 class Block(NamedTuple):
     inputs: np.ndarray
     labels: np.ndarray
-    held_out: np.ndarray
+    folds: np.ndarray
 
 
 def input_vector(features: Sequence[str]) -> str:
-    return f"cast(array({', '.join(features)}) AS array<double>) AS inputs"
+    return f"cast(array({', '.join(map(quoted, features))}) AS array<double>) AS inputs"
 
 
 def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -42,65 +42,71 @@ def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield rows, rows["inputs"].flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _as_row(**arrays: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+def add_up(parts: Iterable[Sums]) -> Sums:
+    """Add sums name by name, in double precision."""
+    totals: Sums = {}
+    for part in parts:
+        for name, value in part.items():
+            if isinstance(value, dict):
+                totals[name] = add_up([totals.get(name, {}), value])
+            else:
+                totals[name] = totals.get(name, 0.0) + np.asarray(value, np.float64)
+    return totals
+
+
+def _sums_as_row(sums: Sums) -> pa.RecordBatch:
+    return pa.record_batch({"sums": [pickle.dumps(sums)]})
 
 
 def _add_partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    partials = [np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"]]
-    if partials:
-        yield _as_row(sums=sum(partials))
+    yield _sums_as_row(add_up(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["sums"]))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[Block]:
+    for batch in batches:
+        for inputs, labels, folds in zip(*batch.columns):
+            labels, folds = np.frombuffer(labels.as_buffer(), np.int32), np.frombuffer(folds.as_buffer(), np.int32)
+            yield Block(np.frombuffer(inputs.as_buffer(), dtype).reshape(len(labels), -1), labels, folds)
 
 
 class RowBlocks:
     """Labelled rows, converted to matrices once and checkpointed. Later passes only copy bytes.
 
-    ``held_out`` is a SQL condition that marks validation rows. ``encode`` is applied to each matrix on the way in.
+    ``fold`` is SQL for a whole number by which passes can tell rows apart, such as the season. ``encode`` is applied
+    to each matrix on the way in.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         features: Sequence[str],
-        held_out: str = "false",
-        dtype: type = np.float64,
+        fold: str = "0",
         encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, inputs in matrices(batches):
-                labels, marks = block["label"].to_numpy(), block["held_out"].to_numpy(zero_copy_only=False)
-                yield _as_row(inputs=encode(inputs).astype(dtype, copy=False), labels=labels, held_out=marks)
+            for part, inputs in matrices(batches):
+                block = Block(encode(inputs), part["label"].to_numpy(), part["fold"].to_numpy())
+                yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
-        vectors = rows.selectExpr(input_vector(features), "cast(label AS tinyint) AS label", f"{held_out} AS held_out")
-        self._dtype = dtype
-        self._blocks = cut_lineage(vectors.mapInArrow(pack, "inputs binary, labels binary, held_out binary"))
+        vectors = rows.selectExpr(input_vector(features), "int(label) AS label", f"int({fold}) AS fold")
+        self._blocks = cut_lineage(vectors.mapInArrow(pack, "inputs binary, labels binary, folds binary"))
         self._partitions = self._blocks.rdd.getNumPartitions()
+        self._empty = Block(encode(np.empty((0, len(features)))), np.empty(0, np.int32), np.empty(0, np.int32))
 
-    def total(self, summarise: Callable[[Iterator[Block]], Sequence[np.ndarray]]) -> list[np.ndarray]:
-        """Call ``summarise`` on each partition's blocks, and add up the arrays it returns in a tree of tasks.
-
-        Given no blocks, ``summarise`` must return zeros of the same shapes.
-        """
-        dtype = self._dtype
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-            for batch in batches:
-                for cells in zip(*batch.columns):
-                    inputs, labels, marks = map(np.frombuffer, (c.as_buffer() for c in cells), (dtype, np.int8, bool))
-                    yield Block(inputs.reshape(len(labels), -1), labels, marks)
+    def sum_over_partitions(self, summarise: Callable[[Iterable[Block]], Sums]) -> Sums:
+        """One pass: call ``summarise`` on each partition's blocks, and add up the results in a tree of tasks."""
+        dtype = self._empty.inputs.dtype
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_row(sums=np.concatenate([np.ravel(a) for a in summarise(unpack(batches))], dtype=np.float64))
+            yield _sums_as_row(summarise(_unpack(batches, dtype)))
 
         partials, count = self._blocks.mapInArrow(partial_sums, "sums binary"), self._partitions
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             partials = partials.repartition(count).mapInArrow(_add_partial_sums, "sums binary")
-        zeros = summarise(iter(()))
-        ends = np.cumsum([np.size(array) for array in zeros])
-        sums = sum((np.frombuffer(row.sums) for row in partials.collect()), np.zeros(ends[-1]))
-        return [part.reshape(np.shape(array)) for part, array in zip(np.split(sums, ends[:-1]), zeros)]
-
-    def sum_of(self, measure: Callable[[Block], np.ndarray], *shape: int) -> np.ndarray:
-        """Add up an array of the given shape that ``measure`` computes for each block."""
-        return self.total(lambda blocks: [sum(map(measure, blocks), np.zeros(shape))])[0]
+        # Starting from an empty block gives zeros of the right shapes where there are no rows at all.
+        return add_up([summarise([self._empty]), *(pickle.loads(row.sums) for row in partials.collect())])
+
+    def sum_over_blocks(self, measure: Callable[[Block], Sums]) -> Sums:
+        """One pass: add up what ``measure`` computes for each block."""
+        return self.sum_over_partitions(lambda blocks: add_up(map(measure, blocks)))

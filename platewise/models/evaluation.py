@@ -3,45 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.models.blocks import Block, RowBlocks
-from platewise.models.network import Network, scorecard
+from platewise.models.blocks import Block, RowBlocks, Sums
+from platewise.models.network import Network, loss_and_accuracy, scorecard
 from platewise.models.scoring import check_fits
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate
 from platewise.vocabulary import OUTCOMES
 
 
-class Quality(NamedTuple):
-    """Mean negative log-likelihood and accuracy. A model has learnt something if its loss is below ``entropy``."""
-
-    rows: int
-    entropy: float | None
-    loss: float | None
-    accuracy: float | None
-
-
-def entropy(label_counts: Sequence[float]) -> float | None:
-    """The loss of a model that knows nothing but the label shares."""
-    shares = np.array([count for count in label_counts if count]) / (sum(label_counts) or 1)
-    return float(-shares @ np.log(shares)) if len(shares) else None
-
-
-def quality(scored: DataFrame, floor: float = 1e-15) -> Quality:
-    """The measures over all rows, with probabilities raised to at least ``floor``."""
-    loss = f"-sum(greatest(logp[label], ln({floor}D)))"
-    totals = {"n": "count(*)", "loss": loss, "right": "count_if(predicted = label)"}
-    labels = aggregate(scored, ["label"], **totals).collect()
-    if not labels:
-        return Quality(0, None, None, None)
-    rows, loss, right = (sum(label[name] for label in labels) for name in totals)
-    return Quality(rows, entropy([label.n for label in labels]), loss / rows, right / rows)
-
-
 def quality_by_span(scored: DataFrame, span: str) -> DataFrame:
     """Loss and accuracy per value of a column, and overall in a row whose span is "all"."""
     return (
@@ -88,14 +61,12 @@ def blanked_quality(
     """Loss and accuracy on unscored feature rows, with each group of features in turn replaced by its means."""
     check_fits(network, features)
     blocks = RowBlocks(rows, features)
-    count, *sums = blocks.sum_of(lambda block: np.r_[len(block.labels), block.inputs.sum(axis=0)], len(features) + 1)
-    if not count:
-        return dict.fromkeys(groups, (None, None))
-    means = np.array(sums) / count
-    masks = [np.isin(features, list(names)) for names in groups.values()]
+    totals = blocks.sum_over_blocks(lambda block: {"rows": len(block.labels), "inputs": block.inputs.sum(axis=0)})
+    means = totals["inputs"] / max(totals["rows"], 1)
+    masks = {group: np.isin(features, list(names)) for group, names in groups.items()}
 
-    def scorecards(block: Block) -> np.ndarray:
-        return np.array([scorecard(network.logits(np.where(m, means, block.inputs)), block.labels) for m in masks])
+    def scorecards(block: Block) -> Sums:
+        blanked = {group: np.where(mask, means, block.inputs) for group, mask in masks.items()}
+        return {group: scorecard(network.logits(inputs), block.labels) for group, inputs in blanked.items()}
 
-    totals = blocks.sum_of(scorecards, len(groups), 3) / count
-    return {name: (float(loss), float(accuracy)) for name, (_, loss, accuracy) in zip(groups, totals)}
+    return {group: loss_and_accuracy(card) for group, card in blocks.sum_over_blocks(scorecards).items()}

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks are sent the code in this module, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A layer's weights, shaped (inputs, neurons), and its biases.
 Layer = tuple[np.ndarray, np.ndarray]
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    # NumPy reduces a few long columns several times faster than many short rows.
+    shifted = np.array(logits, order="F")
+    shifted -= shifted.max(axis=1, keepdims=True)
+    shifted -= np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    return shifted
+
+
+def scorecard(logits: np.ndarray, labels: np.ndarray, max_loss: float = np.inf) -> dict[str, float]:
+    """The number of ``rows``, their summed negative log-likelihood as ``loss``, and how many are predicted ``right``."""
+    losses = np.minimum(-log_softmax(logits)[np.arange(len(labels)), labels], max_loss)
+    return {"rows": len(labels), "loss": losses.sum(dtype=np.float64), "right": (logits.argmax(axis=1) == labels).sum()}
 
 
-def scorecard(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The number of rows, their summed negative log-likelihood and the number of right predictions."""
-    own = log_softmax(logits)[np.arange(len(labels)), labels]
-    return np.array([len(labels), -own.sum(dtype=np.float64), (logits.argmax(axis=1) == labels).sum()])
+def loss_and_accuracy(card: Mapping[str, float]) -> tuple[float | None, float | None]:
+    """The means of a ``scorecard``; None without rows."""
+    rows = card["rows"]
+    return (float(card["loss"] / rows), float(card["right"] / rows)) if rows else (None, None)
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,6 +49,7 @@ class Network:
 
     @property
     def layers(self) -> list[Layer]:
+        """Views into the parameter vector, where each layer's weights are followed by its biases."""
         layers, start = [], 0
         for inputs, neurons in pairwise(self.sizes):
             rows = self.parameters[start : start + (inputs + 1) * neurons].reshape(inputs + 1, neurons)
@@ -52,51 +57,42 @@ class Network:
             start += rows.size
         return layers
 
+    def with_parameters(self, parameters: np.ndarray) -> Network:
+        return Network(self.sizes, parameters)
+
     def activations(self, inputs: np.ndarray) -> list[np.ndarray]:
         """What enters each layer: the inputs, then every hidden layer's output."""
         values = [inputs]
         for weights, bias in self.layers[:-1]:
             hidden = values[-1] @ weights
             hidden += bias
-            values.append(np.maximum(hidden, 0, out=hidden))
+            values.append(np.maximum(hidden, np.zeros_like(bias), out=hidden))
         return values
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         weights, bias = self.layers[-1]
         return self.activations(inputs)[-1] @ weights + bias
 
-    def gradient(self, inputs: np.ndarray, labels: np.ndarray, dropout_mask: np.ndarray | float = 1.0) -> np.ndarray:
+    def gradient(self, inputs: np.ndarray, labels: np.ndarray, dropout_mask: np.ndarray | None = None) -> np.ndarray:
         """The gradient of the summed negative log-likelihood. The mask multiplies what enters the output layer."""
         layers, entering = self.layers, self.activations(inputs)
-        entering[-1] = entering[-1] * dropout_mask
+        if dropout_mask is not None:
+            entering[-1] = entering[-1] * dropout_mask
         error = np.exp(log_softmax(entering[-1] @ layers[-1][0] + layers[-1][1]))
         error[np.arange(len(labels)), labels] -= 1
-        gradients = []
-        for depth in reversed(range(len(layers))):
-            gradients.append((entering[depth].T @ error, error.sum(axis=0)))
+
+        slopes = self.with_parameters(np.empty_like(self.parameters))
+        for depth, (weight_slopes, bias_slopes) in reversed(list(enumerate(slopes.layers))):
+            np.matmul(entering[depth].T, error, out=weight_slopes)
+            error.sum(axis=0, out=bias_slopes)
             if depth:
-                error = (error @ layers[depth][0].T) * (entering[depth] > 0)
-                if depth == len(layers) - 1:
+                error = error @ layers[depth][0].T
+                error *= entering[depth] > 0
+                if dropout_mask is not None and depth == len(layers) - 1:
                     error *= dropout_mask
-        return Network.of(gradients[::-1]).parameters
+        return slopes.parameters
 
     def for_unscaled_inputs(self, mean: np.ndarray, scale: np.ndarray) -> Network:
         """Fold the standardisation (x - mean) / scale into the first layer, in double precision."""
         (weights, bias), *others = self.layers
         return Network.of([(weights / scale[:, None], bias - (mean / scale) @ weights), *others])
-
-
-class Adam:
-    """Adam steps (Kingma and Ba, 2015) on a parameter vector, in place."""
-
-    def __init__(self, parameters: np.ndarray, learning_rate: float):
-        self.parameters, self.learning_rate = parameters, learning_rate
-        self.mean, self.mean_square = np.zeros_like(parameters), np.zeros_like(parameters)
-        self.steps = 0
-
-    def step(self, gradient: np.ndarray) -> None:
-        self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.mean_square += 0.001 * (gradient * gradient - self.mean_square)
-        rate = self.learning_rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self.parameters -= rate * self.mean / (np.sqrt(self.mean_square) + 1e-8)

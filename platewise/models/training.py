@@ -1,32 +1,25 @@
-"""Data-parallel training of outcome networks.
-
-In each epoch every task starts from the same weights and runs mini-batch Adam over its own shuffled share of the
-rows. The results are then averaged by row count (McMahan and others, "Communication-Efficient Learning of Deep
-Networks from Decentralized Data", 2017). An epoch is one ordinary Spark job, so a lost task is simply run again.
-"""
+"""Fitting outcome models. However many are asked for at once, they share each pass over the rows."""
 
 from __future__ import annotations
 
 import logging
-import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.config import TrainingSettings
-from platewise.models.blocks import Block, RowBlocks
-from platewise.models.network import Adam, Network, scorecard
+from platewise.functions.literals import quoted
+from platewise.models.averaging import AveragingLearner
+from platewise.models.blocks import Block, RowBlocks, Sums
+from platewise.models.census import Census, Examples
+from platewise.models.linear import LinearLearner
+from platewise.models.network import Network, loss_and_accuracy
 from platewise.schemas import PITCH_KEY
-from platewise.vocabulary import OUTCOMES
-
-# Tasks are sent the code in this module, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
@@ -35,126 +28,118 @@ METRICS = ("train_loss", "train_acc", "val_loss", "val_acc")
 
 @dataclass(frozen=True)
 class Design:
-    """A network to train: the columns it takes and the sizes of its hidden layers."""
+    """A model to fit: its features, the sizes of its hidden layers (none for a linear model) and its rows.
+
+    It is trained on the folds up to ``last_training_fold``, and validated on the later ones up to
+    ``last_validation_fold``, by default all. Validation rows influence neither the weights nor the input scaling.
+    """
 
     features: Sequence[str]
-    hidden_layers: Sequence[int]
+    hidden_layers: Sequence[int] = ()
+    last_training_fold: int = 0
+    last_validation_fold: int | None = None
 
 
 @dataclass(frozen=True)
-class TrainedNetwork:
-    """A network that takes unscaled features, with each of ``METRICS`` after every epoch.
-
-    ``label_counts`` has a row for the training side and one for the validation side. A side without rows has None
-    for its metrics.
-    """
+class FittedModel:
+    """A network that takes unscaled features, with each of ``METRICS`` after every epoch; None for an empty side."""
 
     design: Design
     network: Network
+    census: Census
     history: dict[str, list[float | None]]
-    label_counts: np.ndarray
 
     @property
-    def side_sizes(self) -> list[int]:
-        return [int(count) for count in self.label_counts.sum(axis=1)]
+    def val_loss(self) -> float | None:
+        return self.history["val_loss"][-1]
+
+    @property
+    def val_acc(self) -> float | None:
+        return self.history["val_acc"][-1]
 
 
-def _describe(blocks: Iterator[Block], width: int) -> list[np.ndarray]:
-    """Label counts of both sides, and the sums and summed squares of the training inputs."""
-    label_counts, moments = np.zeros((2, len(OUTCOMES))), np.zeros((2, width))
-    for inputs, labels, held_out in blocks:
-        np.add.at(label_counts, (held_out.astype(int), labels), 1)
-        training = inputs[~held_out].astype(np.float64)
-        moments += training.sum(axis=0), np.square(training).sum(axis=0)
-    return [label_counts, moments]
+class Worker(Protocol):
+    """What a learner runs in each task of a pass. It is given standardised inputs, block by block."""
 
+    def take(self, training: Examples, validation: Examples) -> None: ...
 
-def _initial_network(design: Design, label_counts: np.ndarray, seed: int) -> Network:
-    """Random hidden layers under an output layer that predicts the smoothed label shares."""
-    random = np.random.default_rng(seed)
-    sizes = (len(design.features), *design.hidden_layers)
-    hidden = [(random.normal(0, (2 / n_in) ** 0.5, (n_in, n_out)), np.zeros(n_out)) for n_in, n_out in pairwise(sizes)]
-    output = (np.zeros((sizes[-1], len(OUTCOMES))), np.log((label_counts + 1) / (label_counts + 1).sum()))
-    return Network.of([*hidden, output])
+    def sums(self) -> Sums: ...
 
 
 @dataclass(frozen=True)
-class _Pass:
-    """One task's work: score the networks as they arrive and, with a learning rate, train a copy of each."""
-
-    networks: Sequence[Network]
-    input_positions: Sequence[Sequence[int]]
-    mean: np.ndarray
-    scale: np.ndarray
-    learning_rate: float
-    batch_size: int
-    dropout: float
-    seed: Sequence[int]
-
-    def __call__(self, blocks: Iterator[Block]) -> list[np.ndarray]:
-        """The scorecards by network and side, then each network's change times the number of training rows."""
-        task = TaskContext.get()
-        randoms = [np.random.default_rng([*self.seed, task.partitionId() if task else 0]) for _ in self.networks]
-        arrived = [Network(network.sizes, network.parameters.astype(np.float32)) for network in self.networks]
-        optimisers = [Adam(network.parameters.copy(), self.learning_rate) for network in arrived]
-        scorecards = np.zeros((len(arrived), 2, 3))
-        for block in blocks:
-            scaled = ((block.inputs - self.mean) / self.scale).astype(np.float32)
-            sides = [(scaled[side], block.labels[side]) for side in (~block.held_out, block.held_out)]
-            for i, (network, positions) in enumerate(zip(arrived, self.input_positions)):
-                own = [(inputs.take(positions, axis=1), labels) for inputs, labels in sides]
-                scorecards[i] += [scorecard(network.logits(inputs), labels) for inputs, labels in own]
-                if self.learning_rate:
-                    self._descend(network.sizes, optimisers[i], *own[0], randoms[i])
-        training_rows = scorecards[0, 0, 0]
-        return [scorecards, *(training_rows * (o.parameters - n.parameters) for o, n in zip(optimisers, arrived))]
-
-    def _descend(
-        self, sizes: tuple, optimiser: Adam, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator
-    ) -> None:
-        network = Network(sizes, optimiser.parameters)
-        kept_share = 1 - self.dropout if len(sizes) > 2 else 1.0
-        order = random.permutation(len(labels))
-        for start in range(0, len(order), self.batch_size):
-            batch = order[start : start + self.batch_size]
-            mask = (random.random((len(batch), sizes[-2]), np.float32) < kept_share) / np.float32(kept_share)
-            optimiser.step(network.gradient(inputs[batch], labels[batch], mask) / self.batch_size)
-
-
-def train_networks(
-    rows: DataFrame, held_out: str, designs: Sequence[Design], settings: TrainingSettings, seed: int
-) -> list[TrainedNetwork]:
-    """Train all designs in the same passes over the rows, which need a ``label`` and must have no null feature.
-
-    Rows that meet the SQL condition ``held_out`` are measured after every epoch, but influence neither the weights
-    nor the scaling of the inputs.
+class _View:
+    """How one design sees a block: which columns it takes, how they are scaled, and which rows are on which side."""
+
+    design: Design
+    columns: Sequence[int]
+    mean: np.ndarray | float = 0.0
+    scale: np.ndarray | float = 1.0
+
+    def sides(self, block: Block) -> tuple[Examples, Examples]:
+        takes_all = list(self.columns) == list(range(block.inputs.shape[1]))
+        inputs = (block.inputs if takes_all else block.inputs.take(self.columns, axis=1)) - np.float32(self.mean)
+        inputs *= np.float32(1 / self.scale)
+        trains = block.folds <= self.design.last_training_fold
+        validates = ~trains
+        if self.design.last_validation_fold is not None:
+            validates &= block.folds <= self.design.last_validation_fold
+        return Examples(inputs[trains], block.labels[trains]), Examples(inputs[validates], block.labels[validates])
+
+
+def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
+    """Make each partition a random sample of the rows, in random order. Copies of a row are dealt out like any other.
+
+    ``rand`` goes by a row's position, so positions are fixed by a sort first. A repeated task could otherwise draw
+    differently, and rows would be lost or doubled.
     """
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*PITCH_KEY), F.xxhash64("*"))
+    return in_fixed_order.withColumn("_draw", F.rand(seed)).hint("rebalance", "_draw").sortWithinPartitions("_draw")
+
+
+def _take_census(views: Sequence[_View], block: Block) -> Sums:
+    return {number: Census.of_block(*view.sides(block)) for number, view in enumerate(views)}
+
+
+def _run_workers(views: Sequence[_View], starters: Mapping[int, Callable[[], Worker]], blocks: Iterable[Block]) -> Sums:
+    workers = {number: start() for number, start in starters.items()}
+    for block in blocks:
+        for number, worker in workers.items():
+            worker.take(*views[number].sides(block))
+    return {number: worker.sums() for number, worker in workers.items()}
+
+
+def _history(scorecards: Sequence[tuple[Sums, Sums]]) -> dict[str, list[float | None]]:
+    epochs = [(*loss_and_accuracy(training), *loss_and_accuracy(validation)) for training, validation in scorecards]
+    return {metric: list(values) for metric, values in zip(METRICS, zip(*epochs))}
+
+
+def fit_models(
+    rows: DataFrame, fold: str, designs: Sequence[Design], settings: TrainingSettings, seed: int
+) -> list[FittedModel]:
+    """Fit each design to rows that have a ``label`` and no null feature. ``fold`` is SQL for a row's fold number."""
+    if not designs:
+        return []
     features = list(dict.fromkeys(name for design in designs for name in design.features))
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(f"shuffle {seed}"), *PITCH_KEY))
-    blocks = RowBlocks(drawn.hint("rebalance", "_draw").sortWithinPartitions("_draw"), features, held_out, np.float32)
-
-    label_counts, moments = blocks.total(partial(_describe, width=len(features)))
-    training_rows = max(label_counts[0].sum(), 1)
-    mean, mean_square = moments / training_rows
-    variance = mean_square - mean**2
-    scale = np.sqrt(np.where(variance > 1e-10 * mean_square, variance, 1))
-
-    positions = [[features.index(name) for name in design.features] for design in designs]
-    networks = [_initial_network(design, label_counts[0], seed) for design in designs]
-    histories = [{metric: [] for metric in METRICS} for _ in designs]
-    # Each pass measures the epoch before it, so the last one only measures.
-    for done in range(settings.epochs + 1):
-        rate = settings.learning_rate if done < settings.epochs else 0.0
-        work = _Pass(networks, positions, mean, scale, rate, settings.batch_size, settings.dropout, (seed, done))
-        scorecards, *changes = blocks.total(work)
-        networks = [Network(n.sizes, n.parameters + change / training_rows) for n, change in zip(networks, changes)]
-        if done:
-            for history, sides in zip(histories, scorecards):
-                values = [float(total / count) if count else None for count, *totals in sides for total in totals]
-                for metric, value in zip(METRICS, values):
-                    history[metric].append(value)
-                log.info("epoch %d: %s", done, dict(zip(METRICS, values)))
+    rows = rows.selectExpr(*PITCH_KEY, *map(quoted, features), "label", f"{fold} AS fold")
+    if any(design.hidden_layers for design in designs):
+        rows = _shuffled(rows, seed)
+    blocks = RowBlocks(rows, features, "fold", encode=lambda inputs: inputs.astype(np.float32))
+
+    views = [_View(design, [features.index(name) for name in design.features]) for design in designs]
+    censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
+    views = [replace(view, mean=census.mean, scale=census.scale) for view, census in zip(views, censuses)]
+    learners = [
+        AveragingLearner(census, design.hidden_layers, settings, seed) if design.hidden_layers else LinearLearner(census)
+        for design, census in zip(designs, censuses)
+    ]
+    while starters := {number: learner.next_pass() for number, learner in enumerate(learners) if not learner.finished}:
+        log.info("passing over the rows for %d of %d models", len(starters), len(learners))
+        for number, sums in blocks.sum_over_partitions(partial(_run_workers, views, starters)).items():
+            learners[number].absorb(sums)
+
     return [
-        TrainedNetwork(design, network.for_unscaled_inputs(mean[taken], scale[taken]), history, label_counts)
-        for design, network, taken, history in zip(designs, networks, positions, histories)
+        FittedModel(
+            design, learner.network.for_unscaled_inputs(census.mean, census.scale), census, _history(learner.scorecards)
+        )
+        for design, census, learner in zip(designs, censuses, learners)
     ]

@@ -10,14 +10,17 @@ from platewise.functions.literals import is_in, quoted
 from platewise.functions.numbers import measured
 from platewise.functions.outcomes import is_listed_event, outcome_code
 from platewise.functions.parsing import calendar_day
+from platewise.operators.grouping import count_copies
 from platewise.operators.joins import broadcast_if_small
-from platewise.operators.ordering import count_copies
-from platewise.schemas import APPEARANCES, MEASUREMENT_GROUPS
+from platewise.schemas import APPEARANCES, MEASUREMENT_GROUPS, PITCH_FILE_KEY
 from platewise.vocabulary import OUTCOMES
 
 RUNNERS = ("on_1b", "on_2b", "on_3b")
 MAX_PLAUSIBLE_SPEED = 130
 
+# The columns of a raw pitch that cleaning reads, and those that say where the row came from.
+RAW_COLUMNS = (*APPEARANCES.names, *PITCH_FILE_KEY, "fetched_at")
+
 _ENDS_A_TURN = is_listed_event("events")
 _DAY = calendar_day("game_date")
 
@@ -55,8 +58,9 @@ def clean_pitches(pitches: DataFrame, *carried: str) -> DataFrame:
 
 
 def undated_appearances(pitches: DataFrame) -> DataFrame:
-    """The raw rows that ``clean_pitches`` rejects only for their date, with a ``reason``."""
-    return pitches.where(f"{_ENDS_A_TURN} AND {_DAY} IS NULL").selectExpr("*", "'bad_date' AS reason")
+    """The rows that ``clean_pitches`` rejects only for their date: their ``RAW_COLUMNS`` and a ``reason``."""
+    columns = [name for name in RAW_COLUMNS if name in pitches.columns]
+    return pitches.where(f"{_ENDS_A_TURN} AND {_DAY} IS NULL").selectExpr(*columns, "'bad_date' AS reason")
 
 
 def group_measurements(pitches: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platewise.functions.numbers import measured
 from platewise.functions.outcomes import points_as_weight, woba_points
+from platewise.operators.grouping import aggregate
 from platewise.vocabulary import OPPOSING_HAND, OUTCOME_OF_STAT
 
 # Added to the divisor of rolling rates, so that an empty window gives 0.
@@ -31,11 +31,6 @@ RATIOS = {
 MAXIMA = ("ev_max", "last_date")
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], **results: str) -> DataFrame:
-    """Group by the key columns and compute one named SQL aggregate per keyword."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in results.items()))
-
-
 def counter_definitions(role: str = "batter") -> dict[str, str]:
     """The SQL aggregate behind each counter."""
     hand, points, speed = OPPOSING_HAND[role], woba_points("events"), measured("launch_speed")

@@ -6,26 +6,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from platewise.cluster import share_out
 from platewise.config import DateRange
 from platewise.functions.literals import literal
-from platewise.operators.counters import EPSILON, aggregate, combine, counters_for, statistic, tally
+from platewise.operators.counters import EPSILON, combine, counters_for, statistic, tally
+from platewise.operators.grouping import aggregate
 from platewise.operators.rolling import in_range, with_trailing_totals
 
 
-def _by_player(sparse: DataFrame, role: str) -> DataFrame:
-    """Fix the number of tasks. Adaptive execution would size them by the sparse rows, not by what they expand to."""
-    spark = sparse.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return sparse.repartition(tasks, role)
-
-
 def _with_marked_days(daily: DataFrame, role: str, days: DateRange, *marks: str) -> DataFrame:
     """The counters of the days in range, plus a row of null counters on each marked day that has none."""
     counters = [name for name in daily.columns if name not in (role, "game_date")]
     dated = daily.selectExpr("*", f"posexplode(array(game_date, {', '.join(marks)})) AS (mark, day)")
     kept = (f"if(mark = 0 AND {in_range(days)}, {name}, NULL) AS {name}" for name in counters)
     rows = dated.selectExpr(role, "day", *kept).withColumnRenamed("day", "game_date").where(in_range(days))
-    return combine(_by_player(rows, role), [role, "game_date"])
+    return combine(share_out(rows, role), [role, "game_date"])
 
 
 def _days_until_next_row(role: str, days: DateRange) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from platewise.functions import csv_text
 from platewise.functions.literals import literal, quoted, recode
 from platewise.functions.parsing import decimal_number, whole_number
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate
 from platewise.schemas import PITCH_FILE, PITCH_FILE_HEADER, PITCH_FILE_KEY
 
 ORIGIN = ("download_id", "request_id", "attempt", *PITCH_FILE_KEY)

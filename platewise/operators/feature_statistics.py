@@ -7,10 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from platewise.functions.literals import literal
-from platewise.operators.counters import aggregate
-from platewise.operators.sketches import approximate_quantiles
+from platewise.operators.grouping import aggregate
+from platewise.operators.sketches import named_estimates
 from platewise.vocabulary import OUTCOMES
 
+# A KLL sketch of this size misses a quantile's rank by about 0.1% of the rows.
+SKETCH_SIZE = 1024
+
 
 def _values(rows: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
     values = f"cast(array({', '.join(features)}) AS array<double>)"
@@ -35,9 +38,23 @@ def profile_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def feature_quantiles(rows: DataFrame, by: str, features: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Approximate quantiles of each feature per value of ``by``."""
-    estimates = approximate_quantiles(_values(rows, features, by), [by, "feature_index"], "x", quantiles)
-    return estimates.selectExpr(by, f"{_text_array(features)}[feature_index] AS feature", "value_count", *quantiles)
+    """Approximate quantiles of each feature per value of ``by``.
+
+    A task holds all its sketches at once. ``percentile_approx`` would buffer 50,000 values for each of them.
+    """
+    sketches = ", ".join(
+        f"struct({literal(name)} AS feature, count({name}) AS value_count, "
+        f"kll_sketch_agg_double(double({name}), {SKETCH_SIZE}) AS sketch)"
+        for name in features
+    )
+    ranks = ", ".join(f"{rank}D" for rank in quantiles.values())
+    return (
+        aggregate(rows, [by], sketches=f"array({sketches})")
+        .selectExpr(by, "inline(sketches)")
+        .where("value_count > 0")
+        .selectExpr("*", f"kll_sketch_get_quantile_double(sketch, array({ranks})) AS estimates")
+        .selectExpr(by, "feature", "value_count", *named_estimates(quantiles))
+    )
 
 
 def outcome_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:

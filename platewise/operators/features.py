@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,13 @@ def with_opening_day(rows: DataFrame, openers: DataFrame) -> DataFrame:
     return rows.join(calendar, F.expr("year(game_date) = _season"), "left").drop("_season")
 
 
+class Sifted(NamedTuple):
+    """The rows that can get features, and the others as they came, with a ``reason``."""
+
+    usable: DataFrame
+    rejected: DataFrame
+
+
 class Situation:
     """The features that need no history: game state and, if park factors are given, the ballpark.
 
@@ -66,8 +74,8 @@ class Situation:
             lambda: None if park_factors is None else park_lookup(park_factors),
         )
 
-    def sift(self, rows: DataFrame, allow_nulls: bool = True) -> tuple[DataFrame, DataFrame]:
-        """The usable rows with these features, and the rejected rows as they came, with a ``reason``.
+    def sift(self, rows: DataFrame, allow_nulls: bool = True) -> Sifted:
+        """Add these features to the rows that can have them, and set the others aside.
 
         A row is rejected for a null ``label``, for lacking park factors, or, unless nulls are allowed, for a null
         feature. In usable rows the three runner ids give way to flags of the same names.
@@ -83,7 +91,7 @@ class Situation:
         failures = " ".join(f"WHEN NOT {all_present(values)} THEN '{reason}'" for reason, values in required.items())
         usable = looked_up.where(is_usable).withColumns({name: F.expr(sql) for name, sql in GAME_STATE.items()})
         rejected = looked_up.where(f"NOT ({is_usable})").selectExpr(*rows.columns, f"CASE {failures} END AS reason")
-        return usable.drop("opening_day"), rejected
+        return Sifted(usable.drop("opening_day"), rejected)
 
 
 def all_present(values: Iterable[str]) -> str:

@@ -1,59 +1,68 @@
 """Positions in a sorted order, for groups of any size.
 
-A plain window sorts a whole group in one task. Here repeated rows are first folded into a count, the order is cut
-into ranges, and each range is numbered on its own and then shifted by the sizes of the ranges before it.
+A plain window sorts a whole group in one task. Here the order is cut into pieces that tasks number on their own,
+and each piece is then shifted by the sizes of the pieces before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platewise.cluster import cut_lineage
-from platewise.operators.joins import look_up
+from platewise.operators.grouping import ROWS_PER_SLICE, aggregate
+from platewise.operators.joins import broadcast_if_small
 
-ROWS_PER_SLICE = 100_000
 
+def sort_across_partitions(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """A total sort in which ties are split by the partition they came from, so that no task gets all copies of a row."""
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
+def _as_one_key(group: Sequence[str]) -> Column:
+    """The group's columns as a join key that also matches nulls, and that exists even if there are no columns."""
+    return F.struct(F.lit(True).alias("_any"), *group)
 
-def expand_copies(counted: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Undo ``count_copies``, with ``copy`` counting from 0. A large group is shared out among tasks in slices."""
-    few = counted.where(f"copies <= {rows_per_slice}").selectExpr("*", "0L AS _first")
-    many = (
-        counted.where(f"copies > {rows_per_slice}")
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {rows_per_slice}L)) AS _first")
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_first")
-    )
-    copy = f"explode(sequence(_first, least(_first + {rows_per_slice}, copies) - 1)) AS copy"
-    return few.unionByName(many).selectExpr("*", copy).drop("copies", "_first")
 
+def _total_before(column: str, window: WindowSpec) -> Column:
+    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
-def with_rows_before(counted: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``rows_before`` to the result of ``count_copies``: how many rows of the group come earlier in the order."""
-    # Range bounds come from a sample, so they are fixed by a checkpoint before two branches rely on them.
-    ranges = cut_lineage(counted.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    ranges = ranges.withColumn("_group", F.struct(*group))
 
-    def earlier_copies(window: Window) -> F.Column:
-        return F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("copies")
+def _shifts(sizes: DataFrame) -> DataFrame:
+    """Add to each ``_group`` and ``_piece`` the summed ``_size`` of the group's earlier pieces."""
+    earlier = _total_before("_size", Window.partitionBy("_group").orderBy("_piece"))
+    return broadcast_if_small(sizes.withColumn("_shift", earlier))
+
 
-    sizes = ranges.groupBy("_group", "_range").agg(F.sum("copies").alias("copies"))
-    shifts = sizes.withColumn("_shift", earlier_copies(Window.partitionBy("_group").orderBy("_range"))).drop("copies")
-    local = ranges.withColumn("_local", earlier_copies(Window.partitionBy("_group", "_range").orderBy(*order)))
-    shifted = look_up(local, shifts, ["_group", "_range"])
-    return shifted.select(*counted.columns, F.expr("_shift + _local AS rows_before"))
+def number_sorted_rows(rows: DataFrame, group: Sequence[str], piece: Column, name: str) -> DataFrame:
+    """Add each row's place in its group, from 1, to rows that lie in order already.
+
+    ``piece`` says which part of the order a row lies in, such as its file. Pieces must sort like their rows, and
+    each must be read by a single task.
+    """
+    # Positions depend on how Spark happens to cut the input, so a checkpoint fixes them before two branches use them.
+    located = cut_lineage(rows.withColumns({"_piece": piece, "_position": F.monotonically_increasing_id()}))
+    located = located.withColumn("_group", _as_one_key(group))
+    shifts = _shifts(aggregate(located, ["_group", "_piece"], _size="count(*)", _first="min(_position)"))
+    place = F.expr("_shift + _position - _first + 1").alias(name)
+    return located.join(shifts, ["_group", "_piece"]).select(*rows.columns, place)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's place in its group, from 1. Repeated rows take consecutive places."""
-    placed = expand_copies(with_rows_before(count_copies(rows), group, order))
-    return placed.select(*rows.columns, F.expr("rows_before + copy + 1").alias(name))
+    return number_sorted_rows(sort_across_partitions(rows, *group, *order), group, F.spark_partition_id(), name)
+
+
+def with_rows_before(counted: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``rows_before`` to the result of ``count_copies``: how many rows of the group come earlier in the order."""
+    pieces = cut_lineage(counted.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id()))
+    pieces = pieces.withColumn("_group", _as_one_key(group))
+    shifts = _shifts(aggregate(pieces, ["_group", "_piece"], _size="sum(copies)"))
+    within_piece = _total_before("copies", Window.partitionBy("_group", "_piece").orderBy(*order))
+    rows_before = (F.col("_shift") + within_piece).alias("rows_before")
+    return pieces.join(shifts, ["_group", "_piece"]).select(*counted.columns, rows_before)
 
 
 def moving_mean(
@@ -75,9 +84,3 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int, descending: bo
     """The first rows of an order, with their ``place`` from 1. Each task keeps only ``count`` candidates."""
     keys = [F.desc(name) if descending else F.asc(name) for name in order]
     return rows.orderBy(*keys).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*keys)))
-
-
-def sort_descending(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort across partitions for export. Ties are split by where they came from, so no task gets all copies."""
-    keys = [*map(F.desc, order), "_source"]
-    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*keys).drop("_source")

@@ -11,7 +11,7 @@ from platewise.config import ParkCorrection
 from platewise.functions.html import assigned_records, first_script_in_div
 from platewise.functions.literals import literal
 from platewise.functions.parsing import json_value, whole_number
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate
 from platewise.operators.joins import broadcast_if_small
 from platewise.vocabulary import NEUTRAL_PARK_FACTOR, PARK_STATS, UNKNOWN_TEAM
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -10,18 +9,15 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from platewise.cluster import share_out
 from platewise.functions.literals import is_in
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate
 from platewise.vocabulary import WOBA_WEIGHTS
 
-# Tasks are sent the code in this module, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @dataclass(frozen=True)
 class PlayerStatistic:
@@ -46,7 +42,8 @@ def apply_per_player(appearances: DataFrame, role: str, statistic: PlayerStatist
         row = {**values, role: days[role][0].as_py()}
         return pa.table({name: [row[name]] for name in arrow_schema.names}, arrow_schema)
 
-    return aggregate(appearances, [role, "game_date"], **statistic.daily).groupBy(role).applyInArrow(one_player, schema)
+    daily = aggregate(appearances, [role, "game_date"], **statistic.daily)
+    return share_out(daily, role).groupBy(role).applyInArrow(one_player, schema)
 
 
 def _longest_on_base_streak(days: pd.DataFrame) -> dict[str, Any]:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from platewise.functions.literals import literal, quoted
 from platewise.functions.numbers import measured
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate, count_copies
 from platewise.operators.joins import look_up
-from platewise.operators.ordering import count_copies, with_rows_before
+from platewise.operators.ordering import with_rows_before
 
 
 def append_by_name(*tables: DataFrame) -> DataFrame:

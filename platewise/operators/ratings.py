@@ -12,15 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from platewise.cluster import cut_lineage, run_together
+from platewise.cluster import cut_lineage
 from platewise.functions.outcomes import points_as_weight
-from platewise.operators.counters import aggregate, tally
+from platewise.operators.counters import tally
+from platewise.operators.grouping import aggregate
 from platewise.operators.head_to_head import PAIR
+from platewise.operators.joins import MAX_BROADCAST_ROWS
 
-_BATTER = ["game_year", "batter"]
+_OPPONENT = {"batter": "pitcher", "pitcher": "batter"}
 _PITCHER = ["game_year", "pitcher"]
+_MEAN_WEIGHT = f"{points_as_weight('sum(points)')} / sum(pa)"
+
+# A player's effect, given what ``_Equations.totals`` found the opponents' effects to add up to.
+_OWN_EFFECT = "(excess - faced) / divisor"
 
 
 def _by_season(values: Mapping[int, float]) -> str:
@@ -28,51 +35,64 @@ def _by_season(values: Mapping[int, float]) -> str:
     return f"cast(map({entries}) AS map<int, double>)[game_year]"
 
 
-def _sum_over_opponents(pairs: DataFrame, opponents: DataFrame, opponent: list[str], player: list[str]) -> DataFrame:
-    """Per player, ``faced``: the opponents' ``value`` summed over all the player's appearances."""
-    return aggregate(pairs.join(opponents, opponent), player, faced="sum(pa * value)")
+def _step_and_momentum(season: Row) -> tuple[float, float]:
+    """How far to go along the search direction, and how much of it to keep in the next one."""
+    if season.norm <= 0 or season.curvature <= 0:
+        return 0.0, 0.0
+    step = season.norm / season.curvature
+    next_norm = season.norm - 2 * step * season.overlap + step**2 * season.change_norm
+    return step, max(next_norm, 0.0) / season.norm
 
 
-class _System:
+class _Equations:
     """The equations of one table of appearances, all seasons side by side."""
 
     def __init__(self, appearances: DataFrame, prior_pa: float):
         self.prior_pa = prior_pa
-        self.pairs = cut_lineage(tally(appearances, ["game_year", *PAIR], ["pa", "points"]))
-        totals = {"pa": "sum(pa)", "weight": points_as_weight("sum(points)")}
-        seasons = aggregate(self.pairs, ["game_year"], **totals).collect()
-        self.league_mean = _by_season({season.game_year: season.weight / season.pa for season in seasons})
-        terms = (f"weight - pa * {self.league_mean} AS excess", f"pa + {prior_pa}D AS divisor")
-        self.batters, self.pitchers = run_together(
-            appearances.sparkSession,
-            lambda: cut_lineage(aggregate(self.pairs, _BATTER, **totals).selectExpr("*", *terms)),
-            lambda: cut_lineage(aggregate(self.pairs, _PITCHER, **totals).selectExpr("*", *terms)),
+        self._pairs = cut_lineage(tally(appearances, ["game_year", *PAIR], ["pa", "points"]))
+        seasons = aggregate(
+            self._pairs,
+            ["game_year"],
+            mean=_MEAN_WEIGHT,
+            players="greatest(count(DISTINCT batter), count(DISTINCT pitcher))",
+        ).collect()
+        self.league_mean = _by_season({season.game_year: season.mean for season in seasons})
+        self._players_are_few = sum(season.players for season in seasons) <= MAX_BROADCAST_ROWS
+
+    def _for_lookup(self, players: DataFrame) -> DataFrame:
+        """While a table of players can be broadcast, no step has to shuffle the pairs."""
+        return F.broadcast(players) if self._players_are_few else players
+
+    def totals(self, role: str, opponents: DataFrame | None = None, value: str = _OWN_EFFECT) -> DataFrame:
+        """Each player's terms. ``faced`` sums a value of the ``opponents`` over the player's appearances."""
+        if opponents is None:
+            meetings = self._pairs.selectExpr("*", "0D AS value")
+        else:
+            key = ["game_year", _OPPONENT[role]]
+            meetings = self._pairs.join(self._for_lookup(opponents.selectExpr(*key, f"{value} AS value")), key)
+        return aggregate(
+            meetings,
+            ["game_year", role],
+            appearances="sum(pa)",
+            raw_woba=_MEAN_WEIGHT,
+            excess=f"{points_as_weight('sum(points)')} - sum(pa) * {self.league_mean}",
+            faced="sum(pa * value)",
+            divisor=f"sum(pa) + {self.prior_pa}D",
         )
 
-    def faced_by_batters(self, pitchers: DataFrame, value: str) -> DataFrame:
-        values = pitchers.selectExpr(*_PITCHER, f"{value} AS value")
-        return _sum_over_opponents(self.pairs, values, _PITCHER, _BATTER).join(self.batters, _BATTER)
-
-    def faced_by_pitchers(self, batters: DataFrame, value: str) -> DataFrame:
-        return _sum_over_opponents(self.pairs, batters.selectExpr(*_BATTER, f"{value} AS value"), _BATTER, _PITCHER)
-
-    def pitcher_effects(self, tolerance: float, max_steps: int) -> DataFrame:
-        start = self.faced_by_pitchers(self.batters, "excess / divisor").join(self.pitchers, _PITCHER)
-        residual = start.selectExpr(*_PITCHER, "divisor", "0D AS effect", "excess - faced AS residual")
-        state = cut_lineage(residual.selectExpr("*", "residual / divisor AS direction"))
-        for _ in range(max_steps):
-            state, largest_residual = self._step(state)
-            # Every equation's own term exceeds its others by prior_pa, which bounds the error of any effect.
-            if largest_residual / self.prior_pa <= tolerance:
-                return state
-        raise ArithmeticError(f"the ratings did not converge in {max_steps} steps")
-
-    def _step(self, state: DataFrame) -> tuple[DataFrame, float]:
+    def first_state(self) -> DataFrame:
+        """Where the search starts: no pitcher has an effect yet."""
+        pitchers = self.totals("pitcher", self.totals("batter"))
+        vectors = ("0D AS effect", "excess - faced AS residual", f"{_OWN_EFFECT} AS direction")
+        return cut_lineage(pitchers.selectExpr(*_PITCHER, *vectors))
+
+    def next_state(self, state: DataFrame) -> tuple[DataFrame, float]:
         """One conjugate gradient step in every season; also the largest residual before it."""
-        echo = self.faced_by_pitchers(self.faced_by_batters(state, "direction"), "faced / divisor")
-        moved = cut_lineage(state.join(echo, _PITCHER).selectExpr("*", "divisor * direction - faced AS change"))
+        echo = self.totals("pitcher", self.totals("batter", state, "direction"), "faced / divisor")
+        change = "divisor * direction - faced AS change"
+        probed = cut_lineage(echo.join(self._for_lookup(state), _PITCHER).selectExpr(*state.columns, "divisor", change))
         seasons = aggregate(
-            moved,
+            probed,
             ["game_year"],
             largest="max(abs(residual))",
             curvature="sum(direction * change)",
@@ -80,36 +100,44 @@ class _System:
             overlap="sum(residual * change / divisor)",
             change_norm="sum(change * change / divisor)",
         ).collect()
-        length, momentum = {}, {}
-        for season in seasons:
-            solved = season.norm <= 0 or season.curvature <= 0
-            step = length[season.game_year] = 0.0 if solved else season.norm / season.curvature
-            next_norm = season.norm - 2 * step * season.overlap + step**2 * season.change_norm
-            momentum[season.game_year] = 0.0 if solved else max(next_norm, 0.0) / season.norm
-        advanced = moved.selectExpr(
+        moves = {season.game_year: _step_and_momentum(season) for season in seasons}
+        step = _by_season({year: step for year, (step, _) in moves.items()})
+        momentum = _by_season({year: momentum for year, (_, momentum) in moves.items()})
+        residual = f"(residual - {step} * change)"
+        moved = probed.selectExpr(
             *_PITCHER,
-            "divisor",
-            f"effect + {_by_season(length)} * direction AS effect",
-            f"residual - {_by_season(length)} * change AS residual",
-            "direction AS previous",
+            f"effect + {step} * direction AS effect",
+            f"{residual} AS residual",
+            f"{residual} / divisor + {momentum} * direction AS direction",
         )
-        turned = advanced.selectExpr("*", f"residual / divisor + {_by_season(momentum)} * previous AS direction")
-        return turned.drop("previous"), max((season.largest for season in seasons), default=0.0)
+        return moved, max((season.largest for season in seasons), default=0.0)
+
+
+def _pitcher_effects(equations: _Equations, tolerance: float, max_steps: int) -> DataFrame:
+    state = equations.first_state()
+    for _ in range(max_steps):
+        state, largest_residual = equations.next_state(state)
+        # Every equation's own term exceeds its others by prior_pa, which bounds the error of any effect.
+        if largest_residual / equations.prior_pa <= tolerance:
+            return state
+    raise ArithmeticError(f"the ratings did not converge in {max_steps} steps")
 
 
 def adjusted_woba(
     appearances: DataFrame, prior_pa: float = 50, tolerance: float = 1e-9, max_steps: int = 500
 ) -> DataFrame:
     """Per season, role and player: ``pa``, ``raw_woba`` and ``adjusted_woba``, the latter within ``tolerance``."""
-    system = _System(appearances, prior_pa)
-    effects = system.pitcher_effects(tolerance, max_steps).select(*_PITCHER, "effect")
-    rated = {
-        "batter": system.faced_by_batters(effects, "effect").selectExpr("*", "(excess - faced) / divisor AS effect"),
-        "pitcher": system.pitchers.join(effects, _PITCHER),
-    }
-    woba = ("weight / pa AS raw_woba", f"{system.league_mean} + effect AS adjusted_woba")
-    batters, pitchers = (
-        players.selectExpr("game_year", f"'{role}' AS player_type", f"{role} AS player", "pa", *woba)
-        for role, players in rated.items()
-    )
-    return batters.unionByName(pitchers)
+    equations = _Equations(appearances, prior_pa)
+    batters = equations.totals("batter", _pitcher_effects(equations, tolerance, max_steps), "effect")
+
+    def rated(players: DataFrame, role: str) -> DataFrame:
+        return players.selectExpr(
+            "game_year",
+            f"'{role}' AS player_type",
+            f"{role} AS player",
+            "appearances AS pa",
+            "raw_woba",
+            f"{equations.league_mean} + {_OWN_EFFECT} AS adjusted_woba",
+        )
+
+    return rated(batters, "batter").unionByName(rated(equations.totals("pitcher", batters), "pitcher"))

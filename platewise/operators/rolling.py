@@ -10,10 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.config import DateRange
 from platewise.functions.literals import literal, quoted
 from platewise.operators.counters import EPSILON, counters_for, statistic, tally
+from platewise.operators.grouping import aggregate
 from platewise.operators.joins import look_up
 from platewise.vocabulary import OPPOSING_HAND, OUTCOME_OF_STAT
 
@@ -63,14 +65,21 @@ def with_trailing_totals(
     return daily.selectExpr("*", *totals)
 
 
-def with_requested_days(daily: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The daily counters of the requested keys, plus an empty row marked ``requested`` for each requested day.
+def with_requested_days(
+    daily: DataFrame, requests: DataFrame, keys: Sequence[str], reach: int | None = None
+) -> DataFrame:
+    """The daily counters that the requests need, plus an empty row marked ``requested`` for each requested day.
 
     A window over the result answers for idle days and unknown players too, and requests never count as history.
+    ``reach`` is the length of the longest window, if there is one.
     """
     days = requests.select(*keys, "game_date").distinct()
-    relevant = daily.join(days.select(*keys).distinct(), list(keys), "left_semi")
-    return relevant.unionByName(days.selectExpr("*", "true AS requested"), allowMissingColumns=True)
+    spans = aggregate(days, keys, first_day="min(game_date)", last_day="max(game_date)")
+    conditions = [*(f"daily.{key} = spans.{key}" for key in keys), "game_date < last_day"]
+    if reach is not None:
+        conditions.append(f"game_date >= first_day - {reach}")
+    needed = daily.alias("daily").join(spans.alias("spans"), F.expr(" AND ".join(conditions)), "left_semi")
+    return needed.unionByName(days.selectExpr("*", "true AS requested"), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -107,7 +116,8 @@ class RollingHistory:
 
     def extend(self, fitted: DataFrame, requests: DataFrame) -> DataFrame:
         """The table to ``attach`` to rows that were not fitted: statistics for each player and date among them."""
-        daily = with_requested_days(fitted.select(*self._day_key, *self._counters), requests, [self.role])
+        counters = fitted.selectExpr(*self._day_key, *self._counters)
+        daily = with_requested_days(counters, requests, [self.role], reach=max(self.windows))
         return self._with_series(daily).where("requested").drop("requested")
 
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from platewise.functions.numbers import measured
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate
 
 # A quantile's rank is off by at most 1 / accuracy of the group's size.
 QUANTILE_ACCURACY = 500
@@ -23,19 +23,16 @@ def approximate_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Per key with a measured value: the exact ``value_count`` and one column per named quantile."""
+    ranks = ", ".join(map(str, quantiles.values()))
     sketched = aggregate(
         rows.where(f"{measured(column)} IS NOT NULL"),
         keys,
         value_count="count(*)",
-        estimates=quantile_sketch(column, quantiles),
+        estimates=f"percentile_approx({column}, array({ranks}), {QUANTILE_ACCURACY})",
     )
     return sketched.selectExpr(*keys, "value_count", *named_estimates(quantiles))
 
 
-def quantile_sketch(column: str, quantiles: Mapping[str, float]) -> str:
-    return f"percentile_approx({column}, array({', '.join(map(str, quantiles.values()))}), {QUANTILE_ACCURACY})"
-
-
 def named_estimates(quantiles: Mapping[str, float]) -> list[str]:
     return [f"estimates[{position}] AS {name}" for position, name in enumerate(quantiles)]
 

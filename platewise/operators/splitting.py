@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.grouping import count_copies, expand_copies
 from platewise.operators.joins import look_up
-from platewise.operators.ordering import count_copies, expand_copies
 from platewise.schemas import PITCH_KEY
 
 TRAIN = "train"

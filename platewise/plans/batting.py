@@ -8,7 +8,8 @@ from platewise.functions.game_state import HANDS, base_occupied
 from platewise.functions.literals import is_in
 from platewise.models.clustering import with_clusters
 from platewise.operators.cleaning import RUNNERS
-from platewise.operators.counters import aggregate, combine, counters_for, report_columns, tally
+from platewise.operators.counters import combine, counters_for, report_columns, tally
+from platewise.operators.grouping import aggregate
 from platewise.operators.per_player import ON_BASE_STREAK, PlayerStatistic, apply_per_player
 from platewise.operators.ratings import adjusted_woba
 from platewise.schemas import PITCH_KEY

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import profiling
+from platewise.operators.grouping import count_copies
 from platewise.operators.head_to_head import PAIR
-from platewise.operators.ordering import count_copies, first_rows, number_rows
+from platewise.operators.ordering import first_rows, number_rows
 from platewise.operators.sketches import approximate_quantiles
 from platewise.schemas import PITCH_KEY, PLAYING_ORDER
 from platewise.workspace import Source, Workspace

@@ -9,51 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.cluster import run_together, spread
 from platewise.operators.cleaning import RUNNERS
-from platewise.operators.features import (
-    GAME_STATE,
-    FeatureSet,
-    Situation,
-    after_warm_up,
-    all_present,
-    with_label,
-    with_opening_day,
-)
+from platewise.operators.features import GAME_STATE, FeatureSet, after_warm_up, with_label, with_opening_day
 from platewise.operators.joins import broadcast_if_small
 from platewise.operators.stages import FeatureUnion, GameState, HeadToHead, NamedStage, Rolling, feature_columns
+from platewise.plans.training_rows import sift_appearances, situation_of
 from platewise.schemas import PITCH_KEY
 from platewise.sources.filesystem import run_name
 from platewise.sources.statistics import load_statistics, save_statistics
 from platewise.workspace import Source, Workspace
 
 
-def situation_of(workspace: Workspace, features: FeatureSet) -> Situation:
-    return Situation(workspace.read("season_openers"), workspace.park_factors() if features.parks else None)
-
-
-def _sift_appearances(workspace: Workspace, features: FeatureSet, allow_nulls: bool) -> tuple[DataFrame, DataFrame]:
-    labelled = with_label(after_warm_up(spread(workspace.appearances), workspace.config.training_range))
-    return situation_of(workspace, features).sift(labelled, allow_nulls)
-
-
-def feature_rows(workspace: Workspace, features: FeatureSet, allow_nulls: bool = True) -> DataFrame:
-    """The training table as a plan, for jobs that only consume it. Nothing is saved, and all columns are kept."""
-    usable, _ = _sift_appearances(workspace, features, allow_nulls)
-    return features.attach(usable, features.fit(workspace.appearances), rows_were_fitted=True)
-
-
-def model_rows(workspace: Workspace, point_in_time: bool = False) -> tuple[DataFrame, list[str]]:
-    """The training rows that have all 72 features, and the names of those features."""
-    features = FeatureSet.full(workspace.config.training_range, point_in_time)
-    return feature_rows(workspace, features, allow_nulls=False), features.columns
-
-
-def without_null_features(workspace: Workspace, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The rows that a model can take. The number of the others is reported."""
-    complete = all_present(features)
-    workspace.note("null_features", rows_left_out=rows.where(f"NOT {complete}").count())
-    return rows.where(complete)
-
-
 def saved_statistics(workspace: Workspace, features: FeatureSet) -> dict[str, DataFrame]:
     """The newest saved statistics. Only if there are none are the appearances read, to fit and save them."""
     if "statistics" in workspace.config.inputs:
@@ -72,7 +37,7 @@ def _write_training_table(
     """Save the fitted statistics, quarantine the rows that can get no features, and write the rest as a table."""
 
     def sift_and_quarantine() -> DataFrame:
-        usable, rejected = _sift_appearances(workspace, features, allow_nulls=True)
+        usable, rejected = sift_appearances(workspace, features)
         workspace.quarantine(name).replace(rejected)
         return usable
 
@@ -80,8 +45,11 @@ def _write_training_table(
     usable, fitted = run_together(
         workspace.spark, sift_and_quarantine, lambda: save_statistics(appearances, features.histories, root)
     )
-    rows = features.attach(usable, fitted, rows_were_fitted=True)
-    return workspace.table(name, file_format).replace(rows.selectExpr(*PITCH_KEY, *columns)).read()
+    rows = features.attach(spread(usable, appearances, *PITCH_KEY), fitted, rows_were_fitted=True)
+    rows = rows.selectExpr(*PITCH_KEY, *columns)
+    table = workspace.table(name, file_format).replace(rows)
+    # Joining the saved statistics once more costs less than parsing the rows back from text.
+    return rows if file_format == "csv" else table.read()
 
 
 def build_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:

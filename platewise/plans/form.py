@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.numbers import exact_product, fraction_sort_keys
 from platewise.functions.outcomes import POINTS_PER_UNIT
-from platewise.operators.counters import EPSILON, aggregate, combine, report_columns, statistic, tally
+from platewise.operators.counters import EPSILON, combine, report_columns, statistic, tally
 from platewise.operators.features import LONG_WINDOW, SHORT_WINDOW, after_warm_up
+from platewise.operators.grouping import aggregate
 from platewise.operators.head_to_head import PAIR_DAY
 from platewise.operators.joins import broadcast_if_small, look_up
 from platewise.operators.rolling import guarded_rate, with_trailing_totals

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.cluster import cached, run_together
 from platewise.operators import downloads
 from platewise.operators.cleaning import clean_pitches, group_measurements, undated_appearances
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate
 from platewise.sources.ordered_csv import read_with_line_numbers, write_newest_first
 from platewise.sources.pitch_files import read_pitch_files, write_pitch_files
 from platewise.workspace import Source, Workspace

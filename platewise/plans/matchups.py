@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators.counters import aggregate, counter_definitions, counters_for, report_name, tally
+from platewise.operators.counters import counter_definitions, counters_for, report_name, tally
+from platewise.operators.grouping import aggregate
 from platewise.operators.head_to_head import PAIR, PAIR_DAY, PAIR_STATS, AllTimeHeadToHead, EarlierHeadToHead, qualifies
 from platewise.operators.sketches import distinct_sketch, frequent_keys
 from platewise.sources.statistics import save_statistics

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from platewise.cluster import cut_lineage, run_together
 from platewise.operators import parks
-from platewise.operators.counters import aggregate, combine, tally
+from platewise.operators.counters import combine, tally
 from platewise.operators.features import all_present
+from platewise.operators.grouping import aggregate
 from platewise.schemas import PITCH_KEY
 from platewise.sources import park_json
 from platewise.vocabulary import PARK_STATS

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.cluster import cached, run_together
 from platewise.operators.cleaning import FATE, with_faults
-from platewise.operators.counters import aggregate
+from platewise.operators.grouping import aggregate
 from platewise.schemas import PITCH_FILE_KEY, PITCH_KEY
 from platewise.workspace import Source, Workspace
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.feature_statistics import feature_quantiles, outcome_correlations, profile_features
-from platewise.operators.features import FeatureSet
-from platewise.plans.features import feature_rows
+from platewise.plans.training_rows import TrainingRows
 from platewise.workspace import Source, Workspace
 
 PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -14,20 +13,17 @@ PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 def profile_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's missing values, zeros, range, mean and spread."""
-    workspace = Workspace(spark, source)
-    features = FeatureSet.full(workspace.config.training_range)
-    return profile_features(feature_rows(workspace, features), features.columns)
+    table = TrainingRows.computed(Workspace(spark, source))
+    return profile_features(table.with_features(), table.features)
 
 
 def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each feature's percentiles per season, to show drift and outliers."""
-    workspace = Workspace(spark, source)
-    features = FeatureSet.full(workspace.config.training_range)
-    return feature_quantiles(feature_rows(workspace, features), "game_year", features.columns, PERCENTILES)
+    table = TrainingRows.computed(Workspace(spark, source))
+    return feature_quantiles(table.with_features(), "game_year", table.features, PERCENTILES)
 
 
 def feature_outcome_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly each leak-free feature goes with each outcome."""
-    workspace = Workspace(spark, source)
-    features = FeatureSet.full(workspace.config.training_range, point_in_time=True)
-    return outcome_correlations(feature_rows(workspace, features), features.columns)
+    table = TrainingRows.point_in_time(Workspace(spark, source))
+    return outcome_correlations(table.with_features(), table.features)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,8 +18,12 @@ def run_name() -> str:
     return f"{datetime.now(UTC):%Y-%m-%d-%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,8 +31,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to the folder and in name order."""
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, location = _locate(spark, f"{escaped}/{pattern}")
+    statuses = system.globStatus(location)
+    if not statuses:
+        return []
+    # The paths are joined inside the JVM, since fetching them one by one takes three round trips each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    matches = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
     depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in system.globStatus(location) or ())
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
@@ -40,23 +50,25 @@ def as_json(document: Any) -> str:
     return json.dumps(document, indent=2, default=str)
 
 
+def first_line(spark: SparkSession, path: str, max_bytes: int = 16_384) -> str:
+    """The header line of a UTF-8 text file, without any byte order mark."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        start = bytes(stream.readNBytes(max_bytes))
+    return start.partition(b"\n")[0].decode("utf-8-sig", errors="replace").removesuffix("\r")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Publish a new document. It is written under a hidden name first, so it appears whole or not at all."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(as_json(document).encode())
-    finally:
-        stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was already written by another job")

@@ -9,13 +9,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.cluster import cached
+from platewise.cluster import cached, run_together
 from platewise.operators.counters import combine
-from platewise.operators.revisions import newest_versions, versions_of
+from platewise.operators.revisions import newest_versions, of_same_games, signed_changes
 from platewise.schemas import PITCH_KEY
 from platewise.sources.stored_table import StoredTable
 
 _MICROSECOND = timedelta(microseconds=1)
+_NO_BATCH = -1
 
 
 def bucket_column(buckets: int) -> str:
@@ -23,8 +24,18 @@ def bucket_column(buckets: int) -> str:
     return f"bucket_of_{buckets}"
 
 
-def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    return rows.withColumn(bucket_column(buckets), F.expr(f"cast(pmod(xxhash64({key}), {buckets}) AS int)"))
+def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return rows.withColumn(bucket_column(buckets), F.pmod(F.xxhash64(*keys), buckets).cast("int"))
+
+
+def _arrived_by(batch: int) -> str:
+    return "false" if batch == _NO_BATCH else f"fetched_at <= TIMESTAMP_NTZ '{datetime.min + batch * _MICROSECOND}'"
+
+
+def _batch_ends(pitches: DataFrame, count: int) -> set[int]:
+    shares = ", ".join(f"{number / count}D" for number in range(1, count + 1))
+    cuts, last = pitches.selectExpr(f"percentile_approx(fetched_at, array({shares}))", "max(fetched_at)").first()
+    return {(end - datetime.min) // _MICROSECOND for end in [*cuts[:-1], last]} if last else {0}
 
 
 def batches_by_arrival(pitches: DataFrame, count: int, *tables: StoredTable) -> Iterator[tuple[int, DataFrame]]:
@@ -33,16 +44,15 @@ def batches_by_arrival(pitches: DataFrame, count: int, *tables: StoredTable) ->
     A batch's number is its last arrival time in microseconds, so it means the same after the pitches have grown.
     A batch that a stop left in only some of the tables is yielded first, with the bounds it had then.
     """
-    shares = ", ".join(f"{number / count}D" for number in range(1, count + 1))
-    cuts, last = pitches.selectExpr(f"percentile_approx(fetched_at, array({shares}))", "max(fetched_at)").first()
-    ends = {(cut - datetime.min) // _MICROSECOND for cut in [*cuts[:-1], last]} if last else {0}
-    applied = [-1 if table.last_batch is None else table.last_batch for table in tables]
+    applied = {_NO_BATCH if table.last_batch is None else table.last_batch for table in tables}
+    ahead = {end for end in _batch_ends(pitches, count) if end > max(applied)}
+    for start, end in pairwise(sorted(applied | ahead)):
+        yield end, pitches.where(f"{_arrived_by(end)} AND NOT {_arrived_by(start)}")
 
-    def arrived_by(number: int) -> str:
-        return f"fetched_at <= TIMESTAMP_NTZ '{datetime.min + number * _MICROSECOND}'" if number >= 0 else "false"
 
-    for start, end in pairwise(sorted({*applied, *(end for end in ends if end > max(applied))})):
-        yield end, pitches.where(f"{arrived_by(end)} AND NOT {arrived_by(start)}")
+def stored_games(table: StoredTable, batch: DataFrame) -> DataFrame:
+    """What the table holds of the games in a batch, in the batch's columns. Its other files are not read."""
+    return of_same_games(table.read(), batch).selectExpr(*batch.columns) if table.exists else batch.limit(0)
 
 
 def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None = None, keep: str = "true") -> None:
@@ -52,13 +62,28 @@ def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None =
     """
     if table.has_batch(batch):
         return
-    rewritten = table.partitions_in(versions_of(table.read(), versions)) if table.exists else set()
-    stored, keys = table.read(rewritten, versions.schema), versions.select(*PITCH_KEY).distinct()
+    keys = versions.select(*PITCH_KEY).distinct()
+    rewritten = table.partitions_in(stored_games(table, versions).join(keys, keys.columns, "left_semi"))
+    stored = table.read(rewritten, versions.schema)
     winners = newest_versions(versions.unionByName(stored.join(keys, keys.columns, "left_semi"))).where(keep)
     merged = winners.unionByName(stored.join(keys, keys.columns, "left_anti"))
     table.write(table.clustered(merged, *PITCH_KEY), rewritten, batch)
 
 
+def track_revisions(log: StoredTable, versions: DataFrame, batch: int, apply: Callable[[DataFrame], object]) -> None:
+    """Hand ``apply`` the ``signed_changes`` that a batch of pitch versions makes, and append the batch to ``log``.
+
+    The changes are measured against earlier batches only, so they are the same if the batch is repeated after a stop.
+    """
+    numbered = versions.selectExpr("*", f"{batch}L AS batch")
+
+    def apply_changes() -> None:
+        earlier = stored_games(log, numbered).where(f"batch < {batch}").drop("batch")
+        apply(signed_changes(earlier, versions))
+
+    run_together(versions.sparkSession, apply_changes, lambda: log.append(numbered, batch))
+
+
 def update_groups(
     table: StoredTable,
     changes: DataFrame,
@@ -80,11 +105,11 @@ def update_groups(
         table.write(table.clustered(merged), touched, batch)
 
 
-def add_tallies(table: StoredTable, tallies: DataFrame, keys: Sequence[str], batch: int, keep: str = "true") -> None:
+def add_tallies(table: StoredTable, tallies: DataFrame, keys: Sequence[str], batch: int) -> None:
     """Add a batch's counters to the stored ones, once. ``keys`` must include the table's partition columns."""
     if table.has_batch(batch):
         return
     with cached(tallies):
         touched = table.partitions_in(tallies)
-        merged = combine(table.read(touched, tallies.schema).unionByName(tallies), keys).where(keep)
+        merged = combine(table.read(touched, tallies.schema).unionByName(tallies), keys)
         table.write(table.clustered(merged), touched, batch)

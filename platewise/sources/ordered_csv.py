@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewise.operators.counters import aggregate
-from platewise.operators.joins import broadcast_if_small
-from platewise.operators.ordering import sort_descending
+from platewise.operators.ordering import number_sorted_rows, sort_across_partitions
 from platewise.schemas import PLAYING_ORDER
 from platewise.sources.stored_table import StoredTable
 
 
 def write_newest_first(appearances: DataFrame, path: str) -> StoredTable:
-    return StoredTable(appearances.sparkSession, path, "csv").replace(sort_descending(appearances, PLAYING_ORDER))
+    newest_first = sort_across_partitions(appearances, *map(F.desc, PLAYING_ORDER))
+    return StoredTable(appearances.sparkSession, path, "csv").replace(newest_first)
 
 
 def read_with_line_numbers(export: StoredTable) -> DataFrame:
     """The rows of an export with ``line_number``: their place in it, from 1 and not counting headers.
 
-    The numbers come from the files alone. A row's place within its file is shifted by the sizes of the files
-    before it, so the rows are neither sorted again nor shuffled.
+    The numbers come from the files alone, so the rows are neither sorted again nor shuffled.
     """
     rows = export.read()
-    located = rows.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _position")
-    files = aggregate(located, ["_file"], size="count(*)", first="min(_position)")
-    shifts = files.selectExpr("_file", "sum(size) OVER (ORDER BY _file) - size - first + 1 AS _shift")
-    return located.join(broadcast_if_small(shifts), "_file").selectExpr("_position + _shift AS line_number", *rows.columns)
+    numbered = number_sorted_rows(rows, [], F.col("_metadata.file_name"), "line_number")
+    return numbered.select("line_number", *rows.columns)

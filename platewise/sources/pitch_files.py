@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +51,22 @@ def read_pitch_files(
         rows = table.read(requested_files(table.partitions, seasons, teams))
         return rows.selectExpr(*_FROM_HEADER, *PITCH_FILE_KEY)
     present = {tuple(name.removesuffix(".csv").split("/")) for name in filesystem.find(spark, path, _PLAIN_FILES)}
-    files = [f"{path}/{season}/{team}.csv" for season, team in sorted(requested_files(present, seasons, teams))]
-    if not files:
-        return no_rows(spark, PITCHES).drop("fetched_at")
-    return formats.reader(spark, "csv", _AS_HEADED).load(files).selectExpr(*_FROM_HEADER, *_SEASON_AND_TEAM_OF_PATH)
+    files_by_header = defaultdict(list)
+    for season, team in sorted(requested_files(present, seasons, teams)):
+        file = f"{path}/{season}/{team}.csv"
+        files_by_header[filesystem.first_line(spark, file)].append(file)
+    tables = (_read_plain_files(spark, files, header) for header, files in files_by_header.items())
+    return reduce(DataFrame.unionByName, tables, no_rows(spark, PITCHES).drop("fetched_at"))
+
+
+def _read_plain_files(spark: SparkSession, files: list[str], header: str) -> DataFrame:
+    """Read files that share a header. It must name exactly the declared columns, but may do so in any order."""
+    (names,) = csv.reader([header])
+    if sorted(names) != sorted(PITCH_FILE_HEADER):
+        differing = sorted(set(names) ^ set(PITCH_FILE_HEADER)) or "a repeated column"
+        raise ValueError(f"the header of {files[0]} differs from the declared columns in {differing}")
+    schema = StructType([_AS_HEADED[name] for name in names])
+    return formats.reader(spark, "csv", schema).load(files).selectExpr(*_FROM_HEADER, *_SEASON_AND_TEAM_OF_PATH)
 
 
 def requested_files(

@@ -102,9 +102,11 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in sorted(set(self._folders_of("*")) - set(self._live))]
 
     def partitions_in(self, rows: DataFrame) -> set[Partition]:
-        """The partitions in which these rows belong."""
+        """The existing partitions in which any of these rows belong."""
+        if not self._live:
+            return set()
         values = (f"coalesce(cast({name} AS string), '')" for name in self.partition_by)
-        return {tuple(row) for row in rows.selectExpr(*values).distinct().collect()}
+        return {tuple(row) for row in rows.selectExpr(*values).distinct().collect()} & self.partitions
 
     def read(self, partitions: Collection[Partition] | None = None, schema: StructType | None = None) -> DataFrame:
         """The current rows, or those of some partitions. With a ``schema``, a table not yet written reads as empty."""

@@ -14,8 +14,7 @@ from platewise.workspace import Source, Workspace
 
 
 def _appearances(workspace: Workspace, *columns: str) -> DataFrame:
-    """Columns are chosen before batches are cut, since a batch's own plan can no longer prune the scan."""
-    return arrivals(workspace, "plate_appearances").select("game_date", "events", *columns)
+    return arrivals(workspace, "plate_appearances", ["game_date", "events", *columns])
 
 
 def stream_daily_player_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,7 +47,7 @@ def stream_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
 
     def merge(batch: DataFrame, number: int) -> None:
         pairs = tally(batch, PAIR, [*counters_for(PAIR_STATS), "last_date"])
-        add_tallies(table, with_bucket(pairs, "pitcher", buckets), [*table.partition_by, *PAIR], number)
+        add_tallies(table, with_bucket(pairs, PAIR, buckets), [*table.partition_by, *PAIR], number)
 
     totals = catch_up(_appearances(workspace, *PAIR), merge, table)
     return totals.selectExpr(*PAIR, *report_columns(PAIR_STATS), "last_date", f"{qualifies()} AS is_fitted")
@@ -74,7 +73,7 @@ def stream_rolling_form(spark: SparkSession, source: Source, days: int = SHORT_W
         return totals.selectExpr("pitcher", "as_of", *report_columns(stats, epsilon=EPSILON))
 
     def merge(batch: DataFrame, number: int) -> None:
-        arrived = with_bucket(tally(batch, ["pitcher", "game_date"], counters_for(stats)), "pitcher", buckets)
+        arrived = with_bucket(tally(batch, ["pitcher", "game_date"], counters_for(stats)), ["pitcher"], buckets)
         update_groups(recent, arrived, ["pitcher"], slide, number)
         changed = recent.read().join(batch.select("pitcher").distinct(), "pitcher", "left_semi")
         published.append(form(changed).selectExpr("*", f"{number}L AS batch"), number)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 
@@ -14,30 +15,34 @@ from platewise.sources.tables import file_format_at
 from platewise.workspace import Workspace
 
 
-def arrivals(workspace: Workspace, name: str) -> DataFrame:
-    """A stream over a table's configured inbox folder. A table without an inbox is replayed, as for a backfill."""
+def arrivals(workspace: Workspace, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A stream over a table's configured inbox folder. A table without an inbox is replayed, as for a backfill.
+
+    Columns are chosen here, since a batch's own plan can no longer prune the scan.
+    """
     spark, config = workspace.spark, workspace.config
     if name in config.inboxes:
         folder, files_per_batch = config.inboxes[name], config.files_per_batch
     else:
-        folder = _replay_folder(workspace, name)
-        files_per_batch = max(len(filesystem.find(spark, folder, "*.parquet")) // config.replay_batches, 1)
+        folder = _replay_folder(workspace, name, columns)
+        files_per_batch = max(round(len(filesystem.find(spark, folder, "*.parquet")) / config.replay_batches), 1)
     file_format, schema = file_format_at(spark, folder), TABLES[name]
-    options = formats.read_options(file_format, schema)
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
+    options = {**formats.read_options(file_format, schema), "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.load(folder, file_format, schema, **options).selectExpr(*columns)
 
 
-def _replay_folder(workspace: Workspace, name: str) -> str:
-    """The table's own folder if it has enough files to make batches of; otherwise a copy that has, made once."""
+def _replay_folder(workspace: Workspace, name: str, columns: Sequence[str]) -> str:
+    """The table's own folder if it has enough files to make batches of; otherwise a copy of the columns, made once."""
     spark, batches = workspace.spark, workspace.config.replay_batches
     if len(filesystem.find(spark, workspace.input_path(name), "*.parquet")) >= batches:
         return workspace.input_path(name)
-    root = workspace.output_path(f"replay/{name}")
-    if not filesystem.exists(spark, f"{root}/copy.json"):
-        rows, copy = workspace.read(name), filesystem.run_name()
+    root = workspace.output_path(f"replay/{name}-{crc32(','.join(columns).encode()):08x}")
+    pointer = f"{root}/finished_copy.json"
+    if not filesystem.exists(spark, pointer):
+        rows, copy = workspace.read(name).selectExpr(*columns), filesystem.run_name()
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(f"{root}/{copy}")
-        filesystem.write_json(spark, f"{root}/copy.json", copy)
-    return f"{root}/{filesystem.read_json(spark, f'{root}/copy.json')}"
+        filesystem.write_json(spark, pointer, copy)
+    return f"{root}/{filesystem.read_json(spark, pointer)}"
 
 
 def catch_up(

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.cluster import cached, run_together
 from platewise.functions.parsing import calendar_day
 from platewise.operators import downloads
-from platewise.operators.cleaning import clean_pitches, undated_appearances
-from platewise.operators.counters import aggregate
-from platewise.operators.revisions import signed_changes, versions_of
+from platewise.operators.cleaning import RAW_COLUMNS, clean_pitches, undated_appearances
+from platewise.operators.counters import combine
+from platewise.operators.grouping import aggregate
 from platewise.schemas import PITCH_FILE_KEY, PITCH_KEY
-from platewise.sources.merging import add_tallies, upsert_versions
+from platewise.sources.merging import stored_games, track_revisions
 from platewise.streaming.arrivals import arrivals, catch_up
 from platewise.workspace import Source, Workspace
 
@@ -63,31 +63,31 @@ def stream_prepare_appearances(spark: SparkSession, source: Source) -> DataFrame
 
     def merge(batch: DataFrame, number: int) -> None:
         cleaned = clean_pitches(batch, "fetched_at").distinct()
-        seen = versions_of(table.read(schema=cleaned.schema), cleaned)
+        seen = stored_games(table, batch.select(*version))
         run_together(
             batch.sparkSession,
             lambda: table.append(cleaned.join(seen, version, "left_anti").select(*cleaned.columns), number),
             lambda: undated.append(undated_appearances(batch), number),
         )
 
-    return catch_up(arrivals(workspace, "pitches"), merge, table)
+    return catch_up(arrivals(workspace, "pitches", RAW_COLUMNS), merge, table)
 
 
 def stream_outcome_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Keep live counts of raw events per season and team, taking back the old ruling when a pitch is corrected."""
     workspace = Workspace(spark, source)
-    counts = workspace.table("outcome_counts", partition_by=["season"])
-    rulings = workspace.table("outcome_rulings", partition_by=["season"])
+    counts, versions_seen = workspace.table("outcome_counts"), workspace.table("outcome_versions")
     key = [*PITCH_FILE_KEY, "events"]
 
     def merge(batch: DataFrame, number: int) -> None:
-        signed = signed_changes(versions_of(rulings.read(schema=batch.schema), batch), batch)
-        changes = aggregate(signed.where("events IS NOT NULL"), key, pitch_count="sum(sign)")
-        # The counts go first: their changes are measured against the rulings before this batch.
-        add_tallies(counts, changes, key, number, keep="pitch_count > 0")
-        upsert_versions(rulings, batch, number)
+        def recount(signed: DataFrame) -> None:
+            changes = signed.where("events IS NOT NULL").selectExpr(*key, "bigint(sign) AS pitch_count")
+            totals = combine(counts.read(schema=changes.schema).unionByName(changes), key)
+            counts.replace(totals.where("pitch_count > 0"), number)
 
-    return catch_up(arrivals(workspace, "pitches").select(*PITCH_KEY, *key, "fetched_at"), merge, counts)
+        track_revisions(versions_seen, batch, number, recount)
+
+    return catch_up(arrivals(workspace, "pitches", [*PITCH_KEY, *key, "fetched_at"]), merge, counts)
 
 
 def stream_arrival_lag(spark: SparkSession, source: Source, days_allowed: int = 1) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_arrival_lag(spark: SparkSession, source: Source, days_allowed: int =
     There is one small row per team and month, so Spark's own streaming aggregation holds the state.
     """
     workspace = Workspace(spark, source)
-    lags = arrivals(workspace, "pitches").selectExpr(
+    lags = arrivals(workspace, "pitches", ["team", "game_date", "fetched_at"]).selectExpr(
         "team",
         "trunc(date(fetched_at), 'MONTH') AS fetch_month",
         f"datediff(date(fetched_at), {calendar_day('game_date')}) AS lag",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platewise.cluster import shared_folder
+from platewise.cluster import apply_query_settings, shared_folder
 from platewise.config import JobConfig
 from platewise.sources import filesystem, park_json
 from platewise.sources.pitch_files import holds_pitch_files, read_pitch_files, requested_files
@@ -31,6 +31,7 @@ class Workspace:
     """Resolves table names to paths. Without an ``output_dir``, output goes to a new folder in the shared one."""
 
     def __init__(self, spark: SparkSession, source: Source):
+        apply_query_settings(spark)
         self.spark = spark
         self.config = source if isinstance(source, JobConfig) else JobConfig(data_dir=fspath(source))
         self._run = filesystem.run_name()

@@ -1,14 +1,20 @@
 import os
+import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from platewise.cluster import session_builder
 from platewise.config import JobConfig
+from platewise.sources import filesystem
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run many small queries, which finish before the optimising compiler could pay off.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +23,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
@@ -44,6 +51,25 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_before(monkeypatch):
+    """A context in which a job must die just before it publishes the document whose path matches a pattern."""
+    write_json = filesystem.write_json
+
+    @contextmanager
+    def stopping(pattern: str):
+        def write_or_stop(spark, path, document):
+            if re.search(pattern, path):
+                raise InterruptedError("stopped on purpose")
+            write_json(spark, path, document)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(filesystem, "write_json", write_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sixteen seasons of games, large enough for the models to learn from."""

@@ -10,7 +10,7 @@ import pytest
 from platewise.config import TrainingSettings
 from platewise.models import blocks
 from platewise.models.network import Network, scorecard
-from platewise.models.training import METRICS, Design, train_networks
+from platewise.models.training import METRICS, Design, fit_models
 from platewise.operators.splitting import with_split
 from platewise.plans import experiments, training
 from platewise.plans.features_sql import FEATURE_COLUMNS, FEATURE_NAMES, POINT_IN_TIME_COLUMNS
@@ -83,7 +83,7 @@ def test_gradient_matches_finite_differences(sizes):
     def total_loss(parameters):
         moved = Network(sizes, parameters)
         weights, bias = moved.layers[-1]
-        return scorecard((moved.activations(inputs)[-1] * mask) @ weights + bias, labels)[1]
+        return scorecard((moved.activations(inputs)[-1] * mask) @ weights + bias, labels)["loss"]
 
     steps = 1e-6 * np.eye(len(network.parameters))
     slopes = [(total_loss(network.parameters + step) - total_loss(network.parameters - step)) / 2e-6 for step in steps]
@@ -93,8 +93,8 @@ def test_gradient_matches_finite_differences(sizes):
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     rows = spark.range(30_000, numPartitions=11).where("id < 25000").selectExpr("id AS x", "1 AS y", "0 AS label")
-    total = blocks.RowBlocks(rows, ["x", "y"]).sum_of(lambda block: block.inputs.sum(axis=0), 2)
-    assert total.tolist() == [sum(range(25_000)), 25_000]
+    sums = blocks.RowBlocks(rows, ["x", "y"]).sum_over_blocks(lambda block: {"inputs": block.inputs.sum(axis=0)})
+    assert sums["inputs"].tolist() == [sum(range(25_000)), 25_000]
 
 
 def quadrants(spark, held_out_label):
@@ -111,12 +111,13 @@ def quadrants(spark, held_out_label):
 def test_a_network_learns_what_a_line_cannot_and_ignores_held_out_rows(spark):
     designs = [Design(["x", "y", "constant"], (16, 8)), Design(["y", "x"], ())]
     settings = TrainingSettings(epochs=4, batch_size=16, learning_rate=0.01)
-    network, line = train_networks(quadrants(spark, "int((x < 5500) = (y < 0.005))"), "game_pk % 5 = 0", designs, settings, 1)
-    assert network.side_sizes == [4800, 1200]
+    rows = quadrants(spark, "int((x < 5500) = (y < 0.005))")
+    network, line = fit_models(rows, "game_pk % 5 = 0", designs, settings, 1)
+    assert (network.census.training_rows, network.census.validation_rows) == (4800, 1200)
     assert network.history["val_acc"][-1] > 0.93 > 0.7 > line.history["val_acc"][-1]
     assert network.network.logits(np.array([[5100, 0.001, 7], [5900, 0.001, 7]])).argmax(axis=1).tolist() == [1, 0]
 
-    (mislabelled,) = train_networks(quadrants(spark, 13), "game_pk % 5 = 0", designs[:1], settings, 1)
+    (mislabelled,) = fit_models(quadrants(spark, 13), "game_pk % 5 = 0", designs[:1], settings, 1)
     np.testing.assert_array_equal(mislabelled.network.parameters, network.network.parameters)
 
 
