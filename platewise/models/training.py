@@ -92,8 +92,9 @@ def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
     ``rand`` goes by a row's position, so positions are fixed by a sort first. A repeated task could otherwise draw
     differently, and rows would be lost or doubled.
     """
-    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*PITCH_KEY), F.xxhash64("*"))
-    return in_fixed_order.withColumn("_draw", F.rand(seed)).hint("rebalance", "_draw").sortWithinPartitions("_draw")
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(PITCH_KEY)}) AS _key_hash", "xxhash64(*) AS _row_hash")
+    drawn = hashed.sortWithinPartitions("_key_hash", "_row_hash").withColumn("_draw", F.rand(seed))
+    return drawn.hint("rebalance", "_draw").sortWithinPartitions("_draw")
 
 
 def _take_census(views: Sequence[_View], block: Block) -> Sums:

@@ -24,6 +24,12 @@ def head_to_head_table(spark: SparkSession, source: Source) -> DataFrame:
     return fitted[history.name].selectExpr(*PAIR, "concat(string(batter), string(pitcher)) AS matchup_key", *_RECORD)
 
 
+def matchup_event_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """The true all-time record of every pair who met, including those that the fitted table leaves out."""
+    records = AllTimeHeadToHead(keep_all_pairs=True).fit(Workspace(spark, source).appearances)
+    return records.selectExpr(*PAIR, *_RECORD)
+
+
 def lookup_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     """Give planned matchups their pair's all-time record; 0 throughout for a pair that is not in the fitted table."""
     workspace, history = Workspace(spark, source), AllTimeHeadToHead()

@@ -1,11 +1,15 @@
 """The results of the head-to-head jobs in DuckDB SQL."""
 
-from platewise.plans.shared_sql import FITTED_PAIRS, HEAD_TO_HEAD, PAIRS_BEFORE_EACH_DAY, unprefixed
+from platewise.plans.shared_sql import FITTED_PAIRS, HEAD_TO_HEAD, PAIR_RECORD, PAIRS_BEFORE_EACH_DAY, unprefixed
 
 _RECORD = unprefixed("h2h", HEAD_TO_HEAD)
 
 ALL_TIME_RECORDS = f"SELECT batter, pitcher, concat(batter, pitcher) AS matchup_key, {_RECORD} FROM ({FITTED_PAIRS})"
 
+UNFILTERED_RECORDS = f"""
+    SELECT batter, pitcher, {_RECORD} FROM (SELECT batter, pitcher, {PAIR_RECORD} FROM plate_appearances GROUP BY ALL)
+"""
+
 PLANNED_MATCHUP_RECORDS = f"""
     SELECT matchup_id, is_fitted, {_RECORD}
     FROM (

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.cluster import run_together
-from platewise.models.scoring import PROBABILITIES, check_fits, score
-from platewise.models.storage import network_from_table
-from platewise.operators.features import FeatureSet
-from platewise.plans.features import saved_statistics, situation_of
+from platewise.plans.forecasts import Forecaster
 from platewise.streaming.arrivals import arrivals, catch_up
 from platewise.workspace import Source, Workspace
 
@@ -19,23 +16,15 @@ def stream_score_matchups(spark: SparkSession, source: Source) -> DataFrame:
     The statistics are fitted once, before the stream starts. Rows that cannot be scored are quarantined.
     """
     workspace = Workspace(spark, source)
-    features = FeatureSet.full(workspace.config.training_range)
-    fitted, situation, network, stream = run_together(
-        spark,
-        lambda: saved_statistics(workspace, features),
-        lambda: situation_of(workspace, features),
-        lambda: check_fits(network_from_table(workspace.read("network_weights")), features.columns),
-        lambda: arrivals(workspace, "planned_matchups"),
+    table, quarantine = workspace.table("matchup_predictions"), workspace.quarantine("matchup_predictions")
+    forecaster, stream = run_together(
+        spark, lambda: Forecaster(workspace), lambda: arrivals(workspace, "planned_matchups")
     )
-    predictions, unscored = workspace.table("matchup_predictions"), workspace.quarantine("matchup_predictions")
 
     def merge(batch: DataFrame, number: int) -> None:
-        usable, rejected = situation.sift(batch, allow_nulls=False)
-        scored = score(features.attach(usable, fitted), features.columns, network, ["matchup_id"])
+        predictions, unscored = forecaster.predict(batch)
         run_together(
-            batch.sparkSession,
-            lambda: predictions.append(scored.selectExpr("matchup_id", "predicted", *PROBABILITIES), number),
-            lambda: unscored.append(rejected, number),
+            batch.sparkSession, lambda: table.append(predictions, number), lambda: quarantine.append(unscored, number)
         )
 
-    return catch_up(stream, merge, predictions)
+    return catch_up(stream, merge, table)

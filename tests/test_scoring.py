@@ -4,12 +4,13 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from platewise.config import TrainingSettings
 from platewise.models.blocks import RowBlocks
 from platewise.models.storage import network_from_table
-from platewise.plans import scoring
+from platewise.plans import forecasts, scoring
 from platewise.plans.features_sql import FEATURE_COLUMNS, FEATURE_NAMES, PLANNED_FEATURE_COLUMNS
 from platewise.schemas import PITCH_KEY
 from platewise.streaming.matchups import stream_score_matchups
@@ -138,17 +139,43 @@ def test_recalibration(spark, data_dir, scored):
     assert found["multiplier"].sum() == pytest.approx(1)
 
 
-def test_streamed_matchup_predictions(spark, data_dir, config):
+@pytest.fixture(scope="module")
+def planned(data_dir):
+    """The predictions for the planned matchups that have all their features."""
     rows = run_sql(data_dir, PLANNED_FEATURE_COLUMNS).drop_null().to_pandas()
     logp = log_probabilities(layers_in(data_dir), rows[FEATURE_NAMES].to_numpy(float))
     columns = {f"p_{code}": np.exp(logp[:, label]) for label, code in enumerate(OUTCOMES)}
-    expected = rows[["matchup_id"]].assign(predicted=logp.argmax(axis=1), **columns)
-    assert_same_rows(stream_score_matchups(spark, replace(config, data_dir=data_dir)), expected.to_dict("records"))
-    rejected = output_rows(spark, config, "quarantine/matchup_predictions")
-    assert len(rejected) + len(rows) == len(input_rows(data_dir, "planned_matchups"))
+    return rows[["matchup_id"]].assign(predicted=logp.argmax(axis=1), **columns)
+
+
+@pytest.mark.parametrize(
+    ("job", "quarantine"),
+    [(stream_score_matchups, "matchup_predictions"), (forecasts.score_planned_matchups, "unscored_matchups")],
+)
+def test_matchup_predictions(spark, data_dir, config, planned, job, quarantine):
+    assert_same_rows(job(spark, replace(config, data_dir=data_dir)), planned.to_dict("records"))
+    rejected = output_rows(spark, config, f"quarantine/{quarantine}")
+    assert len(rejected) + len(planned) == len(input_rows(data_dir, "planned_matchups"))
     assert "null_feature" in {row.reason for row in rejected} <= {"null_feature", "no_park_factors"}
 
 
+def test_projected_lines(spark, data_dir, planned):
+    rows = planned.merge(pd.DataFrame(input_rows(data_dir, "planned_matchups")), on="matchup_id")
+    hits = rows[["p_s", "p_d", "p_t", "p_hr"]]
+    turns = rows[["batter", "game_date"]].assign(
+        pa=1,
+        hits=hits.sum(axis=1),
+        total_bases=hits @ [1, 2, 3, 4],
+        home_runs=rows.p_hr,
+        walks=rows.p_w,
+        strikeouts=rows.p_so,
+        woba=hits @ [0.892, 1.261, 1.593, 2.039] + 0.702 * rows.p_w + 0.733 * rows.p_hbp,
+    )
+    lines = turns.groupby(["batter", "game_date"], as_index=False).sum()
+    expected = lines.assign(woba=lines.woba / lines.pa).to_dict("records")
+    assert_same_rows(forecasts.project_batter_lines(spark, data_dir), expected)
+
+
 def test_weights_of_another_width_are_refused(spark, config, tmp_path):
     path = made_up.write_table(tmp_path, "network_weights", made_up.network_weights((64, 4, 4, 14)))
     with pytest.raises(ValueError, match="64 inputs"):
