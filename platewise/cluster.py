@@ -21,6 +21,10 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let stages of the same shape, as in every batch and iteration, share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, and a stage over a hundred columns can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Hand packed matrices to Python a few at a time, so that both sides can reuse their buffers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # These only take effect when a session is created.

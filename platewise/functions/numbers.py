@@ -1,11 +1,17 @@
 """Missing values and exact fractions."""
 
+from collections.abc import Iterable
+
 
 def measured(number: str) -> str:
     """NaN as null. Spark's aggregates skip null, but treat NaN as the greatest of all numbers."""
     return f"nanvl({number}, NULL)"
 
 
+def all_present(values: Iterable[str]) -> str:
+    return "(" + " AND ".join(f"({value}) IS NOT NULL" for value in values) + ")"
+
+
 def exact_product(left: str, right: str) -> str:
     """The product of two 64-bit counts, without overflow or loss of digits."""
     return f"(cast({left} AS decimal(19, 0)) * cast({right} AS decimal(19, 0)))"

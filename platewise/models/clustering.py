@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,22 +12,25 @@ from pyspark.sql import functions as F
 
 from platewise.cluster import cut_lineage
 from platewise.functions.literals import recode
+from platewise.operators.grouping import ROWS_PER_SLICE
 
 
 def with_clusters(rows: DataFrame, key: Sequence[str], columns: Sequence[str], clusters: int, seed: int) -> DataFrame:
-    """Add ``cluster_id`` from k-means over the standardised columns. Clusters are numbered by their centres.
-
-    The starting centres are sampled by position, so the rows are first laid out by ``key`` to make reruns agree.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = cut_lineage(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+    """Add ``cluster_id`` from k-means over the standardised columns. Clusters are numbered by their centres."""
+    rows = cut_lineage(rows)
     moments = (f"struct(avg({c}) AS mean, if(min({c}) < max({c}), stddev_pop({c}), 0) AS spread)" for c in columns)
-    count, *scales = points.selectExpr("count(*)", *moments).first()
+    count, *scales = rows.selectExpr("count(*)", *moments).first()
     if not count:
-        return points.withColumn("cluster_id", F.lit(0))
-    standardised = [(F.col(c) - s.mean) / s.spread if s.spread else F.lit(0.0) for c, s in zip(columns, scales)]
-    points = points.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=300, tol=1e-3).fit(points)
+        return rows.withColumn("cluster_id", F.lit(0))
+    standardised = [
+        (F.col(column) - scale.mean) / scale.spread if scale.spread else F.lit(0.0)
+        for column, scale in zip(columns, scales)
+    ]
+    points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
+
+    # The starting centres are sampled by position. A layout that depends on the rows alone makes reruns agree.
+    laid_out = points.repartition(ceil(count / ROWS_PER_SLICE), *key).sortWithinPartitions(*key)
+    model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=300, tol=1e-3).fit(laid_out)
     centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbering = {found: place for place, found in enumerate(sorted(range(len(centres)), key=centres.__getitem__))}
+    numbering = {found: sorted(centres).index(centre) for found, centre in enumerate(centres)}
     return model.transform(points).selectExpr(*rows.columns, f"{recode('prediction', numbering)} AS cluster_id")

@@ -21,7 +21,7 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def scorecard(logits: np.ndarray, labels: np.ndarray, max_loss: float = np.inf) -> dict[str, float]:
-    """The number of ``rows``, their summed negative log-likelihood as ``loss``, and how many are predicted ``right``."""
+    """The number of ``rows``, their summed negative log-likelihood as ``loss``, and how many are ``right``."""
     losses = np.minimum(-log_softmax(logits)[np.arange(len(labels)), labels], max_loss)
     return {"rows": len(labels), "loss": losses.sum(dtype=np.float64), "right": (logits.argmax(axis=1) == labels).sum()}
 

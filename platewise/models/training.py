@@ -130,7 +130,9 @@ def fit_models(
     censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
     views = [replace(view, mean=census.mean, scale=census.scale) for view, census in zip(views, censuses)]
     learners = [
-        AveragingLearner(census, design.hidden_layers, settings, seed) if design.hidden_layers else LinearLearner(census)
+        AveragingLearner(census, design.hidden_layers, settings, seed)
+        if design.hidden_layers
+        else LinearLearner(census)
         for design, census in zip(designs, censuses)
     ]
     while starters := {number: learner.next_pass() for number, learner in enumerate(learners) if not learner.finished}:

@@ -84,10 +84,13 @@ def with_faults(appearances: DataFrame, clubs: DataFrame, openers: DataFrame) ->
         "season": "season IS NOT NULL",
         "speed": f"{measured('launch_speed')} IS NULL OR (launch_speed > 0 AND launch_speed <= {MAX_PLAUSIBLE_SPEED})",
     }
-    faults = ", ".join(f"if({requirement}, NULL, '{fault}')" for fault, requirement in requirements.items())
+    failures = ", ".join(f"if({requirement}, NULL, '{fault}')" for fault, requirement in requirements.items())
+    # array_compact would say this more plainly, but takes the whole row out of generated code.
+    faults = "if(failed = '', array(), split(failed, ','))"
     return (
         count_copies(appearances)
         .join(broadcast_if_small(clubs.select("team").distinct()), F.expr("home_team = team"), "left")
         .join(broadcast_if_small(openers.select("season")), F.expr("year(game_date) = season"), "left")
-        .selectExpr(*appearances.columns, "copies", f"array_compact(array({faults})) AS faults")
+        .selectExpr("*", f"concat_ws(',', {failures}) AS failed")
+        .selectExpr(*appearances.columns, "copies", f"{faults} AS faults")
     )

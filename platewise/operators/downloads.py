@@ -14,16 +14,23 @@ from platewise.schemas import PITCH_FILE, PITCH_FILE_HEADER, PITCH_FILE_KEY
 
 ORIGIN = ("download_id", "request_id", "attempt", *PITCH_FILE_KEY)
 
+_ATTEMPT_ORDER = "struct(attempt, download_id)"
 _IS_USABLE = csv_text.starts_with_header("body", PITCH_FILE_HEADER)
 _CONVERSIONS = {"string": lambda text: f"nullif({text}, '')", "bigint": whole_number, "double": decimal_number}
 
 
 def first_usable_attempts(downloads: DataFrame) -> DataFrame:
     """Per request, the lowest attempt whose body is UTF-8 text with the right header. Failures are not shuffled."""
-    attempt = f"min_by(struct({', '.join(ORIGIN)}, body), struct(attempt, download_id))"
+    attempt = f"min_by(struct({', '.join(ORIGIN)}, body), {_ATTEMPT_ORDER})"
     return aggregate(downloads.where(_IS_USABLE), ["request_id"], chosen=attempt).select("chosen.*")
 
 
+def improving_attempts(offered: DataFrame, landed: DataFrame) -> DataFrame:
+    """The offered attempts that are lower than every attempt landed for their request so far."""
+    lowest = aggregate(landed, ["request_id"], lowest=f"min({_ATTEMPT_ORDER})")
+    return offered.join(lowest, "request_id", "left").where(f"lowest IS NULL OR {_ATTEMPT_ORDER} < lowest")
+
+
 def unusable_attempts(downloads: DataFrame) -> DataFrame:
     """The attempts that cannot be read, with the ``reason``."""
     reason = """
@@ -38,7 +45,7 @@ def unusable_attempts(downloads: DataFrame) -> DataFrame:
 
 def summarise_requests(downloads: DataFrame) -> DataFrame:
     """Per request, the season and team first asked for and the number of attempts. No body is read."""
-    first = {name: f"min_by({name}, struct(attempt, download_id))" for name in PITCH_FILE_KEY}
+    first = {name: f"min_by({name}, {_ATTEMPT_ORDER})" for name in PITCH_FILE_KEY}
     return aggregate(downloads, ["request_id"], **first, attempts="count(*)")
 
 

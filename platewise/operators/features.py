@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from platewise.cluster import run_together
 from platewise.config import DateRange
 from platewise.functions.game_state import base_occupied, net_score, right_handed, top_of_inning
 from platewise.functions.literals import literal
+from platewise.functions.numbers import all_present
 from platewise.functions.outcomes import outcome_label
 from platewise.operators.cleaning import RUNNERS
 from platewise.operators.head_to_head import AllTimeHeadToHead, EarlierHeadToHead
@@ -81,23 +82,20 @@ class Situation:
         feature. In usable rows the three runner ids give way to flags of the same names.
         """
         looked_up = with_opening_day(rows, self._openers)
-        required = {"unknown_outcome": ["label"] if "label" in rows.columns else []}
+        requirements = {"unknown_outcome": "label IS NOT NULL" if "label" in rows.columns else "true"}
         if self._parks is not None:
             looked_up = with_park_factors(looked_up, self._parks)
-            required["no_park_factors"] = PARK_FEATURES
+            requirements["no_park_factors"] = all_present(PARK_FEATURES)
         if not allow_nulls:
-            required["null_feature"] = GAME_STATE.values()
-        is_usable = " AND ".join(map(all_present, required.values()))
-        failures = " ".join(f"WHEN NOT {all_present(values)} THEN '{reason}'" for reason, values in required.items())
+            requirements["null_feature"] = all_present(GAME_STATE.values())
+
+        is_usable = " AND ".join(requirements.values())
+        failures = " ".join(f"WHEN NOT ({test}) THEN '{reason}'" for reason, test in requirements.items())
         usable = looked_up.where(is_usable).withColumns({name: F.expr(sql) for name, sql in GAME_STATE.items()})
         rejected = looked_up.where(f"NOT ({is_usable})").selectExpr(*rows.columns, f"CASE {failures} END AS reason")
         return Sifted(usable.drop("opening_day"), rejected)
 
 
-def all_present(values: Iterable[str]) -> str:
-    return f"({' AND '.join(f'({value}) IS NOT NULL' for value in values) or 'true'})"
-
-
 @dataclass(frozen=True)
 class FeatureSet:
     """Which features a table has. Fitting gives one table per history, keyed by the name it is saved under."""
@@ -143,14 +141,13 @@ class FeatureSet:
     @property
     def compact_columns(self) -> list[str]:
         """Expressions for all features, with each rolling block folded into one array."""
-        arrays = self.rolling_blocks
-        return [
-            expression
-            for block, names in self.blocks.items()
-            for expression in (
-                [f"cast(array({', '.join(names)}) AS array<double>) AS {block}"] if block in arrays else names
-            )
-        ]
+        expressions = []
+        for block, names in self.blocks.items():
+            if block in self.rolling_blocks:
+                expressions.append(f"cast(array({', '.join(names)}) AS array<double>) AS {block}")
+            else:
+                expressions.extend(names)
+        return expressions
 
     def fit(self, appearances: DataFrame) -> dict[str, DataFrame]:
         return {history.name: history.fit(appearances) for history in self.histories}

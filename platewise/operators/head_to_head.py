@@ -8,7 +8,6 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from platewise.functions.literals import quoted
 from platewise.operators.counters import counters_for, statistic, tally
 from platewise.operators.joins import look_up
 from platewise.operators.rolling import with_requested_days, with_trailing_totals
@@ -43,8 +42,8 @@ class _PairHistory:
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """Add ``h2h_<stat>`` to each row, from a table that was fitted or extended to these rows."""
         features = [f"h2h_{stat}" for stat in self.stats]
-        joined = look_up(rows, table.select(*self.key, *features), self.key)
-        return joined.selectExpr(*map(quoted, rows.columns), *(f"coalesce({name}, 0) AS {name}" for name in features))
+        or_zero = (f"coalesce({name}, 0) AS {name}" for name in features)
+        return look_up(rows, table.selectExpr(*self.key, *features), self.key, *or_zero)
 
     def _statistics(self, suffix: str = "") -> list[str]:
         return [f"{statistic(stat, suffix)} AS h2h_{stat}" for stat in self.stats]

@@ -1,4 +1,4 @@
-"""The two kinds of lookup: in a table that is checked to be small, and in one that grows with the data."""
+"""Joins that stay safe as the tables grow: each small-table shortcut checks the size and has a way beyond it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.literals import is_in, quoted
+
 MAX_BROADCAST_ROWS = 100_000
+MAX_LISTED_IDS = 5000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -21,15 +24,27 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that has one row per key, so that a hot key is shared out among many tasks.
+def having_ids_of(rows: DataFrame, others: DataFrame, column: str, max_listed: int = MAX_LISTED_IDS) -> DataFrame:
+    """The rows whose id in ``column`` also occurs in ``others``.
+
+    Few ids are listed in a filter, which lets a scan skip the files of all other ids. More are joined.
+    """
+    ids = others.select(column).dropna().distinct()
+    listed = [row[column] for row in ids.take(max_listed + 1)]
+    if len(listed) > max_listed:
+        return rows.join(ids, column, "left_semi").selectExpr(*map(quoted, rows.columns))
+    return rows.where(is_in(column, listed))
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *added: str) -> DataFrame:
+    """Append columns, given as SQL over both tables, from a left join with a table that has one row per key.
 
-    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle. A table that
-    was just aggregated by these keys would be joined where it lies and rule that out. Joining on the keys' hash as
-    well gives it a shuffle of its own.
+    Adaptive execution shares a hot key out among many tasks only if both sides come straight from a shuffle. A table
+    that was just aggregated by these keys would be joined where it lies and rule that out. Joining on the keys' hash
+    as well gives it a shuffle of its own.
     """
-    key_hash = F.hash(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], "left"
-    )
-    return joined.drop("_key_hash")
+    table_keys = {key: f"_table_{key}" for key in keys}
+    same_hash = f"hash({', '.join(keys)}) = hash({', '.join(table_keys.values())})"
+    matches = " AND ".join([same_hash, *(f"{key} = {other}" for key, other in table_keys.items())])
+    joined = rows.join(table.withColumnsRenamed(table_keys), F.expr(matches), "left")
+    return joined.selectExpr(*map(quoted, rows.columns), *added)

@@ -17,7 +17,7 @@ from platewise.operators.joins import broadcast_if_small
 
 
 def sort_across_partitions(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """A total sort in which ties are split by the partition they came from, so that no task gets all copies of a row."""
+    """A total sort that splits ties by the partition they came from, so that no task gets all copies of a row."""
     return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
 
 

@@ -11,8 +11,10 @@ from platewise.config import ParkCorrection
 from platewise.functions.html import assigned_records, first_script_in_div
 from platewise.functions.literals import literal
 from platewise.functions.parsing import json_value, whole_number
+from platewise.operators.counters import tally
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import broadcast_if_small
+from platewise.schemas import PITCH_KEY
 from platewise.vocabulary import NEUTRAL_PARK_FACTOR, PARK_STATS, UNKNOWN_TEAM
 
 FACTOR_KEY = ["team", "stat", "season"]
@@ -47,19 +49,21 @@ def pages_without_records(pages: DataFrame, records: DataFrame) -> DataFrame:
     return pages.select("season", "fetched_at").join(records.select("season").distinct(), "season", "left_anti")
 
 
+def _neutral_records(records: DataFrame, clubs: DataFrame) -> DataFrame:
+    """For every listed team and every season with records, a neutral record that precedes the page's own."""
+    seasons = records.select("season").distinct()
+    listed_teams = clubs.agg(F.collect_set("team")).scalar()
+    indexes = (f"{NEUTRAL_PARK_FACTOR} AS {name}" for name in _INDEX_OF_STAT.values())
+    return seasons.withColumn("teams", listed_teams).selectExpr(
+        "season", "explode(teams) AS team", "0 AS record_number", *indexes
+    )
+
+
 def complete_factors(records: DataFrame, clubs: DataFrame) -> DataFrame:
     """A factor per team, stat and season with records. A team's last record wins; a team without one is neutral."""
-    teams = aggregate(clubs, [], teams="collect_set(team)").scalar()
-    neutral = (
-        records.select("season")
-        .distinct()
-        .withColumn("teams", teams)
-        .selectExpr("season", "explode(teams) AS team")
-        .selectExpr("*", "0 AS record_number", *(f"{NEUTRAL_PARK_FACTOR} AS {n}" for n in _INDEX_OF_STAT.values()))
-    )
     factors = ", ".join(f"{literal(stat)}, {name}" for stat, name in _INDEX_OF_STAT.items())
     latest = aggregate(
-        records.unionByName(neutral, allowMissingColumns=True),
+        records.unionByName(_neutral_records(records, clubs), allowMissingColumns=True),
         ["season", "team"],
         factors=f"max_by(map({factors}), record_number)",
         imputed="max(record_number) = 0",
@@ -70,7 +74,8 @@ def complete_factors(records: DataFrame, clubs: DataFrame) -> DataFrame:
 def coverage_findings(records: DataFrame, factors: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """The number of teams, every record of an unknown club, and every expected season that a team and stat lack."""
     team_count = factors.selectExpr("'team_count' AS finding", "count(DISTINCT team) AS amount")
-    unknown = records.where(F.col("team") == UNKNOWN_TEAM).selectExpr("'unknown_club' AS finding", "season", "club_name")
+    of_unknown_clubs = records.where(F.col("team") == UNKNOWN_TEAM)
+    unknown = of_unknown_clubs.selectExpr("'unknown_club' AS finding", "season", "club_name")
     missing = aggregate(factors, ["team", "stat"], present="collect_set(season)").selectExpr(
         "'missing_season' AS finding",
         "team",
@@ -92,6 +97,29 @@ def merge_factors(stored: DataFrame, scraped: DataFrame) -> DataFrame:
     return merged.selectExpr("*", f"{change} AS change_kind")
 
 
+def observed_factors(appearances: DataFrame) -> DataFrame:
+    """Per home team, ``game_year`` and stat: 100 times the outcome's rate at home over its rate away.
+
+    Both sides' batters count, and a repeated appearance counts once.
+    """
+    counter_of_stat = {stat: f"n_{stat.lower()}" for stat in PARK_STATS}
+    counters, fixture = ["pa", *counter_of_stat.values()], ["game_year", "home_team", "away_team"]
+    fixtures = tally(appearances.select(*PITCH_KEY, *fixture, "events").distinct(), fixture, counters)
+    by_side = fixtures.selectExpr("*", "stack(2, 'home', home_team, 'away', away_team) AS (side, team)")
+    totals = {
+        f"{side}_{name}": f"sum(if(side = '{side}', {name}, 0))" for side in ("home", "away") for name in counters
+    }
+    factors = ", ".join(
+        f"'{stat}', try_divide(100 * (home_{name} / home_pa), try_divide(away_{name}, away_pa))"
+        for stat, name in counter_of_stat.items()
+    )
+    return (
+        aggregate(by_side, ["team", "game_year"], **totals)
+        .where("team IS NOT NULL AND home_pa > 0")
+        .selectExpr("team", "game_year", "home_pa", "away_pa", f"explode(map({factors})) AS (stat, observed_factor)")
+    )
+
+
 def park_lookup(factors: DataFrame) -> DataFrame:
     """The five park features per ``home_team`` and ``game_year``. A park that lacks any of them has no row."""
     features = {name: f"max(if(stat = '{stat}', factor, NULL))" for name, stat in zip(PARK_FEATURES, PARK_STATS)}

@@ -48,7 +48,7 @@ def count_values(rows: DataFrame, column: str) -> DataFrame:
     counts = aggregate(values, ["found_value"], row_count="count(*)")
     place = "cast(sum(tied) OVER (ORDER BY row_count DESC) - tied + 1 AS int) AS place"
     places = aggregate(counts, ["row_count"], tied="count(*)").selectExpr("row_count", place)
-    return look_up(counts, places, ["row_count"]).select("found_value", "row_count", "place")
+    return look_up(counts, places, ["row_count"], "place")
 
 
 def count_distinct(rows: DataFrame, span: str, things: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -90,6 +90,6 @@ def summarise_groups(rows: DataFrame, key: str, column: str) -> DataFrame:
     )
     placed = with_rows_before(counted.where("x IS NOT NULL"), ["_key"], ["x"])
     holds_middle = "rows_before <= count DIV 2 AND rows_before + copies > (count - 1) DIV 2"
-    middle = look_up(placed, totals.select("_key", "count"), ["_key"]).where(holds_middle)
+    middle = look_up(placed, totals, ["_key"], "count").where(holds_middle)
     summary = totals.join(aggregate(middle, ["_key"], median="avg(x)"), "_key", "left")
     return summary.selectExpr("_key.*", "row_count", "count", "try_divide(sum, count) AS mean", "median", "sum")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.config import DateRange
-from platewise.functions.literals import literal, quoted
+from platewise.functions.literals import literal
 from platewise.operators.counters import EPSILON, counters_for, statistic, tally
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import look_up
@@ -123,8 +123,7 @@ class RollingHistory:
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """Add ``<role>_<days>_<stat>`` to each row, from a table that was fitted or extended to these rows."""
         features = (self._feature(block, stat) for block, stats in self.blocks.items() for stat in stats)
-        joined = look_up(rows, table.drop(*self._counters), self._day_key)
-        return joined.selectExpr(*map(quoted, rows.columns), *features)
+        return look_up(rows, table.drop(*self._counters), self._day_key, *features)
 
     @property
     def _day_key(self) -> list[str]:

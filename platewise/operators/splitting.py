@@ -33,7 +33,7 @@ def with_split(rows: DataFrame, validation_share: float, seed: int, key: Sequenc
     by_key = _side(key, validation_share, seed)
     if crowded.isEmpty():
         return rows.withColumn("split_name", by_key)
-    marked = look_up(rows, crowded, key)
+    marked = look_up(rows, crowded, key, "copies")
     ordinary = marked.where("copies IS NULL").select(*rows.columns).withColumn("split_name", by_key)
     numbered = expand_copies(count_copies(marked.where("copies IS NOT NULL").select(*rows.columns)))
     by_row = _side([*sorted(rows.columns), "copy"], validation_share, seed)

@@ -50,7 +50,7 @@ class _StageReader(DefaultParamsReader):
 
 
 class NamedStage(Params, DefaultParamsWritable, DefaultParamsReadable):
-    """Parameters are given as keywords. A stage that looks values up holds them in ``table``, which is saved with it."""
+    """Parameters are keywords. A stage that looks values up holds them in ``table``, which is saved with it."""
 
     name = _param("name", "prefix of the output columns", TypeConverters.toString)
     columns = _param("columns", "which features or statistics to output", TypeConverters.toListString)

@@ -29,7 +29,8 @@ OUTCOME_RATES_BY_SITUATION = f"""
 """
 
 OUTCOMES_BY_HANDS = f"""
-    SELECT game_year, stand, p_throws, count(*) AS pa, {count_of("hr")} / pa AS rate_hr, {count_of("bb")} / pa AS rate_bb,
+    SELECT game_year, stand, p_throws, count(*) AS pa,
+        {count_of("hr")} / pa AS rate_hr, {count_of("bb")} / pa AS rate_bb,
         {count_of("so")} / pa AS rate_so, avg({WEIGHT}) AS woba, 100 * woba / nullif(max(league_woba), 0) AS woba_index
     FROM (
         SELECT *, avg({WEIGHT}) OVER (PARTITION BY game_year) AS league_woba

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.cluster import run_together
 from platewise.config import JobConfig
+from platewise.functions.numbers import all_present
 from platewise.models.scoring import score
 from platewise.models.storage import network_from_table
-from platewise.operators.features import FeatureSet, all_present
+from platewise.operators.features import FeatureSet
 from platewise.plans.features import build_feature_matrix
 from platewise.plans.ingest import prepare_plate_appearances
 from platewise.plans.parks import build_park_factors
@@ -53,8 +54,9 @@ class Stage:
     settings: tuple[str, ...] = ()
 
 
+_INPUT_SETTINGS = ("data_dir", "inputs", "seasons", "teams")
 STAGES = (
-    Stage(prepare_plate_appearances, "plate_appearances", "plate_appearances", ("data_dir", "inputs", "seasons", "teams")),
+    Stage(prepare_plate_appearances, "plate_appearances", "plate_appearances", _INPUT_SETTINGS),
     Stage(build_park_factors, "park_factor_files", "park_factors", ("park_seasons", "park_corrections")),
     Stage(build_feature_matrix, "features", "features", ("training_range",)),
     Stage(train_val_split, "split", "split", ("validation_share", "seed")),

@@ -67,7 +67,8 @@ def build_point_in_time_features(spark: SparkSession, source: Source) -> DataFra
     """Build the training table with head-to-head records from earlier days only, so that no label leaks."""
     workspace = Workspace(spark, source)
     features = FeatureSet.full(workspace.config.training_range, point_in_time=True)
-    table = _write_training_table(workspace, features, "point_in_time_features", "parquet", [*features.columns, "label"])
+    columns = [*features.columns, "label"]
+    table = _write_training_table(workspace, features, "point_in_time_features", "parquet", columns)
     return table.selectExpr(*PITCH_KEY, *features.compact_columns, "label")
 
 

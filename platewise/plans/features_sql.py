@@ -26,7 +26,12 @@ _GAME_STATE = {
     "topbot": "CASE inning_topbot WHEN 'Top' THEN 1 WHEN 'Bot' THEN 0 END",
 }
 _STATE = ", ".join(f"{sql} AS {name}" for name, sql in _GAME_STATE.items())
-_WINDOWS = [("batter", 365, LONG_TERM), ("pitcher", 365, LONG_TERM), ("batter", 30, SHORT_TERM), ("pitcher", 30, SHORT_TERM)]
+_WINDOWS = [
+    ("batter", 365, LONG_TERM),
+    ("pitcher", 365, LONG_TERM),
+    ("batter", 30, SHORT_TERM),
+    ("pitcher", 30, SHORT_TERM),
+]
 _ROLLING = {f"{role}_{days}": [f"{role}_{days}_{stat}" for stat in stats] for role, days, stats in _WINDOWS}
 _PAIR = [f"h2h_{stat}" for stat in HEAD_TO_HEAD]
 _PARK = ["park_1b", "park_2b", "park_3b", "park_hr", "park_bb"]
@@ -64,7 +69,8 @@ POINT_IN_TIME_MATRIX = f"SELECT {APPEARANCE_KEY}, {_COMPACT}, label FROM ({POINT
 PLANNED_MATCHUP_FEATURES = f"SELECT matchup_id, {_COMPACT} FROM ({PLANNED_FEATURE_COLUMNS})"
 
 ROLLING_FEATURES = f"""
-    SELECT {APPEARANCE_KEY}, label, {_STATE}, COLUMNS('^(batter|pitcher)_[0-9]') FROM ({_with_rolling_blocks(_LABELLED, 3)})
+    SELECT {APPEARANCE_KEY}, label, {_STATE}, COLUMNS('^(batter|pitcher)_[0-9]')
+    FROM ({_with_rolling_blocks(_LABELLED, 3)})
 """
 
 ENCODED_GAME_STATE = f"""

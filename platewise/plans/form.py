@@ -89,7 +89,8 @@ def rolling_woba_vs_outcome(spark: SparkSession, source: Source, bands: int = 20
     band = f"cast({bands} * points_365 DIV ({POINTS_PER_UNIT} * pa_365) AS int)"
     for role in ROLES:
         days = _playing_days(workspace, role, [LONG_WINDOW], ["pa", "points"]).where(f"pa_365 >= {MIN_SAMPLE}")
-        meetings = look_up(meetings, days.selectExpr(role, "game_date", f"{band} AS {role}_band"), [role, "game_date"])
+        banded = days.selectExpr(role, "game_date", f"{band} AS {role}_band")
+        meetings = look_up(meetings, banded, [role, "game_date"], f"{role}_band")
     cells = combine(meetings.drop(*PAIR_DAY).dropna(), ["batter_band", "pitcher_band"])
     return cells.selectExpr("batter_band", "pitcher_band", "pa AS row_count", f"{statistic('woba')} AS actual_woba")
 

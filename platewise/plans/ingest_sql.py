@@ -11,7 +11,8 @@ PITCHES_READ_BACK = with_grouped_measurements(f"SELECT {', '.join(_AFTER_CSV)},
 CLEANED_APPEARANCES = f"SELECT * EXCLUDE (fetched_at) FROM ({cleaned('FROM pitches')})"
 
 APPEARANCES_NEWEST_FIRST = f"""
-    SELECT row_number() OVER (ORDER BY game_date DESC, game_pk DESC, at_bat_number DESC, pitch_number DESC) AS line_number,
+    SELECT
+        row_number() OVER (ORDER BY game_date DESC, game_pk DESC, at_bat_number DESC, pitch_number DESC) AS line_number,
         * REPLACE (
             nullif(events, '') AS events, nullif(description, '') AS description, nullif(game_type, '') AS game_type,
             nullif(stand, '') AS stand, nullif(p_throws, '') AS p_throws, nullif(home_team, '') AS home_team,

@@ -30,12 +30,15 @@ PAIR_OUTCOME_COUNTS = """
 
 LEAK_COUNTS = """
     WITH pairs AS (
-        SELECT batter, pitcher, count(DISTINCT events) AS outcomes, min(game_date) AS first_day, max(game_date) AS last_day,
-            bool_or(events IN ('s', 'd', 'hr', 'w', 'so')) AND bool_or(events IN ('w', 'hbp', 's', 'd', 't', 'hr')) AS kept
+        SELECT batter, pitcher, count(DISTINCT events) AS outcomes,
+            min(game_date) AS first_day, max(game_date) AS last_day,
+            bool_or(events IN ('s', 'd', 'hr', 'w', 'so'))
+                AND bool_or(events IN ('w', 'hbp', 's', 'd', 't', 'hr')) AS kept
         FROM plate_appearances GROUP BY ALL
     )
     SELECT game_year, count(*) AS row_count, count(*) FILTER (NOT kept) AS zeroed_rows,
-        count(*) FILTER (kept AND outcomes = 1) AS revealing_rows, count(*) FILTER (game_date < last_day) AS future_rows,
+        count(*) FILTER (kept AND outcomes = 1) AS revealing_rows,
+        count(*) FILTER (game_date < last_day) AS future_rows,
         count(*) FILTER (game_date = first_day) AS first_day_rows
     FROM plate_appearances JOIN pairs USING (batter, pitcher)
     GROUP BY ALL

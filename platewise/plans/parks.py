@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.cluster import cut_lineage, run_together
+from platewise.functions.numbers import all_present
 from platewise.operators import parks
-from platewise.operators.counters import combine, tally
-from platewise.operators.features import all_present
 from platewise.operators.grouping import aggregate
 from platewise.schemas import PITCH_KEY
 from platewise.sources import park_json
-from platewise.vocabulary import PARK_STATS
 from platewise.workspace import Source, Workspace
 
 
@@ -86,19 +84,5 @@ def lookup_park_factors(spark: SparkSession, source: Source) -> DataFrame:
 def park_factor_check(spark: SparkSession, source: Source) -> DataFrame:
     """Set each published factor beside the one that a team's home and away games of that season show."""
     workspace = Workspace(spark, source)
-    counters = ["pa", *(f"n_{stat.lower()}" for stat in PARK_STATS)]
-    sides = "stack(2, 'home', home_team, 'away', away_team) AS (side, team)"
-    rows = workspace.appearances.select(*PITCH_KEY, "game_year", "home_team", "away_team", "events").distinct()
-    by_side = tally(rows.selectExpr("game_year", "events", sides), ["team", "game_year", "side"], counters)
-    side_by_side = (f"if(side = '{side}', {name}, 0) AS {side}_{name}" for side in ("home", "away") for name in counters)
-    seasons = combine(by_side.selectExpr("team", "game_year", *side_by_side), ["team", "game_year"])
-    observed = ", ".join(
-        f"'{stat}', try_divide(100 * (home_{name} / home_pa), try_divide(away_{name}, away_pa))"
-        for stat, name in zip(PARK_STATS, counters[1:])
-    )
     published = workspace.park_factors().withColumnsRenamed({"season": "game_year", "factor": "published_factor"})
-    return (
-        seasons.where("team IS NOT NULL AND home_pa > 0")
-        .selectExpr("team", "game_year", "home_pa", "away_pa", f"explode(map({observed})) AS (stat, observed_factor)")
-        .join(published, ["team", "game_year", "stat"], "left")
-    )
+    return parks.observed_factors(workspace.appearances).join(published, ["team", "game_year", "stat"], "left")

@@ -7,7 +7,8 @@ FACTORS_OF_ALL_EDITIONS = f"""
 """
 
 APPEARANCES_WITH_PARK_FACTORS = f"""
-    SELECT {APPEARANCE_KEY}, parks.* FROM plate_appearances JOIN ({COMPLETE_PARKS}) AS parks USING (home_team, game_year)
+    SELECT {APPEARANCE_KEY}, parks.*
+    FROM plate_appearances JOIN ({COMPLETE_PARKS}) AS parks USING (home_team, game_year)
 """
 
 OBSERVED_AND_PUBLISHED_FACTORS = f"""

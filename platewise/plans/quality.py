@@ -45,7 +45,9 @@ def audit_team_codes(spark: SparkSession, source: Source) -> DataFrame:
     workspace = Workspace(spark, source)
     sides = "stack(2, true, home_team, false, away_team) AS (at_home, team_code)"
     games = workspace.pitches().selectExpr("season", "game_pk", sides).where("team_code IS NOT NULL").distinct()
-    codes = aggregate(games, ["season", "team_code"], home_games="count_if(at_home)", away_games="count_if(NOT at_home)")
+    codes = aggregate(
+        games, ["season", "team_code"], home_games="count_if(at_home)", away_games="count_if(NOT at_home)"
+    )
     known = workspace.read("club_names").selectExpr("team AS team_code", "true AS listed").distinct()
     return codes.join(known, "team_code", "left").selectExpr(
         *codes.columns,

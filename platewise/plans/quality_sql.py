@@ -10,14 +10,16 @@ PITCH_FILE_COUNTS = f"""
         FROM pitches GROUP BY ALL
     )
     SELECT season, team,
-        CASE WHEN found.team IS NULL THEN 'missing' WHEN expected.team IS NULL THEN 'unexpected' ELSE 'present' END AS status,
+        CASE WHEN found.team IS NULL THEN 'missing'
+            WHEN expected.team IS NULL THEN 'unexpected' ELSE 'present' END AS status,
         coalesce(n_rows, 0) AS row_count, coalesce(n_versions, 0) AS version_count,
         coalesce(n_pitches, 0) AS pitch_count, coalesce(n_games, 0) AS game_count
     FROM expected FULL JOIN found USING (season, team)
 """
 
 EVENT_FATES = f"""
-    SELECT season, raw_event, fate, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY season) AS season_share
+    SELECT season, raw_event, fate, count(*) AS row_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY season) AS season_share
     FROM (
         SELECT season, coalesce(events, '') AS raw_event,
             CASE
@@ -33,9 +35,11 @@ EVENT_FATES = f"""
 
 TEAM_CODES_BY_SEASON = """
     SELECT season, team_code,
-        count(DISTINCT game_pk) FILTER (at_home) AS home_games, count(DISTINCT game_pk) FILTER (NOT at_home) AS away_games,
+        count(DISTINCT game_pk) FILTER (at_home) AS home_games,
+        count(DISTINCT game_pk) FILTER (NOT at_home) AS away_games,
         team_code IN (SELECT team FROM club_names) AS is_known,
-        min(season) OVER (PARTITION BY team_code) AS first_season, max(season) OVER (PARTITION BY team_code) AS last_season
+        min(season) OVER (PARTITION BY team_code) AS first_season,
+        max(season) OVER (PARTITION BY team_code) AS last_season
     FROM (
         SELECT season, game_pk, home_team AS team_code, true AS at_home FROM pitches
         UNION ALL SELECT season, game_pk, away_team, false FROM pitches

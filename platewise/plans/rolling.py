@@ -89,13 +89,19 @@ def lookup_rolling_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Give planned matchups their batter's long-term and pitcher's short-term form, even for idle days."""
     workspace = Workspace(spark, source)
     training_range = workspace.config.training_range
-    wanted = {"batter": (LONG_WINDOW, ("pa", "woba", "mev", "pwoba", "ppa")), "pitcher": (SHORT_WINDOW, ("pa", "woba"))}
-    rows = workspace.read("planned_matchups")
-    columns = ["matchup_id", f"datediff(game_date, {literal(training_range.after_warm_up(LONG_WINDOW))}) AS day_index"]
-    histories = [RollingHistory(role, {days: stats}, training_range) for role, (days, stats) in wanted.items()]
-    columns += [f"{role}_{days}_{stat} AS {role}_{stat}" for role, (days, stats) in wanted.items() for stat in stats]
-    features = FeatureSet(histories)
-    return features.attach(rows, features.fit(workspace.appearances)).selectExpr(*columns)
+    batter_stats, pitcher_stats = ("pa", "woba", "mev", "pwoba", "ppa"), ("pa", "woba")
+    features = FeatureSet(
+        [
+            RollingHistory("batter", {LONG_WINDOW: batter_stats}, training_range),
+            RollingHistory("pitcher", {SHORT_WINDOW: pitcher_stats}, training_range),
+        ]
+    )
+    return features.attach(workspace.read("planned_matchups"), features.fit(workspace.appearances)).selectExpr(
+        "matchup_id",
+        f"datediff(game_date, {literal(training_range.after_warm_up(LONG_WINDOW))}) AS day_index",
+        *(f"batter_{LONG_WINDOW}_{stat} AS batter_{stat}" for stat in batter_stats),
+        *(f"pitcher_{SHORT_WINDOW}_{stat} AS pitcher_{stat}" for stat in pitcher_stats),
+    )
 
 
 def rolling_row_mean(spark: SparkSession, source: Source, balls: int = 3) -> DataFrame:

@@ -35,7 +35,8 @@ CODE_OF_EVENT = """
     END
 """
 READABLE_DATE = r"""
-    CASE WHEN regexp_full_match(game_date, '\d{4}-\d{2}-\d{2}') AND game_date >= '0001' THEN try_cast(game_date AS DATE) END
+    CASE WHEN regexp_full_match(game_date, '\d{4}-\d{2}-\d{2}') AND game_date >= '0001'
+        THEN try_cast(game_date AS DATE) END
 """
 
 NEWEST_PITCHES = f"""
@@ -43,7 +44,8 @@ NEWEST_PITCHES = f"""
 """
 
 FACTOR_LEAVES = """
-    SELECT edition, teams.key AS team, stats.key AS stat, seasons.key::INT AS season, (seasons.value ->> '$')::INT AS factor
+    SELECT edition, teams.key AS team, stats.key AS stat, seasons.key::INT AS season,
+        (seasons.value ->> '$')::INT AS factor
     FROM (SELECT edition, CASE WHEN json_valid(doc) THEN doc END AS doc FROM park_factor_files),
         json_each(doc) AS teams, json_each(teams.value) AS stats, json_each(stats.value) AS seasons
 """
@@ -93,14 +95,15 @@ def with_rolling_block(rows: str, role: str, days: int, stats: list[str]) -> str
     """Add ``<role>_<days>_<stat>`` to the rows of a query."""
     hand = "p_throws" if role == "batter" else "stand"
     side = f"CASE WHEN {hand} = 'R' THEN 'R' ELSE 'L' END"
+    same_side = f"FILTER ({hand} = side)"
     formulas = {
         "pa": "count(events)",
         **{stat: f"{count_of(stat)} / (count(events) + 1e-7)" for stat in _COUNTED_CODE},
         "woba": f"sum({WEIGHT})::DOUBLE / (count(events) + 1e-7)",
         "mev": f"greatest(max({SPEED}), 0)",
         "aev": f"coalesce(sum({SPEED}), 0) / (count({SPEED}) + 1e-7)",
-        "pwoba": f"coalesce(sum({WEIGHT}) FILTER ({hand} = side), 0)::DOUBLE / (count(*) FILTER ({hand} = side) + 1e-7)",
-        "ppa": f"count(*) FILTER ({hand} = side)",
+        "pwoba": f"coalesce(sum({WEIGHT}) {same_side}, 0)::DOUBLE / (count(*) {same_side} + 1e-7)",
+        "ppa": f"count(*) {same_side}",
     }
     return f"""
         WITH asked AS MATERIALIZED ({rows}),
@@ -140,7 +143,8 @@ def with_grouped_measurements(pitches: str) -> str:
     groups = {
         "flight": """
             release_speed, effective_speed, release_pos_x, release_pos_y, release_pos_z, release_extension,
-            release_spin_rate, spin_axis, pfx_x, pfx_z, plate_x, plate_z, vx0, vy0, vz0, ax, ay, az, zone, sz_top, sz_bot
+            release_spin_rate, spin_axis, pfx_x, pfx_z, plate_x, plate_z, vx0, vy0, vz0, ax, ay, az,
+            zone, sz_top, sz_bot
         """,
         "batted_ball": "hit_location, hc_x, hc_y, hit_distance_sc, launch_angle, launch_speed_angle",
         "ratings": """

@@ -7,16 +7,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from platewise.cluster import spread
-from platewise.operators.features import (
-    GAME_STATE,
-    FeatureSet,
-    Sifted,
-    Situation,
-    after_warm_up,
-    all_present,
-    with_label,
-)
+from platewise.cluster import run_together, spread
+from platewise.functions.numbers import all_present
+from platewise.operators.features import GAME_STATE, FeatureSet, Sifted, Situation, after_warm_up, with_label
 from platewise.schemas import PITCH_KEY
 from platewise.workspace import Workspace
 
@@ -39,18 +32,25 @@ class TrainingRows:
     """A training table whose costly columns, the players' histories, are only added by ``with_features``.
 
     ``rows`` already has the keys, the label and the other features, so it is cheap to count, filter and split.
-    ``history`` holds the appearances to fit the histories to; it is None if the rows were stored with them.
     """
 
     feature_set: FeatureSet
     rows: DataFrame
-    history: DataFrame | None
+    add_histories: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def computed(cls, workspace: Workspace, feature_set: FeatureSet | None = None) -> TrainingRows:
-        """By default with the 72 inputs of the outcome network."""
+        """From the appearances; by default with the 72 inputs of the outcome network."""
         feature_set = feature_set or FeatureSet.full(workspace.config.training_range)
-        return cls(feature_set, sift_appearances(workspace, feature_set).usable, workspace.appearances)
+        appearances = workspace.appearances
+        sifted, fitted = run_together(
+            workspace.spark, lambda: sift_appearances(workspace, feature_set), lambda: feature_set.fit(appearances)
+        )
+
+        def add_histories(rows: DataFrame) -> DataFrame:
+            return feature_set.attach(spread(rows, appearances, *PITCH_KEY), fitted, rows_were_fitted=True)
+
+        return cls(feature_set, sifted.usable, add_histories)
 
     @classmethod
     def point_in_time(cls, workspace: Workspace) -> TrainingRows:
@@ -58,7 +58,8 @@ class TrainingRows:
 
     @classmethod
     def stored(cls, workspace: Workspace, name: str) -> TrainingRows:
-        return cls(FeatureSet.full(workspace.config.training_range), workspace.read(name), None)
+        """From an earlier job's output, which has all 72 features already."""
+        return cls(FeatureSet.full(workspace.config.training_range), workspace.read(name), lambda rows: rows)
 
     @classmethod
     def stored_or_computed(cls, workspace: Workspace) -> TrainingRows:
@@ -80,7 +81,4 @@ class TrainingRows:
         workspace.note("null_features", rows_left_out=self.rows.where(f"NOT {_HAS_ALL_FEATURES}").count())
 
     def with_features(self) -> DataFrame:
-        if self.history is None:
-            return self.rows
-        rows = spread(self.rows, self.history, *PITCH_KEY)
-        return self.feature_set.attach(rows, self.feature_set.fit(self.history), rows_were_fitted=True)
+        return self.add_histories(self.rows)

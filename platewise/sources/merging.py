@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from platewise.cluster import cached, run_together
 from platewise.operators.counters import combine
-from platewise.operators.revisions import newest_versions, of_same_games, signed_changes
+from platewise.operators.joins import having_ids_of
+from platewise.operators.revisions import newest_versions, signed_changes
 from platewise.schemas import PITCH_KEY
 from platewise.sources.stored_table import StoredTable
 
@@ -50,9 +51,11 @@ def batches_by_arrival(pitches: DataFrame, count: int, *tables: StoredTable) ->
         yield end, pitches.where(f"{_arrived_by(end)} AND NOT {_arrived_by(start)}")
 
 
-def stored_games(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """What the table holds of the games in a batch, in the batch's columns. Its other files are not read."""
-    return of_same_games(table.read(), batch).selectExpr(*batch.columns) if table.exists else batch.limit(0)
+def stored_for(table: StoredTable, batch: DataFrame, id_column: str = "game_pk") -> DataFrame:
+    """What the table holds for the ids in a batch, in the batch's columns."""
+    if not table.exists:
+        return batch.limit(0)
+    return having_ids_of(table.read(), batch, id_column).selectExpr(*batch.columns)
 
 
 def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None = None, keep: str = "true") -> None:
@@ -63,7 +66,7 @@ def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None =
     if table.has_batch(batch):
         return
     keys = versions.select(*PITCH_KEY).distinct()
-    rewritten = table.partitions_in(stored_games(table, versions).join(keys, keys.columns, "left_semi"))
+    rewritten = table.partitions_in(stored_for(table, versions).join(keys, keys.columns, "left_semi"))
     stored = table.read(rewritten, versions.schema)
     winners = newest_versions(versions.unionByName(stored.join(keys, keys.columns, "left_semi"))).where(keep)
     merged = winners.unionByName(stored.join(keys, keys.columns, "left_anti"))
@@ -78,7 +81,7 @@ def track_revisions(log: StoredTable, versions: DataFrame, batch: int, apply: Ca
     numbered = versions.selectExpr("*", f"{batch}L AS batch")
 
     def apply_changes() -> None:
-        earlier = stored_games(log, numbered).where(f"batch < {batch}").drop("batch")
+        earlier = stored_for(log, numbered).where(f"batch < {batch}").drop("batch")
         apply(signed_changes(earlier, versions))
 
     run_together(versions.sparkSession, apply_changes, lambda: log.append(numbered, batch))

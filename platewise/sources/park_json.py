@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.parsing import json_value, whole_number
+from platewise.operators.grouping import aggregate
 from platewise.sources.stored_table import StoredTable
 from platewise.sources.tables import file_format_at, read_table
 
@@ -39,18 +40,15 @@ def current_factors(editions: DataFrame) -> DataFrame:
     return unnest_editions(editions.orderBy(F.desc("edition")).limit(1)).drop("edition")
 
 
-def write_factors(factors: DataFrame, path: str) -> StoredTable:
-    """Write factors as the next edition under ``path``. The document grows with clubs and seasons, not with games."""
+def _nested(key: str, value: str) -> str:
+    """An aggregate that gathers a group into one JSON object, in key order."""
+    by_key = "(a, b) -> CASE WHEN a.key < b.key THEN -1 WHEN a.key > b.key THEN 1 ELSE 0 END"
+    return f"map_from_entries(array_sort(collect_list(struct({key} AS key, {value} AS value)), {by_key}))"
 
-    def nested(key: str, value: str) -> str:
-        return f"map_from_entries(array_sort(collect_list(struct({key} AS key, {value} AS value)), {by_key}))"
 
-    by_key = "(a, b) -> CASE WHEN a.key < b.key THEN -1 WHEN a.key > b.key THEN 1 ELSE 0 END"
-    document = (
-        factors.groupBy("team", "stat")
-        .agg(F.expr(f"{nested('cast(season AS string)', 'factor')} AS seasons"))
-        .groupBy("team")
-        .agg(F.expr(f"{nested('stat', 'seasons')} AS stats"))
-        .selectExpr(f"to_json({nested('team', 'stats')}, map('pretty', 'true')) AS value")
-    )
+def write_factors(factors: DataFrame, path: str) -> StoredTable:
+    """Write factors as the next edition under ``path``. The document grows with clubs and seasons, not with games."""
+    stats = aggregate(factors, ["team", "stat"], seasons=_nested("string(season)", "factor"))
+    teams = aggregate(stats, ["team"], stats=_nested("stat", "seasons"))
+    document = teams.selectExpr(f"to_json({_nested('team', 'stats')}, map('pretty', 'true')) AS value")
     return StoredTable(factors.sparkSession, path, "text").replace(document)

@@ -48,7 +48,7 @@ def _replay_folder(workspace: Workspace, name: str, columns: Sequence[str]) -> s
 def catch_up(
     stream: DataFrame, merge: Callable[[DataFrame, int], object], result: StoredTable, output_mode: str = "append"
 ) -> DataFrame:
-    """Pass every batch that has arrived to ``merge``, then read ``result``, whose folder keeps the stream's progress."""
+    """Pass every waiting batch to ``merge``, then read ``result``, whose folder keeps the stream's progress."""
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{result.path}/_stream")

@@ -11,7 +11,7 @@ from platewise.operators.cleaning import RAW_COLUMNS, clean_pitches, undated_app
 from platewise.operators.counters import combine
 from platewise.operators.grouping import aggregate
 from platewise.schemas import PITCH_FILE_KEY, PITCH_KEY
-from platewise.sources.merging import stored_games, track_revisions
+from platewise.sources.merging import stored_for, track_revisions
 from platewise.streaming.arrivals import arrivals, catch_up
 from platewise.workspace import Source, Workspace
 
@@ -26,11 +26,9 @@ def stream_land_downloads(spark: SparkSession, source: Source) -> DataFrame:
     unusable, malformed = workspace.quarantine("unusable_bodies"), workspace.quarantine("landed_pitches")
 
     def merge(batch: DataFrame, number: int) -> None:
-        offered = downloads.first_usable_attempts(batch)
-        earlier = ledger.read(schema=offered.drop("body").schema)
-        standing = aggregate(earlier, ["request_id"], standing="min(struct(attempt, download_id))")
-        is_better = "standing IS NULL OR struct(attempt, download_id) < standing"
-        with cached(downloads.split_records(offered.join(standing, "request_id", "left").where(is_better))) as records:
+        earlier = stored_for(ledger, batch.select(*downloads.ORIGIN), "request_id")
+        attempts = downloads.improving_attempts(downloads.first_usable_attempts(batch), earlier)
+        with cached(downloads.split_records(attempts)) as records:
             accepted = records.select(*downloads.ORIGIN).distinct()
             rewritten = landed.partitions_in(earlier.join(accepted, "request_id", "left_semi"))
             pitches = downloads.typed_pitches(records)
@@ -63,7 +61,7 @@ def stream_prepare_appearances(spark: SparkSession, source: Source) -> DataFrame
 
     def merge(batch: DataFrame, number: int) -> None:
         cleaned = clean_pitches(batch, "fetched_at").distinct()
-        seen = stored_games(table, batch.select(*version))
+        seen = stored_for(table, batch.select(*version))
         run_together(
             batch.sparkSession,
             lambda: table.append(cleaned.join(seen, version, "left_anti").select(*cleaned.columns), number),

@@ -59,7 +59,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-9):
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-9
+) -> None:
     """Both must have the same columns, types and rows, in any order. Null and NaN are told apart."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     if isinstance(expected, list):

@@ -143,13 +143,15 @@ def downloads(rng: random.Random) -> list[dict]:
         f"{HEADER}\n{records(2)}" + "," * 91 + '"never closed\n' + "," * 91,
         f"{HEADER}\n" + "," * 92 + '"never closed',
         f"{HEADER}\n" + '5\'10" tall,"",' + "," * 89 + '"0.5"\n' + records(1, des='"quoted", ' * 3000),
-        f"{HEADER}\n" + records(2, balls="1.0", strikes=" 2", inning="+3", batter=2**63, zone="1d", ax="null", ay=".5e1"),
+        f"{HEADER}\n"
+        + records(2, balls="1.0", strikes=" 2", inning="+3", batter=2**63, zone="1d", ax="null", ay=".5e1"),
     ]
     failures = [None, b"", b"<html>Busy</html>", b'error\n"too slow"', f"{HEADER}\n".encode() + b"\xff\xfe"]
     failures += [f"{HEADER},more\n".encode(), f"\n{HEADER}\n".encode(), HEADER.replace(".", "_").encode()]
     requests = [[*rng.sample(failures, rng.randrange(3)), body.encode()] for body in usable]
     requests += [failures[:5], failures[5:]]
-    requests += [[f"{HEADER}\n{records(count)}".encode() for count in counts] for counts in [(1, 2, 3), (0, 4), (2, 5)] * 2]
+    sizes_of_attempts = [(1, 2, 3), (0, 4), (2, 5)] * 2
+    requests += [[f"{HEADER}\n{records(count)}".encode() for count in counts] for counts in sizes_of_attempts]
     rows = [
         {"request_id": request, "attempt": attempt, "body": body, "season": rng.choice([2019, 2020])}
         for request, bodies in enumerate(requests)
@@ -172,7 +174,8 @@ def park_pages(rng: random.Random) -> list[dict]:
         return {"name_display_club": club, "venue_name": venue, "more": {"x": [1]}, **usual, **indexes}
 
     def script(*records: dict) -> str:
-        return f'<script type="text/javascript">\n  var data = {json.dumps(records)};\n  var order = [{{"a": 1}}];\n</script>'
+        code = f'\n  var data = {json.dumps(records)};\n  var order = [{{"a": 1}}];\n'
+        return f'<script type="text/javascript">{code}</script>'
 
     decoy, board = script(record("Sevens", "Decoy Lot")), '<div class="article-template">'
     pages = {
@@ -186,7 +189,7 @@ def park_pages(rng: random.Random) -> list[dict]:
         2009: f"<!-- {board}{decoy} --><DIV id=x CLASS='wide article-template'>{script(record('Old Auks'))}</DIV>",
         2018: f"""<script>let tag = '{board}'</script>{decoy}{board}<div></div>{script(record("Kiln Cats"))}{decoy}""",
         2019: f'<div class="article-template-menu" data-class="article-template">{decoy}</div>{board}'
-        + script(record("Fjörd Auks", ' A "B" }] '), record("Old Auks"), record("Pilots"), record(None), record("Pilots")),
+        + script(record("Fjörd Auks", ' A "B" }] '), *map(record, ["Old Auks", "Pilots", None, "Pilots"])),
         2020: board + script(record("", "Ovrelin Dome"), record("Sevens", index_hr="--", index_bb=None, index_2b=99.5)),
         2021: board + script(record("", "Ovrelin Dome"), record("sevens"), {"name_display_club": "Odd Lot"}),
         2022: board + script(*map(record, CLUBS)),
@@ -211,7 +214,12 @@ def park_factor_files(rng: random.Random) -> list[dict]:
 def network_weights(sizes: tuple[int, ...] = (72, 12, 8, 14)) -> list[dict]:
     rng = np.random.default_rng(5)
     return [
-        {"layer": layer, "neuron": int(n), "bias": rng.normal(), "weights": rng.normal(0, 0.002 if layer == 1 else 0.3, inputs)}
+        {
+            "layer": layer,
+            "neuron": int(n),
+            "bias": rng.normal(),
+            "weights": rng.normal(0, 0.002 if layer == 1 else 0.3, inputs),
+        }
         for layer, (inputs, neurons) in enumerate(pairwise(sizes), start=1)
         for n in rng.permutation(neurons)
     ]

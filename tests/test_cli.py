@@ -26,13 +26,16 @@ def test_the_readme_names_every_job():
 def test_a_job_takes_settings_and_parameters_and_saves_its_result(spark, config, league, tmp_path, capsys):
     path = tmp_path / "config.yaml"
     path.write_text(yaml.safe_dump({"data_dir": config.data_dir, "output_dir": str(tmp_path / "overridden")}))
-    cli.main(["rows_with_null", f"--config={path}", f"--output-dir={config.output_dir}", "--set=column=inning", "--save"])
+    options = [f"--config={path}", f"--output-dir={config.output_dir}", "--set=column=inning", "--save"]
+    cli.main(["rows_with_null", *options])
     saved = output_rows(spark, config, "results/rows_with_null")
     assert len(saved) == sum(row["inning"] is None for row in league["plate_appearances"]) > 0
     assert "launch_speed" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", ["no_such_job", "latest_rows --set rows=3", "latest_rows --set 3", "latest_rows --save"])
+@pytest.mark.parametrize(
+    "arguments", ["no_such_job", "latest_rows --set rows=3", "latest_rows --set 3", "latest_rows --save"]
+)
 def test_mistakes_are_refused_before_anything_runs(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments.split())

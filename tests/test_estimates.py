@@ -77,7 +77,8 @@ def solved_directly(appearances):
         weights = rows["events"].map(WOBA_WEIGHTS).fillna(0).to_numpy()
         players = pd.get_dummies(rows[["batter", "pitcher"]].astype(str), dtype=float)
         design = players.to_numpy()
-        effects = np.linalg.solve(design.T @ design + 50 * np.eye(design.shape[1]), design.T @ (weights - weights.mean()))
+        shrunk = design.T @ design + 50 * np.eye(design.shape[1])
+        effects = np.linalg.solve(shrunk, design.T @ (weights - weights.mean()))
         for name, played, effect in zip(players, design.T, effects):
             role, player = name.split("_")
             woba = {"raw_woba": weights @ played / played.sum(), "adjusted_woba": weights.mean() + effect}

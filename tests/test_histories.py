@@ -74,10 +74,12 @@ def test_rolling_statistics(spark):
 
 
 def test_requests_get_idle_days_and_never_count_as_history(spark):
-    requests = as_rows(spark, [(day, batter, 10, "R", "hr", 120.0) for day, batter in [(6, 1), (7, 1), (7, 99), (12, 1)]])
+    days_and_batters = [(6, 1), (7, 1), (7, 99), (12, 1)]
+    requests = as_rows(spark, [(day, batter, 10, "R", "hr", 120.0) for day, batter in days_and_batters])
     feature_set = FeatureSet([THREE_DAYS, EarlierHeadToHead()])
     answered = feature_set.attach(requests, feature_set.fit(as_rows(spark, TURNS)))
-    assert_block(answered, "batter_3", ["pa", "woba", "mev"], [(3, 0.765, 95), (3, 0.765, 95), (0, 0, 0), (1, 1.261, 90)])
+    expected = [(3, 0.765, 95), (3, 0.765, 95), (0, 0, 0), (1, 1.261, 90)]
+    assert_block(answered, "batter_3", ["pa", "woba", "mev"], expected)
     assert_block(answered, "h2h", ["pa"], [(3,), (3,), (0,), (4,)])
 
 
@@ -114,7 +116,8 @@ def test_impossible_features_are_refused(build):
 def test_outcomes_on_or_after_a_day_change_none_of_its_point_in_time_features(spark, config, league, tmp_path):
     day = date(2020, 6, 3)
     rewritten = [{**row, "events": "hr"} if row["game_date"] >= day else row for row in league["plate_appearances"]]
-    altered = replace(config, inputs={"plate_appearances": made_up.write_table(tmp_path, "plate_appearances", rewritten)})
+    path = made_up.write_table(tmp_path, "plate_appearances", rewritten)
+    altered = replace(config, inputs={"plate_appearances": path})
 
     def features_of_the_day(source) -> set:
         table = TrainingRows.point_in_time(Workspace(spark, source))
@@ -137,7 +140,7 @@ def test_stages_work_in_a_stock_pipeline_and_survive_saving(spark, config, tmp_p
     Pipeline(stages=[*stages, assembler]).fit(workspace.appearances).save(str(tmp_path / "model"))
     rows = PipelineModel.load(str(tmp_path / "model")).transform(workspace.appearances)
 
-    names = ["inning", "on_1b", "days_since_start", "batter_365_pwoba", "batter_365_aev", "h2h_pa", "h2h_woba", "park_hr"]
+    names = "inning on_1b days_since_start batter_365_pwoba batter_365_aev h2h_pa h2h_woba park_hr".split()
     vectors = {tuple(key): list(vector) for *key, vector in rows.select(*PITCH_KEY, "vector").collect()}
     for row in run_sql(config.data_dir, POINT_IN_TIME_COLUMNS).drop_null().to_pylist():
         assert vectors[tuple(row[name] for name in PITCH_KEY)] == pytest.approx([row[name] for name in names])

@@ -69,7 +69,7 @@ def test_a_lookup_shares_a_hot_key_among_tasks(spark, as_if_large, set_conf):
         }
     )
     rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "hash(id) AS value")
-    joined = look_up(rows, aggregate(rows, ["key"], size="count(*)"), ["key"])
+    joined = look_up(rows, aggregate(rows, ["key"], size="count(*)"), ["key"], "size")
     tasks = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()["task"]
     assert len(tasks) == 90_000 and tasks.value_counts().max() < 9000
 

@@ -44,7 +44,8 @@ def measures(logp, labels):
 def scored(data_dir):
     rows, layers = run_sql(data_dir, FEATURE_COLUMNS).drop_null().to_pandas(), layers_in(data_dir)
     inputs, labels = rows[FEATURE_NAMES].to_numpy(float), rows["label"].to_numpy()
-    return SimpleNamespace(rows=rows, layers=layers, inputs=inputs, labels=labels, logp=log_probabilities(layers, inputs))
+    logp = log_probabilities(layers, inputs)
+    return SimpleNamespace(rows=rows, layers=layers, inputs=inputs, labels=labels, logp=logp)
 
 
 def test_scores(spark, data_dir, config, scored):
@@ -87,7 +88,8 @@ def test_calibration(spark, data_dir, scored):
         bands = np.minimum(20 * probabilities, 19).astype(int)
         for band in set(bands):
             rows = bands == band
-            rates = {"mean_probability": probabilities[rows].mean(), "observed_rate": (scored.labels[rows] == label).mean()}
+            came_true = scored.labels[rows] == label
+            rates = {"mean_probability": probabilities[rows].mean(), "observed_rate": came_true.mean()}
             expected.append({"outcome_label": label, "band": band, "row_count": rows.sum(), **rates})
     assert_same_rows(scoring.calibration_table(spark, data_dir), expected)
 

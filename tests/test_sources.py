@@ -34,8 +34,13 @@ def csv_files(spark, config, name: str) -> list[list[dict]]:
 def raw_files(league, tmp_path) -> tuple[str, list[dict]]:
     """Four plain pitch files and their rows. One has its columns in reverse, and one a byte order mark."""
     plain = {"description": "ball", "launch_speed": 88.5, "on_1b": 660271.0, "on_2b": None, "on_3b": None}
-    rows = [{**{name: value if value != "" else None for name, value in row.items()}, **plain} for row in league["pitches"]]
-    styles = {(2019, "007"): {}, (2019, "FJD"): {"step": -1}, (2020, "007"): {"encoding": "utf-8-sig"}, (2020, "FJD"): {}}
+    rows = [{name: None if value == "" else value for name, value in row.items()} | plain for row in league["pitches"]]
+    styles = {
+        (2019, "007"): {},
+        (2019, "FJD"): {"step": -1},
+        (2020, "007"): {"encoding": "utf-8-sig"},
+        (2020, "FJD"): {},
+    }
     for (season, team), style in styles.items():
         own = [row for row in rows if (row["season"], row["team"]) == (season, team)]
         write_pitch_file(tmp_path / "raw" / str(season) / f"{team}.csv", own, **style)
@@ -113,7 +118,8 @@ def test_features_from_csv_appearances_and_a_json_document(spark, config, league
 
 def test_validation_stores_every_appearance_on_one_side(spark, config, league):
     faults = quality.validate_appearances(spark, config).collect()
-    sound, faulty = (output_rows(spark, config, name) for name in ("sound_appearances", "quarantine/faulty_appearances"))
+    sound = output_rows(spark, config, "sound_appearances")
+    faulty = output_rows(spark, config, "quarantine/faulty_appearances")
     keys = [tuple(row[name] for name in PITCH_KEY) for row in sound + faulty]
     assert sorted(keys) == sorted({tuple(row[name] for name in PITCH_KEY) for row in league["plate_appearances"]})
     assert sound and sum(len(row.faults) for row in faulty) == len(faults)

@@ -188,7 +188,8 @@ def test_tuning_saves_the_best_network(spark, sample_dir, config, complete_rows)
     (best,) = [row for row in rows if row.is_best]
     assert best.train_rows == (complete_rows["game_year"] <= 2020).sum()
     assert best.val_loss == min(row.val_loss for row in rows) and 0.8 < best.val_loss / best.val_entropy < 1.02
-    assert "-".join(map(str, saved_document(config, "tuned_network", "settings")["hidden_layers"])) == best.hidden_layers
+    saved_sizes = saved_document(config, "tuned_network", "settings")["hidden_layers"]
+    assert "-".join(map(str, saved_sizes)) == best.hidden_layers
 
 
 def test_search_saves_the_best_candidate(spark, sample_dir, config):
