@@ -90,23 +90,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle has if adaptive execution does not merge any."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into a fixed number of tasks, ahead of work that far outweighs the rows' size.
 
     Adaptive execution would go by that size alone, and merge the partitions into a few overloaded tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """Give every core a share of rows that stem from a scan with too few splits, ahead of heavy per-row work.
 
     A large input has splits enough, and its rows are returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

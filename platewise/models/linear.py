@@ -23,8 +23,10 @@ from platewise.models.network import Network, scorecard
 COEFFICIENT_SPREAD = 0.015
 INTERCEPT_SPREAD = 1.0
 
-# Fitting stops once a further step would lower the mean loss by less than this.
-TOLERANCE = 1e-5
+# Fitting stops once a further step would lower the mean loss by less than the tolerance. The limit on passes is for
+# rows that can be told apart perfectly, such as a crowd of copies, whose loss would go on creeping towards 0.
+TOLERANCE = 1e-4
+MAX_PASSES = 25
 
 # Validation counts no probability as lower than this, so that one wild row cannot decide a comparison.
 PROBABILITY_FLOOR = 1e-15
@@ -72,6 +74,7 @@ class LinearLearner:
         moments[:width, :width] = census.correlations
         self._inverse_curvatures = np.linalg.inv(shares[:, None, None] * moments + np.diag(penalties))
         self._improvements: list[_Probe] = []
+        self._passes = 0
 
     def next_pass(self) -> Callable[[], _GradientWorker]:
         return partial(_GradientWorker, self._candidate)
@@ -89,7 +92,8 @@ class LinearLearner:
         expected_gain = -self._improvements[-1].gradient @ step / 2
         if not np.isfinite(expected_gain):
             raise ArithmeticError("a linear model cannot be fitted to features that are not finite")
-        self.finished = expected_gain < TOLERANCE
+        self._passes += 1
+        self.finished = expected_gain < TOLERANCE or self._passes == MAX_PASSES
         self._candidate = self.network.with_parameters(self.network.parameters + step)
 
     def _penalised(self, sums: Sums) -> _Probe:

@@ -19,6 +19,7 @@ from platewise.models.blocks import Block, RowBlocks, Sums
 from platewise.models.census import Census, Examples
 from platewise.models.linear import LinearLearner
 from platewise.models.network import Network, loss_and_accuracy
+from platewise.operators.skew import with_ticket
 from platewise.schemas import PITCH_KEY
 
 log = logging.getLogger(__name__)
@@ -87,13 +88,8 @@ class _View:
 
 
 def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
-    """Make each partition a random sample of the rows, in random order. Copies of a row are dealt out like any other.
-
-    ``rand`` goes by a row's position, so positions are fixed by a sort first. A repeated task could otherwise draw
-    differently, and rows would be lost or doubled.
-    """
-    hashed = rows.selectExpr("*", f"xxhash64({', '.join(PITCH_KEY)}) AS _key_hash", "xxhash64(*) AS _row_hash")
-    drawn = hashed.sortWithinPartitions("_key_hash", "_row_hash").withColumn("_draw", F.rand(seed))
+    """Make each partition a random sample of the rows, in random order. Copies are dealt out like any other row."""
+    drawn = with_ticket(rows, F.xxhash64(*PITCH_KEY)).withColumn("_draw", F.xxhash64(F.lit(seed), "_ticket"))
     return drawn.hint("rebalance", "_draw").sortWithinPartitions("_draw")
 
 

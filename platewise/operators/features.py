@@ -20,6 +20,7 @@ from platewise.operators.head_to_head import AllTimeHeadToHead, EarlierHeadToHea
 from platewise.operators.joins import broadcast_if_small
 from platewise.operators.parks import PARK_FEATURES, park_lookup, with_park_factors
 from platewise.operators.rolling import LONG_TERM_STATS, SHORT_TERM_STATS, RollingHistory
+from platewise.operators.skew import HotKeys, find_hot_keys
 from platewise.vocabulary import ROLES
 
 History = RollingHistory | AllTimeHeadToHead | EarlierHeadToHead
@@ -152,13 +153,25 @@ class FeatureSet:
     def fit(self, appearances: DataFrame) -> dict[str, DataFrame]:
         return {history.name: history.fit(appearances) for history in self.histories}
 
-    def attach(self, rows: DataFrame, fitted: Mapping[str, DataFrame], rows_were_fitted: bool = False) -> DataFrame:
-        """Add every history's features. Rows that the tables were fitted to need no second pass over the windows.
+    def hot_keys(self, rows: DataFrame) -> dict[str, HotKeys]:
+        """Per history, the keys of its table that very many of these rows ask for."""
+        found = find_hot_keys(rows, *(history.key for history in self.histories))
+        return {history.name: hot_keys for history, hot_keys in zip(self.histories, found)}
+
+    def attach(self, rows: DataFrame, fitted: Mapping[str, DataFrame], hot_keys: Mapping[str, HotKeys]) -> DataFrame:
+        """Add every history's features to rows that the tables were fitted to.
 
         The narrowest history is joined first, since each join shuffles the columns that came before it.
         """
-        enriched = rows
         for history in sorted(self.histories, key=lambda history: sum(map(len, history.blocks.values()))):
-            table = fitted[history.name]
-            enriched = history.attach(enriched, table if rows_were_fitted else history.extend(table, rows))
-        return enriched
+            rows = history.attach(rows, fitted[history.name], hot_keys[history.name])
+        return rows
+
+    def answer(self, requests: DataFrame, fitted: Mapping[str, DataFrame]) -> DataFrame:
+        """Add every history's features to any rows, whatever their players and dates."""
+        hot_keys, extended = run_together(
+            requests.sparkSession,
+            lambda: self.hot_keys(requests),
+            lambda: {history.name: history.extend(fitted[history.name], requests) for history in self.histories},
+        )
+        return self.attach(requests, extended, hot_keys)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from platewise.operators.counters import counters_for, statistic, tally
 from platewise.operators.joins import look_up
 from platewise.operators.rolling import with_requested_days, with_trailing_totals
+from platewise.operators.skew import HotKeys
 from platewise.vocabulary import OUTCOME_OF_STAT
 
 PAIR = ("batter", "pitcher")
@@ -39,11 +40,11 @@ class _PairHistory:
     def blocks(self) -> dict[str, Sequence[str]]:
         return {"h2h": self.stats}
 
-    def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, table: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add ``h2h_<stat>`` to each row, from a table that was fitted or extended to these rows."""
         features = [f"h2h_{stat}" for stat in self.stats]
         or_zero = (f"coalesce({name}, 0) AS {name}" for name in features)
-        return look_up(rows, table.selectExpr(*self.key, *features), self.key, *or_zero)
+        return look_up(rows, table.selectExpr(*self.key, *features), self.key, *or_zero, hot_keys=hot_keys)
 
     def _statistics(self, suffix: str = "") -> list[str]:
         return [f"{statistic(stat, suffix)} AS h2h_{stat}" for stat in self.stats]

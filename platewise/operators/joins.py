@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.literals import is_in, quoted
+from platewise.operators.skew import HotKeys, key_hash, with_every_salt, with_salt
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_LISTED_IDS = 5000
@@ -36,15 +37,19 @@ def having_ids_of(rows: DataFrame, others: DataFrame, column: str, max_listed: i
     return rows.where(is_in(column, listed))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *added: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *added: str, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Append columns, given as SQL over both tables, from a left join with a table that has one row per key.
 
-    Adaptive execution shares a hot key out among many tasks only if both sides come straight from a shuffle. A table
-    that was just aggregated by these keys would be joined where it lies and rule that out. Joining on the keys' hash
-    as well gives it a shuffle of its own.
+    The rows' ``hot_keys`` are salted. Adaptive execution can split further oversized partitions, but only if both
+    sides come straight from a shuffle, and a table that was just aggregated by these keys would be joined where it
+    lies. Joining on the keys' hash as well gives it a shuffle of its own.
     """
-    table_keys = {key: f"_table_{key}" for key in keys}
-    same_hash = f"hash({', '.join(keys)}) = hash({', '.join(table_keys.values())})"
-    matches = " AND ".join([same_hash, *(f"{key} = {other}" for key, other in table_keys.items())])
-    joined = rows.join(table.withColumnsRenamed(table_keys), F.expr(matches), "left")
-    return joined.selectExpr(*map(quoted, rows.columns), *added)
+    columns = [*map(quoted, rows.columns), *added]
+    if hot_keys:
+        rows, table, keys = with_salt(rows, keys, hot_keys), with_every_salt(table, keys, hot_keys), [*keys, "_salt"]
+    table_keys = [f"_table_{key}" for key in keys]
+    pairs = [(key_hash(keys), key_hash(table_keys)), *zip(keys, table_keys)]
+    matches = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in pairs))
+    return rows.join(table.withColumnsRenamed(dict(zip(keys, table_keys))), matches, "left").selectExpr(*columns)

@@ -11,14 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from platewise.cluster import cut_lineage
+from platewise.cluster import cut_lineage, task_count
 from platewise.operators.grouping import ROWS_PER_SLICE, aggregate
 from platewise.operators.joins import broadcast_if_small
+from platewise.operators.skew import with_ticket
+
+# Spark numbers output files with five digits. Any more partitions would not be in order by file name.
+MAX_SORTED_PARTITIONS = 100_000
 
 
 def sort_across_partitions(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """A total sort that splits ties by the partition they came from, so that no task gets all copies of a row."""
-    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+    """A total sort into partitions of about equally many rows, even if most of them are copies of one."""
+    partitions = min(task_count(rows.sparkSession), MAX_SORTED_PARTITIONS)
+    ranges = with_ticket(rows, *order).repartitionByRange(partitions, *order, "_ticket")
+    return ranges.drop("_ticket").sortWithinPartitions(*order)
 
 
 def _as_one_key(group: Sequence[str]) -> Column:

@@ -17,6 +17,7 @@ from platewise.functions.literals import literal
 from platewise.operators.counters import EPSILON, counters_for, statistic, tally
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import look_up
+from platewise.operators.skew import HotKeys
 from platewise.vocabulary import OPPOSING_HAND, OUTCOME_OF_STAT
 
 LONG_TERM_STATS = ("pa", *OUTCOME_OF_STAT, "woba", "mev", "aev", "pwoba", "ppa")
@@ -106,28 +107,28 @@ class RollingHistory:
         """What the fitted table is saved as, such as "batter-365"."""
         return "-".join([self.role, *map(str, self.windows)])
 
+    @property
+    def key(self) -> list[str]:
+        return [self.role, "game_date"]
+
     @property
     def blocks(self) -> dict[str, Sequence[str]]:
         return {f"{self.role}_{days}": stats for days, stats in self.windows.items()}
 
     def fit(self, appearances: DataFrame) -> DataFrame:
         """One row per player and playing day, with the day's counters and the statistics going into that day."""
-        return self._with_series(tally(appearances, self._day_key, self._counters, self.role))
+        return self._with_series(tally(appearances, self.key, self._counters, self.role))
 
     def extend(self, fitted: DataFrame, requests: DataFrame) -> DataFrame:
         """The table to ``attach`` to rows that were not fitted: statistics for each player and date among them."""
-        counters = fitted.selectExpr(*self._day_key, *self._counters)
+        counters = fitted.selectExpr(*self.key, *self._counters)
         daily = with_requested_days(counters, requests, [self.role], reach=max(self.windows))
         return self._with_series(daily).where("requested").drop("requested")
 
-    def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, table: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add ``<role>_<days>_<stat>`` to each row, from a table that was fitted or extended to these rows."""
         features = (self._feature(block, stat) for block, stats in self.blocks.items() for stat in stats)
-        return look_up(rows, table.drop(*self._counters), self._day_key, *features)
-
-    @property
-    def _day_key(self) -> list[str]:
-        return [self.role, "game_date"]
+        return look_up(rows, table.drop(*self._counters), self.key, *features, hot_keys=hot_keys)
 
     @property
     def _series(self) -> dict[int, list[str]]:

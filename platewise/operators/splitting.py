@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.grouping import count_copies, expand_copies
-from platewise.operators.joins import look_up
+from platewise.operators.joins import broadcast_if_small, look_up
+from platewise.operators.skew import find_hot_keys
 from platewise.schemas import PITCH_KEY
 
 TRAIN = "train"
@@ -29,11 +30,12 @@ def with_split(rows: DataFrame, validation_share: float, seed: int, key: Sequenc
     The side is a hash of the key, so a repeated appearance is not validated against its own copy. Where a key has
     more than ``MAX_ROWS_PER_DRAW`` rows, each of them draws for itself; together they could tip the shares.
     """
-    crowded = count_copies(rows.select(*key)).where(f"copies > {MAX_ROWS_PER_DRAW}")
+    crowded = broadcast_if_small(count_copies(rows.select(*key)).where(f"copies > {MAX_ROWS_PER_DRAW}"))
     by_key = _side(key, validation_share, seed)
     if crowded.isEmpty():
         return rows.withColumn("split_name", by_key)
-    marked = look_up(rows, crowded, key, "copies")
+    (hot_keys,) = find_hot_keys(rows, key)
+    marked = look_up(rows, crowded, key, "copies", hot_keys=hot_keys)
     ordinary = marked.where("copies IS NULL").select(*rows.columns).withColumn("split_name", by_key)
     numbered = expand_copies(count_copies(marked.where("copies IS NOT NULL").select(*rows.columns)))
     by_row = _side([*sorted(rows.columns), "copy"], validation_share, seed)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import date
-from typing import Any
+from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -23,6 +23,7 @@ from platewise.operators.head_to_head import AllTimeHeadToHead, EarlierHeadToHea
 from platewise.operators.joins import broadcast_if_small
 from platewise.operators.parks import park_lookup, with_park_factors
 from platewise.operators.rolling import RollingHistory
+from platewise.operators.skew import find_hot_keys
 from platewise.sources import filesystem
 
 
@@ -140,9 +141,17 @@ class _HeadToHeadParams(NamedStage):
 
 
 class _HistoryModel(_Appender, Model):
+    hot_keys = _param("hot_keys", "hash and slice count of each key that was hot in fitting", TypeConverters.toList)
+
+    def fitted_to(self, appearances: DataFrame) -> Self:
+        history = self.history()
+        (hot_keys,) = find_hot_keys(appearances, history.key)
+        self.table = history.fit(appearances)
+        return self._set(hot_keys=list(hot_keys.items()))
+
     def _enrich(self, rows: DataFrame) -> DataFrame:
         history = self.history()
-        return history.attach(rows, history.extend(self.table, rows))
+        return history.attach(rows, history.extend(self.table, rows), dict(self.getOrDefault("hot_keys")))
 
     def _value(self, column: str) -> str:
         (block,) = self.history().blocks
@@ -161,14 +170,14 @@ class Rolling(_RollingParams, Estimator):
     """Fits one role's statistics over one window."""
 
     def _fit(self, dataset: DataFrame) -> RollingModel:
-        return self._copyValues(RollingModel(self.history().fit(dataset)))
+        return self._copyValues(RollingModel()).fitted_to(dataset)
 
 
 class HeadToHead(_HeadToHeadParams, Estimator):
     """Fits the statistics of each batter against each pitcher."""
 
     def _fit(self, dataset: DataFrame) -> HeadToHeadModel:
-        return self._copyValues(HeadToHeadModel(self.history().fit(dataset)))
+        return self._copyValues(HeadToHeadModel()).fitted_to(dataset)
 
 
 class FeatureUnion(Estimator):

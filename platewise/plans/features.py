@@ -42,11 +42,13 @@ def _write_training_table(
         return usable
 
     appearances, root = workspace.appearances, workspace.output_path("statistics")
-    usable, fitted = run_together(
-        workspace.spark, sift_and_quarantine, lambda: save_statistics(appearances, features.histories, root)
+    usable, fitted, hot_keys = run_together(
+        workspace.spark,
+        sift_and_quarantine,
+        lambda: save_statistics(appearances, features.histories, root),
+        lambda: features.hot_keys(appearances),
     )
-    rows = features.attach(spread(usable, appearances, *PITCH_KEY), fitted, rows_were_fitted=True)
-    rows = rows.selectExpr(*PITCH_KEY, *columns)
+    rows = features.attach(spread(usable, appearances), fitted, hot_keys).selectExpr(*PITCH_KEY, *columns)
     table = workspace.table(name, file_format).replace(rows)
     # Joining the saved statistics once more costs less than parsing the rows back from text.
     return rows if file_format == "csv" else table.read()
@@ -91,7 +93,7 @@ def features_from_saved_stats(spark: SparkSession, source: Source) -> DataFrame:
         lambda: saved_statistics(workspace, features),
         lambda: workspace.quarantine("planned_matchups").replace(rejected),
     )
-    return features.attach(usable, fitted).selectExpr("matchup_id", *features.compact_columns)
+    return features.answer(usable, fitted).selectExpr("matchup_id", *features.compact_columns)
 
 
 def encode_game_state(spark: SparkSession, source: Source) -> DataFrame:

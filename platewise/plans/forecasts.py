@@ -32,7 +32,7 @@ class Forecaster:
     def predict(self, matchups: DataFrame, carried: Sequence[str] = ("matchup_id",)) -> Sifted:
         """The ``carried`` columns, the ``predicted`` label and ``p_<outcome>``; and the rows that cannot be scored."""
         usable, rejected = self._situation.sift(matchups, allow_nulls=False)
-        rows = self._feature_set.attach(usable, self._statistics)
+        rows = self._feature_set.answer(usable, self._statistics)
         scored = score(rows, self._feature_set.columns, self._network, carried)
         return Sifted(scored.selectExpr(*carried, "predicted", *PROBABILITIES), rejected)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.counters import counter_definitions, counters_for, report_name, tally
+from platewise.operators.features import FeatureSet
 from platewise.operators.grouping import aggregate
 from platewise.operators.head_to_head import PAIR, PAIR_DAY, PAIR_STATS, AllTimeHeadToHead, EarlierHeadToHead, qualifies
 from platewise.operators.sketches import distinct_sketch, frequent_keys
@@ -32,8 +33,8 @@ def matchup_event_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def lookup_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     """Give planned matchups their pair's all-time record; 0 throughout for a pair that is not in the fitted table."""
-    workspace, history = Workspace(spark, source), AllTimeHeadToHead()
-    rows = history.attach(workspace.read("planned_matchups"), history.fit(workspace.appearances))
+    workspace, features = Workspace(spark, source), FeatureSet([AllTimeHeadToHead()])
+    rows = features.answer(workspace.read("planned_matchups"), features.fit(workspace.appearances))
     return rows.selectExpr("matchup_id", "h2h_pa > 0 AS is_fitted", *_RECORD)
 
 

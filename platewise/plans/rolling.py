@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.cluster import cut_lineage
+from platewise.cluster import cut_lineage, run_together
 from platewise.functions.literals import literal
 from platewise.functions.numbers import measured
 from platewise.functions.outcomes import points_as_weight
@@ -15,6 +15,7 @@ from platewise.operators.daily_series import densify, pack_runs, rolling_runs
 from platewise.operators.features import LONG_WINDOW, SHORT_WINDOW, FeatureSet
 from platewise.operators.ordering import moving_mean, number_rows
 from platewise.operators.rolling import LONG_TERM_STATS, SHORT_TERM_STATS, RollingHistory
+from platewise.operators.skew import find_hot_keys
 from platewise.schemas import PITCH_KEY, PLAYING_ORDER
 from platewise.sources.statistics import save_statistics
 from platewise.vocabulary import ROLES
@@ -28,8 +29,13 @@ def rolling_block(spark: SparkSession, source: Source, role: str, days: int, sta
     """Fit and save one role's statistics over one window, and give them to every appearance."""
     workspace = Workspace(spark, source)
     history = RollingHistory(role, {days: stats}, workspace.config.training_range)
-    fitted = save_statistics(workspace.appearances, [history], workspace.output_path("statistics"))
-    rows = history.attach(workspace.appearances, fitted[history.name])
+    appearances = workspace.appearances
+    fitted, (hot_keys,) = run_together(
+        spark,
+        lambda: save_statistics(appearances, [history], workspace.output_path("statistics")),
+        lambda: find_hot_keys(appearances, history.key),
+    )
+    rows = history.attach(appearances, fitted[history.name], hot_keys)
     return rows.selectExpr(*PITCH_KEY, role, "game_date", *(f"{role}_{days}_{s} AS {report_name(s)}" for s in stats))
 
 
@@ -96,7 +102,7 @@ def lookup_rolling_stats(spark: SparkSession, source: Source) -> DataFrame:
             RollingHistory("pitcher", {SHORT_WINDOW: pitcher_stats}, training_range),
         ]
     )
-    return features.attach(workspace.read("planned_matchups"), features.fit(workspace.appearances)).selectExpr(
+    return features.answer(workspace.read("planned_matchups"), features.fit(workspace.appearances)).selectExpr(
         "matchup_id",
         f"datediff(game_date, {literal(training_range.after_warm_up(LONG_WINDOW))}) AS day_index",
         *(f"batter_{LONG_WINDOW}_{stat} AS batter_{stat}" for stat in batter_stats),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from platewise.cluster import run_together, spread
 from platewise.functions.numbers import all_present
 from platewise.operators.features import GAME_STATE, FeatureSet, Sifted, Situation, after_warm_up, with_label
-from platewise.schemas import PITCH_KEY
 from platewise.workspace import Workspace
 
 # Histories give 0 where they know nothing and rows without park factors are rejected, so only these can be null.
@@ -43,12 +42,15 @@ class TrainingRows:
         """From the appearances; by default with the 72 inputs of the outcome network."""
         feature_set = feature_set or FeatureSet.full(workspace.config.training_range)
         appearances = workspace.appearances
-        sifted, fitted = run_together(
-            workspace.spark, lambda: sift_appearances(workspace, feature_set), lambda: feature_set.fit(appearances)
+        sifted, fitted, hot_keys = run_together(
+            workspace.spark,
+            lambda: sift_appearances(workspace, feature_set),
+            lambda: feature_set.fit(appearances),
+            lambda: feature_set.hot_keys(appearances),
         )
 
         def add_histories(rows: DataFrame) -> DataFrame:
-            return feature_set.attach(spread(rows, appearances, *PITCH_KEY), fitted, rows_were_fitted=True)
+            return feature_set.attach(spread(rows, appearances), fitted, hot_keys)
 
         return cls(feature_set, sifted.usable, add_histories)
 

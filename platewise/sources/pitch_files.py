@@ -9,9 +9,11 @@ from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from platewise.functions.literals import literal, quoted
+from platewise.operators.skew import find_hot_keys, with_salt
 from platewise.schemas import PITCH_FILE, PITCH_FILE_HEADER, PITCH_FILE_KEY, PITCHES, PLAYING_ORDER
 from platewise.sources import filesystem, formats
 from platewise.sources.stored_table import Partition, StoredTable, no_rows
@@ -31,8 +33,11 @@ _SEASON_AND_TEAM_OF_PATH = [
 
 def write_pitch_files(pitches: DataFrame, path: str) -> StoredTable:
     """Store pitches by season and team, newest first in each file, in place of those seasons' and teams' files."""
-    table = StoredTable(pitches.sparkSession, path, "csv", PITCH_FILE_KEY)
-    return table.write(table.clustered(pitches.selectExpr(*_TO_HEADER, *PITCH_FILE_KEY), *PLAYING_ORDER))
+    (hot_files,) = find_hot_keys(pitches, PITCH_FILE_KEY)
+    salted = with_salt(pitches.selectExpr(*_TO_HEADER, *PITCH_FILE_KEY), PITCH_FILE_KEY, hot_files)
+    by_file = salted.hint("rebalance", *PITCH_FILE_KEY, "_salt").drop("_salt")
+    newest_first = by_file.sortWithinPartitions(*PITCH_FILE_KEY, *map(F.desc, PLAYING_ORDER))
+    return StoredTable(pitches.sparkSession, path, "csv", PITCH_FILE_KEY).write(newest_first)
 
 
 def holds_pitch_files(spark: SparkSession, path: str) -> bool:

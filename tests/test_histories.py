@@ -77,7 +77,7 @@ def test_requests_get_idle_days_and_never_count_as_history(spark):
     days_and_batters = [(6, 1), (7, 1), (7, 99), (12, 1)]
     requests = as_rows(spark, [(day, batter, 10, "R", "hr", 120.0) for day, batter in days_and_batters])
     feature_set = FeatureSet([THREE_DAYS, EarlierHeadToHead()])
-    answered = feature_set.attach(requests, feature_set.fit(as_rows(spark, TURNS)))
+    answered = feature_set.answer(requests, feature_set.fit(as_rows(spark, TURNS)))
     expected = [(3, 0.765, 95), (3, 0.765, 95), (0, 0, 0), (1, 1.261, 90)]
     assert_block(answered, "batter_3", ["pa", "woba", "mev"], expected)
     assert_block(answered, "h2h", ["pa"], [(3,), (3,), (0,), (4,)])

@@ -5,11 +5,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from platewise.config import TrainingSettings
-from platewise.models import blocks
-from platewise.models.network import Network, scorecard
+from platewise.models import blocks, linear
+from platewise.models.network import Network, log_softmax, scorecard
 from platewise.models.training import METRICS, Design, fit_models
 from platewise.operators.splitting import with_split
 from platewise.plans import experiments, training
@@ -121,6 +124,30 @@ def test_a_network_learns_what_a_line_cannot_and_ignores_held_out_rows(spark):
     np.testing.assert_array_equal(mislabelled.network.parameters, network.network.parameters)
 
 
+def test_the_linear_fit_agrees_with_mllib(spark, monkeypatch):
+    for name, value in {"TOLERANCE": 1e-9, "COEFFICIENT_SPREAD": 0.3, "INTERCEPT_SPREAD": 100}.items():
+        monkeypatch.setattr(linear, name, value)
+    rng, features = np.random.default_rng(1), ["a", "b", "c"]
+    inputs = rng.normal(size=(4000, 3)) @ [[1, 9, 0], [0, 4, 0], [0, 0, 0.01]] + [0, 100, 0]
+    logits = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0) @ rng.normal(0, 0.5, (3, 14))
+    table = pd.DataFrame(inputs, columns=features).assign(label=(logits + rng.gumbel(size=logits.shape)).argmax(axis=1))
+    rows = spark.createDataFrame(table.assign(**dict.fromkeys(PITCH_KEY, 0)))
+
+    (ours,) = fit_models(rows, "0", [Design(features)], TrainingSettings(), seed=0)
+    regression = LogisticRegression(family="multinomial", regParam=1 / (0.3**2 * len(table)))
+    theirs = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows).coalesce(1))
+    expected = log_softmax(inputs @ theirs.coefficientMatrix.toArray().T + theirs.interceptVector.toArray())
+    np.testing.assert_allclose(np.exp(log_softmax(ours.network.logits(inputs))), np.exp(expected), atol=2e-3)
+
+
+def test_each_design_sees_only_its_own_folds(spark):
+    rows = spark.range(900).selectExpr(*(f"id AS {name}" for name in PITCH_KEY), "id AS x", "int(id DIV 300) AS label")
+    first, second = fit_models(rows, "label", [Design(["x"], (), 0, 1), Design(["x"], (4,), 1)], TrainingSettings(2), 0)
+    assert [model.census.training_labels[:3].tolist() for model in (first, second)] == [[300, 0, 0], [300, 300, 0]]
+    assert [model.census.validation_labels[:3].tolist() for model in (first, second)] == [[0, 300, 0], [0, 0, 300]]
+    assert (first.census.mean, second.census.mean) == (149.5, 299.5)
+
+
 def test_outcome_network_beats_the_label_shares_and_is_saved(spark, sample_dir, config, complete_rows):
     config = replace(config, data_dir=sample_dir)
     predictions = training.train_outcome_model(spark, config)
