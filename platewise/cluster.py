@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # These change how a query runs, never its result. A job applies them where the session has no value of its own.
 QUERY_SETTINGS = {
+    # Appearances compress to a few bytes each, so even a small file is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Join through a hash table, without sorting the wide side, wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a hot key's partition even where that costs a further shuffle.

@@ -42,6 +42,11 @@ def distinct_sketch(*columns: str) -> str:
     return f"hll_sketch_agg(xxhash64({', '.join(columns)}), {REGISTER_BITS})"
 
 
+def distinct_estimate(sketch: str) -> str:
+    """A sketch that was never merged estimates from the order of its updates. Merging it with itself stops that."""
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def frequent_keys(rows: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:
     """Every key that holds more than 1 / ``slots`` of the rows, and some others, with an ``estimate`` of its count.
 

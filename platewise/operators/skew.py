@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.cluster import task_count
-from platewise.functions.literals import recode
+from platewise.functions.literals import quoted, recode
 
 # The hash of each hot key, with the number of slices to cut its rows into.
 HotKeys = Mapping[int, int]
@@ -55,8 +55,8 @@ def with_ticket(rows: DataFrame, *order: Column | str) -> DataFrame:
     Tickets go by position, so positions are fixed by a sort first. A repeated task could otherwise hand them out
     differently, and a shuffle by ticket would lose or double rows.
     """
-    in_fixed_order = rows.selectExpr("*", "xxhash64(*) AS _row_hash").sortWithinPartitions(*order, "_row_hash")
-    return in_fixed_order.withColumn("_ticket", F.monotonically_increasing_id()).drop("_row_hash")
+    row_hash = F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
+    return rows.sortWithinPartitions(*order, row_hash).withColumn("_ticket", F.monotonically_increasing_id())
 
 
 def _slice_count(keys: Sequence[str], hot_keys: HotKeys) -> str:

@@ -22,7 +22,11 @@ def _each_once(appearances: DataFrame, *columns: str) -> DataFrame:
 
 
 def season_batting_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Regular-season batting lines, for checking the data against published totals."""
+    """Regular-season batting lines, for checking the data against published totals.
+
+    One row per batter and season; a repeated appearance counts once. Walks, hit batters and sacrifices are not
+    at-bats.
+    """
     regular = Workspace(spark, source).appearances.where("game_type = 'R'")
     counters = counters_for(["1b", "2b", "3b", "hr", "bb", "so", "hbp", "sf", "sh", "woba"])
     games = tally(_each_once(regular, "batter", "game_year", "events"), ["batter", "game_year", "game_pk"], counters)
@@ -44,7 +48,10 @@ def season_batting_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def situational_outcome_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each outcome follows each combination of outs and occupied bases, and its lift over the usual."""
+    """How often each outcome follows each combination of outs and occupied bases, and its lift over the usual.
+
+    A repeated appearance counts once, and one with an impossible number of outs not at all.
+    """
     situation = ["outs_when_up", *RUNNERS]
     in_play = Workspace(spark, source).appearances.where("outs_when_up BETWEEN 0 AND 2")
     rows = _each_once(in_play, "outs_when_up", *(f"{base_occupied(base)} AS {base}" for base in RUNNERS), "events")
@@ -57,7 +64,10 @@ def situational_outcome_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def platoon_advantage(spark: SparkSession, source: Source) -> DataFrame:
-    """Outcomes for each pairing of batting side and pitching hand, with wOBA indexed to the season's 100."""
+    """Outcomes for each pairing of batting side and pitching hand, with wOBA indexed to the season's 100.
+
+    Only rows in which both hands are L or R are used, and a repeated appearance counts once.
+    """
     stats = ["pa", "hr", "bb", "so", "woba"]
     handed = Workspace(spark, source).appearances.where(f"{is_in('stand', HANDS)} AND {is_in('p_throws', HANDS)}")
     pairing, season = ["game_year", "stand", "p_throws"], "OVER (PARTITION BY game_year)"
@@ -69,17 +79,27 @@ def platoon_advantage(spark: SparkSession, source: Source) -> DataFrame:
 def player_custom_stat(
     spark: SparkSession, source: Source, statistic: PlayerStatistic = ON_BASE_STREAK, role: str = "batter"
 ) -> DataFrame:
-    """Apply a user-written statistic to each player's history; by default the longest on-base streak."""
+    """Apply a user-written statistic to each player's history; by default the longest on-base streak.
+
+    That streak counts playing days in a row with a time on base. Idle days do not end it, and the earliest wins ties.
+    """
     return apply_per_player(Workspace(spark, source).appearances, role, statistic)
 
 
 def opponent_adjusted_woba(spark: SparkSession, source: Source) -> DataFrame:
-    """Rate batters and pitchers per season by wOBA, corrected for the strength of the opponents they met."""
+    """Rate batters and pitchers per season by wOBA, corrected for the strength of the opponents they met.
+
+    ``adjusted_woba`` is what the player would show against average opponents, pulled towards the league mean as far
+    as the sample is small.
+    """
     return adjusted_woba(Workspace(spark, source).appearances)
 
 
 def hitter_clusters(spark: SparkSession, source: Source, clusters: int = 4, min_pa: int = 10) -> DataFrame:
-    """Group batter seasons into types, such as power and contact hitters, by their outcome rates."""
+    """Group batter seasons into types, such as power and contact hitters, by their outcome rates.
+
+    One row per batter and season with at least ``min_pa`` appearances. The same rows always give the same groups.
+    """
     workspace = Workspace(spark, source)
     key, stats = ["batter", "game_year"], ["1b", "hr", "bb", "so"]
     seasons = tally(workspace.appearances, key, counters_for(stats)).where(f"pa >= {min_pa}")

@@ -33,7 +33,10 @@ def rows_with_null(spark: SparkSession, source: Source, column: str = "on_3b") -
 
 
 def latest_rows(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
-    """The newest and the oldest appearances, to confirm the span of a load."""
+    """The newest and the oldest appearances, to confirm the span of a load.
+
+    ``table_end`` says which end a row is from, and ``place`` counts inwards from it.
+    """
     appearances = Workspace(spark, source).appearances
     oldest = first_rows(appearances, PLAYING_ORDER, count).withColumn("table_end", F.lit("oldest"))
     newest = first_rows(appearances, PLAYING_ORDER, count, descending=True).withColumn("table_end", F.lit("newest"))
@@ -41,7 +44,10 @@ def latest_rows(spark: SparkSession, source: Source, count: int = 5) -> DataFram
 
 
 def value_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each raw event name, outcome code and pitching hand occurs."""
+    """How often each raw event name, outcome code and pitching hand occurs.
+
+    One row per column and value, ranked by frequency. Values are compared exactly, so misspellings stand out.
+    """
     workspace = Workspace(spark, source)
     tables = {"pitches": workspace.pitches(), "plate_appearances": workspace.appearances}
     counted = [("pitches", "events"), ("plate_appearances", "events"), ("plate_appearances", "p_throws")]
@@ -53,7 +59,10 @@ def value_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def count_distinct_values(spark: SparkSession, source: Source) -> DataFrame:
-    """Exact numbers of outcomes, players, games and pairs, per season and overall."""
+    """Exact numbers of outcomes, players, games and pairs, per season and overall.
+
+    They show whether every outcome is covered, and how large the fitted tables will be.
+    """
     things = {
         "outcomes": ["events"],
         "batters": ["batter"],
@@ -65,12 +74,18 @@ def count_distinct_values(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """Each raw pitch column's type and missing values, per season."""
+    """Each raw pitch column's type and missing values, per season.
+
+    NaN counts as missing. The shares show from which season on a measurement was tracked.
+    """
     return profiling.count_missing(Workspace(spark, source).pitches(), "season")
 
 
 def grouped_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean, exact median and sum of the exit velocities that each pitcher allowed."""
+    """The mean, exact median and sum of the exit velocities that each pitcher allowed.
+
+    Unmeasured balls count only in ``row_count``; a pitcher with none measured gets nulls.
+    """
     summary = profiling.summarise_groups(Workspace(spark, source).appearances, "pitcher", "launch_speed")
     return summary.withColumnsRenamed({name: f"speed_{name}" for name in ("count", "mean", "median", "sum")})
 
@@ -89,7 +104,10 @@ def normalize_by_mean(
 
 
 def approx_exit_velocity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate exit velocity percentiles per season and outcome, to spot changes in tracking."""
+    """Estimate exit velocity percentiles per season and outcome, to spot changes in tracking.
+
+    Each estimate is a speed that was measured. ``speed_count`` is exact.
+    """
     appearances = Workspace(spark, source).appearances
     estimates = approximate_quantiles(appearances, ["game_year", "events"], "launch_speed", SPEED_PERCENTILES)
     return estimates.withColumnRenamed("value_count", "speed_count")

@@ -66,7 +66,10 @@ def build_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def build_point_in_time_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Build the training table with head-to-head records from earlier days only, so that no label leaks."""
+    """Build the training table with head-to-head records from earlier days only, so that no label leaks.
+
+    Its rows and columns are those of ``build_feature_matrix``. It is written as Parquet.
+    """
     workspace = Workspace(spark, source)
     features = FeatureSet.full(workspace.config.training_range, point_in_time=True)
     columns = [*features.columns, "label"]
@@ -84,7 +87,11 @@ def build_rolling_features(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def features_from_saved_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Give planned matchups their 72 features from the newest saved statistics, without fitting again."""
+    """Give planned matchups their 72 features from the newest saved statistics, without fitting again.
+
+    A player need not have played on the planned day, and an unknown player or pair gets 0. Rows without park factors
+    are quarantined. If no snapshot exists yet, one is fitted and saved first.
+    """
     workspace = Workspace(spark, source)
     features = FeatureSet.full(workspace.config.training_range)
     usable, rejected = situation_of(workspace, features).sift(workspace.read("planned_matchups"))
@@ -97,7 +104,10 @@ def features_from_saved_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def encode_game_state(spark: SparkSession, source: Source) -> DataFrame:
-    """Encode each appearance's situation as ten numbers, and its outcome as a label."""
+    """Encode each appearance's situation as ten numbers, and its outcome as a label.
+
+    No row is dropped: an unknown hand, half, season or outcome gives null.
+    """
     workspace = Workspace(spark, source)
     rows = with_opening_day(with_label(workspace.appearances), broadcast_if_small(workspace.read("season_openers")))
     state = (f"{sql} AS {name}" for name, sql in GAME_STATE.items())

@@ -49,7 +49,10 @@ def score_planned_matchups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def project_batter_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Add up each batter's planned matchups of a day into an expected batting line, for choosing a lineup."""
+    """Add up each batter's planned matchups of a day into an expected batting line, for choosing a lineup.
+
+    ``pa`` counts the matchups that could be scored; the other columns are expected values over them.
+    """
     weight = " + ".join(f"{value}D * p_{code}" for code, value in WOBA_WEIGHTS.items())
     return aggregate(
         _predict_planned(Workspace(spark, source), "batter", "game_date"),

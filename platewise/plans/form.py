@@ -32,14 +32,20 @@ def _playing_days(
 
 
 def rolling_rate_min_sample(spark: SparkSession, source: Source) -> DataFrame:
-    """Each batter's long-term rate of singles per playing day, with a fixed rate standing in for tiny samples."""
+    """Each batter's long-term rate of singles per playing day, with a fixed rate standing in for tiny samples.
+
+    Without the guard, a newcomer who went one for one would look like the best hitter in the league.
+    """
     days = _playing_days(Workspace(spark, source), "batter", [LONG_WINDOW], ["pa", "n_1b"])
     rate = guarded_rate("n_1b_365", "pa_365", MIN_SAMPLE)
     return days.selectExpr("batter", "game_date", "pa_365 AS pa", "n_1b_365 AS singles", f"{rate} AS guarded_rate")
 
 
 def rolling_platoon_splits(spark: SparkSession, source: Source) -> DataFrame:
-    """Each batter's long-term record against left- and right-handers side by side, per playing day."""
+    """Each batter's long-term record against left- and right-handers side by side, per playing day.
+
+    The features show only the hand being faced; a lineup choice needs both. ``pa_other`` counts unknown hands.
+    """
     counters = ["pa", "pa_l", "pa_r", "points_l", "points_r"]
     return _playing_days(Workspace(spark, source), "batter", [LONG_WINDOW], counters).selectExpr(
         "batter",
@@ -52,7 +58,10 @@ def rolling_platoon_splits(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hot_and_cold_batters(spark: SparkSession, source: Source, margin: float = 0.05) -> DataFrame:
-    """Call a batter hot or cold on a day when short-term wOBA departs from the long-term level by the margin."""
+    """Call a batter hot or cold on a day when short-term wOBA departs from the long-term level by the margin.
+
+    One row per batter and playing day with at least ``MIN_SAMPLE`` appearances in the short window.
+    """
     days = _playing_days(Workspace(spark, source), "batter", [SHORT_WINDOW, LONG_WINDOW], ["pa", "points"])
     # Cross-multiplied, so that a gap of exactly the margin is not lost to floating point.
     gap = f"{exact_product('points_30', 'pa_365')} - {exact_product('points_365', 'pa_30')}"
@@ -69,7 +78,10 @@ def hot_and_cold_batters(spark: SparkSession, source: Source, margin: float = 0.
 
 
 def rolling_woba_leaders(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """The best batters and pitchers on each opening day, by wOBA over the year before. Pitchers want it low."""
+    """The best batters and pitchers on each opening day, by wOBA over the year before. Pitchers want it low.
+
+    A player needs ``MIN_SAMPLE`` appearances. Ties go to the larger sample, then to the lower id.
+    """
     workspace = Workspace(spark, source)
     year_before = f"explode(sequence(opening_day - {LONG_WINDOW}, opening_day - 1)) AS game_date"
     calendar = broadcast_if_small(workspace.read("season_openers").selectExpr("int(season) AS season", year_before))
@@ -83,7 +95,10 @@ def rolling_woba_leaders(spark: SparkSession, source: Source, places: int = 10)
 
 
 def rolling_woba_vs_outcome(spark: SparkSession, source: Source, bands: int = 20) -> DataFrame:
-    """The wOBA that meetings really produced, by band of the batter's and of the pitcher's long-term wOBA."""
+    """The wOBA that meetings really produced, by band of the batter's and of the pitcher's long-term wOBA.
+
+    If form foretells anything, ``actual_woba`` rises with both bands. Both players need ``MIN_SAMPLE`` appearances.
+    """
     workspace = Workspace(spark, source)
     meetings = tally(workspace.appearances, PAIR_DAY, ["pa", "points"])
     band = f"cast({bands} * points_365 DIV ({POINTS_PER_UNIT} * pa_365) AS int)"
@@ -96,7 +111,10 @@ def rolling_woba_vs_outcome(spark: SparkSession, source: Source, bands: int = 20
 
 
 def audit_cold_starts(spark: SparkSession, source: Source) -> DataFrame:
-    """Per season, role and window: the training rows whose rolling features rest on no history or very little."""
+    """Per season, role and window: the training rows whose rolling features rest on no history or very little.
+
+    A model cannot tell a rate of 0 from an unknown player, so many empty or thin rows call for a longer window.
+    """
     workspace = Workspace(spark, source)
     windows = f"stack(2, {SHORT_WINDOW}, pa_{SHORT_WINDOW}, {LONG_WINDOW}, pa_{LONG_WINDOW}) AS (window_days, history)"
     batters, pitchers = (

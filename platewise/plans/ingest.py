@@ -38,7 +38,11 @@ def land_pitch_downloads(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_downloads(spark: SparkSession, source: Source) -> DataFrame:
-    """Per request: its attempts, the one that was used, the good and bad records in it, and a status."""
+    """Per request: its attempts, the one that was used, the good and bad records in it, and a status.
+
+    The status is failed (no usable attempt), damaged (a malformed record), empty or ok. Failed and damaged requests
+    are the ones to fetch again.
+    """
     responses = Workspace(spark, source).read("pitch_downloads")
     yields = aggregate(
         downloads.split_records(downloads.first_usable_attempts(responses)),
@@ -62,20 +66,31 @@ def audit_downloads(spark: SparkSession, source: Source) -> DataFrame:
 def infer_pitch_column_types(
     spark: SparkSession, source: Source, overrides: Mapping[str, str] = KNOWN_TYPES
 ) -> DataFrame:
-    """Infer each raw column's type per season from the fetched text, to find seasons that break the schema."""
+    """Infer each raw column's type per season from the fetched text, to find seasons that break the schema.
+
+    One row per season and column, over the records that would be landed. ``final_type`` applies the ``overrides``.
+    """
     attempts = downloads.first_usable_attempts(Workspace(spark, source).read("pitch_downloads"))
     return downloads.infer_column_types(downloads.split_records(attempts), overrides)
 
 
 def scan_pitch_csv(spark: SparkSession, source: Source) -> DataFrame:
-    """Store a pitch table as CSV files by season and team, and read them back with the declared schema."""
+    """Store a pitch table as CSV files by season and team, and read them back with the declared schema.
+
+    Every row and value survives, except that empty text and NaN come back as null and ``fetched_at`` is not stored.
+    The returned rows show each group of measurements as one array.
+    """
     workspace = Workspace(spark, source)
     files = write_pitch_files(workspace.pitches(), workspace.output_path("pitch_files"))
     return group_measurements(read_pitch_files(spark, files.path))
 
 
 def prepare_plate_appearances(spark: SparkSession, source: Source) -> DataFrame:
-    """Clean raw pitches into the 23-column table of plate appearances, written as CSV with the newest first."""
+    """Clean raw pitches into the 23-column table of plate appearances, written as CSV with the newest first.
+
+    A pitch is kept if its event has an outcome code, and quarantined if its date cannot be read. An empty base
+    becomes 0. Repeats and all fetched versions stay; ``merge_new_appearances`` is the job that resolves them.
+    """
     workspace = Workspace(spark, source)
     pitches = workspace.pitches()
     appearances = clean_pitches(pitches)
@@ -88,6 +103,9 @@ def prepare_plate_appearances(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def export_newest_first(spark: SparkSession, source: Source) -> DataFrame:
-    """Export the appearances as CSV in one overall order, newest first, and read them back with line numbers."""
+    """Export the appearances as CSV in one overall order, newest first, and read them back with line numbers.
+
+    The export may be many files, which continue one another in name order. Repeated rows take consecutive lines.
+    """
     workspace = Workspace(spark, source)
     return read_with_line_numbers(write_newest_first(workspace.appearances, workspace.output_path("export")))

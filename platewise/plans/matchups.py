@@ -10,7 +10,7 @@ from platewise.operators.counters import counter_definitions, counters_for, repo
 from platewise.operators.features import FeatureSet
 from platewise.operators.grouping import aggregate
 from platewise.operators.head_to_head import PAIR, PAIR_DAY, PAIR_STATS, AllTimeHeadToHead, EarlierHeadToHead, qualifies
-from platewise.operators.sketches import distinct_sketch, frequent_keys
+from platewise.operators.sketches import distinct_estimate, distinct_sketch, frequent_keys
 from platewise.sources.statistics import save_statistics
 from platewise.vocabulary import OUTCOME_OF_STAT
 from platewise.workspace import Source, Workspace
@@ -19,7 +19,10 @@ _RECORD = [f"h2h_{stat} AS {report_name(stat)}" for stat in PAIR_STATS]
 
 
 def head_to_head_table(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit and save the all-time record of each qualifying pair. ``matchup_key`` is for export and may collide."""
+    """Fit and save the all-time record of each qualifying pair. ``matchup_key`` is for export and may collide.
+
+    A pair qualifies with at least one of the five reported outcomes and at least one time on base.
+    """
     workspace, history = Workspace(spark, source), AllTimeHeadToHead()
     fitted = save_statistics(workspace.appearances, [history], workspace.output_path("statistics"))
     return fitted[history.name].selectExpr(*PAIR, "concat(string(batter), string(pitcher)) AS matchup_key", *_RECORD)
@@ -32,21 +35,30 @@ def matchup_event_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lookup_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
-    """Give planned matchups their pair's all-time record; 0 throughout for a pair that is not in the fitted table."""
+    """Give planned matchups their pair's all-time record; 0 throughout for a pair that is not in the fitted table.
+
+    ``is_fitted`` tells the two cases apart. A pair may have met and still not qualify for the table.
+    """
     workspace, features = Workspace(spark, source), FeatureSet([AllTimeHeadToHead()])
     rows = features.answer(workspace.read("planned_matchups"), features.fit(workspace.appearances))
     return rows.selectExpr("matchup_id", "h2h_pa > 0 AS is_fitted", *_RECORD)
 
 
 def head_to_head_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
-    """For each day on which a pair met, their record before that day."""
+    """For each day on which a pair met, their record before that day.
+
+    Every pair is kept, whatever its outcomes, and its first day reads 0. Nothing here knows that day's results.
+    """
     return EarlierHeadToHead().fit(Workspace(spark, source).appearances).selectExpr(*PAIR_DAY, *_RECORD)
 
 
 def matchup_event_counts(
     spark: SparkSession, source: Source, stats: Sequence[str] = ("1b", "2b", "hr", "bb", "so")
 ) -> DataFrame:
-    """The count and rate of each chosen outcome per pair, with a row only where it occurred."""
+    """The count and rate of each chosen outcome per pair, with a row only where it occurred.
+
+    ``pa`` counts all the pair's meetings, including those with other outcomes.
+    """
     pairs = tally(Workspace(spark, source).appearances, PAIR, counters_for(stats))
     counts = ", ".join(f"'{OUTCOME_OF_STAT[stat]}', n_{stat}" for stat in stats)
     return (
@@ -57,7 +69,10 @@ def matchup_event_counts(
 
 
 def audit_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
-    """Per season: the rows whose all-time record is zeroed, gives away the label, or draws on later games."""
+    """Per season: the rows whose all-time record is zeroed, gives away the label, or draws on later games.
+
+    A record gives the label away if all the pair's meetings ended alike. A row can count in several columns.
+    """
     counters = {name: counter_definitions()[name] for name in counters_for(PAIR_STATS)}
     appearances, pair = Workspace(spark, source).appearances, "OVER (PARTITION BY batter, pitcher)"
     days = aggregate(appearances, [*PAIR_DAY, "game_year", "events"], **counters).selectExpr(
@@ -80,27 +95,27 @@ def audit_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_distinct_matchups(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each season's players and pairs, and how the all-time head-to-head table grows."""
+    """Estimate each season's players and pairs, and how the all-time head-to-head table grows.
+
+    ``matchups_so_far`` counts a pair once over this and all earlier seasons. Estimates are typically within 1%.
+    """
     seasons = aggregate(
         Workspace(spark, source).appearances,
         ["game_year"],
         row_count="count(*)",
-        batter_sketch=distinct_sketch("batter"),
-        pitcher_sketch=distinct_sketch("pitcher"),
-        pair_sketch=distinct_sketch(*PAIR),
-    )
-    return seasons.selectExpr(
-        "game_year",
-        "row_count",
-        "hll_sketch_estimate(batter_sketch) AS batters",
-        "hll_sketch_estimate(pitcher_sketch) AS pitchers",
-        "hll_sketch_estimate(pair_sketch) AS matchups",
-        "hll_sketch_estimate(hll_union_agg(pair_sketch) OVER (ORDER BY game_year)) AS matchups_so_far",
-    )
+        batters=distinct_sketch("batter"),
+        pitchers=distinct_sketch("pitcher"),
+        matchups=distinct_sketch(*PAIR),
+    ).selectExpr("*", "hll_union_agg(matchups) OVER (ORDER BY game_year) AS matchups_so_far")
+    sketches = ("batters", "pitchers", "matchups", "matchups_so_far")
+    return seasons.selectExpr("game_year", "row_count", *(f"{distinct_estimate(name)} AS {name}" for name in sketches))
 
 
 def approx_frequent_matchups(spark: SparkSession, source: Source, one_in: int = 2000) -> DataFrame:
-    """Every pair that holds more than one in ``one_in`` appearances, and none that holds under half as many."""
+    """Every pair that holds more than one in ``one_in`` appearances, and none that holds under half as many.
+
+    ``estimated_pa`` is never too high, and too low by less than that half. Only small summaries are shuffled.
+    """
     appearances, slots = Workspace(spark, source).appearances, 2 * one_in
     total = appearances.count()
     frequent = frequent_keys(appearances, PAIR, slots).where(f"estimate * {slots} >= {total}")

@@ -24,7 +24,11 @@ def _report_unread_pages(workspace: Workspace, records: DataFrame) -> None:
 
 
 def extract_park_pages(spark: SparkSession, source: Source) -> DataFrame:
-    """Pull the ballpark records out of stored leaderboard pages, and report the pages that give none."""
+    """Pull the ballpark records out of stored leaderboard pages, and report the pages that give none.
+
+    One row per record, numbered in page order, with the configured corrections applied. A club that is not in the
+    club list is filed under the team INVESTIGATE.
+    """
     workspace = Workspace(spark, source)
     records = _records(workspace)
     _report_unread_pages(workspace, records)
@@ -32,7 +36,11 @@ def extract_park_pages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def build_park_factors(spark: SparkSession, source: Source) -> DataFrame:
-    """Build a complete factor table from the stored pages, write it as nested JSON and report its gaps."""
+    """Build a complete factor table from the stored pages, write it as nested JSON and report its gaps.
+
+    One row per team, stat and season with a readable page. A team that the page lacks is ``imputed`` as neutral; a
+    season without a readable page is reported and left out.
+    """
     workspace = Workspace(spark, source)
     records = _records(workspace)
     factors = cut_lineage(parks.complete_factors(records, workspace.read("club_names")))
@@ -47,7 +55,10 @@ def build_park_factors(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_park_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """List the gaps in the scraped factors: the team count, unknown clubs and missing seasons."""
+    """List the gaps in the scraped factors: the team count, unknown clubs and missing seasons.
+
+    ``finding`` says which kind a row is. ``amount`` is the number of teams, or of seasons that a team does have.
+    """
     workspace = Workspace(spark, source)
     records = _records(workspace)
     factors = parks.complete_factors(records, workspace.read("club_names"))
@@ -55,14 +66,20 @@ def audit_park_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def scan_park_json(spark: SparkSession, source: Source) -> DataFrame:
-    """Load all editions of the nested factor file into one long table, marking the current edition."""
+    """Load all editions of the nested factor file into one long table, marking the current edition.
+
+    Nothing is filled in, and an edition that is not valid JSON of that shape gives no rows.
+    """
     editions = Workspace(spark, source).park_editions()
     current = editions.agg(F.max("edition")).scalar()
     return park_json.unnest_editions(editions).withColumn("is_current", F.col("edition") == current)
 
 
 def merge_park_factors(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge newly scraped factors into the current factor file, and write the result as its next edition."""
+    """Merge newly scraped factors into the current factor file, and write the result as its next edition.
+
+    One row per team, stat and season, marked as added, changed or kept, so that a new edition can be checked.
+    """
     workspace = Workspace(spark, source)
     scraped = parks.complete_factors(_records(workspace), workspace.read("club_names"))
     merged = cut_lineage(parks.merge_factors(workspace.park_factors(), scraped))
@@ -71,7 +88,10 @@ def merge_park_factors(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lookup_park_factors(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each appearance its home ballpark's five factors. Rows without them are quarantined and reported."""
+    """Give each appearance its home ballpark's five factors. Rows without them are quarantined and reported.
+
+    The factors are those of the current edition for the home team and season. A gap is never filled with 100.
+    """
     workspace = Workspace(spark, source)
     rows = parks.with_park_factors(workspace.appearances, parks.park_lookup(workspace.park_factors()))
     found = all_present(parks.PARK_FEATURES)
@@ -82,7 +102,10 @@ def lookup_park_factors(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def park_factor_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Set each published factor beside the one that a team's home and away games of that season show."""
+    """Set each published factor beside the one that a team's home and away games of that season show.
+
+    One row per team, season and stat. A lasting gap between the two suggests a wrong or misfiled factor.
+    """
     workspace = Workspace(spark, source)
     published = workspace.park_factors().withColumnsRenamed({"season": "game_year", "factor": "published_factor"})
     return parks.observed_factors(workspace.appearances).join(published, ["team", "game_year", "stat"], "left")

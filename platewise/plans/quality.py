@@ -13,7 +13,10 @@ from platewise.workspace import Source, Workspace
 
 
 def audit_pitch_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Find missing, unexpected and doubly loaded files. One is expected per club and season of the training range."""
+    """Find missing, unexpected and doubly loaded files. One is expected per club and season of the training range.
+
+    One row per season and team. More rows than versions means a double load; more versions than pitches, corrections.
+    """
     workspace = Workspace(spark, source)
     days, key = workspace.config.training_range, ", ".join(PITCH_KEY)
     counts = {
@@ -33,7 +36,10 @@ def audit_pitch_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_dropped_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every raw pitch in cleaning: per season and event name, how many are kept or dropped, and why."""
+    """Account for every raw pitch in cleaning: per season and event name, how many are kept or dropped, and why.
+
+    The ``fate`` is no_outcome, unlisted, bad_date or kept. A frequent unlisted name is a gap in the vocabulary.
+    """
     fates = Workspace(spark, source).pitches().selectExpr("season", "nvl(events, '') AS raw_event", f"{FATE} AS fate")
     counts = aggregate(fates, fates.columns, row_count="count(*)")
     seasons = aggregate(counts, ["season"], season_rows="sum(row_count)")
@@ -41,7 +47,10 @@ def audit_dropped_events(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_team_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """Check each season's team codes against the club list. An unknown code finds no park factors."""
+    """Check each season's team codes against the club list. An unknown code finds no park factors.
+
+    One row per season and code, with its numbers of games. Its first and last season show when a club was renamed.
+    """
     workspace = Workspace(spark, source)
     sides = "stack(2, true, home_team, false, away_team) AS (at_home, team_code)"
     games = workspace.pitches().selectExpr("season", "game_pk", sides).where("team_code IS NOT NULL").distinct()
@@ -58,7 +67,10 @@ def audit_team_codes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def validate_appearances(spark: SparkSession, source: Source) -> DataFrame:
-    """Quarantine appearances that would break or distort the features, store the rest, and list every fault."""
+    """Quarantine appearances that would break or distort the features, store the rest, and list every fault.
+
+    One row per distinct appearance and fault, with the number of ``copies``. ``with_faults`` defines the faults.
+    """
     workspace = Workspace(spark, source)
     judged = with_faults(workspace.appearances, workspace.read("club_names"), workspace.read("season_openers"))
     with cached(judged):

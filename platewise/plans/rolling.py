@@ -26,7 +26,11 @@ PACKED_SERIES = {"pa": "pa", "woba": "woba", "ppa": "pa_l", "pwoba": "woba_l", "
 
 
 def rolling_block(spark: SparkSession, source: Source, role: str, days: int, stats: Sequence[str]) -> DataFrame:
-    """Fit and save one role's statistics over one window, and give them to every appearance."""
+    """Fit and save one role's statistics over one window, and give them to every appearance.
+
+    The window is the ``days`` calendar days before the game, within the training range. An empty window gives 0
+    throughout, as does any game before the range holds one whole window. Rates are named ``rate_<stat>``.
+    """
     workspace = Workspace(spark, source)
     history = RollingHistory(role, {days: stats}, workspace.config.training_range)
     appearances = workspace.appearances
@@ -60,7 +64,11 @@ def pitcher_30_block(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_player_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """The counters per player, role and day from which every rolling statistic is derived."""
+    """The counters per player, role and day from which every rolling statistic is derived.
+
+    ``n_<stat>`` counts an outcome, ``points`` sums the wOBA weights and ``ev_`` stands for exit velocity. The
+    suffixes _l and _r mean against left- and right-handers. Idle days have no row.
+    """
     appearances = Workspace(spark, source).appearances
     counters = [f"{points_as_weight(c)} AS {c}" if c.startswith("points") else c for c in DAILY_COUNTERS]
     batters, pitchers = (
@@ -73,7 +81,10 @@ def daily_player_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def densify_daily_series(spark: SparkSession, source: Source, role: str = "pitcher") -> DataFrame:
-    """Each player's appearances, strikeouts and wOBA weight on every day of the training range, 0 when idle."""
+    """Each player's appearances, strikeouts and wOBA weight on every day of the training range, 0 when idle.
+
+    This is for tools that expect evenly spaced series; the feature jobs never need it.
+    """
     workspace = Workspace(spark, source)
     series = densify(workspace.appearances, role, ["pa", "n_so", "points"], workspace.config.training_range)
     return series.selectExpr(role, "game_date", "pa", "n_so", f"{points_as_weight('points')} AS points")
@@ -82,7 +93,11 @@ def densify_daily_series(spark: SparkSession, source: Source, role: str = "pitch
 def pack_rolling_series(
     spark: SparkSession, source: Source, role: str = "pitcher", days: int = LONG_WINDOW
 ) -> DataFrame:
-    """Export rolling statistics as JSON: a row per player, an array per statistic, an element per day."""
+    """Export rolling statistics as JSON: a row per player, an array per statistic, an element per day.
+
+    Element 0 belongs to the first day after the warm-up and the last to the end of the training range, so a consumer
+    without Spark can look a day up by position. ``PACKED_SERIES`` names the arrays.
+    """
     workspace = Workspace(spark, source)
     stats, training_range = list(PACKED_SERIES.values()), workspace.config.training_range
     runs = cut_lineage(rolling_runs(workspace.appearances, role, days, stats, training_range))
@@ -92,7 +107,10 @@ def pack_rolling_series(
 
 
 def lookup_rolling_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Give planned matchups their batter's long-term and pitcher's short-term form, even for idle days."""
+    """Give planned matchups their batter's long-term and pitcher's short-term form, even for idle days.
+
+    Unknown players get 0. ``day_index`` is the date's position in the arrays of ``pack_rolling_series``.
+    """
     workspace = Workspace(spark, source)
     training_range = workspace.config.training_range
     batter_stats, pitcher_stats = ("pa", "woba", "mev", "pwoba", "ppa"), ("pa", "woba")
@@ -111,7 +129,10 @@ def lookup_rolling_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rolling_row_mean(spark: SparkSession, source: Source, balls: int = 3) -> DataFrame:
-    """The mean exit velocity of the last few measured balls hit off each pitcher, ball by ball."""
+    """The mean exit velocity of the last few measured balls hit off each pitcher, ball by ball.
+
+    ``ball_number`` counts a pitcher's measured balls in playing order, across seasons. Only full windows appear.
+    """
     appearances = Workspace(spark, source).appearances
     hit = appearances.where(f"{measured('launch_speed')} IS NOT NULL").select("pitcher", *PLAYING_ORDER, "launch_speed")
     numbered = number_rows(hit, ["pitcher"], PLAYING_ORDER, "ball_number")

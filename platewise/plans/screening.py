@@ -12,18 +12,27 @@ PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
 def profile_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Each feature's missing values, zeros, range, mean and spread."""
+    """Each feature's missing values, zeros, range, mean and spread.
+
+    One row per feature, with its ``feature_index`` among the network's inputs.
+    """
     table = TrainingRows.computed(Workspace(spark, source))
     return profile_features(table.with_features(), table.features)
 
 
 def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each feature's percentiles per season, to show drift and outliers."""
+    """Estimate each feature's percentiles per season, to show drift and outliers.
+
+    Each estimate is a value that occurs. ``value_count`` is exact.
+    """
     table = TrainingRows.computed(Workspace(spark, source))
     return feature_quantiles(table.with_features(), "game_year", table.features, PERCENTILES)
 
 
 def feature_outcome_correlation(spark: SparkSession, source: Source) -> DataFrame:
-    """How strongly each leak-free feature goes with each outcome."""
+    """How strongly each leak-free feature goes with each outcome.
+
+    One row per feature and outcome, with the Pearson correlation; null where either of the two never varies.
+    """
     table = TrainingRows.point_in_time(Workspace(spark, source))
     return outcome_correlations(table.with_features(), table.features)

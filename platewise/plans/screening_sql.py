@@ -3,13 +3,14 @@
 from platewise.plans.features_sql import FEATURE_COLUMNS, FEATURE_NAMES, POINT_IN_TIME_COLUMNS
 from platewise.plans.shared_sql import CODES
 
+_NAMES = f"(SELECT unnest({FEATURE_NAMES}) AS feature)"
 _EACH_FEATURE = f"unnest({FEATURE_NAMES}) AS feature, unnest([{', '.join(FEATURE_NAMES)}]::DOUBLE[]) AS x"
 
 FEATURE_PROFILE = f"""
     SELECT feature, (list_position({FEATURE_NAMES}, feature) - 1)::INT AS feature_index, count(x) AS value_count,
-        count(*) FILTER (x IS NULL) AS null_count, count(*) FILTER (x = 0) AS zero_count,
+        count(label) - count(x) AS null_count, count(*) FILTER (x = 0) AS zero_count,
         min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value, stddev_pop(x) AS std_value
-    FROM (SELECT {_EACH_FEATURE} FROM ({FEATURE_COLUMNS}))
+    FROM {_NAMES} LEFT JOIN (SELECT label, {_EACH_FEATURE} FROM ({FEATURE_COLUMNS})) USING (feature)
     GROUP BY feature
 """
 
@@ -18,7 +19,7 @@ FEATURE_OUTCOME_CORRELATIONS = f"""
     FROM (
         SELECT feature, count(x) AS row_count,
             [{", ".join(f"corr(x, (label = {label})::INT)" for label in range(14))}] AS correlations
-        FROM (SELECT label, {_EACH_FEATURE} FROM ({POINT_IN_TIME_COLUMNS}))
+        FROM {_NAMES} LEFT JOIN (SELECT label, {_EACH_FEATURE} FROM ({POINT_IN_TIME_COLUMNS})) USING (feature)
         GROUP BY feature
     )
 """

@@ -131,6 +131,10 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         return self.write(rows, (), batch)
 
+    def compact(self) -> StoredTable:
+        """Rewrite a table that appends have left in many small files. Rows lose their order; batches stay known."""
+        return self.replace(self.read().hint("rebalance", *self.partition_by))
+
     def write(
         self, rows: DataFrame, replacing: Collection[Partition] | None = None, batch: int | None = None
     ) -> StoredTable:

@@ -18,7 +18,10 @@ def _appearances(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def stream_daily_player_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep each batter's daily counters current. A batch rewrites only the years of its games."""
+    """Keep each batter's daily counters current. A batch rewrites only the years of its games.
+
+    Returns one row per batter and playing day. A row that arrives twice counts twice, as in the batch jobs.
+    """
     workspace = Workspace(spark, source)
     table = workspace.table("daily_batter_totals", partition_by=["year"])
     key = ["year", "batter", "game_date"]
@@ -40,7 +43,10 @@ def stream_daily_player_totals(spark: SparkSession, source: Source) -> DataFrame
 
 
 def stream_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep every pair's all-time record current. Pairs that do not qualify yet are kept, since they may later."""
+    """Keep every pair's all-time record current. Pairs that do not qualify yet are kept, since they may later.
+
+    Returns one row per pair with its true statistics; ``is_fitted`` says whether the feature jobs would use them.
+    """
     workspace = Workspace(spark, source)
     buckets = workspace.config.state_buckets
     table = workspace.table("head_to_head_totals", partition_by=[bucket_column(buckets)])

@@ -54,7 +54,10 @@ def stream_land_downloads(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_prepare_appearances(spark: SparkSession, source: Source) -> DataFrame:
-    """Clean pitch files as they arrive, and append each fetched version of an appearance once."""
+    """Clean pitch files as they arrive, and append each fetched version of an appearance once.
+
+    A copy is recognised however long after the original it arrives. Rows with an unreadable date are quarantined.
+    """
     workspace = Workspace(spark, source)
     table, undated = workspace.table("appearance_versions"), workspace.quarantine("appearance_versions")
     version = [*PITCH_KEY, "fetched_at"]
@@ -72,7 +75,10 @@ def stream_prepare_appearances(spark: SparkSession, source: Source) -> DataFrame
 
 
 def stream_outcome_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep live counts of raw events per season and team, taking back the old ruling when a pitch is corrected."""
+    """Keep live counts of raw events per season and team, taking back the old ruling when a pitch is corrected.
+
+    Each pitch counts once, in its newest version, in whatever order the versions arrive.
+    """
     workspace = Workspace(spark, source)
     counts, versions_seen = workspace.table("outcome_counts"), workspace.table("outcome_versions")
     key = [*PITCH_FILE_KEY, "events"]
@@ -108,4 +114,8 @@ def stream_arrival_lag(spark: SparkSession, source: Source, days_allowed: int =
         max_lag="max(lag)",
     )
     table = workspace.table("arrival_lag")
-    return catch_up(months, table.replace, table, output_mode="complete")
+
+    def publish(totals: DataFrame, number: int) -> None:
+        table.replace(totals.hint("rebalance"), number)
+
+    return catch_up(months, publish, table, output_mode="complete")

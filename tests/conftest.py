@@ -1,5 +1,6 @@
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -94,6 +95,17 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Run jobs a few at a time, and give each one's result as a future. On small tables a job mostly uses one core."""
+
+    def run(jobs, source) -> dict:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {job: pool.submit(lambda job: job(spark, source).toArrow(), job) for job in jobs}
+
+    return run
+
+
 @pytest.fixture
 def config(league_dir, tmp_path) -> JobConfig:
     """The made-up league, with an output folder that lasts for one test."""

@@ -55,6 +55,15 @@ def test_distinct_counts(spark, data_dir, appearances):
         assert row[2:] == pytest.approx(truth, rel=0.05, abs=2)
 
 
+def test_distinct_counts_ignore_repeats_and_row_order(spark, tmp_path):
+    rows = [{"game_year": 2020 + n % 2, "batter": n, "pitcher": n % 5000} for n in range(30_000)]
+    made_up.write_table(tmp_path / "plain", "plate_appearances", rows)
+    for number, part in enumerate((rows[::-1], rows[::3])):
+        made_up.write_table(tmp_path / "plate_appearances.parquet", "plate_appearances", part, f"{number}.parquet")
+    plain, repeated = (matchups.approx_distinct_matchups(spark, folder) for folder in (tmp_path / "plain", tmp_path))
+    assert_same_rows(plain.drop("row_count"), repeated.drop("row_count"))
+
+
 def test_frequent_pairs(spark, data_dir, appearances):
     rows = {row[:2]: row for row in matchups.approx_frequent_matchups(spark, data_dir).collect()}
     truth, total = appearances.groupby(["batter", "pitcher"]).size(), len(appearances)

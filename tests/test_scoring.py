@@ -48,6 +48,19 @@ def scored(data_dir):
     return SimpleNamespace(rows=rows, layers=layers, inputs=inputs, labels=labels, logp=logp)
 
 
+@pytest.fixture(scope="module")
+def reports(side_by_side, data_dir):
+    jobs = [
+        scoring.evaluate_predictions,
+        scoring.confusion_matrix,
+        scoring.calibration_table,
+        scoring.feature_block_importance,
+        scoring.recalibrate_outcome_model,
+        forecasts.project_batter_lines,
+    ]
+    return side_by_side(jobs, data_dir)
+
+
 def test_scores(spark, data_dir, config, scored):
     columns = {f"logp_{code}": scored.logp[:, label] for label, code in enumerate(OUTCOMES)}
     expected = scored.rows[[*PITCH_KEY, "label"]].assign(predicted=scored.logp.argmax(axis=1), **columns)
@@ -56,17 +69,17 @@ def test_scores(spark, data_dir, config, scored):
     assert noted(config, "null_features") == {"rows_left_out": left_out}
 
 
-def test_evaluation(spark, data_dir, scored):
+def test_evaluation(reports, scored):
     years = scored.rows["game_year"].to_numpy()
     spans = {"all": years > 0, **{str(year): years == year for year in set(years)}}
     expected = [
         {"span": span, "row_count": rows.sum(), **measures(scored.logp[rows], scored.labels[rows])}
         for span, rows in spans.items()
     ]
-    assert_same_rows(scoring.evaluate_predictions(spark, data_dir), expected)
+    assert_same_rows(reports[scoring.evaluate_predictions].result(), expected)
 
 
-def test_confusion(spark, data_dir, scored):
+def test_confusion(reports, scored):
     counts = np.zeros((14, 14), int)
     np.add.at(counts, (scored.labels, scored.logp.argmax(axis=1)), 1)
     expected = [
@@ -79,10 +92,10 @@ def test_confusion(spark, data_dir, scored):
         }
         for (label, predicted), count in np.ndenumerate(counts)
     ]
-    assert_same_rows(scoring.confusion_matrix(spark, data_dir), expected)
+    assert_same_rows(reports[scoring.confusion_matrix].result(), expected)
 
 
-def test_calibration(spark, data_dir, scored):
+def test_calibration(reports, scored):
     expected = []
     for label, probabilities in enumerate(np.exp(scored.logp).T):
         bands = np.minimum(20 * probabilities, 19).astype(int)
@@ -91,10 +104,10 @@ def test_calibration(spark, data_dir, scored):
             came_true = scored.labels[rows] == label
             rates = {"mean_probability": probabilities[rows].mean(), "observed_rate": came_true.mean()}
             expected.append({"outcome_label": label, "band": band, "row_count": rows.sum(), **rates})
-    assert_same_rows(scoring.calibration_table(spark, data_dir), expected)
+    assert_same_rows(reports[scoring.calibration_table].result(), expected)
 
 
-def test_block_importance(spark, data_dir, scored):
+def test_block_importance(reports, scored):
     names = ["none", "game_state", "batter_365", "pitcher_365", "batter_30", "pitcher_30", "h2h", "park"]
     edges, expected = np.cumsum([0, 0, 10, 17, 17, 8, 8, 7, 5]), []
     for name, start, end in zip(names, edges, edges[1:]):
@@ -102,7 +115,7 @@ def test_block_importance(spark, data_dir, scored):
         inputs[:, start:end] = inputs[:, start:end].mean(axis=0)
         expected.append({"block_name": name, **measures(log_probabilities(scored.layers, inputs), scored.labels)})
     expected = [{**row, "loss_ratio": row["loss"] / expected[0]["loss"]} for row in expected]
-    assert_same_rows(scoring.feature_block_importance(spark, data_dir), expected)
+    assert_same_rows(reports[scoring.feature_block_importance].result(), expected)
 
 
 def test_fine_tuning(spark, data_dir, config, scored):
@@ -131,8 +144,8 @@ def test_fine_tuning_resumes_at_the_last_finished_epoch(spark, league_dir, confi
     assert len(passes) == 4
 
 
-def test_recalibration(spark, data_dir, scored):
-    found = scoring.recalibrate_outcome_model(spark, data_dir).toPandas().sort_values("label")
+def test_recalibration(reports, scored):
+    found = reports[scoring.recalibrate_outcome_model].result().to_pandas().sort_values("label")
     shares, probabilities = np.bincount(scored.labels, minlength=14) / len(scored.labels), np.exp(scored.logp)
     adjusted = probabilities * found["multiplier"].to_numpy()
     np.testing.assert_allclose((adjusted / adjusted.sum(axis=1, keepdims=True)).mean(axis=0), shares, rtol=1e-9)
@@ -161,7 +174,7 @@ def test_matchup_predictions(spark, data_dir, config, planned, job, quarantine):
     assert "null_feature" in {row.reason for row in rejected} <= {"null_feature", "no_park_factors"}
 
 
-def test_projected_lines(spark, data_dir, planned):
+def test_projected_lines(reports, data_dir, planned):
     rows = planned.merge(pd.DataFrame(input_rows(data_dir, "planned_matchups")), on="matchup_id")
     hits = rows[["p_s", "p_d", "p_t", "p_hr"]]
     turns = rows[["batter", "game_date"]].assign(
@@ -175,7 +188,7 @@ def test_projected_lines(spark, data_dir, planned):
     )
     lines = turns.groupby(["batter", "game_date"], as_index=False).sum()
     expected = lines.assign(woba=lines.woba / lines.pa).to_dict("records")
-    assert_same_rows(forecasts.project_batter_lines(spark, data_dir), expected)
+    assert_same_rows(reports[forecasts.project_batter_lines].result(), expected)
 
 
 def test_weights_of_another_width_are_refused(spark, config, tmp_path):

@@ -153,6 +153,8 @@ def test_partitions_are_replaced_one_by_one_and_a_batch_counts_once(spark, tmp_p
         table.append(rows(3, None), batch=5)
     assert sorted(table.read().collect(), key=str) == [(1, "007"), (1, None), (2, "a/b%"), (3, None)]
     assert set(table.superseded_folders()) == first_folders - set(table.folders()) != set()
+    assert_same_rows(table.read(), table.compact().read())
+    assert len(table.folders()) == 3 and table.has_batch(5)
     with pytest.raises(ValueError, match="partitioned by"):
         StoredTable(spark, table.path)
 
