@@ -35,6 +35,6 @@ def fields(record: str, width: int) -> str:
     # Matching stops at an unclosed quote, and the pieces then fall short of the record.
     is_whole = f"size(cut) = {width} AND octet_length(concat_ws('', cut)) > octet_length({record})"
     pieces = f"get(filter(array({cut}), cut -> {is_whole}), 0)"
-    quotes_and_comma = literal(r'\A"((?:[^"]++|"")*+)"|,\z')
-    unquoted = f"""replace(regexp_replace(piece, {quotes_and_comma}, '$1'), '""', '"')"""
+    parts = literal(r'\A"((?:[^"]++|"")*+)"([^,]*+)')
+    unquoted = f"""replace(regexp_extract(piece, {parts}, 1), '""', '"') || regexp_extract(piece, {parts}, 2)"""
     return f"""transform({pieces}, piece -> if(startswith(piece, '"'), {unquoted}, substring_index(piece, ',', 1)))"""

@@ -8,7 +8,8 @@ Value = str | int | date
 
 def literal(value: Value) -> str:
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark would replace ${name} by the setting of that name, even inside a string.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
     return f"DATE '{value.isoformat()}'" if isinstance(value, date) else str(value)
 

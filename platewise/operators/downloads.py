@@ -12,7 +12,7 @@ from platewise.functions.parsing import decimal_number, whole_number
 from platewise.operators.grouping import aggregate
 from platewise.schemas import PITCH_FILE, PITCH_FILE_HEADER, PITCH_FILE_KEY
 
-ORIGIN = ("download_id", "request_id", "attempt", *PITCH_FILE_KEY)
+ORIGIN = ("download_id", "request_id", "attempt", *PITCH_FILE_KEY, "fetched_at")
 
 _ATTEMPT_ORDER = "struct(attempt, download_id)"
 _IS_USABLE = csv_text.starts_with_header("body", PITCH_FILE_HEADER)

@@ -13,7 +13,8 @@ from platewise.functions.numbers import measured
 
 _CSV = {"header": "true", "escape": '"'}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
-_CSV_READ = {**_CSV, "enforceSchema": "false"}
+# The escape's own escape is NUL by default, which would make the reader drop that character from quoted text.
+_CSV_READ = {**_CSV, "enforceSchema": "false", "charToEscapeQuoteEscaping": '"'}
 
 
 def read_options(file_format: str, schema: StructType) -> dict[str, str]:
@@ -40,7 +41,7 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
 
 def read_csv_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Read headed CSV that has no declared schema. ``overrides`` gives the type of columns known in advance."""
-    options = {**_CSV, "multiLine": "true"}
+    options = {**_CSV_READ, "multiLine": "true"}
     inferred = spark.read.options(**options, inferSchema="true").csv(path)
     types = dict(inferred.dtypes)
     if unknown := sorted(set(overrides or ()) - set(types)):

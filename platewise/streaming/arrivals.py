@@ -34,11 +34,12 @@ def arrivals(workspace: Workspace, name: str, columns: Sequence[str] = ("*",)) -
 def _replay_folder(workspace: Workspace, name: str, columns: Sequence[str]) -> str:
     """The table's own folder if it has enough files to make batches of; otherwise a copy of the columns, made once."""
     spark, batches = workspace.spark, workspace.config.replay_batches
-    if len(filesystem.find(spark, workspace.input_path(name), "*.parquet")) >= batches:
-        return workspace.input_path(name)
     root = workspace.output_path(f"replay/{name}-{crc32(','.join(columns).encode()):08x}")
     pointer = f"{root}/finished_copy.json"
+    # A stream that began with a copy must stay with it. It would take the table's own files for new rows.
     if not filesystem.exists(spark, pointer):
+        if len(filesystem.find(spark, workspace.input_path(name), "*.parquet")) >= batches:
+            return workspace.input_path(name)
         rows, copy = workspace.read(name).selectExpr(*columns), filesystem.run_name()
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(f"{root}/{copy}")
         filesystem.write_json(spark, pointer, copy)

@@ -12,7 +12,7 @@ from platewise.config import TrainingSettings
 from platewise.operators.cleaning import group_measurements
 from platewise.plans import features, features_sql, incremental, incremental_sql
 from platewise.plans.end_to_end import SAMPLE_FEATURES, run_all_stages
-from platewise.schemas import PITCH_FILE_KEY, PITCH_KEY
+from platewise.schemas import PITCH_FILE_KEY, PITCH_KEY, PITCHES
 from platewise.sources.merging import upsert_versions
 from platewise.streaming import appearances, appearances_sql, pitches, pitches_sql
 from platewise.streaming.matchups import stream_score_matchups
@@ -54,6 +54,9 @@ def test_landing_resumes_without_doubling_records(spark, config, stop_before, tm
     for table in ("landed_pitches", "quarantine/landed_pitches", "quarantine/unusable_bodies"):
         assert_same_rows(output_table(spark, config, table), output_table(spark, unbroken, table))
 
+    next_job = Workspace(spark, replace(config, inputs={"pitches": f"{config.output_dir}/landed_pitches"}))
+    assert next_job.pitches().columns == PITCHES.names
+
 
 def test_scoring_resumes_without_doubling_predictions(spark, config, stop_before, league):
     with stop_before("/quarantine/matchup_predictions/_commits/0*2.json"):
@@ -75,6 +78,16 @@ def test_a_stream_takes_up_files_that_arrive_between_runs(spark, config, league,
     assert_same_rows(totals, run_sql(config.data_dir, appearances_sql.DAILY_BATTER_TOTALS))
 
 
+def test_a_replay_is_not_repeated_once_the_table_has_more_files(spark, config, league, tmp_path):
+    folder = tmp_path / "plate_appearances.parquet"
+    made_up.write_table(folder, "plate_appearances", league["plate_appearances"], "all.parquet")
+    config = replace(config, data_dir=str(tmp_path), replay_batches=2)
+    appearances.stream_head_to_head(spark, config)
+    made_up.write_table(folder, "plate_appearances", [], "none.parquet")
+    expected = run_sql(tmp_path, appearances_sql.RECORDS_OF_ALL_PAIRS)
+    assert_same_rows(appearances.stream_head_to_head(spark, config), expected)
+
+
 def test_older_rulings_that_arrive_later_change_no_count(spark, config, league, tmp_path):
     newest_first = sorted(league["pitches"], key=lambda row: row["fetched_at"], reverse=True)
     for number, part in enumerate((newest_first[:400], newest_first[300:])):
