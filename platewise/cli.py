@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from importlib import import_module
 from pathlib import Path
@@ -35,6 +35,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _listing(available: Mapping[str, Callable[..., DataFrame]]) -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(available.items()))
+
+
 def _parameter(text: str) -> tuple[str, Any]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -69,8 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(list(available))
     arguments = parser.parse_args(argv)
     if arguments.job is None:
-        for name, job in available.items():
-            print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
+        print(_listing(available))
         return
 
     job, config, parameters = available[arguments.job], _config(arguments), dict(arguments.set)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 QUERY_SETTINGS = {
     # Appearances compress to a few bytes each, so even a small file is worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "1m",
+    # For the same reason, a size that Spark estimates from the files can be far too low to broadcast by.
+    "spark.sql.autoBroadcastJoinThreshold": "4m",
     # Join through a hash table, without sorting the wide side, wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a hot key's partition even where that costs a further shuffle.

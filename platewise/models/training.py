@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 METRICS = ("train_loss", "train_acc", "val_loss", "val_acc")
 
+# A learner says what the tasks are to do in its ``next_pass``, and is then given their summed results to ``absorb``.
+Learner = AveragingLearner | LinearLearner
+
 
 @dataclass(frozen=True)
 class Design:
@@ -105,11 +108,26 @@ def _run_workers(views: Sequence[_View], starters: Mapping[int, Callable[[], Wor
     return {number: worker.sums() for number, worker in workers.items()}
 
 
-def _history(scorecards: Sequence[tuple[Sums, Sums]]) -> dict[str, list[float | None]]:
-    epochs = [(*loss_and_accuracy(training), *loss_and_accuracy(validation)) for training, validation in scorecards]
+def _learner(design: Design, census: Census, settings: TrainingSettings, seed: int) -> Learner:
+    if design.hidden_layers:
+        return AveragingLearner(census, design.hidden_layers, settings, seed)
+    return LinearLearner(census)
+
+
+def _history(learner: Learner) -> dict[str, list[float | None]]:
+    epochs = [(*loss_and_accuracy(training), *loss_and_accuracy(held_out)) for training, held_out in learner.scorecards]
     return {metric: list(values) for metric, values in zip(METRICS, zip(*epochs))}
 
 
+def _pass_until_finished(blocks: RowBlocks, views: Sequence[_View], learners: Sequence[Learner]) -> None:
+    while starters := {number: learner.next_pass() for number, learner in enumerate(learners) if not learner.finished}:
+        for number, sums in blocks.sum_over_partitions(partial(_run_workers, views, starters)).items():
+            learner = learners[number]
+            learner.absorb(sums)
+            if latest := {metric: values[-1] for metric, values in _history(learner).items()}:
+                log.info("model %d, epoch %d: %s", number + 1, len(learner.scorecards), latest)
+
+
 def fit_models(
     rows: DataFrame, fold: str, designs: Sequence[Design], settings: TrainingSettings, seed: int
 ) -> list[FittedModel]:
@@ -125,20 +143,9 @@ def fit_models(
     views = [_View(design, [features.index(name) for name in design.features]) for design in designs]
     censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
     views = [replace(view, mean=census.mean, scale=census.scale) for view, census in zip(views, censuses)]
-    learners = [
-        AveragingLearner(census, design.hidden_layers, settings, seed)
-        if design.hidden_layers
-        else LinearLearner(census)
-        for design, census in zip(designs, censuses)
-    ]
-    while starters := {number: learner.next_pass() for number, learner in enumerate(learners) if not learner.finished}:
-        log.info("passing over the rows for %d of %d models", len(starters), len(learners))
-        for number, sums in blocks.sum_over_partitions(partial(_run_workers, views, starters)).items():
-            learners[number].absorb(sums)
-
+    learners = [_learner(design, census, settings, seed) for design, census in zip(designs, censuses)]
+    _pass_until_finished(blocks, views, learners)
     return [
-        FittedModel(
-            design, learner.network.for_unscaled_inputs(census.mean, census.scale), census, _history(learner.scorecards)
-        )
+        FittedModel(design, learner.network.for_unscaled_inputs(census.mean, census.scale), census, _history(learner))
         for design, census, learner in zip(designs, censuses, learners)
     ]

@@ -15,11 +15,15 @@ from platewise.operators.rolling import in_range, with_trailing_totals
 
 
 def _with_marked_days(daily: DataFrame, role: str, days: DateRange, *marks: str) -> DataFrame:
-    """The counters of the days in range, plus a row of null counters on each marked day that has none."""
+    """The counters of the days in range, plus a row of null counters on each marked day that has none.
+
+    ``marks`` are SQL for dates. Every playing day emits its marks, even if it lies outside the range itself, so a
+    player whose games all do still appears.
+    """
     counters = [name for name in daily.columns if name not in (role, "game_date")]
-    dated = daily.selectExpr("*", f"posexplode(array(game_date, {', '.join(marks)})) AS (mark, day)")
-    kept = (f"if(mark = 0 AND {in_range(days)}, {name}, NULL) AS {name}" for name in counters)
-    rows = dated.selectExpr(role, "day", *kept).withColumnRenamed("day", "game_date").where(in_range(days))
+    emitted = daily.selectExpr("*", f"posexplode(array(game_date, {', '.join(marks)})) AS (position, day)")
+    only_on_the_day_itself = (f"if(position = 0, {name}, NULL) AS {name}" for name in counters)
+    rows = emitted.selectExpr(role, "day AS game_date", *only_on_the_day_itself).where(in_range(days))
     return combine(share_out(rows, role), [role, "game_date"])
 
 
@@ -45,7 +49,9 @@ def rolling_runs(appearances: DataFrame, role: str, window: int, stats: Sequence
 
     A window only changes when a playing day enters or leaves it, so it is computed on those days alone.
     """
-    first_day = literal(DateRange(days.after_warm_up(window), days.end).start)
+    if days.after_warm_up(window) > days.end:
+        raise ValueError(f"the range from {days.start} to {days.end} holds no whole window of {window} days")
+    first_day = literal(days.after_warm_up(window))
     counters = counters_for(stats)
     daily = tally(appearances, [role, "game_date"], counters, role)
     changes = _with_marked_days(daily, role, days, first_day, "game_date + 1", f"game_date + {window + 1}")

@@ -72,16 +72,14 @@ def outcome_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         high="max(x)",
     )
     pairs = _names(rows, features).selectExpr("*", f"posexplode({_text_array(OUTCOMES)}) AS (label, outcome)")
-    feature = "OVER (PARTITION BY feature_index)"
-    spread = f"sqrt(sum(n * (variance + gap * gap)) {feature} / row_count)"
-    correlation = f"if(varies AND n < row_count, gap / {spread} * sqrt(n / (row_count - n)), NULL)"
-    return (
-        pairs.join(per_label, ["feature_index", "label"], "left")
-        .selectExpr(
-            "*",
-            f"coalesce(sum(n) {feature}, 0) AS row_count",
-            f"mean - sum(n * mean) {feature} / sum(n) {feature} AS gap",
-            f"min(low) {feature} < max(high) {feature} AS varies",
-        )
-        .selectExpr("feature", "outcome", "row_count", f"{correlation} AS correlation")
+    all_labels = "OVER (PARTITION BY feature_index)"
+    # The gap is how far the feature's mean among one label's rows lies from its mean among all rows.
+    compared = pairs.join(per_label, ["feature_index", "label"], "left").selectExpr(
+        "*",
+        f"coalesce(sum(n) {all_labels}, 0) AS row_count",
+        f"mean - sum(n * mean) {all_labels} / sum(n) {all_labels} AS gap",
+        f"min(low) {all_labels} < max(high) {all_labels} AS varies",
     )
+    spread = f"sqrt(sum(n * (variance + gap * gap)) {all_labels} / row_count)"
+    correlation = f"if(varies AND n < row_count, gap / {spread} * sqrt(n / (row_count - n)), NULL)"
+    return compared.selectExpr("feature", "outcome", "row_count", f"{correlation} AS correlation")

@@ -20,15 +20,19 @@ from platewise.workspace import Source, Workspace
 # A window with fewer appearances than this says little about a player.
 MIN_SAMPLE = 10
 
+_WINDOW_NAMES = {SHORT_WINDOW: "short", LONG_WINDOW: "long"}
 
-def _playing_days(
-    workspace: Workspace, role: str, windows: Sequence[int], counters: Sequence[str], *carried: str
-) -> DataFrame:
-    """Each player's playing days after the warm-up, with the day's counters and their trailing totals."""
+
+def _playing_days(workspace: Workspace, role: str, counters: Sequence[str], *carried: str) -> DataFrame:
+    """Each player's playing days after the warm-up: the day's counters, ``<counter>_short`` and ``<counter>_long``.
+
+    Totals that a report does not use are pruned from its plan.
+    """
     training_range = workspace.config.training_range
     daily = tally(workspace.appearances, [role, "game_date", *carried], counters, role)
-    totals = with_trailing_totals(daily, [role], dict.fromkeys(windows, counters), training_range)
-    return after_warm_up(totals, training_range)
+    totals = with_trailing_totals(daily, [role], dict.fromkeys(_WINDOW_NAMES, counters), training_range)
+    names = {f"{counter}_{days}": f"{counter}_{name}" for days, name in _WINDOW_NAMES.items() for counter in counters}
+    return after_warm_up(totals, training_range).withColumnsRenamed(names)
 
 
 def rolling_rate_min_sample(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,9 +40,9 @@ def rolling_rate_min_sample(spark: SparkSession, source: Source) -> DataFrame:
 
     Without the guard, a newcomer who went one for one would look like the best hitter in the league.
     """
-    days = _playing_days(Workspace(spark, source), "batter", [LONG_WINDOW], ["pa", "n_1b"])
-    rate = guarded_rate("n_1b_365", "pa_365", MIN_SAMPLE)
-    return days.selectExpr("batter", "game_date", "pa_365 AS pa", "n_1b_365 AS singles", f"{rate} AS guarded_rate")
+    days = _playing_days(Workspace(spark, source), "batter", ["pa", "n_1b"])
+    rate = guarded_rate("n_1b_long", "pa_long", MIN_SAMPLE)
+    return days.selectExpr("batter", "game_date", "pa_long AS pa", "n_1b_long AS singles", f"{rate} AS guarded_rate")
 
 
 def rolling_platoon_splits(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,13 +51,13 @@ def rolling_platoon_splits(spark: SparkSession, source: Source) -> DataFrame:
     The features show only the hand being faced; a lineup choice needs both. ``pa_other`` counts unknown hands.
     """
     counters = ["pa", "pa_l", "pa_r", "points_l", "points_r"]
-    return _playing_days(Workspace(spark, source), "batter", [LONG_WINDOW], counters).selectExpr(
+    return _playing_days(Workspace(spark, source), "batter", counters).selectExpr(
         "batter",
         "game_date",
-        "pa_l_365 AS pa_l",
-        "pa_r_365 AS pa_r",
-        "pa_365 - pa_l_365 - pa_r_365 AS pa_other",
-        *report_columns(["woba_l", "woba_r"], "_365", EPSILON),
+        "pa_l_long AS pa_l",
+        "pa_r_long AS pa_r",
+        "pa_long - pa_l_long - pa_r_long AS pa_other",
+        *report_columns(["woba_l", "woba_r"], "_long", EPSILON),
     )
 
 
@@ -62,17 +66,17 @@ def hot_and_cold_batters(spark: SparkSession, source: Source, margin: float = 0.
 
     One row per batter and playing day with at least ``MIN_SAMPLE`` appearances in the short window.
     """
-    days = _playing_days(Workspace(spark, source), "batter", [SHORT_WINDOW, LONG_WINDOW], ["pa", "points"])
+    days = _playing_days(Workspace(spark, source), "batter", ["pa", "points"])
     # Cross-multiplied, so that a gap of exactly the margin is not lost to floating point.
-    gap = f"{exact_product('points_30', 'pa_365')} - {exact_product('points_365', 'pa_30')}"
-    needed = exact_product(f"{round(margin * POINTS_PER_UNIT)} * pa_30", "pa_365")
-    return days.where(f"pa_30 >= {MIN_SAMPLE}").selectExpr(
+    gap = f"{exact_product('points_short', 'pa_long')} - {exact_product('points_long', 'pa_short')}"
+    needed = exact_product(f"{round(margin * POINTS_PER_UNIT)} * pa_short", "pa_long")
+    return days.where(f"pa_short >= {MIN_SAMPLE}").selectExpr(
         "batter",
         "game_date",
-        "pa_30",
-        "pa_365",
-        f"{statistic('woba', '_30')} AS woba_30",
-        f"{statistic('woba', '_365')} AS woba_365",
+        f"pa_short AS pa_{SHORT_WINDOW}",
+        f"pa_long AS pa_{LONG_WINDOW}",
+        f"{statistic('woba', '_short')} AS woba_{SHORT_WINDOW}",
+        f"{statistic('woba', '_long')} AS woba_{LONG_WINDOW}",
         f"CASE WHEN {gap} >= {needed} THEN 'hot' WHEN {gap} <= -{needed} THEN 'cold' ELSE 'level' END AS form",
     )
 
@@ -101,9 +105,9 @@ def rolling_woba_vs_outcome(spark: SparkSession, source: Source, bands: int = 20
     """
     workspace = Workspace(spark, source)
     meetings = tally(workspace.appearances, PAIR_DAY, ["pa", "points"])
-    band = f"cast({bands} * points_365 DIV ({POINTS_PER_UNIT} * pa_365) AS int)"
+    band = f"cast({bands} * points_long DIV ({POINTS_PER_UNIT} * pa_long) AS int)"
     for role in ROLES:
-        days = _playing_days(workspace, role, [LONG_WINDOW], ["pa", "points"]).where(f"pa_365 >= {MIN_SAMPLE}")
+        days = _playing_days(workspace, role, ["pa", "points"]).where(f"pa_long >= {MIN_SAMPLE}")
         banded = days.selectExpr(role, "game_date", f"{band} AS {role}_band")
         meetings = look_up(meetings, banded, [role, "game_date"], f"{role}_band")
     cells = combine(meetings.drop(*PAIR_DAY).dropna(), ["batter_band", "pitcher_band"])
@@ -116,9 +120,9 @@ def audit_cold_starts(spark: SparkSession, source: Source) -> DataFrame:
     A model cannot tell a rate of 0 from an unknown player, so many empty or thin rows call for a longer window.
     """
     workspace = Workspace(spark, source)
-    windows = f"stack(2, {SHORT_WINDOW}, pa_{SHORT_WINDOW}, {LONG_WINDOW}, pa_{LONG_WINDOW}) AS (window_days, history)"
+    windows = f"stack(2, {SHORT_WINDOW}, pa_short, {LONG_WINDOW}, pa_long) AS (window_days, history)"
     batters, pitchers = (
-        _playing_days(workspace, role, [SHORT_WINDOW, LONG_WINDOW], ["pa"], "game_year").selectExpr(
+        _playing_days(workspace, role, ["pa"], "game_year").selectExpr(
             "game_year", f"'{role}' AS player_type", "pa", windows
         )
         for role in ROLES

@@ -84,7 +84,7 @@ def track_revisions(log: StoredTable, versions: DataFrame, batch: int, apply: Ca
         earlier = stored_for(log, numbered).where(f"batch < {batch}").drop("batch")
         apply(signed_changes(earlier, versions))
 
-    run_together(versions.sparkSession, apply_changes, lambda: log.append(numbered, batch))
+    run_together(versions.sparkSession, apply_changes, lambda: log.append(newest_versions(numbered), batch))
 
 
 def update_groups(

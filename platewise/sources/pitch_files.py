@@ -23,6 +23,7 @@ _AS_HEADED = StructType([StructField(header, PITCH_FILE[name].dataType) for name
 _FROM_HEADER = [f"{quoted(header)} AS {quoted(name)}" for name, header in _SPELLINGS]
 _TO_HEADER = [f"{quoted(name)} AS {quoted(header)}" for name, header in _SPELLINGS]
 
+_ANY = "*"
 _PLAIN_FILES = "[0-9][0-9][0-9][0-9]/*.csv"
 _PLAIN_PATH = literal(r"([0-9]{4})/([^/]*)\.csv\z")
 _SEASON_AND_TEAM_OF_PATH = [
@@ -78,13 +79,14 @@ def requested_files(
     present: Collection[Partition], seasons: Sequence[int] | None, teams: Sequence[str] | None
 ) -> set[Partition]:
     """Pick the requested files among those present. A request that no file answers is an error."""
-    chosen: set[Partition] = set()
-    missing = []
-    for season, team in product([None] if seasons is None else map(str, seasons), [None] if teams is None else teams):
-        found = {file for file in present if season in (None, file[0]) and team in (None, file[1])}
-        if not found and (season, team) != (None, None):
-            missing.append(f"{season or '*'}/{team or '*'}")
+    if seasons is None and teams is None:
+        return set(present)
+    chosen, missing = set(), []
+    for season, team in product([_ANY] if seasons is None else map(str, seasons), [_ANY] if teams is None else teams):
+        found = {file for file in present if season in (_ANY, file[0]) and team in (_ANY, file[1])}
         chosen |= found
+        if not found:
+            missing.append(f"{season}/{team}")
     if missing:
         raise FileNotFoundError(f"no pitch file for {', '.join(missing)}")
     return chosen
