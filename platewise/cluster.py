@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # These change how a query runs, never its result. A job applies them where the session has no value of its own.
 QUERY_SETTINGS = {
-    # Appearances compress to a few bytes each, so even a small file is worth splitting among the cores.
+    # Appearances compress to a few bytes each, so even a small file or shuffle is worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # For the same reason, a size that Spark estimates from the files can be far too low to broadcast by.
     "spark.sql.autoBroadcastJoinThreshold": "4m",
     # Join through a hash table, without sorting the wide side, wherever the measured partitions are small enough.

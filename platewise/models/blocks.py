@@ -17,7 +17,7 @@ from platewise.functions.literals import quoted
 # A block's widest activations should stay within the processor's cache.
 BLOCK_ROWS = 2048
 
-# No task, and no final collection, adds up more partial sums than this.
+# About this many partial sums are added up per task, and at most this many are collected at the end.
 FAN_IN = 64
 
 # What a pass computes: named numbers and arrays, or further such mappings, that add up over blocks and tasks.

@@ -14,7 +14,11 @@ from platewise.schemas import PITCH_KEY
 
 TRAIN = "train"
 VALIDATION = "validation"
+
+# A key with more rows than this is crowded. Crowds are left whole while they add less than this share to the variance
+# of the split's size.
 MAX_ROWS_PER_DRAW = 4
+NEGLIGIBLE_VARIANCE = 0.1
 
 _DRAW_RANGE = 2**32
 
@@ -24,16 +28,22 @@ def _side(columns: Sequence[str], share: float, seed: int) -> Column:
     return F.when(draw < round(share * _DRAW_RANGE), VALIDATION).otherwise(TRAIN)
 
 
+def _crowds_matter(key_counts: DataFrame) -> bool:
+    """A draw that decides for n rows at once has n * n times the variance of one that decides for one row."""
+    added_variance = f"sum(if(copies > {MAX_ROWS_PER_DRAW}, pow(copies, 2), 0)) / sum(copies)"
+    return bool(key_counts.selectExpr(f"{added_variance} > {NEGLIGIBLE_VARIANCE}").first()[0])
+
+
 def with_split(rows: DataFrame, validation_share: float, seed: int, key: Sequence[str] = PITCH_KEY) -> DataFrame:
     """Add ``split_name``: "train" or "validation".
 
-    The side is a hash of the key, so a repeated appearance is not validated against its own copy. Where a key has
-    more than ``MAX_ROWS_PER_DRAW`` rows, each of them draws for itself; together they could tip the shares.
+    The side is a hash of the key, so a repeated appearance is not validated against its own copy. Only where crowded
+    keys could tip the shares does each of their rows draw for itself.
     """
-    crowded = broadcast_if_small(count_copies(rows.select(*key)).where(f"copies > {MAX_ROWS_PER_DRAW}"))
-    by_key = _side(key, validation_share, seed)
-    if crowded.isEmpty():
+    key_counts, by_key = count_copies(rows.select(*key)), _side(key, validation_share, seed)
+    if not _crowds_matter(key_counts):
         return rows.withColumn("split_name", by_key)
+    crowded = broadcast_if_small(key_counts.where(f"copies > {MAX_ROWS_PER_DRAW}"))
     (hot_keys,) = find_hot_keys(rows, key)
     marked = look_up(rows, crowded, key, "copies", hot_keys=hot_keys)
     ordinary = marked.where("copies IS NULL").select(*rows.columns).withColumn("split_name", by_key)

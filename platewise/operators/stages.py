@@ -16,6 +16,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
+from platewise.cluster import cut_lineage
 from platewise.config import DateRange
 from platewise.functions.literals import quoted
 from platewise.operators.features import GAME_STATE, History, with_opening_day
@@ -150,8 +151,11 @@ class _HistoryModel(_Appender, Model):
         return self._set(hot_keys=list(hot_keys.items()))
 
     def _enrich(self, rows: DataFrame) -> DataFrame:
-        history = self.history()
-        return history.attach(rows, history.extend(self.table, rows), dict(self.getOrDefault("hot_keys")))
+        history, table = self.history(), self.table
+        if "game_date" in history.key:
+            # Without the checkpoint each stage would repeat the plan of all stages before it, twice.
+            table = history.extend(table, cut_lineage(rows.select(*history.key).distinct()))
+        return history.attach(rows, table, dict(self.getOrDefault("hot_keys")))
 
     def _value(self, column: str) -> str:
         (block,) = self.history().blocks

@@ -8,6 +8,7 @@ import yaml
 
 from platewise import cli
 from platewise.config import JobConfig
+from platewise.workspace import Workspace
 from tests.comparison import output_rows
 
 ROOT = Path(__file__).parent.parent
@@ -47,6 +48,14 @@ def test_the_example_configuration_shows_the_defaults():
     assert replace(example, data_dir=None, output_dir=None, training=training) == JobConfig()
 
 
+def test_the_major_league_example_fits_its_tables(spark):
+    text = (ROOT / "examples" / "major_league.yaml").read_text(encoding="utf-8")
+    config = JobConfig.from_mapping(yaml.safe_load(text.replace("/data/baseball", str(ROOT / "examples"))))
+    teams, openers = (dict(Workspace(spark, config).read(name).collect()) for name in ("club_names", "season_openers"))
+    assert len(set(teams.values())) == 30 and all(teams[fix.club_name] == fix.team for fix in config.park_corrections)
+    assert [day.year for day in openers.values()] == list(openers) == [*range(1999, 2024)]
+
+
 @pytest.mark.parametrize(
     "settings",
     [

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from platewise.config import DateRange
-from platewise.operators.features import FeatureSet
+from platewise.operators.features import BOTH_WINDOWS, GAME_STATE, FeatureSet
 from platewise.operators.head_to_head import PAIR_STATS, AllTimeHeadToHead, EarlierHeadToHead
 from platewise.operators.rolling import RollingHistory
 from platewise.operators.stages import (
@@ -23,9 +23,11 @@ from platewise.operators.stages import (
     feature_columns,
 )
 from platewise.plans import rolling
-from platewise.plans.features_sql import POINT_IN_TIME_COLUMNS
+from platewise.plans.features import compose_feature_stages
+from platewise.plans.features_sql import FEATURE_COLUMNS, POINT_IN_TIME_COLUMNS
 from platewise.plans.training_rows import TrainingRows
 from platewise.schemas import PITCH_KEY
+from platewise.vocabulary import ROLES
 from platewise.workspace import Workspace
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
@@ -146,6 +148,24 @@ def test_stages_work_in_a_stock_pipeline_and_survive_saving(spark, config, tmp_p
         assert vectors[tuple(row[name] for name in PITCH_KEY)] == pytest.approx([row[name] for name in names])
 
 
+def test_stages_can_compose_the_whole_feature_table(spark, config):
+    workspace, days = Workspace(spark, config), config.training_range
+    blocks = [(role, length, stats) for length, stats in BOTH_WINDOWS.items() for role in ROLES]
+    stages = [
+        GameState(workspace.read("season_openers"), name="state", columns=list(GAME_STATE)),
+        *(
+            Rolling(name=f"{role}_{length}", columns=stats, role=role, days=length, start=days.start, end=days.end)
+            for role, length, stats in blocks
+        ),
+        HeadToHead(name="h2h", columns=PAIR_STATS),
+        Ballpark(workspace.park_factors(), name="park", columns=["1b", "2b", "3b", "hr", "bb"]),
+    ]
+    rows = compose_feature_stages(spark, config, stages)
+    rows = rows.toDF(*(name.removeprefix("state__").replace("__", "_") for name in rows.columns))
+    expected = run_sql(config.data_dir, FEATURE_COLUMNS).drop_columns("game_year")
+    assert_same_rows(rows.dropna(subset=["label", "park_hr"]), expected)
+
+
 def test_fitted_statistics_and_packed_series_are_named_by_role_and_window(spark, config):
     config = replace(config, training_range=DateRange(date(2022, 3, 18), date(2023, 5, 3)))
     rolling.batter_30_block(spark, config)

@@ -1,14 +1,18 @@
 """What has to hold for the jobs to run on a cluster: the shape of their plans, and the shared folder."""
 
 import io
+import pickle
 import re
 from contextlib import redirect_stdout
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from platewise.cluster import QUERY_SETTINGS, cut_lineage, shared_folder
+from platewise.models.network import Network
 from platewise.operators import ratings
 from platewise.operators.cleaning import clean_pitches
 from platewise.operators.grouping import aggregate
@@ -98,6 +102,16 @@ def test_checkpoints_and_default_output_go_to_the_shared_folder(spark, league_di
     assert Workspace(spark, league_dir).output_path("features").startswith(folder)
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    class Executor(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("platewise")
+            return super().find_class(module, name)
+
+    sent = cloudpickle.dumps(Network.of([(np.eye(2), np.ones(2))]))
+    assert Executor(io.BytesIO(sent)).load().logits(np.array([[1.0, 2.0]])).tolist() == [[2.0, 3.0]]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -77,6 +77,11 @@ def test_split_depends_on_the_seed_and_not_on_the_layout(spark):
     assert first.where("key > 0").distinct().count() == 3000
 
 
+def test_a_few_small_crowds_stay_on_one_side_each(spark):
+    rows = spark.range(9000).selectExpr("if(id < 120, id DIV 6, id) AS key")
+    assert with_split(rows, 0.5, 1, ["key"]).distinct().count() == rows.distinct().count()
+
+
 @pytest.mark.parametrize("sizes", [(3, 14), (3, 5, 14), (3, 6, 5, 14)])
 def test_gradient_matches_finite_differences(sizes):
     rng = np.random.default_rng(0)
