@@ -86,6 +86,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cut_lineage`` for rows that are needed only inside the block. The checkpoint made here is removed after it."""
+    kept, spark = cut_lineage(rows), rows.sparkSession
+    own_folder = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield kept
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the few actions inside the block. Their lineage stays, so a lost partition is recomputed."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from platewise.cluster import cut_lineage
+from platewise.cluster import checkpointed
 from platewise.functions.literals import quoted
 
 # A block's widest activations should stay within the processor's cache.
@@ -70,28 +71,11 @@ def _unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[Bloc
 
 
 class RowBlocks:
-    """Labelled rows, converted to matrices once and checkpointed. Later passes only copy bytes.
+    """A table with one ``Block`` per row, as made by ``packed``. A pass over it only copies bytes."""
 
-    ``fold`` is SQL for a whole number by which passes can tell rows apart, such as the season. ``encode`` is applied
-    to each matrix on the way in.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        features: Sequence[str],
-        fold: str = "0",
-        encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
-    ):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part, inputs in matrices(batches):
-                block = Block(encode(inputs), part["label"].to_numpy(), part["fold"].to_numpy())
-                yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
-
-        vectors = rows.selectExpr(input_vector(features), "int(label) AS label", f"int({fold}) AS fold")
-        self._blocks = cut_lineage(vectors.mapInArrow(pack, "inputs binary, labels binary, folds binary"))
-        self._partitions = self._blocks.rdd.getNumPartitions()
-        self._empty = Block(encode(np.empty((0, len(features)))), np.empty(0, np.int32), np.empty(0, np.int32))
+    def __init__(self, blocks: DataFrame, empty: Block):
+        self._blocks, self._empty = blocks, empty
+        self._partitions = blocks.rdd.getNumPartitions()
 
     def sum_over_partitions(self, summarise: Callable[[Iterable[Block]], Sums]) -> Sums:
         """One pass: call ``summarise`` on each partition's blocks, and add up the results in a tree of tasks."""
@@ -110,3 +94,24 @@ class RowBlocks:
     def sum_over_blocks(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: add up what ``measure`` computes for each block."""
         return self.sum_over_partitions(lambda blocks: add_up(map(measure, blocks)))
+
+
+@contextmanager
+def packed(
+    rows: DataFrame, features: Sequence[str], fold: str = "0", encode: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> Iterator[RowBlocks]:
+    """Convert labelled rows to matrices once, and keep them in a checkpoint until the context is left.
+
+    ``fold`` is SQL for a whole number by which passes can tell rows apart, such as the season. ``encode`` is applied
+    to each matrix on the way in.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, inputs in matrices(batches):
+            block = Block(encode(inputs), part["label"].to_numpy(), part["fold"].to_numpy())
+            yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
+
+    vectors = rows.selectExpr(input_vector(features), "int(label) AS label", f"int({fold}) AS fold")
+    empty = Block(encode(np.empty((0, len(features)))), np.empty(0, np.int32), np.empty(0, np.int32))
+    with checkpointed(vectors.mapInArrow(pack, "inputs binary, labels binary, folds binary")) as blocks:
+        yield RowBlocks(blocks, empty)

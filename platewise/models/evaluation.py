@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.models.blocks import Block, RowBlocks, Sums
+from platewise.models.blocks import Block, Sums, packed
 from platewise.models.network import Network, loss_and_accuracy, scorecard
 from platewise.models.scoring import check_fits
 from platewise.operators.grouping import aggregate
@@ -60,13 +61,13 @@ def blanked_quality(
 ) -> dict[str, tuple[float | None, float | None]]:
     """Loss and accuracy on unscored feature rows, with each group of features in turn replaced by its means."""
     check_fits(network, features)
-    blocks = RowBlocks(rows, features)
-    totals = blocks.sum_over_blocks(lambda block: {"rows": len(block.labels), "inputs": block.inputs.sum(axis=0)})
-    means = totals["inputs"] / max(totals["rows"], 1)
     masks = {group: np.isin(features, list(names)) for group, names in groups.items()}
 
-    def scorecards(block: Block) -> Sums:
+    def scorecards(means: np.ndarray, block: Block) -> Sums:
         blanked = {group: np.where(mask, means, block.inputs) for group, mask in masks.items()}
         return {group: scorecard(network.logits(inputs), block.labels) for group, inputs in blanked.items()}
 
-    return {group: loss_and_accuracy(card) for group, card in blocks.sum_over_blocks(scorecards).items()}
+    with packed(rows, features) as blocks:
+        totals = blocks.sum_over_blocks(lambda block: {"rows": len(block.labels), "inputs": block.inputs.sum(axis=0)})
+        cards = blocks.sum_over_blocks(partial(scorecards, totals["inputs"] / max(totals["rows"], 1)))
+    return {group: loss_and_accuracy(card) for group, card in cards.items()}

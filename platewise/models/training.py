@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewise.config import TrainingSettings
 from platewise.functions.literals import quoted
 from platewise.models.averaging import AveragingLearner
-from platewise.models.blocks import Block, RowBlocks, Sums
+from platewise.models.blocks import Block, RowBlocks, Sums, packed
 from platewise.models.census import Census, Examples
 from platewise.models.linear import LinearLearner
 from platewise.models.network import Network, loss_and_accuracy
@@ -138,13 +138,13 @@ def fit_models(
     rows = rows.selectExpr(*PITCH_KEY, *map(quoted, features), "label", f"{fold} AS fold")
     if any(design.hidden_layers for design in designs):
         rows = _shuffled(rows, seed)
-    blocks = RowBlocks(rows, features, "fold", encode=lambda inputs: inputs.astype(np.float32))
 
     views = [_View(design, [features.index(name) for name in design.features]) for design in designs]
-    censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
-    views = [replace(view, mean=census.mean, scale=census.scale) for view, census in zip(views, censuses)]
-    learners = [_learner(design, census, settings, seed) for design, census in zip(designs, censuses)]
-    _pass_until_finished(blocks, views, learners)
+    with packed(rows, features, "fold", encode=lambda inputs: inputs.astype(np.float32)) as blocks:
+        censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
+        views = [replace(view, mean=census.mean, scale=census.scale) for view, census in zip(views, censuses)]
+        learners = [_learner(design, census, settings, seed) for design, census in zip(designs, censuses)]
+        _pass_until_finished(blocks, views, learners)
     return [
         FittedModel(design, learner.network.for_unscaled_inputs(census.mean, census.scale), census, _history(learner))
         for design, census, learner in zip(designs, censuses, learners)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from platewise.cluster import QUERY_SETTINGS, cut_lineage, shared_folder
+from platewise.cluster import QUERY_SETTINGS, checkpointed, cut_lineage, shared_folder
 from platewise.models.network import Network
 from platewise.operators import ratings
 from platewise.operators.cleaning import clean_pitches
@@ -102,6 +102,18 @@ def test_checkpoints_and_default_output_go_to_the_shared_folder(spark, league_di
     assert Workspace(spark, league_dir).output_path("features").startswith(folder)
 
 
+def test_a_temporary_checkpoint_removes_itself_and_nothing_else(spark):
+    def checkpoints() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    lasting = cut_lineage(spark.range(3))
+    before = checkpoints()
+    with checkpointed(lasting) as rows:
+        (own,) = checkpoints() - before
+        assert rows.count() == 3
+    assert not own.exists() and lasting.count() == 3
+
+
 def test_task_code_loads_where_the_package_is_not_installed():
     class Executor(pickle.Unpickler):
         def find_class(self, module, name):

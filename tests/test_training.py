@@ -101,7 +101,8 @@ def test_gradient_matches_finite_differences(sizes):
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     rows = spark.range(30_000, numPartitions=11).where("id < 25000").selectExpr("id AS x", "1 AS y", "0 AS label")
-    sums = blocks.RowBlocks(rows, ["x", "y"]).sum_over_blocks(lambda block: {"inputs": block.inputs.sum(axis=0)})
+    with blocks.packed(rows, ["x", "y"]) as matrices:
+        sums = matrices.sum_over_blocks(lambda block: {"inputs": block.inputs.sum(axis=0)})
     assert sums["inputs"].tolist() == [sum(range(25_000)), 25_000]
 
 
