@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# These change how a query runs, never its result. A job applies them where the session has no value of its own.
+# These change how a query runs, not what it computes. A job applies them where the session has no value of its own.
 QUERY_SETTINGS = {
     # Appearances compress to a few bytes each, so even a small file or shuffle is worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "1m",

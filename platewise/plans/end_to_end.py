@@ -73,7 +73,7 @@ def run_all_stages(spark: SparkSession, source: Source) -> DataFrame:
     """
     workspace = Workspace(spark, source)
     settings = json.loads(as_json(asdict(workspace.config)))
-    config, predecessor = replace(workspace.config, output_dir=workspace.output_path("")), None
+    config, predecessor = replace(workspace.config, output_dir=workspace.output_dir), None
     for stage in STAGES:
         receipts = workspace.output_path(f"stages/{stage.name}")
         basis = {"after": predecessor, **{name: settings[name] for name in stage.settings}}

@@ -70,9 +70,13 @@ class Workspace:
     def park_factors(self) -> DataFrame:
         return park_json.current_factors(self.park_editions())
 
+    @cached_property
+    def output_dir(self) -> str:
+        """Settled once, since the shared folder of a local session moves when its first checkpoint is made."""
+        return (self.config.output_dir or f"{shared_folder(self.spark)}/platewise/{self._run}").rstrip("/")
+
     def output_path(self, name: str) -> str:
-        folder = self.config.output_dir or f"{shared_folder(self.spark)}/platewise/{self._run}"
-        return f"{folder.rstrip('/')}/{name}"
+        return f"{self.output_dir}/{name}"
 
     def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, self.output_path(name), file_format, partition_by)

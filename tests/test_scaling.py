@@ -102,6 +102,13 @@ def test_checkpoints_and_default_output_go_to_the_shared_folder(spark, league_di
     assert Workspace(spark, league_dir).output_path("features").startswith(folder)
 
 
+def test_a_jobs_output_stays_in_one_place_if_the_shared_folder_moves(spark, league_dir, monkeypatch):
+    workspace = Workspace(spark, league_dir)
+    before = workspace.output_path("features")
+    monkeypatch.setattr("platewise.workspace.shared_folder", lambda spark: "/elsewhere")
+    assert workspace.output_path("features") == before
+
+
 def test_a_temporary_checkpoint_removes_itself_and_nothing_else(spark):
     def checkpoints() -> set[Path]:
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
