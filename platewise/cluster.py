@@ -13,8 +13,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# These change how a query runs, not what it computes. A job applies them where the session has no value of its own.
-QUERY_SETTINGS = {
+# Jobs leave a session as they find it. Those of `session_builder` get these settings, which make them run faster.
+SESSION_SETTINGS = {
     # Appearances compress to a few bytes each, so even a small file or shuffle is worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -30,10 +30,6 @@ QUERY_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Hand packed matrices to Python a few at a time, so that both sides can reuse their buffers.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
-
-# These only take effect when a session is created.
-SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -43,7 +39,9 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_FOLDER_LOCK = Lock()
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_FOLDER_LOCK, _SETTING_LOCK = Lock(), Lock()
 
 
 def session_builder(app_name: str = "platewise") -> SparkSession.Builder:
@@ -51,12 +49,6 @@ def session_builder(app_name: str = "platewise") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def apply_query_settings(spark: SparkSession) -> None:
-    for name, value in QUERY_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """A folder of this process's own making, which goes away with the process."""
@@ -78,12 +70,27 @@ def shared_folder(spark: SparkSession) -> str:
         return _local_folder().name
 
 
+def _dropping_shuffle_files(rows: DataFrame) -> DataFrame:
+    """The same rows as a query that frees its shuffle files when it ends, and not at some later garbage collection."""
+    conf = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        previous = conf.get(_DROP_SHUFFLE_FILES, None)
+        conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            return rows.select("*")
+        finally:
+            if previous is None:
+                conf.unset(_DROP_SHUFFLE_FILES)
+            else:
+                conf.set(_DROP_SHUFFLE_FILES, previous)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, so that later passes survive the loss of any executor."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    return _dropping_shuffle_files(rows).checkpoint()
 
 
 @contextmanager
@@ -126,7 +133,7 @@ def spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     A large input has splits enough, and its rows are returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

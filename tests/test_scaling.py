@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from platewise.cluster import QUERY_SETTINGS, checkpointed, cut_lineage, shared_folder
+from platewise.cluster import checkpointed, cut_lineage, shared_folder
 from platewise.models.network import Network
 from platewise.operators import ratings
 from platewise.operators.cleaning import clean_pitches
@@ -137,8 +137,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(session)
 
 
-def test_a_job_keeps_the_settings_that_the_session_has(spark, config, set_conf):
-    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    set_conf({name: "false"})
-    Workspace(spark, config)
-    assert {key: spark.conf.get(key) for key in QUERY_SETTINGS} == {**QUERY_SETTINGS, name: "false"}
+def test_a_job_leaves_the_settings_of_the_session_alone(spark, config, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    before = spark.conf.getAll
+    cut_lineage(Workspace(spark, config).appearances.distinct())
+    assert spark.conf.getAll == before
