@@ -13,16 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from platewise.config import JobConfig
-from platewise.schemas import TABLES
 from platewise.sources.stored_table import StoredTable
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
