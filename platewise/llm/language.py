@@ -123,7 +123,8 @@ def count_features(docs: DataFrame, longest: int) -> DataFrame:
     grams = "".join(f", {length}, regexp_extract_all(word, '(?=(.{{{length}}}))')" for length in range(1, longest + 1))
     features = words.selectExpr("lang", "n", f"explode(map({_WORDS}, array(word){grams})) AS (length, grams)")
     features = features.selectExpr("lang", "length", "n", "explode(grams) AS feature")
-    return aggregate(features, ["lang", "length", "feature"], n="sum(n)")
+    # The edge of a word alone says nothing, and would pass for evidence about a script that was never seen.
+    return aggregate(features.where("feature != ' '"), ["lang", "length", "feature"], n="sum(n)")
 
 
 def _most_frequent(counts: DataFrame, bytes_per_list: int) -> DataFrame:
