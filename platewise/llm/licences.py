@@ -106,9 +106,10 @@ class LicenceMatcher:
 
     def _strongest(self, matches: list[_Match]) -> list[tuple]:
         """Of matches that overlap, the one whose shared bigrams most outnumber those that differ."""
-        kept: list[_Match] = []
+        kept, taken = [], set()
         for match in sorted(matches, key=lambda m: (round(m.shared * (2 / m.dice - 3)), m.first, m.template)):
-            if all(match.last < other.first or other.last < match.first for other in kept):
+            if taken.isdisjoint(covered := range(match.first, match.last + 1)):
+                taken.update(covered)
                 kept.append(match)
         return [(*self.templates[m.template][:2], m.dice, m.first, m.last - m.first + 2) for m in kept]
 
