@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, inf
+from math import ceil, inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ MAX_BUCKETS = 1 << 22
 # The target model starts out as the raw one, with the weight of this many n-grams per bucket.
 _PRIOR_PER_BUCKET = 1.0
 
+_LEAST_PLAUSIBLE_WEIGHT = 0.01
+
 _START, _DITTO = np.uint64(1), np.uint64(2)
 
 
@@ -65,12 +67,18 @@ class ImportanceModel:
     """The log ratio of the target's to the raw text's probability, for each bucket.
 
     A text of more than ``passage_tokens`` gets the weight of an average passage of that length. All its tokens
-    count, but its length alone does not decide its fate.
+    count, but its length alone does not decide its fate. The fewer n-grams the target had for each bucket, the more
+    its own documents outscore others that are just as good; ``optimism`` estimates by how much per n-gram.
     """
 
     log_ratios: np.ndarray
+    optimism: float = 0.0
     passage_tokens: int = 128
 
+    def least_plausible(self) -> float:
+        """The log weight below which neither a small target nor chance explains why the raw model fits a text better."""
+        return -2 * self.passage_tokens * self.optimism + log(_LEAST_PLAUSIBLE_WEIGHT)
+
     def log_weights(self, texts: pa.Array) -> pa.Array:
         buckets, text_of = hashed_ngrams(texts, len(self.log_ratios))
         tokens = np.bincount(text_of, minlength=len(texts))
@@ -88,7 +96,8 @@ def fit_importance(raw: DataFrame, target: DataFrame, buckets: int = 1 << 14) ->
         lambda: count_buckets(target, buckets),
     )
     raw_shares, prior = (raw_counts + 1) / (raw_counts.sum() + buckets), _PRIOR_PER_BUCKET * buckets
-    return ImportanceModel(np.log((target_counts / raw_shares + prior) / (target_counts.sum() + prior)))
+    evidence = target_counts.sum() + prior
+    return ImportanceModel(np.log((target_counts / raw_shares + prior) / evidence), optimism=buckets / (2 * evidence))
 
 
 @dataclass(frozen=True)
@@ -120,14 +129,15 @@ def selection_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int
 
     The target model is fitted on a random sample of at most ``max_examples`` of them, whose ids are broadcast; the
     raw model covers all documents. The sample is as large a share as the good labels are, and has room at least for
-    every document that the target explains as well as the raw text does. Labels with a null quality are ignored, and
-    of several for one document the worst counts. Without any good label there is no target, and all weights are 1.
+    every document that could plausibly be from the target. Labels with a null quality are ignored, and of several
+    for one document the worst counts. Without any good label there is no target, and all weights are 1.
     """
     verdicts = aggregate(labels, ["doc_id"], good="min(int(quality = 1))", toxic="bool_or(toxic <=> 1)")
     examples = verdicts.where("good = 1 AND NOT toxic").select("doc_id")
     examples = examples.orderBy(uniform(0, "doc_id"), "doc_id").limit(max_examples)
     target = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id", "left_semi")
-    return Selection(fit_importance(docs, target), verdicts.agg(F.avg("good")).first()[0] or 0.0, room_from=0.0)
+    model = fit_importance(docs, target)
+    return Selection(model, verdicts.agg(F.avg("good")).first()[0] or 0.0, room_from=model.least_plausible())
 
 
 def _draw(docs: DataFrame, selection: Selection) -> tuple[DataFrame, float]:
