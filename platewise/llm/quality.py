@@ -76,7 +76,7 @@ class ImportanceModel:
     passage_tokens: int = 128
 
     def least_plausible(self) -> float:
-        """The log weight below which neither a small target nor chance explains why the raw model fits a text better."""
+        """Below this log weight, neither a small target nor chance explains why the raw model fits a text better."""
         return -2 * self.passage_tokens * self.optimism + log(_LEAST_PLAUSIBLE_WEIGHT)
 
     def log_weights(self, texts: pa.Array) -> pa.Array:

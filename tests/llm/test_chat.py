@@ -67,7 +67,9 @@ def test_folding_equals_a_replay_of_the_log(spark):
     assert sorted(final_messages(log_of(spark, delivered), turns_per_part=4).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("template", [TEMPLATE, ChatTemplate("[TURN]", "[/TURN]", ("<<", "$1\\E"), ("assistant", "tool"))])
+@pytest.mark.parametrize(
+    "template", [TEMPLATE, ChatTemplate("[TURN]", "[/TURN]", ("<<", "$1\\E"), ("assistant", "tool"))]
+)
 def test_any_text_comes_back_and_none_can_pose_as_a_marker(spark, template):
     rng, controls = random.Random(2), [template.opening, template.closing, *template.reserved]
     pieces = [*controls, *"&#;<[|\n é😀", "&#60;", "&#38;", "&#10;", "60;", "im_end|>", "/TURN]", "assistant"]
@@ -104,7 +106,7 @@ def test_odd_events(spark):
 
 def test_odd_messages(spark):
     long_text = "<s>é" * 500_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, None, None), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), *((1, 0, "user", text) for text in "bba")]
     conversations = read_back(format_messages(messages_of(spark, [*rows, (None, 5, "assistant", long_text)])))
     assert conversations[1][0] == [("", ""), ("user", "a"), ("user", "b"), ("user", "b"), ("user", "last")]
     assert conversations[None][1] == [long_text]

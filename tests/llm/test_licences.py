@@ -35,7 +35,8 @@ def test_the_size_bounds_lose_no_match(threshold):
             for match in matches:
                 passage = set(pairwise(text.split()[match["first_word"] :][: match["n_words"]]))
                 wanted = set(pairwise(template.split()))
-                assert threshold <= match["dice"] == 2 * len(passage & wanted) / (len(passage) + len(wanted)) <= expected
+                assert match["dice"] == 2 * len(passage & wanted) / (len(passage) + len(wanted))
+                assert threshold <= match["dice"] <= expected
                 hits += 1
     assert 0 < hits < 144
 
@@ -74,7 +75,8 @@ def test_licences_are_found_as_people_write_them(spark):
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "all rights"), (4, "reserved"), (None, "All rights reserved")]
     results = scan_licences(documents(spark, rows * 2)).select("doc_id", "licence").collect()
-    assert sorted(results, key=str) == [(doc_id, None if doc_id else "All-Rights-Reserved") for doc_id, _ in rows for _ in "12"]
+    expected = [(doc_id, None if doc_id else "All-Rights-Reserved") for doc_id, _ in rows * 2]
+    assert sorted(results, key=str) == sorted(expected, key=str)
     assert not scan_licences(documents(spark, [])).collect()
     for templates in ([], [Template("X", "any", None), Template("Y", "any", "reserved")]):
         assert {row[1:4] for row in scan_licences(documents(spark, rows), templates).collect()} == {(None, None, None)}

@@ -44,7 +44,8 @@ def test_the_hash_is_the_gear_recurrence():
 
 def test_chunks_are_bounded_whole_characters_and_ignore_the_neighbouring_texts():
     rng = random.Random(1)
-    texts = [prose(rng, 300, "cc"), "", "😀" * 99, "a" * 300, prose(rng, 300).replace(" ", ""), "é", prose(rng, 99, "bb")]
+    texts = [prose(rng, 300, "cc"), "", "😀" * 99, "a" * 300, prose(rng, 300).replace(" ", ""), "é"]
+    texts.append(prose(rng, 99, "bb"))
     chunks = chunks_of(*texts)
     assert "".join(chunk.decode() for chunk in chunks) == "".join(texts)
     assert max(map(len, chunks)) <= DEFAULT.max_chunk and len({len(chunk) for chunk in chunks}) > 20
@@ -63,7 +64,8 @@ def test_what_is_left_matches_a_walk_through_the_corpus(spark, chunking):
     shared = [prose(rng, rng.randrange(10, 120), rng.choice(["aa", "cc"])) for _ in range(8)]
     pieces = (rng.sample([*rng.choices(shared, k=2), prose(rng, 80), prose(rng, 9)], 3) for _ in range(90))
     rows = list(zip(rng.sample(range(-99, 999), 90), map(" ".join, pieces)))
-    results, expected = by_id(remove_repeated_passages(documents(spark, rows), chunking)), brute_force(rows, chunking.min_bytes)
+    results = by_id(remove_repeated_passages(documents(spark, rows), chunking))
+    expected = brute_force(rows, chunking.min_bytes)
     for doc_id, text in rows:
         left = bytearray(text.encode())
         for start, stop in reversed(results[doc_id].removed_spans):

@@ -37,7 +37,7 @@ def test_results_match_a_sort_of_all_scores(spark, rule, spread):
 
 
 def test_a_row_that_leads_no_list_still_wins(spark):
-    rows = [(0, [60, 60]), *((n, [100 + n, -100]) for n in range(1, 99)), *((-n, [-100, 100 + n]) for n in range(1, 99))]
+    rows = [(0, [60, 60]), *((side * n, [100 + n, -100][::side]) for n in range(1, 99) for side in (1, -1))]
     assert search(spark, rows, [(1000, [1, 1])], SearchRule(k=1)) == [(1000, 1, 0, 120)]
 
 

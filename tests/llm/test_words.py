@@ -61,7 +61,8 @@ def test_block_totals_equal_a_count_over_the_whole_table(spark):
         return pa.table({"number": own.numbers, "total": totals, "consistent": elsewhere == (totals > own.values)})
 
     docs = table(spark, list(enumerate(map(str, numbers))), "doc_id long, text string")
-    totals = with_corpus_totals(docs, tally, np.add, finish, "number long, total long, consistent boolean", np.uint64, 99)
+    schema = "number long, total long, consistent boolean"
+    totals = with_corpus_totals(docs, tally, np.add, finish, schema, block_bytes=99)
     assert set(map(tuple, totals.collect())) == {(*counted, True) for counted in Counter(numbers).items()}
 
 
