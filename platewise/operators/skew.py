@@ -25,9 +25,6 @@ MIN_SAMPLED_ROWS = 10
 # Slices are this much smaller than a task's share, since some of them will land in the same task.
 SLICES_PER_TASK = 8
 
-# The keys after this many each hold too small a share to matter much, and are left to adaptive execution.
-MAX_HOT_KEYS = 200
-
 
 def key_hash(keys: Sequence[str]) -> str:
     return f"hash({', '.join(keys)})"
@@ -38,9 +35,9 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     hashes = f"posexplode(array({', '.join(map(key_hash, key_sets))})) AS (key_set, key_hash)"
     sample = rows.selectExpr(*dict.fromkeys(key for keys in key_sets for key in keys)).sample(SAMPLE_SHARE, seed=0)
     counts = sample.selectExpr(hashes).rollup("key_set", "key_hash").count().where("key_set IS NOT NULL")
-    largest = counts.orderBy(F.desc("count"), "key_hash").take(len(key_sets) + MAX_HOT_KEYS)
-
     hot_keys, tasks = [{} for _ in key_sets], task_count(rows.sparkSession)
+    # Fewer keys than there are tasks can each fill one, so these rows hold every hot key of every set.
+    largest = counts.orderBy(F.desc("count"), "key_hash").take(len(key_sets) * tasks)
     for key_set, hashed, count in largest:
         # The rollup's totals come first, and each is the size of the sample.
         tasks_filled = tasks * count / largest[0]["count"]

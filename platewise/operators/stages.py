@@ -142,20 +142,16 @@ class _HeadToHeadParams(NamedStage):
 
 
 class _HistoryModel(_Appender, Model):
-    hot_keys = _param("hot_keys", "hash and slice count of each key that was hot in fitting", TypeConverters.toList)
-
     def fitted_to(self, appearances: DataFrame) -> Self:
-        history = self.history()
-        (hot_keys,) = find_hot_keys(appearances, history.key)
-        self.table = history.fit(appearances)
-        return self._set(hot_keys=list(hot_keys.items()))
+        self.table = self.history().fit(appearances)
+        return self
 
     def _enrich(self, rows: DataFrame) -> DataFrame:
-        history, table = self.history(), self.table
-        if "game_date" in history.key:
-            # Without the checkpoint each stage would repeat the plan of all stages before it, twice.
-            table = history.extend(table, cut_lineage(rows.select(*history.key).distinct()))
-        return history.attach(rows, table, dict(self.getOrDefault("hot_keys")))
+        history = self.history()
+        # Without the checkpoint each stage would repeat the plan of all stages before it, three times.
+        requests = cut_lineage(rows.select(*history.key))
+        (hot_keys,) = find_hot_keys(requests, history.key)
+        return history.attach(rows, history.extend(self.table, requests), hot_keys)
 
     def _value(self, column: str) -> str:
         (block,) = self.history().blocks

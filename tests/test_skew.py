@@ -6,6 +6,7 @@ from platewise.operators import skew
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import look_up
 from platewise.operators.ordering import sort_across_partitions
+from platewise.operators.stages import HeadToHead
 from platewise.plans import features, features_sql, ingest, ingest_sql
 from platewise.workspace import Workspace
 from tests.comparison import assert_same_rows, run_sql
@@ -76,3 +77,9 @@ def test_salted_jobs_match_their_sql(spark, league_dir, monkeypatch, job, statem
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     assert all(skew.find_hot_keys(Workspace(spark, league_dir).appearances, ["batter", "game_date"]))
     assert_same_rows(job(spark, league_dir), run_sql(league_dir, statement))
+
+
+def test_a_fitted_stage_salts_a_key_that_is_hot_only_in_the_rows_it_is_applied_to(crowded):
+    rows = crowded.selectExpr("key AS batter", "key AS pitcher", "'s' AS events")
+    model = HeadToHead(name="pair", columns=["pa"]).fit(rows.distinct())
+    assert largest_task(model.transform(rows)) < ROWS / 8
