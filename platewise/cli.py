@@ -89,8 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder(f"platewise {arguments.job}").getOrCreate()
     result = job(spark, config, **parameters)
     if arguments.save:
-        table = Workspace(spark, config).table(f"results/{arguments.job}").replace(result)
-        log.info("the result is in %s", ", ".join(table.folders()))
+        table = Workspace(spark, config).export(f"results/{arguments.job}").replace(result)
+        log.info("the result is in %s", table.path)
         result = table.read()
     if arguments.show:
         result.show(arguments.show)

@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Any
 
+# The copies that workers train are averaged in one place.
+MAX_WORKERS = 512
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -40,17 +43,25 @@ class ParkCorrection:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How an outcome network is trained. Dropout applies to the last hidden layer."""
+    """How an outcome model is trained. Dropout applies to the last hidden layer.
+
+    ``workers`` tasks train copies of a network side by side, which are averaged after at most ``steps_per_round``.
+    """
 
     epochs: int = 10
     hidden_layers: Sequence[int] = (512, 128)
     batch_size: int = 128
     learning_rate: float = 0.001
     dropout: float = 0.25
+    workers: int = 8
+    steps_per_round: int = 500
+    max_linear_passes: int = 500
 
     def __post_init__(self) -> None:
-        if self.epochs < 1 or self.batch_size < 1:
-            raise ValueError("epochs and batch_size must be at least 1")
+        if min(self.epochs, self.batch_size, self.steps_per_round, self.max_linear_passes) < 1:
+            raise ValueError("epochs, batch_size, steps_per_round and max_linear_passes must be at least 1")
+        if not 1 <= self.workers <= MAX_WORKERS:
+            raise ValueError(f"workers must be from 1 to {MAX_WORKERS}, not {self.workers}")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
 
@@ -62,6 +73,7 @@ class JobConfig:
     data_dir: str | None = None
     inputs: Mapping[str, str] = field(default_factory=dict)
     output_dir: str | None = None
+    outputs: Mapping[str, str] = field(default_factory=dict)
 
     seasons: Sequence[int] | None = None
     teams: Sequence[str] | None = None
@@ -77,13 +89,13 @@ class JobConfig:
     inboxes: Mapping[str, str] = field(default_factory=dict)
     files_per_batch: int = 1000
     replay_batches: int = 3
-    state_buckets: int = 8
+    writes_per_compaction: int = 16
 
     def __post_init__(self) -> None:
         if not 0 <= self.validation_share < 1:
             raise ValueError(f"validation_share must be at least 0 and below 1, not {self.validation_share}")
-        if min(self.files_per_batch, self.replay_batches, self.state_buckets) < 1:
-            raise ValueError("files_per_batch, replay_batches and state_buckets must be at least 1")
+        if min(self.files_per_batch, self.replay_batches, self.writes_per_compaction) < 1:
+            raise ValueError("files_per_batch, replay_batches and writes_per_compaction must be at least 1")
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> JobConfig:

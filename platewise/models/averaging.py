@@ -1,24 +1,23 @@
 """Fitting a network with hidden layers, by averaging the copies that tasks train.
 
-In each epoch every task starts from the same weights and runs mini-batch Adam over its own shuffled share of the
-rows. The results are then averaged by row count (McMahan and others, "Communication-Efficient Learning of Deep
-Networks from Decentralized Data", 2017). An epoch is one ordinary Spark job, so a lost task is simply run again.
-MLlib's perceptron has neither ReLU nor dropout, and moves its weights only once per pass.
+In each round a fixed number of tasks start from the same weights and optimiser state, and each runs mini-batch Adam
+over one shard of the rows. Weights and state are then averaged by row count (Stich, "Local SGD Converges Fast and
+Communicates Little", 2019). A round is one ordinary Spark job, so a lost task is simply run again. MLlib's perceptron
+has neither ReLU nor dropout, and moves its weights only once per pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark import TaskContext
 
 from platewise.config import TrainingSettings
-from platewise.models.blocks import Sums, add_up
+from platewise.models.blocks import Sums
 from platewise.models.census import Census, Examples
-from platewise.models.network import Network, scorecard
+from platewise.models.network import Network
 
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -26,86 +25,65 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 _LEAST_SLOPE = 1e-15
 
 
-class Adam:
-    """Adam steps (Kingma and Ba, 2015) on a parameter vector, in place."""
+@dataclass
+class Trainee:
+    """A network for standardised inputs, with the moments of its Adam optimiser (Kingma and Ba, 2015)."""
 
-    def __init__(self, parameters: np.ndarray, learning_rate: float):
-        self._parameters, self._learning_rate = parameters, learning_rate
-        self._slopes, self._squares = np.zeros_like(parameters), np.zeros_like(parameters)
-        self._slope_weight = self._square_weight = 0.0
+    sizes: tuple[int, ...]
+    # The parameters, the decayed sum of their slopes, and that of the squared slopes.
+    state: np.ndarray
+    steps: float = 0.0
 
-    def step(self, gradient: np.ndarray) -> None:
-        """The gradient's memory is reused for the arithmetic."""
-        gradient += _LEAST_SLOPE
-        self._slopes *= _MEAN_DECAY
-        self._slopes += gradient
-        self._squares *= _SQUARE_DECAY
-        self._squares += np.square(gradient, out=gradient)
-        self._slope_weight = _MEAN_DECAY * self._slope_weight + 1
-        self._square_weight = _SQUARE_DECAY * self._square_weight + 1
-
-        spread = np.sqrt(self._squares, out=gradient)
-        spread += _EPSILON * self._square_weight**0.5
-        move = np.divide(self._slopes, spread, out=gradient)
-        move *= self._learning_rate * self._square_weight**0.5 / self._slope_weight
-        self._parameters -= move
-
-
-class _EpochWorker:
-    """One task's part of a pass: it scores the result of the epoch before, if any, and trains the next, if any."""
-
-    def __init__(self, network: Network, settings: TrainingSettings, seed: int, epochs_done: int):
-        task = TaskContext.get()
-        self._settings, self._epochs_done = settings, epochs_done
-        self._random = np.random.default_rng([seed, epochs_done, task.partitionId() if task else 0])
-        self._arrived = network.with_parameters(network.parameters.astype(np.float32))
-        self._copy = network.with_parameters(network.parameters.astype(np.float32))
-        self._optimiser = Adam(self._copy.parameters, settings.learning_rate)
-        self._scorecards: Sums = {}
-        self._rows = 0
-
-    def take(self, training: Examples, validation: Examples) -> None:
-        if self._epochs_done > 0:
-            sides = {"training": training, "validation": validation}
-            cards = {name: scorecard(self._arrived.logits(side.inputs), side.labels) for name, side in sides.items()}
-            self._scorecards = add_up([self._scorecards, cards])
-        if self._epochs_done < self._settings.epochs and len(training.labels):
-            self._descend(training)
-
-    def sums(self) -> Sums:
-        return {**self._scorecards, "change": self._rows * (self._copy.parameters - self._arrived.parameters)}
-
-    def _descend(self, training: Examples) -> None:
-        rows, kept_share = len(training.labels), np.float32(1 - self._settings.dropout)
-        for batch in np.array_split(self._random.permutation(rows), max(round(rows / self._settings.batch_size), 1)):
-            kept = self._random.random((len(batch), self._copy.sizes[-2]), np.float32) < kept_share
-            self._optimiser.step(self._copy.gradient(training.inputs[batch], training.labels[batch], kept / kept_share))
-        self._rows += rows
-
-
-class AveragingLearner:
-    """The state of one network between passes. It starts out predicting the label shares, whatever the input."""
-
-    def __init__(self, census: Census, hidden_layers: Sequence[int], settings: TrainingSettings, seed: int):
+    @classmethod
+    def untrained(cls, census: Census, hidden_layers: Sequence[int], seed: int) -> Trainee:
+        """It starts out predicting the label shares, whatever the input."""
         random, sizes, shares = np.random.default_rng(seed), (len(census.mean), *hidden_layers), census.label_shares
         hidden = [
             (random.normal(0, (2 / inputs) ** 0.5, (inputs, neurons)), np.zeros(neurons))
             for inputs, neurons in pairwise(sizes)
         ]
-        self.network = Network.of([*hidden, (np.zeros((sizes[-1], len(shares))), np.log(shares))])
-        self.scorecards: list[tuple[Sums, Sums]] = []
-        self._rows, self._settings, self._seed = max(census.training_rows, 1), settings, seed
-        self._passes = 0
+        network = Network.of([*hidden, (np.zeros((sizes[-1], len(shares))), np.log(shares))])
+        return cls(network.sizes, np.outer([1, 0, 0], network.parameters).astype(np.float32))
 
     @property
-    def finished(self) -> bool:
-        return len(self.scorecards) == self._settings.epochs
-
-    def next_pass(self) -> Callable[[], _EpochWorker]:
-        return partial(_EpochWorker, self.network, self._settings, self._seed, self._passes)
-
-    def absorb(self, sums: Sums) -> None:
-        if self._passes:
-            self.scorecards.append((sums["training"], sums["validation"]))
-        self.network = self.network.with_parameters(self.network.parameters + sums["change"] / self._rows)
-        self._passes += 1
+    def network(self) -> Network:
+        return Network(self.sizes, self.state[0])
+
+    def copy(self) -> Trainee:
+        return Trainee(self.sizes, self.state.copy(), self.steps)
+
+    def train(self, examples: Examples, settings: TrainingSettings, random: np.random.Generator) -> None:
+        """Go through the examples once, in random order and in place."""
+        rows, kept_share, network = len(examples.labels), np.float32(1 - settings.dropout), self.network
+        batches = np.array_split(random.permutation(rows), max(round(rows / settings.batch_size), 1))
+        for batch in filter(len, batches):
+            kept = random.random((len(batch), self.sizes[-2]), np.float32) < kept_share
+            gradient = network.gradient(examples.inputs[batch], examples.labels[batch], kept / kept_share)
+            self._step(gradient, settings.learning_rate)
+
+    def _step(self, gradient: np.ndarray, learning_rate: float) -> None:
+        """The gradient's memory is reused for the arithmetic."""
+        parameters, slopes, squares = self.state
+        gradient += _LEAST_SLOPE
+        slopes *= _MEAN_DECAY
+        slopes += gradient
+        squares *= _SQUARE_DECAY
+        squares += np.square(gradient, out=gradient)
+        self.steps += 1
+        slope_weight, square_weight = ((1 - decay**self.steps) / (1 - decay) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+
+        spread = np.sqrt(squares, out=gradient)
+        spread += _EPSILON * square_weight**0.5
+        move = np.divide(slopes, spread, out=gradient)
+        move *= learning_rate * square_weight**0.5 / slope_weight
+        parameters -= move
+
+    def weighted(self, rows: int) -> Sums:
+        """This copy's part of an average, after it was trained on this many rows."""
+        return {"rows": rows, "state": rows * self.state, "steps": rows * self.steps}
+
+    def average_of(self, copies: Sums) -> Trainee:
+        if not copies["rows"]:
+            return self
+        state, steps = copies["state"] / copies["rows"], copies["steps"] / copies["rows"]
+        return Trainee(self.sizes, state.astype(np.float32), float(steps))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
-import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from platewise.cluster import checkpointed
@@ -18,11 +18,12 @@ from platewise.functions.literals import quoted
 # A block's widest activations should stay within the processor's cache.
 BLOCK_ROWS = 2048
 
-# About this many partial sums are added up per task, and at most this many are collected at the end.
-FAN_IN = 64
-
 # What a pass computes: named numbers and arrays, or further such mappings, that add up over blocks and tasks.
 Sums = dict[Hashable, Any]
+Encoder = Callable[[np.ndarray], np.ndarray]
+
+# The sums of any more partitions are added up by a tree of tasks before they reach the driver.
+_MAX_SUMS_AT_ONCE = 64
 
 
 class Block(NamedTuple):
@@ -55,63 +56,73 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     return totals
 
 
-def _sums_as_row(sums: Sums) -> pa.RecordBatch:
-    return pa.record_batch({"sums": [pickle.dumps(sums)]})
+@dataclass(frozen=True)
+class RowBlocks:
+    """The blocks of a table, and one without rows that has their shape. A pass over them only copies bytes."""
 
+    blocks: RDD[Block]
+    empty: Block
 
-def _add_partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _sums_as_row(add_up(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["sums"]))
+    @property
+    def partitions(self) -> int:
+        return self.blocks.getNumPartitions()
 
+    def sum_over_blocks(self, measure: Callable[[Block], Sums]) -> Sums:
+        """One pass: add up what ``measure`` computes for each block."""
 
-def _unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[Block]:
-    for batch in batches:
-        for inputs, labels, folds in zip(*batch.columns):
-            labels, folds = np.frombuffer(labels.as_buffer(), np.int32), np.frombuffer(folds.as_buffer(), np.int32)
-            yield Block(np.frombuffer(inputs.as_buffer(), dtype).reshape(len(labels), -1), labels, folds)
+        def add(*parts: Sums) -> Sums:
+            return add_up(parts)
 
+        depth = 1 if self.partitions <= _MAX_SUMS_AT_ONCE else 3
+        # Starting from the empty block gives zeros of the right shapes where there are no rows at all.
+        return self.blocks.map(measure).treeAggregate(add(measure(self.empty)), add, add, depth)
 
-class RowBlocks:
-    """A table with one ``Block`` per row, as made by ``packed``. A pass over it only copies bytes."""
+    def sum_over_partitions(self, summarise: Callable[[int, Iterable[Block]], Sums], numbers: Iterable[int]) -> Sums:
+        """Call ``summarise`` with the number and the blocks of each of these partitions, and add up the results."""
+        summaries = self.blocks.mapPartitionsWithIndex(lambda number, blocks: [summarise(number, blocks)])
+        return add_up(self.blocks.context.runJob(summaries, iter, list(numbers)))
 
-    def __init__(self, blocks: DataFrame, empty: Block):
-        self._blocks, self._empty = blocks, empty
-        self._partitions = blocks.rdd.getNumPartitions()
 
-    def sum_over_partitions(self, summarise: Callable[[Iterable[Block]], Sums]) -> Sums:
-        """One pass: call ``summarise`` on each partition's blocks, and add up the results in a tree of tasks."""
-        dtype = self._empty.inputs.dtype
+def _as_bytes(rows: DataFrame, features: Sequence[str], fold: str, encode: Encoder) -> tuple[DataFrame, Block]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, inputs in matrices(batches):
+            block = Block(encode(inputs), part["label"].to_numpy(), part["fold"].to_numpy())
+            yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _sums_as_row(summarise(_unpack(batches, dtype)))
+    vectors = rows.selectExpr(input_vector(features), "int(label) AS label", f"int({fold}) AS fold")
+    empty = Block(encode(np.empty((0, len(features)))), np.empty(0, np.int32), np.empty(0, np.int32))
+    return vectors.mapInArrow(pack, "inputs binary, labels binary, folds binary"), empty
 
-        partials, count = self._blocks.mapInArrow(partial_sums, "sums binary"), self._partitions
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            partials = partials.repartition(count).mapInArrow(_add_partial_sums, "sums binary")
-        # Starting from an empty block gives zeros of the right shapes where there are no rows at all.
-        return add_up([summarise([self._empty]), *(pickle.loads(row.sums) for row in partials.collect())])
 
-    def sum_over_blocks(self, measure: Callable[[Block], Sums]) -> Sums:
-        """One pass: add up what ``measure`` computes for each block."""
-        return self.sum_over_partitions(lambda blocks: add_up(map(measure, blocks)))
+def _from_bytes(rows: RDD, empty: Block) -> RowBlocks:
+    def unpack(row: Sequence[bytes]) -> Block:
+        inputs, labels, folds = (np.frombuffer(cell, array.dtype) for cell, array in zip(row, empty))
+        return Block(inputs.reshape(len(labels), -1), labels, folds)
+
+    return RowBlocks(rows.map(unpack), empty)
 
 
 @contextmanager
-def packed(
-    rows: DataFrame, features: Sequence[str], fold: str = "0", encode: Callable[[np.ndarray], np.ndarray] = np.asarray
-) -> Iterator[RowBlocks]:
+def packed(rows: DataFrame, features: Sequence[str], encode: Encoder = np.asarray) -> Iterator[RowBlocks]:
     """Convert labelled rows to matrices once, and keep them in a checkpoint until the context is left.
 
-    ``fold`` is SQL for a whole number by which passes can tell rows apart, such as the season. ``encode`` is applied
-    to each matrix on the way in.
+    ``encode`` is applied to each matrix on the way in.
     """
+    table, empty = _as_bytes(rows, features, "0", encode)
+    with checkpointed(table) as kept:
+        yield _from_bytes(kept.rdd, empty)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, inputs in matrices(batches):
-            block = Block(encode(inputs), part["label"].to_numpy(), part["fold"].to_numpy())
-            yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
-    vectors = rows.selectExpr(input_vector(features), "int(label) AS label", f"int({fold}) AS fold")
-    empty = Block(encode(np.empty((0, len(features)))), np.empty(0, np.int32), np.empty(0, np.int32))
-    with checkpointed(vectors.mapInArrow(pack, "inputs binary, labels binary, folds binary")) as blocks:
-        yield RowBlocks(blocks, empty)
+@contextmanager
+def cached_blocks(rows: DataFrame, features: Sequence[str], fold: str) -> Iterator[RowBlocks]:
+    """Single-precision matrices of rows that lie in a checkpoint already, from which lost ones are packed again.
+
+    ``fold`` is SQL for a whole number by which passes can tell rows apart, such as the season.
+    """
+    table, empty = _as_bytes(rows, features, fold, lambda inputs: inputs.astype(np.float32))
+    matrices_of_rows = _from_bytes(table.rdd, empty)
+    matrices_of_rows.blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield matrices_of_rows
+    finally:
+        matrices_of_rows.blocks.unpersist()

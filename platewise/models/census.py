@@ -1,4 +1,4 @@
-"""What one pass finds out about a model's rows before it is fitted: label shares, means, spreads and correlations."""
+"""What one pass finds out about a model's rows before it is fitted: label shares, means and spreads."""
 
 from __future__ import annotations
 
@@ -29,12 +29,16 @@ def entropy(label_counts: np.ndarray) -> float | None:
 
 @dataclass(frozen=True)
 class Census:
-    """The label counts of both sides, and the sums and summed products of the training inputs."""
+    """The label counts of both sides, and the sums and summed squares of the training inputs."""
 
     training_labels: np.ndarray
     validation_labels: np.ndarray
     sums: np.ndarray
-    products: np.ndarray
+    squares: np.ndarray
+
+    def __post_init__(self) -> None:
+        if not np.isfinite(self.squares).all():
+            raise ArithmeticError("a model cannot be fitted to features that are not finite")
 
     @staticmethod
     def of_block(training: Examples, validation: Examples) -> Sums:
@@ -44,7 +48,7 @@ class Census:
             "training_labels": np.bincount(training.labels, minlength=len(OUTCOMES)),
             "validation_labels": np.bincount(validation.labels, minlength=len(OUTCOMES)),
             "sums": inputs.sum(axis=0),
-            "products": inputs.T @ inputs,
+            "squares": np.square(inputs).sum(axis=0),
         }
 
     @property
@@ -64,16 +68,8 @@ class Census:
     def mean(self) -> np.ndarray:
         return self.sums / max(self.training_rows, 1)
 
-    @property
-    def covariances(self) -> np.ndarray:
-        return self.products / max(self.training_rows, 1) - np.outer(self.mean, self.mean)
-
     @property
     def scale(self) -> np.ndarray:
         """Each feature's standard deviation; 1 for a constant feature."""
-        variances = np.diag(self.covariances)
+        variances = self.squares / max(self.training_rows, 1) - self.mean**2
         return np.sqrt(np.where(variances > _ROUNDING * (variances + self.mean**2), variances, 1))
-
-    @property
-    def correlations(self) -> np.ndarray:
-        return self.covariances / np.outer(self.scale, self.scale)

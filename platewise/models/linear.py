@@ -1,113 +1,40 @@
-"""Fitting a linear model: multinomial logistic regression with a ridge penalty.
-
-Each pass sums the loss and its gradient over all training rows, for one BFGS step (Nocedal and Wright, "Numerical
-Optimization", 2006). MLlib's ``LogisticRegression`` takes some fifty passes per model on features as correlated as
-these. Starting from the curvature that the census implies takes a handful, and several models can share them.
-"""
+"""Fitting a linear model: MLlib's multinomial logistic regression with a ridge penalty."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from math import log
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
-from platewise.models.blocks import Sums, add_up
-from platewise.models.census import Census, Examples
-from platewise.models.network import Network, scorecard
+from platewise.functions.literals import recode
+from platewise.models.blocks import input_vector
+from platewise.models.census import Census
+from platewise.models.network import Network
 
-# The prior spread of a standardised coefficient, and of an intercept around its label's log share. One plate
-# appearance is mostly chance, so effects are small. The penalty that follows from them fades as the rows grow.
+# The prior spread of a standardised coefficient. One plate appearance is mostly chance, so effects are small. The
+# penalty that follows from it fades as the rows grow.
 COEFFICIENT_SPREAD = 0.015
-INTERCEPT_SPREAD = 1.0
-
-# Fitting stops once a further step would lower the mean loss by less than the tolerance. The limit on passes is for
-# rows that can be told apart perfectly, such as a crowd of copies, whose loss would go on creeping towards 0.
-TOLERANCE = 1e-4
-MAX_PASSES = 25
-
-# Validation counts no probability as lower than this, so that one wild row cannot decide a comparison.
-PROBABILITY_FLOOR = 1e-15
-
-
-class _Probe(NamedTuple):
-    parameters: np.ndarray
-    objective: float
-    gradient: np.ndarray
-
-
-class _GradientWorker:
-    """One task's part of a pass: both sides' scorecards and the training rows' gradient."""
-
-    def __init__(self, network: Network):
-        self._network = network.with_parameters(network.parameters.astype(np.float32))
-        self._sums: Sums = {}
-
-    def take(self, training: Examples, validation: Examples) -> None:
-        network = self._network
-        part = {
-            "training": scorecard(network.logits(training.inputs), training.labels),
-            "validation": scorecard(network.logits(validation.inputs), validation.labels, -log(PROBABILITY_FLOOR)),
-            "gradient": network.gradient(*training),
-        }
-        self._sums = add_up([self._sums, part])
-
-    def sums(self) -> Sums:
-        return self._sums
-
-
-class LinearLearner:
-    """The state of one linear fit between passes. ``network`` is the best model so far."""
-
-    def __init__(self, census: Census):
-        width, shares = len(census.mean), census.label_shares
-        self.network = self._candidate = Network.of([(np.zeros((width, len(shares))), np.log(shares))])
-        self.scorecards: list[tuple[Sums, Sums]] = []
-        self.finished = False
-
-        self._rows = max(census.training_rows, 1)
-        penalties = np.r_[np.full(width, COEFFICIENT_SPREAD), INTERCEPT_SPREAD] ** -2 / self._rows
-        self._prior, self._penalties = self.network.parameters, np.repeat(penalties, len(shares))
-        moments = np.eye(width + 1)
-        moments[:width, :width] = census.correlations
-        self._inverse_curvatures = np.linalg.inv(shares[:, None, None] * moments + np.diag(penalties))
-        self._improvements: list[_Probe] = []
-        self._passes = 0
-
-    def next_pass(self) -> Callable[[], _GradientWorker]:
-        return partial(_GradientWorker, self._candidate)
-
-    def absorb(self, sums: Sums) -> None:
-        """Step on from the candidate if it was an improvement; otherwise try a shorter step towards it."""
-        probe = self._penalised(sums)
-        if not self._improvements or probe.objective < self._improvements[-1].objective:
-            self._improvements.append(probe)
-            self.network = self._candidate
-            self.scorecards.append((sums["training"], sums["validation"]))
-            step = -self._divide_by_curvature(probe.gradient, self._improvements)
-        else:
-            step = (probe.parameters - self.network.parameters) / 4
-        expected_gain = -self._improvements[-1].gradient @ step / 2
-        if not np.isfinite(expected_gain):
-            raise ArithmeticError("a linear model cannot be fitted to features that are not finite")
-        self._passes += 1
-        self.finished = expected_gain < TOLERANCE or self._passes == MAX_PASSES
-        self._candidate = self.network.with_parameters(self.network.parameters + step)
 
-    def _penalised(self, sums: Sums) -> _Probe:
-        parameters = self._candidate.parameters
-        pull = self._penalties * (parameters - self._prior)
-        objective = sums["training"]["loss"] / self._rows + pull @ (parameters - self._prior) / 2
-        return _Probe(parameters, objective, sums["gradient"] / self._rows + pull)
 
-    def _divide_by_curvature(self, vector: np.ndarray, probes: Sequence[_Probe]) -> np.ndarray:
-        """Apply the census's inverse curvature, corrected by how the gradient changed from each probe to the next."""
-        if len(probes) < 2:
-            by_label = vector.reshape(-1, len(self._inverse_curvatures))
-            return np.einsum("kij,jk->ik", self._inverse_curvatures, by_label).ravel()
-        move, change = probes[-1].parameters - probes[-2].parameters, probes[-1].gradient - probes[-2].gradient
-        along = move @ vector / (move @ change)
-        rest = self._divide_by_curvature(vector - along * change, probes[:-1])
-        return rest + move * (along - change @ rest / (move @ change))
+def fit_linear(rows: DataFrame, features: Sequence[str], census: Census, max_passes: int) -> Network:
+    """A network without hidden layers for unscaled features. A fit that has not converged in time is an error.
+
+    An outcome that the rows never show gets no slopes, and the small share that the census leaves for it.
+    """
+    seen, shares = np.flatnonzero(census.training_labels), census.label_shares
+    weights, biases = np.zeros((len(features), len(shares))), np.log(shares)
+    if len(seen) > 1:
+        label = recode("label", {label: number for number, label in enumerate(seen.tolist())})
+        examples = rows.selectExpr(f"{label} AS label", input_vector(features))
+        penalty = 1 / (COEFFICIENT_SPREAD**2 * census.training_rows)
+        regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_passes + 1)
+        model = regression.fit(examples.select("label", array_to_vector(examples["inputs"]).alias("features")))
+        if model.summary.totalIterations > max_passes:
+            raise ArithmeticError(f"a linear model has not converged after {max_passes} passes")
+        # Only differences between intercepts matter. They are moved to the level of the log shares beside them.
+        intercepts, weights[:, seen] = model.interceptVector.toArray(), model.coefficientMatrix.toArray().T
+        biases[seen] = intercepts + np.mean(biases[seen] - intercepts - census.mean @ weights[:, seen])
+    return Network.of([(weights, biases)])

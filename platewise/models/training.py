@@ -1,33 +1,38 @@
-"""Fitting outcome models. However many are asked for at once, they share each pass over the rows."""
+"""Fitting outcome models. However many networks are asked for at once, they share each pass over the rows."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Protocol
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.cluster import checkpointed, run_together
 from platewise.config import TrainingSettings
 from platewise.functions.literals import quoted
-from platewise.models.averaging import AveragingLearner
-from platewise.models.blocks import Block, RowBlocks, Sums, packed
+from platewise.models.averaging import Trainee
+from platewise.models.blocks import Block, RowBlocks, Sums, add_up, cached_blocks
 from platewise.models.census import Census, Examples
-from platewise.models.linear import LinearLearner
-from platewise.models.network import Network, loss_and_accuracy
-from platewise.operators.skew import with_ticket
+from platewise.models.linear import fit_linear
+from platewise.models.network import Network, loss_and_accuracy, scorecard
+from platewise.operators.splitting import with_lots
 from platewise.schemas import PITCH_KEY
 
 log = logging.getLogger(__name__)
 
 METRICS = ("train_loss", "train_acc", "val_loss", "val_acc")
 
-# A learner says what the tasks are to do in its ``next_pass``, and is then given their summed results to ``absorb``.
-Learner = AveragingLearner | LinearLearner
+# An average of copies gets only as far as one of them, so a worker that would take fewer steps is not started.
+MIN_BATCHES_PER_WORKER = 64
+
+# Scoring counts no probability as lower than this, so that one wild row cannot decide a comparison.
+PROBABILITY_FLOOR = 1e-15
 
 
 @dataclass(frozen=True)
@@ -62,14 +67,6 @@ class FittedModel:
         return self.history["val_acc"][-1]
 
 
-class Worker(Protocol):
-    """What a learner runs in each task of a pass. It is given standardised inputs, block by block."""
-
-    def take(self, training: Examples, validation: Examples) -> None: ...
-
-    def sums(self) -> Sums: ...
-
-
 @dataclass(frozen=True)
 class _View:
     """How one design sees a block: which columns it takes, how they are scaled, and which rows are on which side."""
@@ -90,62 +87,133 @@ class _View:
         return Examples(inputs[trains], block.labels[trains]), Examples(inputs[validates], block.labels[validates])
 
 
-def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
-    """Make each partition a random sample of the rows, in random order. Copies are dealt out like any other row."""
-    drawn = with_ticket(rows, F.xxhash64(*PITCH_KEY)).withColumn("_draw", F.xxhash64(F.lit(seed), "_ticket"))
-    return drawn.hint("rebalance", "_draw").sortWithinPartitions("_draw")
-
-
 def _take_census(views: Sequence[_View], block: Block) -> Sums:
     return {number: Census.of_block(*view.sides(block)) for number, view in enumerate(views)}
 
 
-def _run_workers(views: Sequence[_View], starters: Mapping[int, Callable[[], Worker]], blocks: Iterable[Block]) -> Sums:
-    workers = {number: start() for number, start in starters.items()}
-    for block in blocks:
-        for number, worker in workers.items():
-            worker.take(*views[number].sides(block))
-    return {number: worker.sums() for number, worker in workers.items()}
+def _scorecards(network: Network, sides: Sequence[Examples]) -> Sums:
+    cards = (scorecard(network.logits(side.inputs), side.labels, -np.log(PROBABILITY_FLOOR)) for side in sides)
+    return dict(zip(("training", "validation"), cards))
 
 
-def _learner(design: Design, census: Census, settings: TrainingSettings, seed: int) -> Learner:
-    if design.hidden_layers:
-        return AveragingLearner(census, design.hidden_layers, settings, seed)
-    return LinearLearner(census)
+def _score_block(views: Sequence[_View], networks: Mapping[int, Network], block: Block) -> Sums:
+    return {number: _scorecards(network, views[number].sides(block)) for number, network in networks.items()}
 
 
-def _history(learner: Learner) -> dict[str, list[float | None]]:
-    epochs = [(*loss_and_accuracy(training), *loss_and_accuracy(held_out)) for training, held_out in learner.scorecards]
-    return {metric: list(values) for metric, values in zip(METRICS, zip(*epochs))}
+@dataclass(frozen=True)
+class _Round:
+    """What a task does with a shard: it trains copies of the networks, and scores those of the epoch before."""
+
+    views: Sequence[_View]
+    trainees: Mapping[int, Trainee]
+    finished: Mapping[int, Network]
+    settings: TrainingSettings
+    seed: Sequence[int]
+
+    def __call__(self, shard: int, blocks: Iterable[Block]) -> Sums:
+        copies = {number: trainee.copy() for number, trainee in self.trainees.items()}
+        randoms = {number: np.random.default_rng([*self.seed, shard]) for number in copies}
+        rows, cards = dict.fromkeys(copies, 0), {}
+        for block in blocks:
+            for number, copy in copies.items():
+                sides = self.views[number].sides(block)
+                copy.train(sides[0], self.settings, randoms[number])
+                rows[number] += len(sides[0].labels)
+                if number in self.finished:
+                    cards = add_up([cards, {number: _scorecards(self.finished[number], sides)}])
+        return {"copies": {number: copy.weighted(rows[number]) for number, copy in copies.items()}, "cards": cards}
 
 
-def _pass_until_finished(blocks: RowBlocks, views: Sequence[_View], learners: Sequence[Learner]) -> None:
-    while starters := {number: learner.next_pass() for number, learner in enumerate(learners) if not learner.finished}:
-        for number, sums in blocks.sum_over_partitions(partial(_run_workers, views, starters)).items():
-            learner = learners[number]
-            learner.absorb(sums)
-            if latest := {metric: values[-1] for metric, values in _history(learner).items()}:
-                log.info("model %d, epoch %d: %s", number + 1, len(learner.scorecards), latest)
+@dataclass(frozen=True)
+class Shards:
+    """Labelled rows without null features in a checkpoint. Each partition is a random sample, in random order."""
+
+    rows: DataFrame
+    settings: TrainingSettings
+    seed: int
+
+    def fit(self, fold: str, designs: Sequence[Design]) -> list[FittedModel]:
+        """Fit each design. ``fold`` is SQL for a row's fold number."""
+        if not designs:
+            return []
+        features = list(dict.fromkeys(name for design in designs for name in design.features))
+        views = [_View(design, [features.index(name) for name in design.features]) for design in designs]
+        histories = [{metric: [] for metric in METRICS} for _ in designs]
+
+        def record(cards: Sums) -> None:
+            for number, card in cards.items():
+                latest = (*loss_and_accuracy(card["training"]), *loss_and_accuracy(card["validation"]))
+                for values, value in zip(histories[number].values(), latest):
+                    values.append(value)
+                log.info("model %d, epoch %d: %s", number + 1, len(values), dict(zip(METRICS, latest)))
+
+        with cached_blocks(self.rows, features, fold) as blocks:
+            censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
+            trainees = {}
+            for number, (design, census) in enumerate(zip(designs, censuses)):
+                if design.hidden_layers:
+                    views[number] = replace(views[number], mean=census.mean, scale=census.scale)
+                    trainees[number] = Trainee.untrained(census, design.hidden_layers, self.seed)
+            networks = self._fit_linear(fold, designs, censuses) | self._train(blocks, views, trainees, record)
+            record(blocks.sum_over_blocks(partial(_score_block, views, networks)))
+
+        for number in trainees:
+            networks[number] = networks[number].for_unscaled_inputs(views[number].mean, views[number].scale)
+        return [FittedModel(design, networks[n], censuses[n], histories[n]) for n, design in enumerate(designs)]
+
+    def _fit_linear(self, fold: str, designs: Sequence[Design], censuses: Sequence[Census]) -> dict[int, Network]:
+        def fit(design: Design, census: Census) -> Network:
+            training = self.rows.where(f"int({fold}) <= {design.last_training_fold}")
+            return fit_linear(training, design.features, census, self.settings.max_linear_passes)
+
+        fits = {n: partial(fit, design, censuses[n]) for n, design in enumerate(designs) if not design.hidden_layers}
+        return dict(zip(fits, run_together(self.rows.sparkSession, *fits.values())))
+
+    def _train(
+        self, blocks: RowBlocks, views: Sequence[_View], trainees: Mapping[int, Trainee], record: Callable[[Sums], None]
+    ) -> dict[int, Network]:
+        """Train on every shard in every epoch, and record the scores of all epochs but the last."""
+        finished, workers = {}, self.settings.workers
+        for epoch in range(self.settings.epochs if trainees else 0):
+            cards = {}
+            for first in range(0, blocks.partitions, workers):
+                work = _Round(views, trainees, finished, self.settings, (self.seed, epoch))
+                sums = blocks.sum_over_partitions(work, range(first, first + workers))
+                trainees = {number: trainee.average_of(sums["copies"][number]) for number, trainee in trainees.items()}
+                cards = add_up([cards, sums["cards"]])
+            record(cards if cards or not finished else _score_block(views, finished, blocks.empty))
+            finished = {number: trainee.network for number, trainee in trainees.items()}
+        return finished
+
+
+@contextmanager
+def in_shards(
+    rows: DataFrame,
+    settings: TrainingSettings,
+    seed: int,
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    columns: Sequence[str] | None = None,
+    key: Sequence[str] = PITCH_KEY,
+) -> Iterator[Shards]:
+    """Deal rows into shards by the seed and their keys, so that no layout of the input changes what is learnt.
+
+    There is a shard for each worker and round, and as many rounds as keep a shard to ``steps_per_round`` batches.
+    ``widen`` adds costly columns after the rows were counted, and only ``columns`` are kept.
+    """
+    rows = with_lots(rows, key)
+    batches = max(rows.count(), 1) / settings.batch_size
+    settings = replace(settings, workers=min(settings.workers, ceil(batches / MIN_BATCHES_PER_WORKER)))
+    shards = settings.workers * ceil(batches / (settings.workers * settings.steps_per_round))
+    rows = widen(rows)
+    drawn = rows.select(*map(quoted, columns or rows.columns), F.xxhash64("_lot", F.lit(seed)).alias("_draw"))
+    dealt = drawn.repartitionById(shards, F.pmod("_draw", F.lit(shards)).cast("int"))
+    with checkpointed(dealt.sortWithinPartitions("_draw", "label")) as kept:
+        yield Shards(kept, settings, seed)
 
 
 def fit_models(
     rows: DataFrame, fold: str, designs: Sequence[Design], settings: TrainingSettings, seed: int
 ) -> list[FittedModel]:
     """Fit each design to rows that have a ``label`` and no null feature. ``fold`` is SQL for a row's fold number."""
-    if not designs:
-        return []
-    features = list(dict.fromkeys(name for design in designs for name in design.features))
-    rows = rows.selectExpr(*PITCH_KEY, *map(quoted, features), "label", f"{fold} AS fold")
-    if any(design.hidden_layers for design in designs):
-        rows = _shuffled(rows, seed)
-
-    views = [_View(design, [features.index(name) for name in design.features]) for design in designs]
-    with packed(rows, features, "fold", encode=lambda inputs: inputs.astype(np.float32)) as blocks:
-        censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
-        views = [replace(view, mean=census.mean, scale=census.scale) for view, census in zip(views, censuses)]
-        learners = [_learner(design, census, settings, seed) for design, census in zip(designs, censuses)]
-        _pass_until_finished(blocks, views, learners)
-    return [
-        FittedModel(design, learner.network.for_unscaled_inputs(census.mean, census.scale), census, _history(learner))
-        for design, census, learner in zip(designs, censuses, learners)
-    ]
+    with in_shards(rows, settings, seed) as shards:
+        return shards.fit(fold, designs)

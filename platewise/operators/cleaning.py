@@ -57,10 +57,14 @@ def clean_pitches(pitches: DataFrame, *carried: str) -> DataFrame:
     return as_appearance_columns(pitches.where(_ENDS_A_TURN), *carried).where("game_date IS NOT NULL")
 
 
+def last_pitches(pitches: DataFrame) -> DataFrame:
+    """All that cleaning looks at: the ``RAW_COLUMNS`` of the pitches whose event ends a turn."""
+    return pitches.where(_ENDS_A_TURN).select(*(name for name in RAW_COLUMNS if name in pitches.columns))
+
+
 def undated_appearances(pitches: DataFrame) -> DataFrame:
-    """The rows that ``clean_pitches`` rejects only for their date: their ``RAW_COLUMNS`` and a ``reason``."""
-    columns = [name for name in RAW_COLUMNS if name in pitches.columns]
-    return pitches.where(f"{_ENDS_A_TURN} AND {_DAY} IS NULL").selectExpr(*columns, "'bad_date' AS reason")
+    """The ``last_pitches`` that ``clean_pitches`` rejects only for their date, with a ``reason``."""
+    return last_pitches(pitches).where(f"{_DAY} IS NULL").selectExpr("*", "'bad_date' AS reason")
 
 
 def group_measurements(pitches: DataFrame) -> DataFrame:

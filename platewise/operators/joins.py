@@ -12,6 +12,7 @@ from platewise.operators.skew import HotKeys, key_hash, with_every_salt, with_sa
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_LISTED_IDS = 5000
+MAX_ID_RANGES = 64
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -25,15 +26,25 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def _in_ranges_of(ids: DataFrame, column: str) -> str:
+    """A condition that holds for all these ids, and rules out the long stretches between them that have none."""
+    first, last = ids.agg(F.min(column), F.max(column)).first()
+    stretches = ids.groupBy(F.expr(f"{column} DIV {(last - first) // MAX_ID_RANGES + 1}"))
+    ranges = stretches.agg(F.min(column), F.max(column)).collect()
+    return " OR ".join(f"({column} >= {low} AND {column} <= {high})" for _, low, high in ranges)
+
+
 def having_ids_of(rows: DataFrame, others: DataFrame, column: str, max_listed: int = MAX_LISTED_IDS) -> DataFrame:
     """The rows whose id in ``column`` also occurs in ``others``.
 
-    Few ids are listed in a filter, which lets a scan skip the files of all other ids. More are joined.
+    Few ids are listed in a filter, which lets a scan skip the files of all other ids. More are joined, after a
+    filter by the ranges that they lie in.
     """
     ids = others.select(column).dropna().distinct()
     listed = [row[column] for row in ids.take(max_listed + 1)]
     if len(listed) > max_listed:
-        return rows.join(ids, column, "left_semi").selectExpr(*map(quoted, rows.columns))
+        near = rows.where(_in_ranges_of(ids, column))
+        return near.join(ids, column, "left_semi").selectExpr(*map(quoted, rows.columns))
     return rows.where(is_in(column, listed))
 
 

@@ -1,12 +1,13 @@
-"""A random split that depends on the rows and the seed alone, not on their order or partitioning."""
+"""A random split in which a row's side depends on the seed and on the rows with its own key, and on nothing else."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.literals import quoted
 from platewise.operators.grouping import count_copies, expand_copies
 from platewise.operators.joins import broadcast_if_small, look_up
 from platewise.operators.skew import find_hot_keys
@@ -15,38 +16,35 @@ from platewise.schemas import PITCH_KEY
 TRAIN = "train"
 VALIDATION = "validation"
 
-# A key with more rows than this is crowded. Crowds are left whole while they add less than this share to the variance
-# of the split's size.
-MAX_ROWS_PER_DRAW = 4
-NEGLIGIBLE_VARIANCE = 0.1
+# At most this many rows share a lot. One lot for a whole crowd of copies could tip the shares of a split.
+MAX_ROWS_PER_LOT = 4
 
 _DRAW_RANGE = 2**32
 
 
-def _side(columns: Sequence[str], share: float, seed: int) -> Column:
-    draw = F.pmod(F.xxhash64(F.lit(seed), *columns), _DRAW_RANGE)
-    return F.when(draw < round(share * _DRAW_RANGE), VALIDATION).otherwise(TRAIN)
+def with_lots(rows: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
+    """Add ``_lot``, a number to draw by that no order or partitioning of the rows changes, unless they have it.
 
-
-def _crowds_matter(key_counts: DataFrame) -> bool:
-    """A draw that decides for n rows at once has n * n times the variance of one that decides for one row."""
-    added_variance = f"sum(if(copies > {MAX_ROWS_PER_DRAW}, pow(copies, 2), 0)) / sum(copies)"
-    return bool(key_counts.selectExpr(f"{added_variance} > {NEGLIGIBLE_VARIANCE}").first()[0])
+    The few rows of a key share a lot. Those of a more crowded key are numbered, and every few copies get their own.
+    """
+    if "_lot" in rows.columns:
+        return rows
+    columns, by_key = list(map(quoted, rows.columns)), F.xxhash64(*key).alias("_lot")
+    crowded = broadcast_if_small(count_copies(rows.select(*key)).where(f"copies > {MAX_ROWS_PER_LOT}"))
+    if crowded.isEmpty():
+        return rows.select("*", by_key)
+    (hot_keys,) = find_hot_keys(rows, key)
+    marked = look_up(rows, crowded, key, "copies", hot_keys=hot_keys)
+    numbered = expand_copies(count_copies(marked.where("copies IS NOT NULL").select(*columns)))
+    by_copy = F.xxhash64(*sorted(columns), F.expr(f"copy DIV {MAX_ROWS_PER_LOT}"))
+    return marked.where("copies IS NULL").select(*columns, by_key).union(numbered.select(*columns, by_copy))
 
 
 def with_split(rows: DataFrame, validation_share: float, seed: int, key: Sequence[str] = PITCH_KEY) -> DataFrame:
     """Add ``split_name``: "train" or "validation".
 
-    The side is a hash of the key, so a repeated appearance is not validated against its own copy. Only where crowded
-    keys could tip the shares does each of their rows draw for itself.
+    The side is a hash of the row's lot, so an appearance that was loaded twice is not validated against its own copy.
     """
-    key_counts, by_key = count_copies(rows.select(*key)), _side(key, validation_share, seed)
-    if not _crowds_matter(key_counts):
-        return rows.withColumn("split_name", by_key)
-    crowded = broadcast_if_small(key_counts.where(f"copies > {MAX_ROWS_PER_DRAW}"))
-    (hot_keys,) = find_hot_keys(rows, key)
-    marked = look_up(rows, crowded, key, "copies", hot_keys=hot_keys)
-    ordinary = marked.where("copies IS NULL").select(*rows.columns).withColumn("split_name", by_key)
-    numbered = expand_copies(count_copies(marked.where("copies IS NOT NULL").select(*rows.columns)))
-    by_row = _side([*sorted(rows.columns), "copy"], validation_share, seed)
-    return ordinary.unionByName(numbered.withColumn("split_name", by_row).drop("copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_lot"), _DRAW_RANGE)
+    side = F.when(draw < round(validation_share * _DRAW_RANGE), VALIDATION).otherwise(TRAIN)
+    return with_lots(rows, key).select(*map(quoted, rows.columns), side.alias("split_name"))

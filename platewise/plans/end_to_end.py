@@ -20,7 +20,7 @@ from platewise.plans.ingest import prepare_plate_appearances
 from platewise.plans.parks import build_park_factors
 from platewise.plans.training import OUTCOME_MODEL, learning_curve, train_val_split
 from platewise.schemas import PITCH_KEY
-from platewise.sources.filesystem import as_json
+from platewise.sources.filesystem import as_json, signature
 from platewise.sources.snapshots import Snapshot
 from platewise.workspace import Source, Workspace
 
@@ -39,26 +39,27 @@ def _predict(spark: SparkSession, source: Source) -> None:
     unscored = rows.where(f"NOT {complete}").selectExpr("*", "'null_feature' AS reason")
     run_together(
         spark,
-        lambda: workspace.table("predictions").replace(predictions),
+        lambda: workspace.export("predictions").replace(predictions),
         lambda: workspace.quarantine("null_features").replace(unscored),
     )
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A job, the name under which later stages read its output, where that lies, and the settings it depends on."""
+    """A job, the name under which later stages read its output, where that lies, and what it depends on."""
 
     job: Callable[[SparkSession, JobConfig], object]
     name: str
     output: str
     settings: tuple[str, ...] = ()
+    inputs: tuple[str, ...] = ()
 
 
-_INPUT_SETTINGS = ("data_dir", "inputs", "seasons", "teams")
+_PARK_SETTINGS = ("park_seasons", "park_corrections")
 STAGES = (
-    Stage(prepare_plate_appearances, "plate_appearances", "plate_appearances", _INPUT_SETTINGS),
-    Stage(build_park_factors, "park_factor_files", "park_factors", ("park_seasons", "park_corrections")),
-    Stage(build_feature_matrix, "features", "features", ("training_range",)),
+    Stage(prepare_plate_appearances, "plate_appearances", "plate_appearances", ("seasons", "teams"), ("pitches",)),
+    Stage(build_park_factors, "park_factor_files", "park_factors", _PARK_SETTINGS, ("park_pages", "club_names")),
+    Stage(build_feature_matrix, "features", "features", ("training_range",), ("season_openers",)),
     Stage(train_val_split, "split", "split", ("validation_share", "seed")),
     Stage(learning_curve, "network_weights", OUTCOME_MODEL, ("training",)),
     Stage(_predict, "predictions", "predictions"),
@@ -69,14 +70,19 @@ def run_all_stages(spark: SparkSession, source: Source) -> DataFrame:
     """Clean, build park factors and features, split, train and predict. Each stage reads what the last one wrote.
 
     Run again with the same ``output_dir``, it skips the stages that finished. A stage is repeated if its settings
-    have changed or an earlier stage was repeated.
+    or the files of its inputs have changed, or if an earlier stage was repeated.
     """
     workspace = Workspace(spark, source)
     settings = json.loads(as_json(asdict(workspace.config)))
     config, predecessor = replace(workspace.config, output_dir=workspace.output_dir), None
     for stage in STAGES:
         receipts = workspace.output_path(f"stages/{stage.name}")
-        basis = {"after": predecessor, **{name: settings[name] for name in stage.settings}}
+        basis = {
+            "after": predecessor,
+            "output": workspace.output_path(stage.output),
+            "settings": {name: settings[name] for name in stage.settings},
+            "inputs": {name: signature(spark, workspace.input_path(name)) for name in stage.inputs},
+        }
         receipt = Snapshot.newest(spark, receipts)
         if receipt and receipt.document("basis") == basis:
             log.info("stage %s is finished already", stage.name)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.cluster import run_together, spread
+from platewise.cluster import cut_lineage, run_together, spread
 from platewise.operators.cleaning import RUNNERS
 from platewise.operators.features import GAME_STATE, FeatureSet, after_warm_up, with_label, with_opening_day
 from platewise.operators.joins import broadcast_if_small
@@ -49,9 +49,12 @@ def _write_training_table(
         lambda: features.hot_keys(appearances),
     )
     rows = features.attach(spread(usable, appearances), fitted, hot_keys).selectExpr(*PITCH_KEY, *columns)
-    table = workspace.table(name, file_format).replace(rows)
-    # Joining the saved statistics once more costs less than parsing the rows back from text.
-    return rows if file_format == "csv" else table.read()
+    if file_format != "csv":
+        return workspace.export(name, file_format).replace(rows).read()
+    # Reading a checkpoint costs less than parsing the rows back from text, or than joining them again.
+    rows = cut_lineage(rows)
+    workspace.export(name, file_format).replace(rows)
+    return rows
 
 
 def build_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:

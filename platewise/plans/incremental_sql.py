@@ -1,11 +1,12 @@
 """The final states of the incremental jobs, computed in one go in DuckDB SQL."""
 
+from platewise.plans.features_sql import POINT_IN_TIME_MATRIX
 from platewise.plans.shared_sql import APPEARANCE_KEY, NEWEST_PITCHES, WEIGHT, cleaned, with_grouped_measurements
 
 CURRENT_PITCHES = with_grouped_measurements(NEWEST_PITCHES)
 
 MERGED_ARCHIVE = f"""
-    SELECT DISTINCT *, 'archive' AS origin FROM plate_appearances ANTI JOIN pitches USING ({APPEARANCE_KEY})
+    SELECT DISTINCT *, 'archive' AS origin FROM main.plate_appearances ANTI JOIN pitches USING ({APPEARANCE_KEY})
     UNION ALL
     SELECT * EXCLUDE (fetched_at), 'pitches' FROM ({cleaned(NEWEST_PITCHES)})
 """
@@ -18,3 +19,5 @@ PITCHER_FORM_BY_DAY = f"""
         ON earlier.pitcher = today.pitcher AND earlier.game_date BETWEEN today.game_date - 30 AND today.game_date - 1
     GROUP BY today.pitcher, today.game_date, day_pa
 """
+
+FEATURES_OF_MERGED_ARCHIVE = f"WITH plate_appearances AS MATERIALIZED ({MERGED_ARCHIVE}) {POINT_IN_TIME_MATRIX}"

@@ -6,12 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.cluster import cached, run_together
+from platewise.cluster import cached, checkpointed, cut_lineage, run_together
+from platewise.functions.literals import quoted
 from platewise.operators import downloads
-from platewise.operators.cleaning import clean_pitches, group_measurements, undated_appearances
+from platewise.operators.cleaning import clean_pitches, group_measurements, last_pitches, undated_appearances
 from platewise.operators.grouping import aggregate
+from platewise.schemas import PITCH_FILE
+from platewise.sources import formats
 from platewise.sources.ordered_csv import read_with_line_numbers, write_newest_first
-from platewise.sources.pitch_files import read_pitch_files, write_pitch_files
+from platewise.sources.pitch_files import list_pitch_files, read_as_text, read_pitch_files, write_pitch_files
 from platewise.workspace import Source, Workspace
 
 # Columns whose type the feature jobs depend on, whatever one season's text suggests.
@@ -85,14 +88,40 @@ def scan_pitch_csv(spark: SparkSession, source: Source) -> DataFrame:
     return group_measurements(read_pitch_files(spark, files.path))
 
 
-def prepare_plate_appearances(spark: SparkSession, source: Source) -> DataFrame:
+def import_pitch_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Combine pitch files whose headers differ into one typed table, by the names of their columns.
+
+    Further columns are kept as text, and what a file lacks is null; both are reported per file. A file without one
+    of the columns that cleaning needs is refused. A record with a value that does not fit its type is quarantined.
+    """
+    workspace = Workspace(spark, source)
+    config = workspace.config
+    files = list_pitch_files(spark, workspace.input_path("pitches"), config.seasons, config.teams, any_header=True)
+    differences = ((file.path, " ".join(file.further), " ".join(file.missing)) for file in files)
+    headers = workspace.summary(differences, "file string, further string, missing string")
+    text = read_as_text(spark, files)
+    typed = {field.name: f"{formats.parsed(field)} AS {quoted(field.name)}" for field in PITCH_FILE}
+    with checkpointed(text.selectExpr("*", f"'misfit in ' || {formats.first_misfit(PITCH_FILE)} AS _reason")) as judged:
+        sound = judged.where("_reason IS NULL").selectExpr(*(typed.get(name, quoted(name)) for name in text.columns))
+        misfits = judged.where("_reason IS NOT NULL").withColumn("reason", judged["_reason"]).drop("_reason")
+        table, *_ = run_together(
+            spark,
+            lambda: workspace.export("imported_pitches").replace(sound),
+            lambda: workspace.quarantine("imported_pitches").replace(misfits),
+            lambda: workspace.report("headers", headers),
+        )
+    return table.read()
+
+
+def prepare_plate_appearances(spark: SparkSession, source: Source, any_header: bool = False) -> DataFrame:
     """Clean raw pitches into the 23-column table of plate appearances, written as CSV with the newest first.
 
     A pitch is kept if its event has an outcome code, and quarantined if its date cannot be read. An empty base
     becomes 0. Repeats and all fetched versions stay; ``merge_new_appearances`` is the job that resolves them.
+    With ``any_header``, pitch files may have further columns and lack those that cleaning does not need.
     """
     workspace = Workspace(spark, source)
-    pitches = workspace.pitches()
+    pitches = cut_lineage(last_pitches(workspace.pitches(any_header)))
     appearances = clean_pitches(pitches)
     run_together(
         spark,

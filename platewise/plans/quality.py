@@ -78,6 +78,6 @@ def validate_appearances(spark: SparkSession, source: Source) -> DataFrame:
         faulty, _ = run_together(
             spark,
             lambda: workspace.quarantine("faulty_appearances").replace(judged.where("size(faults) > 0")),
-            lambda: workspace.table("sound_appearances").replace(sound),
+            lambda: workspace.export("sound_appearances").replace(sound),
         )
     return faulty.read().select(*PITCH_KEY, F.explode("faults").alias("fault"), "copies")

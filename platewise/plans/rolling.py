@@ -14,15 +14,14 @@ from platewise.operators.counters import DAILY_COUNTERS, report_name, tally
 from platewise.operators.daily_series import densify, pack_runs, rolling_runs
 from platewise.operators.features import LONG_WINDOW, SHORT_WINDOW, FeatureSet
 from platewise.operators.ordering import moving_mean, number_rows
-from platewise.operators.rolling import LONG_TERM_STATS, SHORT_TERM_STATS, RollingHistory
+from platewise.operators.rolling import LONG_TERM_STATS, PLATOON_SERIES, SHORT_TERM_STATS, RollingHistory
 from platewise.operators.skew import find_hot_keys
 from platewise.schemas import PITCH_KEY, PLAYING_ORDER
 from platewise.sources.statistics import save_statistics
 from platewise.vocabulary import ROLES
 from platewise.workspace import Source, Workspace
 
-# The arrays of the compact export. Plain platoon names are against left-handers; those with an r, right-handers.
-PACKED_SERIES = {"pa": "pa", "woba": "woba", "ppa": "pa_l", "pwoba": "woba_l", "rppa": "pa_r", "rpwoba": "woba_r"}
+PACKED_STATS = ("pa", "woba", "ppa", "pwoba")
 
 
 def rolling_block(spark: SparkSession, source: Source, role: str, days: int, stats: Sequence[str]) -> DataFrame:
@@ -91,18 +90,25 @@ def densify_daily_series(spark: SparkSession, source: Source, role: str = "pitch
 
 
 def pack_rolling_series(
-    spark: SparkSession, source: Source, role: str = "pitcher", days: int = LONG_WINDOW
+    spark: SparkSession,
+    source: Source,
+    role: str = "pitcher",
+    days: int = LONG_WINDOW,
+    stats: Sequence[str] = PACKED_STATS,
 ) -> DataFrame:
     """Export rolling statistics as JSON: a row per player, an array per statistic, an element per day.
 
     Element 0 belongs to the first day after the warm-up and the last to the end of the training range, so a consumer
-    without Spark can look a day up by position. ``PACKED_SERIES`` names the arrays.
+    without Spark can look a day up by position. Any of the 17 long-term ``stats`` can be chosen. A platoon statistic
+    gives two arrays: its plain name is against left-handers, and with an r in front against right-handers.
     """
     workspace = Workspace(spark, source)
-    stats, training_range = list(PACKED_SERIES.values()), workspace.config.training_range
-    runs = cut_lineage(rolling_runs(workspace.appearances, role, days, stats, training_range))
-    packed = pack_runs(runs, role, PACKED_SERIES)
-    workspace.table(f"series/{role}-{days}", "json").replace(packed)
+    history = RollingHistory(role, {days: stats}, workspace.config.training_range)
+    series = {stat: PLATOON_SERIES.get(stat, (stat,))[0] for stat in stats}
+    series |= {f"r{stat}": PLATOON_SERIES[stat][1] for stat in stats if stat in PLATOON_SERIES}
+    runs = cut_lineage(rolling_runs(workspace.appearances, role, days, list(series.values()), history.training_range))
+    packed = pack_runs(runs, role, series)
+    workspace.export(f"series/{role}-{days}", "json").replace(packed)
     return packed
 
 

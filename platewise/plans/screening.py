@@ -16,7 +16,7 @@ def profile_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
     One row per feature, with its ``feature_index`` among the network's inputs.
     """
-    table = TrainingRows.computed(Workspace(spark, source))
+    table = TrainingRows.stored_or_computed(Workspace(spark, source))
     return profile_features(table.with_features(), table.features)
 
 
@@ -25,7 +25,7 @@ def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
     Each estimate is a value that occurs. ``value_count`` is exact.
     """
-    table = TrainingRows.computed(Workspace(spark, source))
+    table = TrainingRows.stored_or_computed(Workspace(spark, source), with_seasons=True)
     return feature_quantiles(table.with_features(), "game_year", table.features, PERCENTILES)
 
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from platewise.cluster import run_together, spread
 from platewise.functions.numbers import all_present
+from platewise.models.training import Shards, in_shards
 from platewise.operators.features import GAME_STATE, FeatureSet, Sifted, Situation, after_warm_up, with_label
+from platewise.operators.grouping import aggregate
+from platewise.operators.joins import look_up
+from platewise.schemas import PITCH_KEY
 from platewise.workspace import Workspace
 
 # Histories give 0 where they know nothing and rows without park factors are rejected, so only these can be null.
@@ -36,6 +41,7 @@ class TrainingRows:
     feature_set: FeatureSet
     rows: DataFrame
     add_histories: Callable[[DataFrame], DataFrame]
+    has_all_features: str = _HAS_ALL_FEATURES
 
     @classmethod
     def computed(cls, workspace: Workspace, feature_set: FeatureSet | None = None) -> TrainingRows:
@@ -60,13 +66,21 @@ class TrainingRows:
 
     @classmethod
     def stored(cls, workspace: Workspace, name: str) -> TrainingRows:
-        """From an earlier job's output, which has all 72 features already."""
-        return cls(FeatureSet.full(workspace.config.training_range), workspace.read(name), lambda rows: rows)
+        """From an earlier job's output or a copy of its files, which has all 72 features already."""
+        feature_set = FeatureSet.full(workspace.config.training_range)
+        rows = workspace.read_for_many_passes(name)
+        return cls(feature_set, rows, lambda rows: rows, all_present(feature_set.columns))
 
     @classmethod
-    def stored_or_computed(cls, workspace: Workspace) -> TrainingRows:
-        """From the input ``features`` if the configuration names one."""
-        return cls.stored(workspace, "features") if "features" in workspace.config.inputs else cls.computed(workspace)
+    def stored_or_computed(cls, workspace: Workspace, with_seasons: bool = False) -> TrainingRows:
+        """From the input ``features`` if the configuration names one. Its ``game_year`` then has to be asked for."""
+        if "features" not in workspace.config.inputs:
+            return cls.computed(workspace)
+        table = cls.stored(workspace, "features")
+        if not with_seasons:
+            return table
+        seasons = aggregate(workspace.appearances, PITCH_KEY, game_year="min(game_year)")
+        return table.transform(lambda rows: look_up(rows, seasons, PITCH_KEY, "game_year"))
 
     @property
     def features(self) -> list[str]:
@@ -77,10 +91,15 @@ class TrainingRows:
 
     def without_null_features(self) -> TrainingRows:
         """The rows that a model can take."""
-        return self.transform(lambda rows: rows.where(_HAS_ALL_FEATURES))
+        return self.transform(lambda rows: rows.where(self.has_all_features))
 
     def report_null_features(self, workspace: Workspace) -> None:
-        workspace.note("null_features", rows_left_out=self.rows.where(f"NOT {_HAS_ALL_FEATURES}").count())
+        workspace.note("null_features", rows_left_out=self.rows.where(f"NOT {self.has_all_features}").count())
 
     def with_features(self) -> DataFrame:
         return self.add_histories(self.rows)
+
+    def in_shards(self, workspace: Workspace, *carried: str) -> AbstractContextManager[Shards]:
+        """The features, the label and the ``carried`` columns, ready for fitting models until the context is left."""
+        config, columns = workspace.config, [*carried, "label", *self.features]
+        return in_shards(self.rows, config.training, config.seed, self.add_histories, columns)

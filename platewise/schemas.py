@@ -107,3 +107,12 @@ TABLES = {
     "season_openers": _schema("season bigint, opening_day date"),
     "network_weights": NETWORK_WEIGHTS,
 }
+
+# These tables have whatever features their maker chose. In a file without ids, the label may be called events.
+FEATURE_TABLES = ("features", "split")
+_NOT_FEATURES = _schema("game_pk bigint, at_bat_number int, pitch_number int, label int, events int, split_name string")
+
+
+def feature_table_schema(names: list[str]) -> T.StructType:
+    known = {field.name: field for field in _NOT_FEATURES}
+    return T.StructType([known.get(name, T.StructField(name, T.DoubleType())) for name in names])

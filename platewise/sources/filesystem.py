@@ -46,6 +46,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def holds_anything(spark: SparkSession, path: str) -> bool:
+    return is_file(spark, path) or bool(find(spark, path, "*"))
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a data file at or below this path is added, removed or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(f"{new_path} was already written by another job")
+
+
 def as_json(document: Any) -> str:
     return json.dumps(document, indent=2, default=str)
 
@@ -66,9 +89,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Publish a new document. It is written under a hidden name first, so it appears whole or not at all."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(as_json(document).encode())
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was already written by another job")
+    move(spark, draft, path)

@@ -2,32 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
-from platewise.functions.literals import quoted
+from platewise.functions.literals import literal, quoted
 from platewise.functions.numbers import measured
+from platewise.sources import filesystem
+
+# A partition's values as text, in the order of the partition columns. Null counts as empty text.
+Partition = tuple[str, ...]
+
+_FOLDER_OF_MISSING_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 _CSV = {"header": "true", "escape": '"'}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
 # The escape's own escape is NUL by default, which would make the reader drop that character from quoted text.
-_CSV_READ = {**_CSV, "enforceSchema": "false", "charToEscapeQuoteEscaping": '"'}
+CSV_READ = {**_CSV, "enforceSchema": "false", "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
 
+_ZERO_FRACTION = literal(r"(?<=[0-9])\.0*\z")
 
-def read_options(file_format: str, schema: StructType) -> dict[str, str]:
-    """Reader options for a declared schema. A CSV file whose header names other columns is refused."""
-    if file_format == "csv":
-        # Text may hold line breaks. Only tables without any can have one file read by several tasks.
-        has_text = any(isinstance(field.dataType, StringType) for field in schema)
-        return {**_CSV_READ, "multiLine": str(has_text).lower()}
-    return {"wholetext": "true"} if file_format == "text" else {}
+
+def partition_of(folder: str) -> Partition:
+    values = (level.partition("=")[2] for level in folder.split("/"))
+    return tuple("" if value == _FOLDER_OF_MISSING_VALUE else unquote(value) for value in values)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
 def reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFrameReader:
-    return spark.read.format(file_format).schema(schema).options(**read_options(file_format, schema))
+    """A reader for files whose values are known to have these types. For anyone else's CSV, see ``read_csv``."""
+    options = {"wholetext": "true"} if file_format == "text" else {}
+    if file_format == "csv":
+        # Text may hold line breaks. Only tables without any can have one file read by several tasks.
+        has_text = any(isinstance(field.dataType, StringType) for field in schema)
+        options = {**CSV_READ, "multiLine": has_text, "mode": "FAILFAST"}
+    return spark.read.format(file_format).schema(schema).options(**options)
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
@@ -39,13 +57,63 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return cleaned.write.format("csv").options(**_CSV_WRITE)
 
 
+def csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    return tuple(next(csv.reader([filesystem.first_line(spark, file)])))
+
+
+def as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def read_csv_text(spark: SparkSession, paths: str | list[str], names: Sequence[str]) -> DataFrame:
+    """Headed CSV with every column as text. A file whose header names other columns is refused.
+
+    Large files are split among tasks, unless a quoted line break would make it unclear where a record starts.
+    """
+    whole = spark.read.load(paths, "csv", as_text(names), **CSV_READ)
+    split = spark.read.load(paths, "csv", as_text(names), **CSV_READ | {"multiLine": "false"})
+    if split.rdd.getNumPartitions() <= whole.rdd.getNumPartitions():
+        return whole
+    open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return whole if spark.read.text(paths).where(open_quote).count() else split
+
+
+def parsed(field: StructField) -> str:
+    """The text column of this name in the field's type; null if it does not fit.
+
+    A whole number may end in ".0", as pandas writes those of a column with gaps. It never passes through a double.
+    """
+    text = quoted(field.name)
+    if isinstance(field.dataType, IntegralType):
+        text = f"if(contains({text}, '.'), regexp_replace({text}, {_ZERO_FRACTION}, ''), {text})"
+    return f"try_cast({text} AS {field.dataType.simpleString()})"
+
+
+def first_misfit(schema: StructType) -> str:
+    """The name of the first column whose text does not fit its type, or null."""
+    tests = (f"WHEN {quoted(f.name)} IS NOT NULL AND {parsed(f)} IS NULL THEN {literal(f.name)}" for f in schema)
+    return f"CASE {' '.join(tests)} END"
+
+
+def parsed_or_refused(schema: StructType) -> list[str]:
+    """Text columns in their declared types. A value that does not fit stops the job, and never becomes null."""
+
+    def column(field: StructField) -> str:
+        name, complaint = quoted(field.name), f"{field.name} must be of type {field.dataType.simpleString()}, but is "
+        refusal = f"if({name} IS NULL, NULL, raise_error({literal(complaint)} || {name}))"
+        return name if isinstance(field.dataType, StringType) else f"coalesce({parsed(field)}, {refusal}) AS {name}"
+
+    return [column(field) for field in schema]
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_csv_text(spark, path, schema.names).selectExpr(*parsed_or_refused(schema))
+
+
 def read_csv_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Read headed CSV that has no declared schema. ``overrides`` gives the type of columns known in advance."""
-    options = {**_CSV_READ, "multiLine": "true"}
-    inferred = spark.read.options(**options, inferSchema="true").csv(path)
-    types = dict(inferred.dtypes)
-    if unknown := sorted(set(overrides or ()) - set(types)):
+    inferred = spark.read.options(**CSV_READ, inferSchema="true").csv(path)
+    if unknown := sorted(set(overrides or ()) - set(inferred.columns)):
         raise ValueError(f"{path} has no columns named {unknown}")
-    types.update(overrides or {})
-    text = spark.read.options(**options).csv(path)
-    return text.select(*(F.col(quoted(name)).try_cast(kind).alias(name) for name, kind in types.items()))
+    schema = inferred.withColumns({name: F.lit(None).cast(kind) for name, kind in (overrides or {}).items()}).schema
+    return read_csv(spark, path, schema)

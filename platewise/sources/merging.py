@@ -1,55 +1,18 @@
-"""Merging a batch into a stored table. Only the partitions that it changes are read in full and rewritten."""
+"""Merging a batch into a stored table, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime, timedelta
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from platewise.cluster import cached, run_together
-from platewise.operators.counters import combine
+from platewise.operators.grouping import aggregate
 from platewise.operators.joins import having_ids_of
 from platewise.operators.revisions import newest_versions, signed_changes
 from platewise.schemas import PITCH_KEY
 from platewise.sources.stored_table import StoredTable
 
-_MICROSECOND = timedelta(microseconds=1)
-_NO_BATCH = -1
-
-
-def bucket_column(buckets: int) -> str:
-    """The name holds the number of buckets, so that a table refuses to be continued with another number."""
-    return f"bucket_of_{buckets}"
-
-
-def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return rows.withColumn(bucket_column(buckets), F.pmod(F.xxhash64(*keys), buckets).cast("int"))
-
-
-def _arrived_by(batch: int) -> str:
-    return "false" if batch == _NO_BATCH else f"fetched_at <= TIMESTAMP_NTZ '{datetime.min + batch * _MICROSECOND}'"
-
-
-def _batch_ends(pitches: DataFrame, count: int) -> set[int]:
-    shares = ", ".join(f"{number / count}D" for number in range(1, count + 1))
-    cuts, last = pitches.selectExpr(f"percentile_approx(fetched_at, array({shares}))", "max(fetched_at)").first()
-    return {(end - datetime.min) // _MICROSECOND for end in [*cuts[:-1], last]} if last else {0}
-
-
-def batches_by_arrival(pitches: DataFrame, count: int, *tables: StoredTable) -> Iterator[tuple[int, DataFrame]]:
-    """Cut pitches by ``fetched_at`` into batches of about equal size, and yield those that the tables still lack.
-
-    A batch's number is its last arrival time in microseconds, so it means the same after the pitches have grown.
-    A batch that a stop left in only some of the tables is yielded first, with the bounds it had then.
-    """
-    applied = {_NO_BATCH if table.last_batch is None else table.last_batch for table in tables}
-    ahead = {end for end in _batch_ends(pitches, count) if end > max(applied)}
-    for start, end in pairwise(sorted(applied | ahead)):
-        yield end, pitches.where(f"{_arrived_by(end)} AND NOT {_arrived_by(start)}")
-
 
 def stored_for(table: StoredTable, batch: DataFrame, id_column: str = "game_pk") -> DataFrame:
     """What the table holds for the ids in a batch, in the batch's columns."""
@@ -58,61 +21,62 @@ def stored_for(table: StoredTable, batch: DataFrame, id_column: str = "game_pk")
     return having_ids_of(table.read(), batch, id_column).selectExpr(*batch.columns)
 
 
-def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None = None, keep: str = "true") -> None:
+def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None = None) -> None:
     """Keep each pitch once, in its newest version, even where that version belongs in another partition.
 
-    New pitches are appended. A pitch whose newest version fails the SQL condition ``keep`` leaves the table.
+    New pitches are appended. Only partitions that hold an earlier version are read in full and rewritten.
     """
     if table.has_batch(batch):
         return
     keys = versions.select(*PITCH_KEY).distinct()
     rewritten = table.partitions_in(stored_for(table, versions).join(keys, keys.columns, "left_semi"))
     stored = table.read(rewritten, versions.schema)
-    winners = newest_versions(versions.unionByName(stored.join(keys, keys.columns, "left_semi"))).where(keep)
+    winners = newest_versions(versions.unionByName(stored.join(keys, keys.columns, "left_semi")))
     merged = winners.unionByName(stored.join(keys, keys.columns, "left_anti"))
     table.write(table.clustered(merged, *PITCH_KEY), rewritten, batch)
 
 
-def track_revisions(log: StoredTable, versions: DataFrame, batch: int, apply: Callable[[DataFrame], object]) -> None:
-    """Hand ``apply`` the ``signed_changes`` that a batch of pitch versions makes, and append the batch to ``log``.
+def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of rows with a ``batch`` number, each key's last."""
+    return aggregate(rows, key, latest=f"max_by(struct({', '.join(rows.columns)}), batch)").select("latest.*")
 
-    The changes are measured against earlier batches only, so they are the same if the batch is repeated after a stop.
+
+@dataclass(frozen=True)
+class Journal:
+    """A table to which each batch only appends what it changes. ``fold`` turns all that into the current rows.
+
+    Files are sorted by ``id_column``, so that reading for some ids skips the rest; ``fold`` must not mix rows of
+    different ids. Once there are ``max_writes`` appends, the next batch first rewrites them as one, folded.
     """
-    numbered = versions.selectExpr("*", f"{batch}L AS batch")
 
-    def apply_changes() -> None:
-        earlier = stored_for(log, numbered).where(f"batch < {batch}").drop("batch")
-        apply(signed_changes(earlier, versions))
+    table: StoredTable
+    id_column: str
+    fold: Callable[[DataFrame], DataFrame]
+    max_writes: int
 
-    run_together(versions.sparkSession, apply_changes, lambda: log.append(newest_versions(numbered), batch))
+    def read(self) -> DataFrame:
+        return self.fold(self.table.read())
 
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the ids in a batch."""
+        return self.fold(having_ids_of(self.table.read(schema=batch.schema), batch, self.id_column))
 
-def update_groups(
-    table: StoredTable,
-    changes: DataFrame,
-    group: Sequence[str],
-    update: Callable[[DataFrame, DataFrame], DataFrame],
-    batch: int | None = None,
-) -> None:
-    """Replace the rows of every group that occurs in ``changes`` by ``update(their stored rows, changes)``.
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """Append a batch's changes, unless they are in the table already."""
+        if self.table.has_batch(batch):
+            return
+        if len(self.table.folders()) >= self.max_writes:
+            self.table.replace(self.read().orderBy(self.id_column))
+        self.table.append(changes.sortWithinPartitions(self.id_column), batch)
 
-    A group must lie within one partition. Other groups are not recomputed.
-    """
-    if table.has_batch(batch):
-        return
-    with cached(changes):
-        touched = table.partitions_in(changes)
-        stored, groups = table.read(touched, changes.schema), changes.select(*group).distinct()
-        updated = update(stored.join(groups, list(group), "left_semi"), changes)
-        merged = updated.unionByName(stored.join(groups, list(group), "left_anti"), allowMissingColumns=True)
-        table.write(table.clustered(merged), touched, batch)
 
+def track_revisions(seen: Journal, versions: DataFrame, batch: int) -> DataFrame:
+    """Add a batch of pitch versions to those ``seen``, and return the ``signed_changes`` that it makes.
 
-def add_tallies(table: StoredTable, tallies: DataFrame, keys: Sequence[str], batch: int) -> None:
-    """Add a batch's counters to the stored ones, once. ``keys`` must include the table's partition columns."""
-    if table.has_batch(batch):
-        return
-    with cached(tallies):
-        touched = table.partitions_in(tallies)
-        merged = combine(table.read(touched, tallies.schema).unionByName(tallies), keys)
-        table.write(table.clustered(merged), touched, batch)
+    The changes are measured against earlier batches only, so they are the same if the batch is repeated after a stop.
+    """
+    numbered = versions.selectExpr("*", f"{batch}L AS batch")
+    seen.add(newest_versions(numbered), batch)
+    added = seen.table.read().where(f"batch = {batch}")
+    earlier = stored_for(seen.table, added).where(f"batch < {batch}")
+    return signed_changes(earlier.drop("batch"), added.drop("batch"))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from platewise.operators.ordering import number_sorted_rows, sort_across_partitions
 from platewise.schemas import PLAYING_ORDER
-from platewise.sources.stored_table import StoredTable
+from platewise.sources.exports import Export
 
 
-def write_newest_first(appearances: DataFrame, path: str) -> StoredTable:
+def write_newest_first(appearances: DataFrame, path: str) -> Export:
     newest_first = sort_across_partitions(appearances, *map(F.desc, PLAYING_ORDER))
-    return StoredTable(appearances.sparkSession, path, "csv").replace(newest_first)
+    return Export(appearances.sparkSession, path, "csv").replace(newest_first)
 
 
-def read_with_line_numbers(export: StoredTable) -> DataFrame:
+def read_with_line_numbers(export: Export) -> DataFrame:
     """The rows of an export with ``line_number``: their place in it, from 1 and not counting headers.
 
     The numbers come from the files alone, so the rows are neither sorted again nor shuffled.

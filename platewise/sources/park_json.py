@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.parsing import json_value, whole_number
 from platewise.operators.grouping import aggregate
-from platewise.sources.stored_table import StoredTable
+from platewise.sources.exports import Export
 from platewise.sources.tables import file_format_at, read_table
 
 _NESTING = "map<string, map<string, map<string, int>>>"
@@ -15,11 +15,9 @@ _NESTING = "map<string, map<string, map<string, int>>>"
 
 def read_editions(spark: SparkSession, path: str) -> DataFrame:
     """``edition`` and ``doc`` of a table of factor files. A path that holds a single document is edition 1."""
-    table = StoredTable.find(spark, path)
-    if (table.file_format if table else file_format_at(spark, path)) != "text":
+    if file_format_at(spark, path) != "text":
         return read_table(spark, "park_factor_files", path).select("edition", "doc")
-    document = table.read() if table else spark.read.text(path, wholetext=True)
-    return document.selectExpr("1L AS edition", "value AS doc")
+    return spark.read.text(path, wholetext=True).selectExpr("1L AS edition", "value AS doc")
 
 
 def unnest_editions(editions: DataFrame) -> DataFrame:
@@ -46,9 +44,9 @@ def _nested(key: str, value: str) -> str:
     return f"map_from_entries(array_sort(collect_list(struct({key} AS key, {value} AS value)), {by_key}))"
 
 
-def write_factors(factors: DataFrame, path: str) -> StoredTable:
+def write_factors(factors: DataFrame, path: str) -> Export:
     """Write factors as the next edition under ``path``. The document grows with clubs and seasons, not with games."""
     stats = aggregate(factors, ["team", "stat"], seasons=_nested("string(season)", "factor"))
     teams = aggregate(stats, ["team"], stats=_nested("stat", "seasons"))
     document = teams.selectExpr(f"to_json({_nested('team', 'stats')}, map('pretty', 'true')) AS value")
-    return StoredTable(factors.sparkSession, path, "text").replace(document)
+    return Export(factors.sparkSession, path, "text").replace(document)

@@ -2,77 +2,133 @@
 
 from __future__ import annotations
 
-import csv
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from platewise.functions.literals import literal, quoted
 from platewise.operators.skew import find_hot_keys, with_salt
-from platewise.schemas import PITCH_FILE, PITCH_FILE_HEADER, PITCH_FILE_KEY, PITCHES, PLAYING_ORDER
+from platewise.schemas import APPEARANCES, PITCH_FILE, PITCH_FILE_HEADER, PITCH_FILE_KEY, PLAYING_ORDER
 from platewise.sources import filesystem, formats
-from platewise.sources.stored_table import Partition, StoredTable, no_rows
+from platewise.sources.exports import Export
+from platewise.sources.formats import Partition, no_rows
 
-_SPELLINGS = list(zip(PITCH_FILE.names, PITCH_FILE_HEADER))
-_AS_HEADED = StructType([StructField(header, PITCH_FILE[name].dataType) for name, header in _SPELLINGS])
-_FROM_HEADER = [f"{quoted(header)} AS {quoted(name)}" for name, header in _SPELLINGS]
-_TO_HEADER = [f"{quoted(name)} AS {quoted(header)}" for name, header in _SPELLINGS]
+_NAME_OF_HEADER = dict(zip(PITCH_FILE_HEADER, PITCH_FILE.names))
+_FROM_HEADER = [f"{quoted(header)} AS {quoted(name)}" for header, name in _NAME_OF_HEADER.items()]
+_TO_HEADER = [f"{quoted(name)} AS {quoted(header)}" for header, name in _NAME_OF_HEADER.items()]
+
+_HEADERS_AT_ONCE = 16
 
 _ANY = "*"
 _PLAIN_FILES = "[0-9][0-9][0-9][0-9]/*.csv"
-_PLAIN_PATH = literal(r"([0-9]{4})/([^/]*)\.csv\z")
-_SEASON_AND_TEAM_OF_PATH = [
-    f"cast(regexp_extract(_metadata.file_path, {_PLAIN_PATH}, 1) AS int) AS season",
-    f"url_decode(replace(regexp_extract(_metadata.file_path, {_PLAIN_PATH}, 2), '+', '%2B')) AS team",
-]
+_PARTITIONED_FILES = "season=*/team=*/*.csv"
+_LOCATION = literal(r"([0-9]+)/(?:team=([^/]*)/[^/]*|([^/]*))\.csv\z")
+
+
+def _decoded(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
+# The path is a URL, in which the name of a partition folder has escapes of its own.
+_SEASON, _FOLDER, _FILE = (f"regexp_extract(_metadata.file_path, {_LOCATION}, {group})" for group in (1, 2, 3))
+_SEASON_AND_TEAM_OF_PATH = [f"int({_SEASON}) AS season", f"{_decoded(_decoded(_FOLDER))} || {_decoded(_FILE)} AS team"]
+
+
+class PitchFile(NamedTuple):
+    path: str
+    header: tuple[str, ...]
+
+    @property
+    def further(self) -> list[str]:
+        return [name for name in self.header if name not in _NAME_OF_HEADER]
 
+    @property
+    def missing(self) -> list[str]:
+        return [name for name in PITCH_FILE_HEADER if name not in self.header]
 
-def write_pitch_files(pitches: DataFrame, path: str) -> StoredTable:
+
+def write_pitch_files(pitches: DataFrame, path: str) -> Export:
     """Store pitches by season and team, newest first in each file, in place of those seasons' and teams' files."""
     (hot_files,) = find_hot_keys(pitches, PITCH_FILE_KEY)
     salted = with_salt(pitches.selectExpr(*_TO_HEADER, *PITCH_FILE_KEY), PITCH_FILE_KEY, hot_files)
     by_file = salted.hint("rebalance", *PITCH_FILE_KEY, "_salt").drop("_salt")
     newest_first = by_file.sortWithinPartitions(*PITCH_FILE_KEY, *map(F.desc, PLAYING_ORDER))
-    return StoredTable(pitches.sparkSession, path, "csv", PITCH_FILE_KEY).write(newest_first)
+    return Export(pitches.sparkSession, path, "csv", PITCH_FILE_KEY).replace(newest_first, keep_other_partitions=True)
+
+
+def _files_by_partition(spark: SparkSession, path: str) -> dict[Partition, list[str]]:
+    files = defaultdict(list)
+    for name in filesystem.find(spark, path, _PLAIN_FILES):
+        files[tuple(name.removesuffix(".csv").split("/"))].append(f"{path}/{name}")
+    for name in filesystem.find(spark, path, _PARTITIONED_FILES):
+        files[formats.partition_of(name)[:2]].append(f"{path}/{name}")
+    return files
 
 
 def holds_pitch_files(spark: SparkSession, path: str) -> bool:
-    table = StoredTable.find(spark, path)
-    return table.file_format == "csv" if table else bool(filesystem.find(spark, path, _PLAIN_FILES))
+    export = Export.find(spark, path)
+    return export.file_format == "csv" if export else bool(_files_by_partition(spark, path))
+
+
+def list_pitch_files(
+    spark: SparkSession, path: str, seasons: Sequence[int] | None, teams: Sequence[str] | None, any_header: bool
+) -> list[PitchFile]:
+    """The requested files with their headers, which may list the columns in any order.
+
+    A header must name exactly the declared columns or, with ``any_header``, at least the 23 that cleaning needs.
+    """
+    present = _files_by_partition(spark, path)
+    paths = [file for partition in sorted(requested_files(present, seasons, teams)) for file in present[partition]]
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        files = list(map(PitchFile, paths, pool.map(partial(formats.csv_header, spark), paths)))
+    for file in files:
+        differing = [*file.missing, *file.further]
+        if any_header:
+            taken = {*PITCH_FILE.names, *PITCH_FILE_KEY}
+            clashing = [name for name in file.further if name.lower() in taken]
+            differing = [name for name in file.missing if name in APPEARANCES.names] + clashing
+        if differing or len(set(file.header)) < len(file.header):
+            complaint = sorted(differing) or "a repeated column"
+            raise ValueError(f"the header of {file.path} differs from the declared columns in {complaint}")
+    return files
+
+
+def read_as_text(spark: SparkSession, files: Sequence[PitchFile]) -> DataFrame:
+    """The declared columns as text, ``season``, ``team``, and any further columns. What a file lacks is null."""
+    paths_by_header = defaultdict(list)
+    for file in files:
+        paths_by_header[file.header].append(file.path)
+    tables = [no_rows(spark, formats.as_text(PITCH_FILE.names).add("season", "integer").add("team", "string"))]
+    for header, paths in paths_by_header.items():
+        # pandas writes its row numbers under an empty name.
+        columns = (f"{quoted(name)} AS {quoted(_NAME_OF_HEADER.get(name, name))}" for name in header if name)
+        tables.append(formats.read_csv_text(spark, paths, header).selectExpr(*columns, *_SEASON_AND_TEAM_OF_PATH))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def read_pitch_files(
-    spark: SparkSession, path: str, seasons: Sequence[int] | None = None, teams: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    seasons: Sequence[int] | None = None,
+    teams: Sequence[str] | None = None,
+    any_header: bool = False,
 ) -> DataFrame:
     """Read the files of some seasons and teams, by default all, with ``season`` and ``team`` from their location.
 
-    The folder is one that ``write_pitch_files`` wrote, or holds plain ``<season>/<team>.csv`` files.
+    The folder holds ``<season>/<team>.csv`` files, or ``season=<season>/team=<team>`` folders of them. A value that
+    does not fit its column's type is refused.
     """
-    if table := StoredTable.find(spark, path):
-        rows = table.read(requested_files(table.partitions, seasons, teams))
-        return rows.selectExpr(*_FROM_HEADER, *PITCH_FILE_KEY)
-    present = {tuple(name.removesuffix(".csv").split("/")) for name in filesystem.find(spark, path, _PLAIN_FILES)}
-    files_by_header = defaultdict(list)
-    for season, team in sorted(requested_files(present, seasons, teams)):
-        file = f"{path}/{season}/{team}.csv"
-        files_by_header[filesystem.first_line(spark, file)].append(file)
-    tables = (_read_plain_files(spark, files, header) for header, files in files_by_header.items())
-    return reduce(DataFrame.unionByName, tables, no_rows(spark, PITCHES).drop("fetched_at"))
-
-
-def _read_plain_files(spark: SparkSession, files: list[str], header: str) -> DataFrame:
-    """Read files that share a header. It must name exactly the declared columns, but may do so in any order."""
-    (names,) = csv.reader([header])
-    if sorted(names) != sorted(PITCH_FILE_HEADER):
-        differing = sorted(set(names) ^ set(PITCH_FILE_HEADER)) or "a repeated column"
-        raise ValueError(f"the header of {files[0]} differs from the declared columns in {differing}")
-    schema = StructType([_AS_HEADED[name] for name in names])
-    return formats.reader(spark, "csv", schema).load(files).selectExpr(*_FROM_HEADER, *_SEASON_AND_TEAM_OF_PATH)
+    if export := Export.find(spark, path):
+        chosen = None if seasons is None and teams is None else requested_files(export.partitions, seasons, teams)
+        return export.read(chosen).selectExpr(*_FROM_HEADER, *PITCH_FILE_KEY)
+    text = read_as_text(spark, list_pitch_files(spark, path, seasons, teams, any_header))
+    return text.selectExpr(*formats.parsed_or_refused(PITCH_FILE), *PITCH_FILE_KEY)
 
 
 def requested_files(

@@ -1,10 +1,10 @@
-"""Output tables that change all at once.
+"""Parquet tables that batches are merged into.
 
-Spark's overwrite mode deletes before it has finished writing, and cannot tell that a batch was already applied.
-Here every write goes to a new folder, and a small commit file then lists the folders that make up the table::
+A merge has to change several partitions at once, and to know whether its batch was already applied. So every write
+goes to a new folder, and a small commit file then lists the folders that make up the table::
 
-    features/write=2024-05-01-.../part-00000-....csv
-    features/_commits/00000001.json
+    archive/write=2024-05-01-.../game_year=2023/part-00000-....parquet
+    archive/_commits/00000001.json
 
 A job that stops half way leaves the previous table as it was. No file is ever changed or removed;
 ``superseded_folders`` tells a retention policy what may go. A table has one writer at a time.
@@ -14,25 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewise.functions.literals import quoted
-from platewise.sources import filesystem, formats
-
-# A partition's values as text, in the order of the partition columns. Null counts as empty text.
-Partition = tuple[str, ...]
-
-_FOLDER_OF_MISSING_VALUE = "__HIVE_DEFAULT_PARTITION__"
+from platewise.sources import filesystem
+from platewise.sources.formats import Partition, no_rows, partition_of
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int
-    file_format: str
     partition_by: list[str]
     schema: dict
     folders: list[str]
@@ -45,33 +39,25 @@ def _newest_commit(spark: SparkSession, path: str) -> _Commit | None:
 
 
 def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
-    return tuple("" if value == _FOLDER_OF_MISSING_VALUE else unquote(value) for value in values)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    return partition_of(folder)[1:]
 
 
 class StoredTable:
     """A table under ``path``, optionally kept in one folder per value of the ``partition_by`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.file_format = file_format
         self.partition_by = list(partition_by)
         self._commit = commit = _newest_commit(spark, self.path)
-        if commit and (commit.file_format, commit.partition_by) != (file_format, self.partition_by):
-            raise ValueError(f"{path} holds {commit.file_format} files partitioned by {commit.partition_by}")
+        if commit and commit.partition_by != self.partition_by:
+            raise ValueError(f"{path} is partitioned by {commit.partition_by}")
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
         """The table under ``path`` in the layout it was written with, or None if there is none."""
         commit = _newest_commit(spark, path)
-        return cls(spark, path, commit.file_format, commit.partition_by) if commit else None
+        return cls(spark, path, commit.partition_by) if commit else None
 
     @property
     def exists(self) -> bool:
@@ -117,7 +103,7 @@ class StoredTable:
         folders = self.folders(partitions)
         if not folders:
             return no_rows(self.spark, schema)
-        rows = formats.reader(self.spark, self.file_format, schema).option("basePath", self.path).load(folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*map(quoted, schema.names))
 
     def clustered(self, rows: DataFrame, *order: str) -> DataFrame:
@@ -131,10 +117,6 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         return self.write(rows, (), batch)
 
-    def compact(self) -> StoredTable:
-        """Rewrite a table that appends have left in many small files. Rows lose their order; batches stay known."""
-        return self.replace(self.read().hint("rebalance", *self.partition_by))
-
     def write(
         self, rows: DataFrame, replacing: Collection[Partition] | None = None, batch: int | None = None
     ) -> StoredTable:
@@ -145,12 +127,11 @@ class StoredTable:
         if self.has_batch(batch):
             return self
         name = filesystem.run_name()
-        formats.writer(rows, self.file_format).partitionBy(self.partition_by).save(f"{self.path}/write={name}")
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/write={name}")
         written = self._folders_of(name)
         retired = {_partition_of(folder) for folder in written} if replacing is None else replacing
         commit = _Commit(
             number=self._commit.number + 1 if self._commit else 1,
-            file_format=self.file_format,
             partition_by=self.partition_by,
             schema=rows.schema.jsonValue(),
             folders=[folder for folder in self._live if _partition_of(folder) not in retired] + written,

@@ -3,30 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from platewise.functions.literals import quoted
-from platewise.schemas import TABLES
+from platewise.schemas import FEATURE_TABLES, TABLES, feature_table_schema
 from platewise.sources import filesystem, formats
+from platewise.sources.exports import Export
 from platewise.sources.snapshots import Snapshot
 from platewise.sources.stored_table import StoredTable
 
+_CSV_FILES = "*.{csv,csv.gz}"
+
+
+def find_output(spark: SparkSession, path: str) -> Export | StoredTable | None:
+    """The table that a job wrote to this path, if any."""
+    return Export.find(spark, path) or StoredTable.find(spark, path)
+
 
 def file_format_at(spark: SparkSession, path: str) -> str:
     """CSV for a .csv file or a folder of them, text for a .json document, and otherwise Parquet."""
+    if export := Export.find(spark, path):
+        return export.file_format
     if path.endswith(".json"):
         return "text"
-    return "csv" if path.endswith((".csv", ".csv.gz")) or filesystem.find(spark, path, "*.{csv,csv.gz}") else "parquet"
+    while partitions := filesystem.find(spark, path, "*=*"):
+        path = f"{path}/{partitions[0]}"
+    return "csv" if path.endswith((".csv", ".csv.gz")) or filesystem.find(spark, path, _CSV_FILES) else "parquet"
+
+
+def _read_files(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """Without a schema the files hold a feature table, whose columns are whatever they name."""
+    file_format = file_format_at(spark, path)
+    if file_format != "csv":
+        return formats.reader(spark, file_format, schema).load(path) if schema else spark.read.parquet(path)
+    schema = schema or feature_table_schema(spark.read.options(**formats.CSV_READ).csv(path).columns)
+    return formats.read_csv(spark, path, schema)
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read Parquet, headed CSV, another job's output table, or the newest of a folder of saved models."""
     schema = TABLES.get(name)
-    if table := StoredTable.find(spark, path):
+    if table := find_output(spark, path):
         rows = table.read()
     elif snapshot := Snapshot.newest(spark, path, name):
         rows = snapshot.table(name)
-    elif schema:
-        rows = formats.reader(spark, file_format_at(spark, path), schema).load(path)
+    elif schema or name in FEATURE_TABLES:
+        rows = _read_files(spark, path, schema)
     else:
         raise FileNotFoundError(f"no job has written a {name} table to {path}")
     return rows.selectExpr(*map(quoted, schema.names)) if schema else rows

@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each consumes the files that have arrived, stops, and returns its table's state.
 
 Corrections come months late and none may be dropped, so no watermark could bound a state store. State that grows
-with the data is therefore kept in stored tables, where a batch rewrites only the partitions it changes. Each table
-records the last batch it took, so a batch that Spark repeats after a stop is not applied twice.
+with the data is therefore kept in stored tables, to which a batch appends only what it changes. Each table records
+the last batch it took, so a batch that Spark repeats after a stop is not applied twice.
 """

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.outcomes import points_as_weight
 from platewise.operators.counters import EPSILON, combine, counters_for, report_columns, tally
 from platewise.operators.features import SHORT_WINDOW
 from platewise.operators.head_to_head import PAIR, PAIR_STATS, qualifies
-from platewise.sources.merging import add_tallies, bucket_column, update_groups, with_bucket
 from platewise.streaming.arrivals import arrivals, catch_up
 from platewise.workspace import Source, Workspace
 
@@ -18,19 +19,20 @@ def _appearances(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def stream_daily_player_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep each batter's daily counters current. A batch rewrites only the years of its games.
+    """Keep each batter's daily counters current. A batch writes only the days of its games.
 
     Returns one row per batter and playing day. A row that arrives twice counts twice, as in the batch jobs.
     """
     workspace = Workspace(spark, source)
-    table = workspace.table("daily_batter_totals", partition_by=["year"])
-    key = ["year", "batter", "game_date"]
+    key = ["batter", "game_date"]
+    totals = workspace.journal("daily_batter_totals", "batter", partial(combine, keys=key))
     counters = ["pa", "n_1b", "n_2b", "n_3b", "n_hr", "n_so", "points", "ev_count", "ev_max"]
 
     def merge(batch: DataFrame, number: int) -> None:
-        add_tallies(table, tally(batch.selectExpr("*", "year(game_date) AS year"), key, counters), key, number)
+        totals.add(tally(batch, key, counters), number)
 
-    return catch_up(_appearances(workspace, "batter", "launch_speed"), merge, table).selectExpr(
+    catch_up(_appearances(workspace, "batter", "launch_speed"), merge, totals.table)
+    return totals.read().selectExpr(
         "batter",
         "game_date",
         "pa",
@@ -48,40 +50,37 @@ def stream_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     Returns one row per pair with its true statistics; ``is_fitted`` says whether the feature jobs would use them.
     """
     workspace = Workspace(spark, source)
-    buckets = workspace.config.state_buckets
-    table = workspace.table("head_to_head_totals", partition_by=[bucket_column(buckets)])
+    totals = workspace.journal("head_to_head_totals", "batter", partial(combine, keys=PAIR))
 
     def merge(batch: DataFrame, number: int) -> None:
-        pairs = tally(batch, PAIR, [*counters_for(PAIR_STATS), "last_date"])
-        add_tallies(table, with_bucket(pairs, PAIR, buckets), [*table.partition_by, *PAIR], number)
+        totals.add(tally(batch, PAIR, [*counters_for(PAIR_STATS), "last_date"]), number)
 
-    totals = catch_up(_appearances(workspace, *PAIR), merge, table)
-    return totals.selectExpr(*PAIR, *report_columns(PAIR_STATS), "last_date", f"{qualifies()} AS is_fitted")
+    catch_up(_appearances(workspace, *PAIR), merge, totals.table)
+    return totals.read().selectExpr(*PAIR, *report_columns(PAIR_STATS), "last_date", f"{qualifies()} AS is_fitted")
 
 
 def stream_rolling_form(spark: SparkSession, source: Source, days: int = SHORT_WINDOW) -> DataFrame:
     """Keep every pitcher's statistics as of the day after their latest game, and publish each batch's changes.
 
-    That day only moves forward, so the state is at most ``days`` rows of daily counters per pitcher.
+    That day only moves forward, so the state folds to at most ``days`` rows of daily counters per pitcher.
     """
     workspace = Workspace(spark, source)
-    buckets, stats = workspace.config.state_buckets, ["pa", "hr", "bb", "so", "woba", "mev"]
-    recent = workspace.table(f"pitcher_form/last-{days}-days", partition_by=[bucket_column(buckets)])
-    published = workspace.table(f"pitcher_form/changes-{days}")
+    day, stats = ["pitcher", "game_date"], ["pa", "hr", "bb", "so", "woba", "mev"]
 
-    def slide(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        daily = combine(stored.drop("as_of").unionByName(arrived), [*recent.partition_by, "pitcher", "game_date"])
-        dated = daily.selectExpr("*", "max(game_date) OVER (PARTITION BY pitcher) + 1 AS as_of")
-        return dated.where(f"game_date >= as_of - {days}")
+    def slide(daily: DataFrame) -> DataFrame:
+        dated = combine(daily, day).selectExpr("*", "max(game_date) OVER (PARTITION BY pitcher) AS latest")
+        return dated.where(f"game_date > latest - {days}").drop("latest")
 
     def form(daily: DataFrame) -> DataFrame:
-        totals = combine(daily.drop("game_date", *recent.partition_by), ["pitcher", "as_of"])
-        return totals.selectExpr("pitcher", "as_of", *report_columns(stats, epsilon=EPSILON))
+        totals = combine(daily.withColumnRenamed("game_date", "last_date"), ["pitcher"])
+        return totals.selectExpr("pitcher", "last_date + 1 AS as_of", *report_columns(stats, epsilon=EPSILON))
+
+    recent = workspace.journal(f"pitcher_form/last-{days}-days", "pitcher", slide)
+    published = workspace.journal(f"pitcher_form/changes-{days}", "pitcher")
 
     def merge(batch: DataFrame, number: int) -> None:
-        arrived = with_bucket(tally(batch, ["pitcher", "game_date"], counters_for(stats)), ["pitcher"], buckets)
-        update_groups(recent, arrived, ["pitcher"], slide, number)
-        changed = recent.read().join(batch.select("pitcher").distinct(), "pitcher", "left_semi")
-        published.append(form(changed).selectExpr("*", f"{number}L AS batch"), number)
+        recent.add(tally(batch, day, counters_for(stats)), number)
+        published.add(form(recent.read_for(batch)).selectExpr("*", f"{number}L AS batch"), number)
 
-    return form(catch_up(_appearances(workspace, "pitcher", "launch_speed"), merge, recent))
+    catch_up(_appearances(workspace, "pitcher", "launch_speed"), merge, recent.table)
+    return form(recent.read())

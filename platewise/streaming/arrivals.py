@@ -10,46 +10,61 @@ from pyspark.sql import DataFrame
 
 from platewise.schemas import TABLES
 from platewise.sources import filesystem, formats
-from platewise.sources.stored_table import StoredTable, no_rows
-from platewise.sources.tables import file_format_at
+from platewise.sources.stored_table import StoredTable
+from platewise.sources.tables import file_format_at, find_output
 from platewise.workspace import Workspace
 
 
 def arrivals(workspace: Workspace, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """A stream over a table's configured inbox folder. A table without an inbox is replayed, as for a backfill.
+    """A stream over a table's configured inbox folder, or else over the table's own files, as for a backfill.
 
-    Columns are chosen here, since a batch's own plan can no longer prune the scan.
+    A single file and another job's output grow by being rewritten, which Spark would miss or take for all new rows.
+    Their new rows are therefore staged first. Columns are chosen here, since a batch's plan can no longer prune.
     """
     spark, config = workspace.spark, workspace.config
     if name in config.inboxes:
-        folder, files_per_batch = config.inboxes[name], config.files_per_batch
+        return _watch(workspace, name, config.inboxes[name], config.files_per_batch).selectExpr(*columns)
+
+    path = workspace.input_path(name)
+    staging = workspace.output_path(f"replay/{name}-{crc32(','.join(columns).encode()):08x}")
+    if filesystem.is_file(spark, path) or find_output(spark, path) or filesystem.exists(spark, staging):
+        newest = _stage_new_rows(workspace.read(name).selectExpr(*columns), path, staging, config.replay_batches)
+        path, files = f"{staging}/ready/*", filesystem.find(spark, newest, "*.parquet")
     else:
-        folder = _replay_folder(workspace, name, columns)
-        files_per_batch = max(round(len(filesystem.find(spark, folder, "*.parquet")) / config.replay_batches), 1)
-    file_format, schema = file_format_at(spark, folder), TABLES[name]
-    options = {**formats.read_options(file_format, schema), "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.load(folder, file_format, schema, **options).selectExpr(*columns)
+        files = workspace.read(name).inputFiles()
+    files_per_batch = min(max(round(len(files) / config.replay_batches), 1), config.files_per_batch)
+    return _watch(workspace, name, path, files_per_batch).selectExpr(*columns)
+
+
+def _watch(workspace: Workspace, name: str, path: str, files_per_batch: int) -> DataFrame:
+    stream, schema = workspace.spark.readStream.option("maxFilesPerTrigger", files_per_batch), TABLES[name]
+    if file_format_at(workspace.spark, path) != "csv":
+        return stream.load(path, "parquet", schema)
+    text = stream.load(path, "csv", formats.as_text(schema.names), **formats.CSV_READ)
+    return text.selectExpr(*formats.parsed_or_refused(schema))
 
 
-def _replay_folder(workspace: Workspace, name: str, columns: Sequence[str]) -> str:
-    """The table's own folder if it has enough files to make batches of; otherwise a copy of the columns, made once."""
-    spark, batches = workspace.spark, workspace.config.replay_batches
-    root = workspace.output_path(f"replay/{name}-{crc32(','.join(columns).encode()):08x}")
-    pointer = f"{root}/finished_copy.json"
-    # A stream that began with a copy must stay with it. It would take the table's own files for new rows.
-    if not filesystem.exists(spark, pointer):
-        if len(filesystem.find(spark, workspace.input_path(name), "*.parquet")) >= batches:
-            return workspace.input_path(name)
-        rows, copy = workspace.read(name).selectExpr(*columns), filesystem.run_name()
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(f"{root}/{copy}")
-        filesystem.write_json(spark, pointer, copy)
-    return f"{root}/{filesystem.read_json(spark, pointer)}"
+def _stage_new_rows(rows: DataFrame, path: str, staging: str, files: int) -> str:
+    """If the table under ``path`` has changed, copy the rows that are not staged yet. Returns the newest copy."""
+    spark = rows.sparkSession
+    copies, signature = filesystem.find(spark, staging, "ready/*"), filesystem.signature(spark, path)
+    if copies and copies[-1].endswith(f"-{signature}"):
+        return f"{staging}/{copies[-1]}"
+    if copies:
+        staged = spark.read.schema(rows.schema).parquet(*(f"{staging}/{copy}" for copy in copies))
+        if not staged.exceptAll(rows).isEmpty():
+            raise ValueError(f"{path} has lost rows that a stream has counted; start again with a new output folder")
+        rows = rows.exceptAll(staged)
+    draft, copy = f"{staging}/drafts/{filesystem.run_name()}", f"{staging}/ready/{len(copies):08d}-{signature}"
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / files)).parquet(draft)
+    filesystem.move(spark, draft, copy)
+    return copy
 
 
 def catch_up(
     stream: DataFrame, merge: Callable[[DataFrame, int], object], result: StoredTable, output_mode: str = "append"
-) -> DataFrame:
-    """Pass every waiting batch to ``merge``, then read ``result``, whose folder keeps the stream's progress."""
+) -> None:
+    """Pass every waiting batch to ``merge``, which writes ``result``. Its folder keeps the stream's progress."""
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{result.path}/_stream")
@@ -62,5 +77,4 @@ def catch_up(
     finally:
         query.stop()
     if not result.exists:
-        merge(no_rows(stream.sparkSession, stream.schema), -1)
-    return result.read()
+        merge(formats.no_rows(stream.sparkSession, stream.schema), -1)

@@ -16,7 +16,8 @@ def stream_score_matchups(spark: SparkSession, source: Source) -> DataFrame:
     The statistics are fitted once, before the stream starts. Rows that cannot be scored are quarantined.
     """
     workspace = Workspace(spark, source)
-    table, quarantine = workspace.table("matchup_predictions"), workspace.quarantine("matchup_predictions")
+    scored = workspace.journal("matchup_predictions", "matchup_id")
+    rejected = workspace.journal("quarantine/matchup_predictions", "matchup_id")
     forecaster, stream = run_together(
         spark, lambda: Forecaster(workspace), lambda: arrivals(workspace, "planned_matchups")
     )
@@ -24,7 +25,8 @@ def stream_score_matchups(spark: SparkSession, source: Source) -> DataFrame:
     def merge(batch: DataFrame, number: int) -> None:
         predictions, unscored = forecaster.predict(batch)
         run_together(
-            batch.sparkSession, lambda: table.append(predictions, number), lambda: quarantine.append(unscored, number)
+            batch.sparkSession, lambda: scored.add(predictions, number), lambda: rejected.add(unscored, number)
         )
 
-    return catch_up(stream, merge, table)
+    catch_up(stream, merge, scored.table)
+    return scored.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.cluster import cached, run_together
@@ -10,8 +12,10 @@ from platewise.operators import downloads
 from platewise.operators.cleaning import RAW_COLUMNS, clean_pitches, undated_appearances
 from platewise.operators.counters import combine
 from platewise.operators.grouping import aggregate
+from platewise.operators.revisions import newest_versions
 from platewise.schemas import PITCH_FILE_KEY, PITCH_KEY
 from platewise.sources.merging import stored_for, track_revisions
+from platewise.sources.stored_table import StoredTable
 from platewise.streaming.arrivals import arrivals, catch_up
 from platewise.workspace import Source, Workspace
 
@@ -19,31 +23,37 @@ from platewise.workspace import Source, Workspace
 def stream_land_downloads(spark: SparkSession, source: Source) -> DataFrame:
     """Land each request's lowest usable attempt exactly once, and summarise the records by season and team.
 
-    A lower attempt that arrives after a higher one takes its place.
+    A lower attempt that arrives after a higher one takes its place, among the malformed records too.
     """
     workspace = Workspace(spark, source)
-    landed, ledger = workspace.table("landed_pitches", partition_by=PITCH_FILE_KEY), workspace.table("landed_attempts")
-    unusable, malformed = workspace.quarantine("unusable_bodies"), workspace.quarantine("landed_pitches")
+    landed = workspace.table("landed_pitches", PITCH_FILE_KEY)
+    malformed = workspace.table("quarantine/landed_pitches", PITCH_FILE_KEY)
+    ledger = workspace.journal("landed_attempts", "request_id")
+    unusable = workspace.journal("quarantine/unusable_bodies", "request_id")
 
     def merge(batch: DataFrame, number: int) -> None:
-        earlier = stored_for(ledger, batch.select(*downloads.ORIGIN), "request_id")
+        earlier = ledger.read_for(batch.select(*downloads.ORIGIN))
         attempts = downloads.improving_attempts(downloads.first_usable_attempts(batch), earlier)
         with cached(downloads.split_records(attempts)) as records:
             accepted = records.select(*downloads.ORIGIN).distinct()
-            rewritten = landed.partitions_in(earlier.join(accepted, "request_id", "left_semi"))
-            pitches = downloads.typed_pitches(records)
-            others = landed.read(rewritten, pitches.schema).join(accepted, "request_id", "left_anti")
+
+            def land(table: StoredTable, rows: DataFrame) -> None:
+                rewritten = table.partitions_in(earlier.join(accepted, "request_id", "left_semi"))
+                others = table.read(rewritten, rows.schema).join(accepted, "request_id", "left_anti")
+                table.write(table.clustered(rows.unionByName(others)), rewritten, number)
+
             run_together(
                 batch.sparkSession,
-                lambda: landed.write(landed.clustered(pitches.unionByName(others)), rewritten, number),
-                lambda: unusable.append(downloads.unusable_attempts(batch), number),
-                lambda: malformed.append(downloads.malformed_records(records), number),
+                partial(land, landed, downloads.typed_pitches(records)),
+                partial(land, malformed, downloads.malformed_records(records)),
+                partial(unusable.add, downloads.unusable_attempts(batch), number),
             )
             # The ledger goes last, so that a repeated batch accepts the same attempts.
-            ledger.append(accepted, number)
+            ledger.add(accepted, number)
 
+    catch_up(arrivals(workspace, "pitch_downloads"), merge, landed)
     return aggregate(
-        catch_up(arrivals(workspace, "pitch_downloads"), merge, landed),
+        landed.read(),
         PITCH_FILE_KEY,
         request_count="count(DISTINCT request_id)",
         record_count="count(*)",
@@ -59,19 +69,20 @@ def stream_prepare_appearances(spark: SparkSession, source: Source) -> DataFrame
     A copy is recognised however long after the original it arrives. Rows with an unreadable date are quarantined.
     """
     workspace = Workspace(spark, source)
-    table, undated = workspace.table("appearance_versions"), workspace.quarantine("appearance_versions")
+    versions, undated = workspace.journal("appearance_versions"), workspace.journal("quarantine/appearance_versions")
     version = [*PITCH_KEY, "fetched_at"]
 
     def merge(batch: DataFrame, number: int) -> None:
         cleaned = clean_pitches(batch, "fetched_at").distinct()
-        seen = stored_for(table, batch.select(*version))
+        seen = stored_for(versions.table, batch.select(*version))
         run_together(
             batch.sparkSession,
-            lambda: table.append(cleaned.join(seen, version, "left_anti").select(*cleaned.columns), number),
-            lambda: undated.append(undated_appearances(batch), number),
+            lambda: versions.add(cleaned.join(seen, version, "left_anti").select(*cleaned.columns), number),
+            lambda: undated.add(undated_appearances(batch), number),
         )
 
-    return catch_up(arrivals(workspace, "pitches", RAW_COLUMNS), merge, table)
+    catch_up(arrivals(workspace, "pitches", RAW_COLUMNS), merge, versions.table)
+    return versions.read()
 
 
 def stream_outcome_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,18 +91,17 @@ def stream_outcome_counts(spark: SparkSession, source: Source) -> DataFrame:
     Each pitch counts once, in its newest version, in whatever order the versions arrive.
     """
     workspace = Workspace(spark, source)
-    counts, versions_seen = workspace.table("outcome_counts"), workspace.table("outcome_versions")
+    counts, seen = workspace.table("outcome_counts"), workspace.journal("outcome_versions", fold=newest_versions)
     key = [*PITCH_FILE_KEY, "events"]
 
     def merge(batch: DataFrame, number: int) -> None:
-        def recount(signed: DataFrame) -> None:
-            changes = signed.where("events IS NOT NULL").selectExpr(*key, "bigint(sign) AS pitch_count")
-            totals = combine(counts.read(schema=changes.schema).unionByName(changes), key)
-            counts.replace(totals.where("pitch_count > 0"), number)
-
-        track_revisions(versions_seen, batch, number, recount)
+        signed = track_revisions(seen, batch, number)
+        changes = signed.where("events IS NOT NULL").selectExpr(*key, "sign AS pitch_count")
+        totals = combine(counts.read(schema=changes.schema).unionByName(changes), key)
+        counts.replace(totals.where("pitch_count > 0"), number)
 
-    return catch_up(arrivals(workspace, "pitches", [*PITCH_KEY, *key, "fetched_at"]), merge, counts)
+    catch_up(arrivals(workspace, "pitches", [*PITCH_KEY, *key, "fetched_at"]), merge, counts)
+    return counts.read()
 
 
 def stream_arrival_lag(spark: SparkSession, source: Source, days_allowed: int = 1) -> DataFrame:
@@ -118,4 +128,5 @@ def stream_arrival_lag(spark: SparkSession, source: Source, days_allowed: int =
     def publish(totals: DataFrame, number: int) -> None:
         table.replace(totals.hint("rebalance"), number)
 
-    return catch_up(months, publish, table, output_mode="complete")
+    catch_up(months, publish, table, output_mode="complete")
+    return table.read()

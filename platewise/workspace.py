@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from os import PathLike, fspath
 from typing import Any
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platewise.cluster import shared_folder
+from platewise.cluster import cut_lineage, shared_folder
 from platewise.config import JobConfig
 from platewise.sources import filesystem, park_json
+from platewise.sources.exports import Export
+from platewise.sources.merging import Journal
 from platewise.sources.pitch_files import holds_pitch_files, read_pitch_files, requested_files
 from platewise.sources.stored_table import StoredTable
-from platewise.sources.tables import read_table
+from platewise.sources.tables import file_format_at, read_table
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +47,20 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.input_path(name))
 
+    def read_for_many_passes(self, name: str) -> DataFrame:
+        """CSV is parsed once, into the shared folder. Parquet is left where it is, for each pass to prune."""
+        rows = self.read(name)
+        return cut_lineage(rows) if file_format_at(self.spark, self.input_path(name)) == "csv" else rows
+
     @cached_property
     def appearances(self) -> DataFrame:
-        return self.read("plate_appearances")
+        return self.read_for_many_passes("plate_appearances")
 
-    def pitches(self) -> DataFrame:
+    def pitches(self, any_header: bool = False) -> DataFrame:
         """The raw pitches of the configured seasons and teams, from CSV pitch files or from one table."""
         path, seasons, teams = self.input_path("pitches"), self.config.seasons, self.config.teams
         if holds_pitch_files(self.spark, path):
-            return read_pitch_files(self.spark, path, seasons, teams)
+            return read_pitch_files(self.spark, path, seasons, teams, any_header)
         pitches = self.read("pitches")
         for column, wanted in (("season", seasons), ("team", teams)):
             if wanted is not None:
@@ -75,23 +82,35 @@ class Workspace:
         return (self.config.output_dir or f"{shared_folder(self.spark)}/platewise/{self._run}").rstrip("/")
 
     def output_path(self, name: str) -> str:
-        return f"{self.output_dir}/{name}"
+        return self.config.outputs[name].rstrip("/") if name in self.config.outputs else f"{self.output_dir}/{name}"
+
+    def export(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Export:
+        """A table of plain files that each run replaces."""
+        return Export(self.spark, self.output_path(name), file_format, partition_by)
+
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        """A table that batches are merged into."""
+        return StoredTable(self.spark, self.output_path(name), partition_by)
 
-    def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.output_path(name), file_format, partition_by)
+    def journal(
+        self, name: str, id_column: str = "game_pk", fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Journal:
+        """A table that batches append their changes to."""
+        return Journal(self.table(name), id_column, fold, self.config.writes_per_compaction)
 
-    def quarantine(self, name: str) -> StoredTable:
+    def quarantine(self, name: str) -> Export:
         """Where a job keeps the rows that it rejects."""
-        return self.table(f"quarantine/{name}")
+        return self.export(f"quarantine/{name}")
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Publish findings for a person to read, as a CSV table."""
-        table = self.table(f"reports/{name}", "csv").replace(findings.hint("rebalance"))
-        log.info("report %s is in %s", name, ", ".join(table.folders()))
+        table = self.export(f"reports/{name}", "csv").replace(findings.hint("rebalance"))
+        log.info("report %s is in %s", name, table.path)
 
     def note(self, name: str, **figures: Any) -> None:
         """Log a few figures about this run, and keep them beside the reports."""
-        filesystem.write_json(self.spark, self.output_path(f"reports/{name}/{filesystem.run_name()}.json"), figures)
+        folder = self.output_path(f"reports/{name}")
+        filesystem.write_json(self.spark, f"{folder}/{filesystem.run_name()}.json", figures)
         log.info("%s: %s", name, figures)
 
     def summary(self, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:

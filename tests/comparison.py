@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from platewise.config import JobConfig
-from platewise.sources.stored_table import StoredTable
+from platewise.sources.tables import find_output
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
@@ -29,7 +29,7 @@ def input_rows(folder: str | Path, name: str) -> list[dict]:
 
 
 def output_table(spark: SparkSession, config: JobConfig, name: str) -> DataFrame:
-    return StoredTable.find(spark, f"{config.output_dir}/{name}").read()
+    return find_output(spark, f"{config.output_dir}/{name}").read()
 
 
 def output_rows(spark: SparkSession, config: JobConfig, name: str) -> list[Row]:

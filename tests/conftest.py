@@ -72,9 +72,16 @@ def stop_before(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def tables_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_dir) -> str:
     """Sixteen seasons of games, large enough for the models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(tables_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,6 @@ import pytest
 
 from platewise.plans.ingest import KNOWN_TYPES, audit_downloads, infer_pitch_column_types, land_pitch_downloads
 from platewise.schemas import MEASUREMENT_GROUPS, PITCH_FILE, PITCH_FILE_HEADER
-from platewise.sources.stored_table import StoredTable
 from platewise.streaming.pitches import stream_land_downloads
 from tests import made_up
 from tests.comparison import assert_same_rows, input_rows, output_rows
@@ -128,11 +127,12 @@ def test_malformed_records_and_failed_requests_are_kept(spark, config):
 
 def test_files_are_headed_and_newest_first(spark, config):
     land_pitch_downloads(spark, config)
-    for folder in StoredTable.find(spark, f"{config.output_dir}/pitch_files").folders():
-        for path in Path(folder).glob("*.csv"):
-            records, bad = parse(path.read_bytes())
-            order = [(r["game_date"] or "", r["game_pk"] or -1, r["at_bat_number"] or -1) for r in map(typed, records)]
-            assert not bad and order == sorted(order, reverse=True)
+    files = list(Path(config.output_dir, "pitch_files").glob("season=*/team=*/*.csv"))
+    assert files
+    for path in files:
+        records, bad = parse(path.read_bytes())
+        order = [(r["game_date"] or "", r["game_pk"] or -1, r["at_bat_number"] or -1) for r in map(typed, records)]
+        assert not bad and order == sorted(order, reverse=True)
 
 
 def test_a_rerun_replaces_only_the_files_it_has_records_for(spark, config, tmp_path):

@@ -172,7 +172,21 @@ def test_fitted_statistics_and_packed_series_are_named_by_role_and_window(spark,
     assert list(Path(config.output_dir).glob("statistics/20*/batter-30/*.parquet"))
 
     packed = rolling.pack_rolling_series(spark, config)
-    files = Path(config.output_dir).glob("series/pitcher-365/write=*/*.json")
+    files = Path(config.output_dir).glob("series/pitcher-365/*.json")
     written = [json.loads(line) for path in files for line in path.read_text().splitlines()]
     assert {len(row["woba"]) for row in written} == {47}
     assert_same_rows(packed, written)
+
+
+def test_any_statistic_can_be_packed_and_agrees_with_its_block(spark, config):
+    config = replace(config, training_range=DateRange(date(2021, 5, 1), date(2022, 7, 1)))
+    stats, first_day = ["hr", "mev", "aev", "ppa"], config.training_range.after_warm_up(30)
+    packed = rolling.pack_rolling_series(spark, config, "batter", 30, stats)
+    assert packed.columns == ["batter", *stats, "rppa"]
+    series = {row.batter: row for row in packed.collect()}
+    block = rolling.rolling_block(spark, config, "batter", 30, stats)
+    rows = block.where(f"game_date BETWEEN '{first_day}' AND '2022-07-01'").collect()
+    assert any(row.rate_hr and row.aev for row in rows)
+    for row in rows:
+        on_the_day = [values[(row.game_date - first_day).days] for values in series[row.batter][1:4]]
+        assert on_the_day == pytest.approx([row.rate_hr, row.mev, row.aev])

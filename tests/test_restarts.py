@@ -25,6 +25,7 @@ STOPS = [
     (incremental.upsert_pitch_revisions, incremental_sql.CURRENT_PITCHES, "current_pitches"),
     (incremental.merge_new_appearances, incremental_sql.MERGED_ARCHIVE, "archive"),
     (incremental.refresh_rolling_stats, incremental_sql.PITCHER_FORM_BY_DAY, "refresh/pitcher-30"),
+    (incremental.refresh_feature_table, incremental_sql.FEATURES_OF_MERGED_ARCHIVE, "current_features/rows"),
     (pitches.stream_outcome_counts, pitches_sql.CURRENT_EVENT_COUNTS, "outcome_versions"),
     (pitches.stream_prepare_appearances, pitches_sql.APPEARANCE_VERSIONS, "quarantine/appearance_versions"),
     (pitches.stream_arrival_lag, pitches_sql.MONTHLY_ARRIVAL_LAG, "arrival_lag"),
@@ -78,14 +79,93 @@ def test_a_stream_takes_up_files_that_arrive_between_runs(spark, config, league,
     assert_same_rows(totals, run_sql(config.data_dir, appearances_sql.DAILY_BATTER_TOTALS))
 
 
-def test_a_replay_is_not_repeated_once_the_table_has_more_files(spark, config, league, tmp_path):
-    folder = tmp_path / "plate_appearances.parquet"
-    made_up.write_table(folder, "plate_appearances", league["plate_appearances"], "all.parquet")
-    config = replace(config, data_dir=str(tmp_path), replay_batches=2)
-    appearances.stream_head_to_head(spark, config)
-    made_up.write_table(folder, "plate_appearances", [], "none.parquet")
-    expected = run_sql(tmp_path, appearances_sql.RECORDS_OF_ALL_PAIRS)
-    assert_same_rows(appearances.stream_head_to_head(spark, config), expected)
+@pytest.mark.parametrize("files", [["a"], ["a", "b", "c", "d"], ["lot=1/a", "lot=2/a"]], ids=["one", "many", "folders"])
+def test_a_stream_without_an_inbox_takes_up_files_that_are_added_to_its_table(spark, config, league, tmp_path, files):
+    def add(name: str, rows: list[dict]) -> None:
+        path = tmp_path / "plate_appearances.parquet" / f"{name}.parquet"
+        made_up.write_table(path.parent, "plate_appearances", rows, path.name)
+
+    rows, growing = league["plate_appearances"], replace(config, data_dir=str(tmp_path))
+    for number, name in enumerate(files):
+        add(name, rows[number : 700 : len(files)])
+    appearances.stream_head_to_head(spark, growing)
+    add(files[0].replace("1", "3") + "2", rows[700:])
+    expected = run_sql(config.data_dir, appearances_sql.RECORDS_OF_ALL_PAIRS)
+    assert_same_rows(appearances.stream_head_to_head(spark, growing), expected)
+
+
+def test_a_stream_follows_a_single_file_that_grows_and_refuses_one_that_shrinks(spark, config, league, tmp_path):
+    def run_on(rows: list[dict]):
+        made_up.write_table(tmp_path, "plate_appearances", rows)
+        return appearances.stream_head_to_head(spark, replace(config, data_dir=str(tmp_path)))
+
+    run_on(league["plate_appearances"][:700])
+    for _ in range(2):
+        assert_same_rows(run_on(league["plate_appearances"]), run_sql(tmp_path, appearances_sql.RECORDS_OF_ALL_PAIRS))
+    with pytest.raises(ValueError, match="has lost rows"):
+        run_on(league["plate_appearances"][1:])
+
+
+MERGES = [stop[:2] for stop in STOPS[:4]]
+
+
+@pytest.mark.parametrize(("job", "statement"), MERGES, ids=[job.__name__ for job, _ in MERGES])
+def test_late_files_are_merged_whatever_times_their_rows_carry(spark, config, league, tmp_path, job, statement):
+    newest_first = sorted(league["pitches"], key=lambda row: row["fetched_at"], reverse=True)
+    ruled = {**newest_first[0], "game_pk": 41, "game_date": "2022-06-01", "game_year": 2022, "home_team": "KLN"}
+    withdrawn, equal_stamp = {**ruled, "events": None}, {**ruled, "game_pk": 42, "events": "single"}
+    before_the_withdrawal = {**ruled, "events": "double", "fetched_at": datetime(2022, 6, 2)}
+    deliveries = [*newest_first[:400], withdrawn], [*newest_first[400:], equal_stamp, before_the_withdrawal]
+
+    for name in ("plate_appearances", "season_openers", "park_factor_files"):
+        made_up.write_table(tmp_path, name, league[name])
+    config = replace(config, data_dir=str(tmp_path), replay_batches=2, writes_per_compaction=2)
+    for number, rows in enumerate(deliveries):
+        made_up.write_table(tmp_path / "pitches.parquet", "pitches", rows, f"{number}.parquet")
+        assert_same_rows(job(spark, config), run_sql(tmp_path, statement))
+
+    written = set(Path(config.output_dir).rglob("*"))
+    job(spark, config)
+    assert set(Path(config.output_dir).rglob("*")) == written
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "table"),
+    [
+        (appearances.stream_head_to_head, "plate_appearances", "head_to_head_totals"),
+        (appearances.stream_rolling_form, "plate_appearances", "pitcher_form/last-30-days"),
+        (incremental.refresh_rolling_stats, "pitches", "refresh/pitcher-30"),
+    ],
+    ids=["pairs", "form", "windows"],
+)
+def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, config, league, tmp_path, job, name, table):
+    config, folder = replace(config, data_dir=str(tmp_path), replay_batches=1), tmp_path / f"{name}.parquet"
+    made_up.write_table(folder, name, league[name], "all.parquet")
+    job(spark, config)
+    before = set(Path(config.output_dir, table).rglob("*.parquet"))
+    late = {"events": "single", "game_date": "2022-06-09", "pitcher": 23} if name == "pitches" else {}
+    made_up.write_table(folder, name, [{**league[name][0], "game_pk": 42, **late}], "one.parquet")
+    job(spark, config)
+    written = set(Path(config.output_dir, table).rglob("*.parquet")) - before
+    assert 1 <= spark.read.parquet(*map(str, written)).count() <= 2
+
+
+@pytest.mark.parametrize(("job", "statement", "table"), STOPS[4:], ids=[job.__name__ for job, *_ in STOPS[4:]])
+def test_compaction_changes_no_result(spark, config, job, statement, table):
+    result = job(spark, replace(config, replay_batches=4, writes_per_compaction=2))
+    assert_same_rows(result, run_sql(config.data_dir, statement))
+    assert len(Workspace(spark, config).table(table).folders()) <= 2
+
+
+def test_malformed_records_go_with_the_attempt_that_a_lower_one_replaces(spark, config, tmp_path):
+    config = replace(config, inboxes={"pitch_downloads": str(tmp_path / "inbox")})
+    # The cut-off record is made up for the test.
+    for attempt, records, malformed in [(2, "cut,off", 1), (1, made_up.csv_lines([{"game_pk": 1}]), 0)]:
+        row = {"download_id": attempt, "request_id": 1, "attempt": attempt, "season": 2020, "team": "KLN"}
+        row["body"] = f"{made_up.HEADER}\n{records}".encode()
+        made_up.write_table(tmp_path / "inbox", "pitch_downloads", [row], f"{attempt}.parquet")
+        pitches.stream_land_downloads(spark, config)
+        assert output_table(spark, config, "quarantine/landed_pitches").count() == malformed
 
 
 def test_older_rulings_that_arrive_later_change_no_count(spark, config, league, tmp_path):
@@ -131,14 +211,14 @@ def test_saved_statistics_serve_without_appearances_and_an_unfinished_snapshot_i
         features.features_from_saved_stats(spark, replace(config, training_range=other_range))
 
 
-def test_the_whole_run_resumes_after_a_stop_and_redoes_what_a_changed_setting_affects(
+def test_the_whole_run_resumes_after_a_stop_and_redoes_what_a_change_affects(
     spark, config, league, stop_before, tmp_path
 ):
     def writes(table: str) -> int:
-        return len(list(Path(config.output_dir, table, "_commits").glob("*.json")))
+        return 1 + len(list(Path(config.output_dir).glob(f"_{table}.superseded/*")))
 
     config = replace(config, training=TrainingSettings(epochs=2, hidden_layers=(8,)))
-    with stop_before("/split/_commits/"):
+    with stop_before("/_split.drafts/"):
         run_all_stages(spark, config)
     predictions = run_all_stages(spark, config).toPandas()
     assert [writes(table) for table in ("plate_appearances", "features", "split", "predictions")] == [1, 1, 1, 1]
@@ -156,3 +236,10 @@ def test_the_whole_run_resumes_after_a_stop_and_redoes_what_a_changed_setting_af
 
     run_all_stages(spark, replace(config, seed=7))
     assert [writes(table) for table in ("plate_appearances", "features", "split", "predictions")] == [1, 1, 2, 2]
+
+    inputs = {"pitches": str(tmp_path / "growing")}
+    for number, rows in enumerate((league["pitches"][:400], league["pitches"][400:])):
+        made_up.write_table(tmp_path / "growing", "pitches", rows, f"{number}.parquet")
+        run_all_stages(spark, replace(config, inputs=inputs))
+    assert run_all_stages(spark, replace(config, inputs=inputs)).count() == len(predictions)
+    assert [writes(table) for table in ("plate_appearances", "features", "split", "predictions")] == [3, 3, 4, 4]

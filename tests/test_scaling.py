@@ -16,7 +16,7 @@ from platewise.models.network import Network
 from platewise.operators import ratings
 from platewise.operators.cleaning import clean_pitches
 from platewise.operators.grouping import aggregate
-from platewise.operators.joins import broadcast_if_small, look_up
+from platewise.operators.joins import broadcast_if_small, having_ids_of, look_up
 from platewise.plans import exploration, form, rolling
 from platewise.plans.training_rows import TrainingRows
 from platewise.workspace import Workspace
@@ -84,6 +84,14 @@ def test_a_table_is_only_broadcast_up_to_the_limit(spark, as_if_large, rows, is_
     assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, rows)
 
 
+def test_a_lookup_of_many_ids_still_lets_the_scan_skip_the_others(spark, as_if_large, tmp_path):
+    spark.range(-5000, 100_000).write.parquet(str(tmp_path / "log"))
+    wanted = spark.range(-3000, -2990).union(spark.range(99_000, 99_900, 3))
+    found = having_ids_of(spark.read.parquet(str(tmp_path / "log")), wanted, "id", max_listed=5)
+    assert "And(GreaterThanOrEqual(id,-3000),LessThanOrEqual(id,-2991))" in plan_of(found)
+    assert_same_rows(found, wanted)
+
+
 def test_ratings_are_the_same_when_players_are_too_many_to_broadcast(spark, as_if_large, monkeypatch):
     outcome = "if(pmod(hash(id), 3) = 0, 's', 'so') AS events"
     rows = spark.range(500).selectExpr("2020 AS game_year", "id % 7 AS batter", "id % 2 AS pitcher", outcome)

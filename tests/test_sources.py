@@ -4,14 +4,17 @@ import csv
 from dataclasses import replace
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from platewise.plans import features, features_sql, ingest, ingest_sql, quality
 from platewise.schemas import APPEARANCES, PITCH_FILE, PITCH_FILE_HEADER, PITCH_KEY
 from platewise.sources import filesystem
+from platewise.sources.exports import Export
 from platewise.sources.formats import read_csv_inferred
 from platewise.sources.pitch_files import read_pitch_files
 from platewise.sources.stored_table import StoredTable
+from platewise.workspace import Workspace
 from tests import made_up
 from tests.comparison import assert_same_rows, output_rows, output_table, run_sql
 
@@ -23,10 +26,9 @@ def write_pitch_file(path: Path, rows: list[dict], step: int = 1, encoding: str
         csv.writer(file, lineterminator="\n").writerows(line[::step] for line in lines)
 
 
-def csv_files(spark, config, name: str) -> list[list[dict]]:
+def csv_files(config, name: str) -> list[list[dict]]:
     """The records of each file of an output table, in name order."""
-    (folder,) = StoredTable.find(spark, f"{config.output_dir}/{name}").folders()
-    texts = (path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("*.csv")))
+    texts = (path.read_text(encoding="utf-8") for path in sorted(Path(config.output_dir, name).glob("*.csv")))
     return [list(csv.DictReader(text.splitlines(keepends=True))) for text in texts]
 
 
@@ -93,7 +95,7 @@ def test_an_export_in_many_files_is_one_sequence(spark, config, set_conf):
     set_conf({"spark.sql.files.minPartitionNum": "3"})
     assert_same_rows(numbered, run_sql(config.data_dir, ingest_sql.APPEARANCES_NEWEST_FIRST))
 
-    files = csv_files(spark, config, "export")
+    files = csv_files(config, "export")
     order = [(row["game_date"], *(int(row[name]) for name in PITCH_KEY)) for rows in files for row in rows]
     assert len(files) > 20 and order == sorted(order, reverse=True)
     assert all(list(rows[0]) == APPEARANCES.names for rows in files)
@@ -101,7 +103,7 @@ def test_an_export_in_many_files_is_one_sequence(spark, config, set_conf):
 
 def test_features_from_csv_appearances_and_a_json_document(spark, config, league, tmp_path):
     ingest.export_newest_first(spark, config)
-    (exported,) = StoredTable.find(spark, f"{config.output_dir}/export").folders()
+    exported = f"{config.output_dir}/export"
     document = tmp_path / "factors.json"
     document.write_text(max(league["park_factor_files"], key=lambda row: row["edition"])["doc"])
     config = replace(config, inputs={"plate_appearances": exported, "park_factor_files": str(document)})
@@ -109,7 +111,7 @@ def test_features_from_csv_appearances_and_a_json_document(spark, config, league
 
     expected = run_sql(config.data_dir, features_sql.FEATURE_COLUMNS).drop_columns("game_year")
     assert_same_rows(output_table(spark, config, "features"), expected)
-    assert list(csv_files(spark, config, "features")[0][0]) == [*PITCH_KEY, *features_sql.FEATURE_NAMES, "label"]
+    assert list(csv_files(config, "features")[0][0]) == [*PITCH_KEY, *features_sql.FEATURE_NAMES, "label"]
     rejected = output_rows(spark, config, "quarantine/features")
     after_warm_up = [row for row in league["plate_appearances"] if str(row["game_date"]) >= "2009-02-26"]
     assert len(rejected) + expected.num_rows == len(after_warm_up)
@@ -135,11 +137,117 @@ def test_types_are_inferred_unless_overridden(spark, tmp_path):
         read_csv_inferred(spark, str(path), {"batter": "bigint"})
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table")).replace(spark.range(3))
+@pytest.mark.parametrize("kind", [Export, StoredTable])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path / "table")).replace(spark.range(3))
     with pytest.raises(Exception, match="on purpose"):
         table.replace(spark.range(9, numPartitions=1).selectExpr("if(id = 8, raise_error('on purpose'), id) AS id"))
-    assert StoredTable.find(spark, table.path).read().count() == 3
+    assert kind.find(spark, table.path).read().count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (ingest.land_pitch_downloads, "pitch_files"),
+        (ingest.prepare_plate_appearances, "plate_appearances"),
+        (features.build_feature_matrix, "features"),
+    ],
+    ids=["pitch files", "appearances", "features"],
+)
+def test_an_ordinary_reader_sees_the_same_rows_at_the_configured_path_after_a_rerun(spark, config, tmp_path, job, name):
+    config, seen = replace(config, outputs={name: str(tmp_path / "elsewhere" / "table")}), []
+    for _ in range(2):
+        job(spark, config)
+        seen.append(spark.read.csv(config.outputs[name], header=True, multiLine=True, escape='"').toArrow())
+    assert seen[0].num_rows > 0 and not Path(config.output_dir, name).exists()
+    assert_same_rows(*seen)
+
+
+@pytest.mark.parametrize("keep_other_partitions", [False, True])
+def test_a_stop_at_any_step_of_a_swap_leaves_one_whole_version(spark, tmp_path, monkeypatch, keep_other_partitions):
+    def version(number: int):
+        return spark.range(2).selectExpr(f"{number} AS version", "id AS team")
+
+    def move_or_stop(*arguments):
+        if not next(allowed):
+            raise InterruptedError
+        move(*arguments)
+
+    table, move = Export(spark, str(tmp_path / "table"), "csv", ["team"]).replace(version(0)), filesystem.move
+    for moves in range(7 if keep_other_partitions else 3):
+        allowed = iter(range(moves, -1, -1))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(filesystem, "move", move_or_stop)
+            table.replace(version(moves or -1), keep_other_partitions)
+        assert_same_rows(Export.find(spark, table.path).read(), version(moves))
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        Export(spark, str(tmp_path)).replace(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_pitch_files_that_pandas_wrote_lose_no_value(spark, config, raw_files, tmp_path):
+    rows = [{**row, "batter": 2**62 + 1} for row in raw_files[1]]
+    made_up.write_table(tmp_path, "pitches", rows)
+    file = tmp_path / "by_pandas" / "2019" / "FJD.csv"
+    file.parent.mkdir(parents=True)
+    table = pd.DataFrame(rows)[PITCH_FILE.names].set_axis(PITCH_FILE_HEADER, axis=1)
+    assert table["inning"].dtype == float
+    config = replace(config, inputs={"pitches": str(tmp_path / "by_pandas")})
+    expected = run_sql(tmp_path, ingest_sql.CLEANED_APPEARANCES)
+
+    table.to_csv(file, index=False)
+    assert_same_rows(ingest.prepare_plate_appearances(spark, config), expected)
+    table.drop(columns="spin_axis").assign(bat_speed=71.5).to_csv(file)
+    assert_same_rows(ingest.prepare_plate_appearances(spark, config, any_header=True), expected)
+
+
+@pytest.mark.parametrize(("description", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
+def test_one_appearance_file_from_pandas_is_read_whole_and_in_splits_if_possible(
+    spark, config, league, tmp_path, set_conf, description, is_split
+):
+    plain = {"description": description, "launch_speed": 99.5}
+    rows = [row | plain for row in league["plate_appearances"] if "" not in row.values()]
+    pd.DataFrame(rows)[APPEARANCES.names].to_csv(tmp_path / "appearances.csv", index=False)
+    set_conf({"spark.sql.files.maxPartitionBytes": "20k"})
+    config = replace(config, inputs={"plate_appearances": str(tmp_path / "appearances.csv")})
+    read = Workspace(spark, config).appearances
+    assert (read.rdd.getNumPartitions() > 4) == is_split
+    assert_same_rows(read, rows)
+
+
+@pytest.mark.parametrize("misfit", [{"inning": "3.5"}, {"inning": "3rd"}, {"launch_speed": "fast"}, {"batter": 2**63}])
+def test_a_value_that_does_not_fit_its_type_is_refused_or_quarantined(spark, config, raw_files, tmp_path, misfit):
+    sound = {**raw_files[1][0], "events": "single"}
+    write_pitch_file(tmp_path / "odd" / "2019" / "KLN.csv", [sound, sound | misfit])
+    config = replace(config, inputs={"pitches": str(tmp_path / "odd")})
+    with pytest.raises(Exception, match=f"{[*misfit][0]} must be of type"):
+        ingest.prepare_plate_appearances(spark, config)
+    assert ingest.import_pitch_files(spark, config).count() == 1
+    (rejected,) = output_rows(spark, config, "quarantine/imported_pitches")
+    ((name, value),) = misfit.items()
+    assert (rejected.reason, rejected[name]) == (f"misfit in {name}", str(value))
+
+
+def test_an_import_reports_differing_headers_and_refuses_one_that_cleaning_cannot_use(spark, config, tmp_path):
+    needed = dict.fromkeys(APPEARANCES.names, "1.0")
+    for season, row in {2019: needed, 2020: {"feed": " b ", **needed, "pitcher.1": "7"}}.items():
+        (tmp_path / "mixed" / str(season)).mkdir(parents=True)
+        pd.DataFrame([row]).to_csv(tmp_path / "mixed" / str(season) / "A+ %.csv", index=False)
+    config = replace(config, inputs={"pitches": str(tmp_path / "mixed")})
+    imported = ingest.import_pitch_files(spark, config)
+    assert imported.columns == [*PITCH_FILE.names, "season", "team", "feed"]
+    shown = imported.select("season", "team", "inning", "events", "pitcher_1", "feed")
+    assert sorted(shown.collect()) == [(2019, "A+ %", 1, "1.0", None, None), (2020, "A+ %", 1, "1.0", 7, " b ")]
+    report = sorted(output_rows(spark, config, "reports/headers"))
+    assert [(row.further, len(row.missing.split())) for row in report] == [(None, 69), ("feed", 68)]
+
+    pd.DataFrame([needed]).drop(columns="stand").to_csv(tmp_path / "mixed" / "2020" / "KLN.csv", index=False)
+    with pytest.raises(ValueError, match="stand"):
+        ingest.import_pitch_files(spark, config)
 
 
 def test_partitions_are_replaced_one_by_one_and_a_batch_counts_once(spark, tmp_path):
@@ -153,8 +261,7 @@ def test_partitions_are_replaced_one_by_one_and_a_batch_counts_once(spark, tmp_p
         table.append(rows(3, None), batch=5)
     assert sorted(table.read().collect(), key=str) == [(1, "007"), (1, None), (2, "a/b%"), (3, None)]
     assert set(table.superseded_folders()) == first_folders - set(table.folders()) != set()
-    assert_same_rows(table.read(), table.compact().read())
-    assert len(table.folders()) == 3 and table.has_batch(5)
+    assert table.has_batch(5)
     with pytest.raises(ValueError, match="partitioned by"):
         StoredTable(spark, table.path)
 

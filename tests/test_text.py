@@ -9,7 +9,7 @@ import pytest
 
 from platewise.functions import csv_text, parsing
 from platewise.functions.literals import literal
-from platewise.sources.stored_table import StoredTable
+from platewise.sources.exports import Export
 
 
 def random_texts(alphabet: str, count: int, longest: int) -> list[str]:
@@ -37,7 +37,7 @@ def test_records_and_fields_are_cut_as_pythons_reader_cuts_them(spark):
 def test_any_text_survives_a_csv_table(spark, tmp_path):
     texts = random_texts("a ,\"\\\n\r\t#'\0é\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}\N{BASEBALL}", 20_000, 6)
     rows = sorted(zip(texts, reversed(texts), texts[1:] + [None]))
-    table = StoredTable(spark, str(tmp_path), "csv").replace(spark.createDataFrame(rows, ["first", "middle", "last"]))
+    table = Export(spark, f"{tmp_path}/text", "csv").replace(spark.createDataFrame(rows, ["first", "middle", "last"]))
     assert sorted(map(tuple, table.read().collect()), key=str) == sorted(rows, key=str)
 
 

@@ -7,19 +7,15 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 
-from platewise.config import TrainingSettings
+from platewise.config import JobConfig, TrainingSettings
 from platewise.models import blocks, linear
 from platewise.models.network import Network, log_softmax, scorecard
 from platewise.models.training import METRICS, Design, fit_models
 from platewise.operators.splitting import with_split
-from platewise.plans import experiments, training
+from platewise.plans import experiments, features, scoring, screening, training
 from platewise.plans.features_sql import FEATURE_COLUMNS, FEATURE_NAMES, POINT_IN_TIME_COLUMNS
-from platewise.plans.scoring import score_outcomes
 from platewise.schemas import PITCH_KEY
-from platewise.sources.stored_table import StoredTable
 from platewise.vocabulary import OUTCOMES
 from tests.comparison import assert_same_rows, noted, output_table, run_sql
 
@@ -59,7 +55,7 @@ def test_split_tables_hold_every_feature_row_once(spark, data_dir, config):
     rows = expected.num_rows
     assert abs(returned.where("split_name = 'validation'").count() - rows / 5) <= 2 * rows**0.5
 
-    folders = StoredTable.find(spark, f"{config.output_dir}/split").folders()
+    folders = sorted(Path(config.output_dir, "split").glob("*=*"))
     assert [Path(folder).name for folder in folders] == ["split_name=train", "split_name=validation"]
     headers = {path.read_text().partition("\n")[0] for folder in folders for path in Path(folder).glob("*.csv")}
     assert headers == {",".join([*PITCH_KEY, *FEATURE_NAMES, "label"])}
@@ -77,11 +73,19 @@ def test_split_depends_on_the_seed_and_not_on_the_layout(spark):
     assert first.where("key > 0").distinct().count() == 3000
 
 
-def test_a_few_small_crowds_stay_on_one_side_each(spark):
-    rows = spark.range(9000).selectExpr("if(id < 120, id DIV 6, id) AS key")
+def test_the_few_copies_of_a_row_stay_on_one_side(spark):
+    rows = spark.range(9000).selectExpr("if(id < 120, id DIV 4, id) AS key")
     assert with_split(rows, 0.5, 1, ["key"]).distinct().count() == rows.distinct().count()
 
 
+def test_unrelated_rows_never_move_a_rows_side(spark):
+    few, many = (
+        with_split(spark.range(count).selectExpr("if(id < 50, 0, id) AS key"), 0.2, 42, ["key"]).where("key < 200")
+        for count in (200, 40_000)
+    )
+    assert_same_rows(few, many)
+
+
 @pytest.mark.parametrize("sizes", [(3, 14), (3, 5, 14), (3, 6, 5, 14)])
 def test_gradient_matches_finite_differences(sizes):
     rng = np.random.default_rng(0)
@@ -99,7 +103,7 @@ def test_gradient_matches_finite_differences(sizes):
 
 
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    monkeypatch.setattr(blocks, "_MAX_SUMS_AT_ONCE", 3)
     rows = spark.range(30_000, numPartitions=11).where("id < 25000").selectExpr("id AS x", "1 AS y", "0 AS label")
     with blocks.packed(rows, ["x", "y"]) as matrices:
         sums = matrices.sum_over_blocks(lambda block: {"inputs": block.inputs.sum(axis=0)})
@@ -130,20 +134,80 @@ def test_a_network_learns_what_a_line_cannot_and_ignores_held_out_rows(spark):
     np.testing.assert_array_equal(mislabelled.network.parameters, network.network.parameters)
 
 
-def test_the_linear_fit_agrees_with_mllib(spark, monkeypatch):
-    for name, value in {"TOLERANCE": 1e-9, "COEFFICIENT_SPREAD": 0.3, "INTERCEPT_SPREAD": 100}.items():
-        monkeypatch.setattr(linear, name, value)
-    rng, features = np.random.default_rng(1), ["a", "b", "c"]
+def test_the_linear_fit_reaches_the_optimum_of_its_penalised_loss_or_raises(spark):
+    rng, names = np.random.default_rng(1), ["a", "b", "c"]
     inputs = rng.normal(size=(4000, 3)) @ [[1, 9, 0], [0, 4, 0], [0, 0, 0.01]] + [0, 100, 0]
-    logits = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0) @ rng.normal(0, 0.5, (3, 14))
-    table = pd.DataFrame(inputs, columns=features).assign(label=(logits + rng.gumbel(size=logits.shape)).argmax(axis=1))
-    rows = spark.createDataFrame(table.assign(**dict.fromkeys(PITCH_KEY, 0)))
+    standardised = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0)
+    logits = standardised @ rng.normal(0, 0.5, (3, 14)) - 99 * (np.arange(14) == 5)
+    table = pd.DataFrame(inputs, columns=names).assign(label=(logits + rng.gumbel(size=logits.shape)).argmax(axis=1))
+    rows = spark.createDataFrame(table.assign(**dict.fromkeys(PITCH_KEY, table.index)))
+
+    (model,) = fit_models(rows, "0", [Design(names)], TrainingSettings(), seed=0)
+    errors = np.exp(log_softmax(model.network.logits(inputs))) - np.eye(14)[table["label"]]
+    pull = model.network.layers[0][0] * inputs.std(axis=0)[:, None] / linear.COEFFICIENT_SPREAD**2
+    assert np.abs(pull).max() > 50 and 0 < errors[:, 5].mean() < 1e-3
+    np.testing.assert_allclose((standardised.T @ errors + pull) / len(table), 0, atol=1e-3)
+    np.testing.assert_allclose(errors.mean(axis=0), 0, atol=1e-3)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_models(rows, "0", [Design(names)], TrainingSettings(max_linear_passes=2), seed=0)
+
+
+def test_many_rounds_learn_as_well_and_every_row_is_scored_after_every_epoch(spark):
+    settings = TrainingSettings(epochs=3, batch_size=16, learning_rate=0.01, workers=4, steps_per_round=25)
+    rows = quadrants(spark, "int((x < 5500) = (y < 0.005))")
+    longer, shorter = (
+        fit_models(layout, "game_pk % 5 = 0", [Design(["x", "y"], (16, 8))], replace(settings, epochs=epochs), 1)[0]
+        for layout, epochs in [(rows, 3), (rows.repartition(5), 2)]
+    )
+    assert longer.val_acc > 0.93
+    assert longer.history["val_loss"][:2] == pytest.approx(shorter.history["val_loss"], rel=1e-9)
+
 
-    (ours,) = fit_models(rows, "0", [Design(features)], TrainingSettings(), seed=0)
-    regression = LogisticRegression(family="multinomial", regParam=1 / (0.3**2 * len(table)))
-    theirs = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows).coalesce(1))
-    expected = log_softmax(inputs @ theirs.coefficientMatrix.toArray().T + theirs.interceptVector.toArray())
-    np.testing.assert_allclose(np.exp(log_softmax(ours.network.logits(inputs))), np.exp(expected), atol=2e-3)
+def test_the_number_of_partitions_does_not_change_what_the_network_learns(spark, sample_dir, set_conf):
+    losses = []
+    for partitions in ("4", "64"):
+        set_conf({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        last = training.learning_curve(spark, sample_dir).where("epoch = 10").first()
+        losses.append(last.val_loss / last.label_entropy)
+    assert losses[0] == pytest.approx(losses[1], rel=1e-3) and max(losses) < 0.755
+
+
+def test_jobs_take_the_feature_table_from_a_plain_csv_file(spark, config, tmp_path):
+    features.build_feature_matrix(spark, config)
+    output_table(spark, config, "features").toPandas().to_csv(tmp_path / "features.csv", index=False)
+    inputs = {"features": str(tmp_path / "features.csv"), "season_openers": str(tmp_path / "not needed")}
+    for job in (scoring.score_outcomes, scoring.evaluate_predictions, screening.profile_feature_matrix):
+        assert_same_rows(job(spark, replace(config, inputs=inputs)), job(spark, config))
+    split = training.train_val_split(spark, replace(config, data_dir=None, inputs=inputs))
+    assert_same_rows(split.select(*IDENTITY), output_table(spark, config, "features").select(*IDENTITY))
+
+
+def test_training_from_any_feature_file_writes_each_output_to_its_own_path(spark, tmp_path):
+    rows = quadrants(spark, "int((x < 5500) = (y < 0.005))")
+    table = rows.selectExpr("x AS `x.1`", "label AS events", "y").toPandas()
+    table.loc[:9, "y"] = None
+    table.to_csv(tmp_path / "any.csv", index=False)
+    names = "train_rows", "validation_rows", "reports/history", "models/outcome_network"
+    config = JobConfig(
+        inputs={"features": str(tmp_path / "any.csv")},
+        outputs={name: str(tmp_path / name.upper()) for name in names},
+        training=TrainingSettings(epochs=4, hidden_layers=(16, 8), batch_size=16, learning_rate=0.01),
+    )
+    for _ in range(2):
+        result = training.train_from_features(spark, config).toPandas()
+    sides = [spark.read.csv(config.outputs[name], header=True).count() for name in names[:2]]
+    assert sides == result[["train_rows", "val_rows"]].sum().tolist() and sides[1] == pytest.approx(1198, abs=150)
+    assert result["skipped_rows"][:2].tolist() == np.bincount(table["events"][:10]).tolist()
+    assert result["row_count"].tolist() == np.bincount(table["events"][10:], minlength=14).tolist()
+    assert set(result["feature_count"]) == {2} and result["val_loss"][2:].isna().all()
+    history = json.loads(max(Path(config.outputs["reports/history"]).glob("2*.json")).read_text())
+    total_loss = (result["val_loss"] * result["val_rows"]).sum()
+    assert history["val_loss"][-1] == pytest.approx(total_loss / sides[1], rel=1e-3)
+    assert history["val_loss"][-1] < 0.3 and list(Path(config.outputs["models/outcome_network"]).iterdir())
+
+    table.astype(object).assign(y="high").to_csv(tmp_path / "any.csv", index=False)
+    with pytest.raises(Exception, match="y must be of type double"):
+        training.train_from_features(spark, config)
 
 
 def test_each_design_sees_only_its_own_folds(spark):
@@ -171,7 +235,8 @@ def test_outcome_network_beats_the_label_shares_and_is_saved(spark, sample_dir,
     assert noted(config, "null_features")["rows_left_out"] > 0
 
     saved = replace(config, inputs={"network_weights": f"{config.output_dir}/models/outcome_network"})
-    rescored = score_outcomes(spark, saved).selectExpr(*IDENTITY, *(f"exp(log{name}) AS {name}" for name in P_COLUMNS))
+    probabilities = (f"exp(log{name}) AS {name}" for name in P_COLUMNS)
+    rescored = scoring.score_outcomes(spark, saved).selectExpr(*IDENTITY, *probabilities)
     assert_same_rows(predictions.select(*IDENTITY, *P_COLUMNS), rescored)
 
 
