@@ -15,7 +15,7 @@ from platewise.operators.counters import tally
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import broadcast_if_small
 from platewise.schemas import PITCH_KEY
-from platewise.vocabulary import NEUTRAL_PARK_FACTOR, PARK_STATS, UNKNOWN_TEAM
+from platewise.vocabulary import NEUTRAL_PARK_FACTOR, OUTCOME_OF_STAT, PARK_STATS, UNKNOWN_TEAM
 
 FACTOR_KEY = ["team", "stat", "season"]
 PARK_FEATURES = tuple(f"park_{stat.lower()}" for stat in PARK_STATS)
@@ -130,3 +130,22 @@ def park_lookup(factors: DataFrame) -> DataFrame:
 def with_park_factors(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the home ballpark's features from a ``park_lookup``; null where it has no row."""
     return rows.join(lookup, ["home_team", "game_year"], "left")
+
+
+def daily_neutral_hits(appearances: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per batter and day, the appearances in parks with and without hit factors, and the hits in those with."""
+    factors = {OUTCOME_OF_STAT[stat]: f"park_{stat}" for stat in ("1b", "2b", "3b", "hr")}
+    own_factor = " ".join(f"WHEN '{code}' THEN {factor}" for code, factor in factors.items())
+    rows = with_park_factors(appearances, lookup).selectExpr(
+        "*",
+        f"(least({', '.join(factors.values())}) > 0) IS TRUE AS rated",
+        f"if(rated, CASE events {own_factor} END, NULL) AS factor",
+    )
+    return aggregate(
+        rows,
+        ["batter", "game_date"],
+        rated_pa="count_if(rated)",
+        unrated_pa="count_if(NOT rated)",
+        hits="count(factor)",
+        neutral_sum=f"sum({NEUTRAL_PARK_FACTOR}D / factor)",
+    )

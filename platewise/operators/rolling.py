@@ -40,7 +40,7 @@ def _trailing_total(counter: str, keys: Sequence[str], days: int | None, history
 
     if counter == "ev_max":
         return over("max", days, 1)
-    if counter == "ev_sum" or days is None:
+    if counter.endswith("_sum") or days is None:
         return over("sum", days, 1)
     # Spark adds up a sliding frame afresh for every row, but extends a running total in one step. For whole
     # numbers the difference of two running totals is the same sum.

@@ -6,16 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.cluster import run_together
+from platewise.cluster import cut_lineage, run_together
+from platewise.models import lineups
 from platewise.models.scoring import PROBABILITIES, check_fits, score
 from platewise.models.storage import network_from_table
 from platewise.operators.features import FeatureSet, Sifted
 from platewise.operators.grouping import aggregate
+from platewise.operators.staffs import recent_teammates
 from platewise.plans.features import saved_statistics
-from platewise.plans.training_rows import situation_of
+from platewise.plans.training_rows import TrainingRows, situation_of
 from platewise.vocabulary import WOBA_WEIGHTS
 from platewise.workspace import Source, Workspace
 
+_EXPECTED_WOBA = " + ".join(f"{value}D * p_{code}" for code, value in WOBA_WEIGHTS.items())
+
 
 class Forecaster:
     """The saved statistics, the small lookup tables and the stored network, loaded once for any number of requests."""
@@ -29,6 +33,9 @@ class Forecaster:
             lambda: check_fits(network_from_table(workspace.read("network_weights")), feature_set.columns),
         )
 
+    def unscorable(self, matchups: DataFrame) -> DataFrame:
+        return self._situation.sift(matchups, allow_nulls=False).rejected
+
     def predict(self, matchups: DataFrame, carried: Sequence[str] = ("matchup_id",)) -> Sifted:
         """The ``carried`` columns, the ``predicted`` label and ``p_<outcome>``; and the rows that cannot be scored."""
         usable, rejected = self._situation.sift(matchups, allow_nulls=False)
@@ -53,7 +60,6 @@ def project_batter_lines(spark: SparkSession, source: Source) -> DataFrame:
 
     ``pa`` counts the matchups that could be scored; the other columns are expected values over them.
     """
-    weight = " + ".join(f"{value}D * p_{code}" for code, value in WOBA_WEIGHTS.items())
     return aggregate(
         _predict_planned(Workspace(spark, source), "batter", "game_date"),
         ["batter", "game_date"],
@@ -63,5 +69,42 @@ def project_batter_lines(spark: SparkSession, source: Source) -> DataFrame:
         home_runs="sum(p_hr)",
         walks="sum(p_w)",
         strikeouts="sum(p_so)",
-        woba=f"avg({weight})",
+        woba=f"avg({_EXPECTED_WOBA})",
     )
+
+
+def rank_relievers(spark: SparkSession, source: Source, staffs: int = 5) -> DataFrame:
+    """For each planned matchup, rank the pitchers who could take it by the wOBA that they are expected to allow.
+
+    The candidates are the planned pitcher and everyone who pitched beside them in their last few games before that
+    day. ``place`` 1 is the best choice. Matchups that cannot be scored as planned are left out.
+    """
+    workspace = Workspace(spark, source)
+    forecaster, planned = Forecaster(workspace), workspace.read("planned_matchups")
+    planned = planned.join(forecaster.unscorable(planned).select("matchup_id"), "matchup_id", "left_anti")
+    relieved = planned.join(recent_teammates(workspace.appearances, planned, staffs), ["pitcher", "game_date"])
+    relieved = relieved.drop("pitcher", "p_throws").withColumnsRenamed(
+        {"candidate": "pitcher", "candidate_throws": "p_throws"}
+    )
+    choices = planned.selectExpr("*", "true AS is_planned").unionByName(relieved.selectExpr("*", "false AS is_planned"))
+    scored, _ = forecaster.predict(cut_lineage(choices), ["matchup_id", "pitcher", "is_planned", "p_throws"])
+    woba = f"{_EXPECTED_WOBA} AS woba"
+    rated = scored.selectExpr("matchup_id", "pitcher AS candidate", "is_planned", "p_throws", woba)
+    return rated.selectExpr("*", "row_number() OVER (PARTITION BY matchup_id ORDER BY woba, candidate) AS place")
+
+
+def simulate_games(spark: SparkSession, source: Source, games: int = 300, seed: int | None = None) -> DataFrame:
+    """Play every game's two lineups out many times from the stored network, and average each batter's line.
+
+    A lineup is a side's first nine batters who can be scored, each with the probabilities of their first turn; it
+    bats for nine innings in each of ``games`` games. Returns a batter's number of lineups and their means per game.
+    The seed is the configured one unless it is given.
+    """
+    workspace = Workspace(spark, source)
+    table = TrainingRows.computed(workspace).without_null_features().transform(lineups.starting_lineups)
+    network = network_from_table(workspace.read("network_weights"))
+    scored = score(table.with_features(), table.features, network, [*lineups.LINEUP, "slot", "batter"])
+    lines = lineups.simulate(scored, games, workspace.config.seed if seed is None else seed)
+    # Decimals add up to the same total in any order.
+    means = {name: f"double(sum(cast({name} AS decimal(28, 15)))) / count(*)" for name in lineups.STATISTICS}
+    return aggregate(lines, ["batter"], games="count(*)", **means)

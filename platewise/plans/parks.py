@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from platewise.cluster import cut_lineage, run_together
 from platewise.functions.numbers import all_present
 from platewise.operators import parks
+from platewise.operators.counters import EPSILON
+from platewise.operators.features import LONG_WINDOW, after_warm_up
 from platewise.operators.grouping import aggregate
+from platewise.operators.rolling import with_trailing_totals
 from platewise.schemas import PITCH_KEY
 from platewise.sources import park_json
 from platewise.workspace import Source, Workspace
@@ -109,3 +112,23 @@ def park_factor_check(spark: SparkSession, source: Source) -> DataFrame:
     workspace = Workspace(spark, source)
     published = workspace.park_factors().withColumnsRenamed({"season": "game_year", "factor": "published_factor"})
     return parks.observed_factors(workspace.appearances).join(published, ["team", "game_year", "stat"], "left")
+
+
+def park_adjusted_hits(spark: SparkSession, source: Source, days: int = LONG_WINDOW) -> DataFrame:
+    """Each batter's hits of the days before each playing day, corrected for the ballparks that they were made in.
+
+    A hit counts as 100 over its park's factor for that kind of hit. Appearances in a park that lacks a positive
+    factor for any kind are ``unrated_pa``, and count in nothing else.
+    """
+    workspace = Workspace(spark, source)
+    training_range = workspace.config.training_range
+    daily = parks.daily_neutral_hits(workspace.appearances, parks.park_lookup(workspace.park_factors()))
+    counters = ["rated_pa", "unrated_pa", "hits"]
+    totals = with_trailing_totals(daily, ["batter"], {days: [*counters, "neutral_sum"]}, training_range)
+    return after_warm_up(totals, training_range, days).selectExpr(
+        "batter",
+        "game_date",
+        *(f"{name}_{days} AS {name}" for name in counters),
+        f"neutral_sum_{days} AS neutral_hits",
+        f"neutral_sum_{days} / (rated_pa_{days} + {EPSILON}D) AS neutral_rate",
+    )

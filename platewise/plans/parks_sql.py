@@ -1,6 +1,13 @@
 """The results of the jobs that read factor files, in DuckDB SQL."""
 
-from platewise.plans.shared_sql import APPEARANCE_KEY, COMPLETE_PARKS, CURRENT_FACTORS, FACTOR_LEAVES
+from platewise.plans.shared_sql import (
+    AFTER_WARM_UP,
+    APPEARANCE_KEY,
+    COMPLETE_PARKS,
+    CURRENT_FACTORS,
+    FACTOR_LEAVES,
+    IN_TRAINING_RANGE,
+)
 
 FACTORS_OF_ALL_EDITIONS = f"""
     SELECT *, edition = (SELECT max(edition) FROM park_factor_files) AS is_current FROM ({FACTOR_LEAVES})
@@ -25,3 +32,20 @@ OBSERVED_AND_PUBLISHED_FACTORS = f"""
     LEFT JOIN (SELECT *, season AS game_year FROM ({CURRENT_FACTORS})) USING (team, game_year, stat)
     WHERE team IS NOT NULL
 """
+
+NEUTRAL_HITS = f"""
+    WITH history AS (
+        SELECT batter, game_date, coalesce(park_1b > 0 AND park_2b > 0 AND park_3b > 0 AND park_hr > 0, false) AS rated,
+            [park_1b, park_2b, park_3b, park_hr][list_position(['s', 'd', 't', 'hr'], events)] AS factor
+        FROM plate_appearances LEFT JOIN ({COMPLETE_PARKS}) USING (home_team, game_year)
+        WHERE game_date {IN_TRAINING_RANGE}
+    )
+    SELECT today.batter, today.game_date,
+        count(*) FILTER (rated) AS rated_pa, count(*) FILTER (NOT rated) AS unrated_pa,
+        count(factor) FILTER (rated) AS hits, coalesce(sum(100 / factor) FILTER (rated), 0) AS neutral_hits,
+        neutral_hits / (rated_pa + 1e-7) AS neutral_rate
+    FROM (SELECT DISTINCT batter, game_date FROM plate_appearances WHERE {AFTER_WARM_UP}) AS today
+    LEFT JOIN history
+        ON history.batter = today.batter AND history.game_date BETWEEN today.game_date - 365 AND today.game_date - 1
+    GROUP BY today.batter, today.game_date
+"""
