@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 import yaml
@@ -23,15 +24,22 @@ from platewise.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a module that takes a session and a source, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that takes a session and a source, by name."""
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                takes_a_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-                if takes_a_source and function.__module__ == module.name and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(import_module(module.name))
     return found
 
 
@@ -68,8 +76,8 @@ def _config(arguments: argparse.Namespace) -> JobConfig:
     )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    available = available or jobs()
     parser = _parser(list(available))
     arguments = parser.parse_args(argv)
     if arguments.job is None:

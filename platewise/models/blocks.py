@@ -22,7 +22,7 @@ BLOCK_ROWS = 2048
 Sums = dict[Hashable, Any]
 Encoder = Callable[[np.ndarray], np.ndarray]
 
-# The sums of any more partitions are added up by a tree of tasks before they reach the driver.
+# The sums of any more partitions are added up by a tree of tasks before they are collected.
 _MAX_SUMS_AT_ONCE = 64
 
 
