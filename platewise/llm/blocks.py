@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from math import ceil
-from typing import Protocol, TypeVar
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import binary_rows, bytes_of, run_starts
+from platewise.operators.splitting import with_lots
 
 # A task needs about twenty times this much memory. Larger blocks make fewer and fuller shuffled rows.
 BLOCK_BYTES = 4 << 20
 
+_SENT = "shard long, block long, first_place long, keys binary, values binary"
+_ANSWERS = "block long, places binary, totals binary, foremost binary"
+
 
 class Tally(Protocol):
     """What a block holds: distinct 64-bit ``keys`` in ascending order, and a 64-bit integer for each."""
@@ -32,12 +36,22 @@ class Tally(Protocol):
 SomeTally = TypeVar("SomeTally", bound=Tally)
 
 
+class Totals(NamedTuple):
+    """For each key of a block: its combined value, and two things that only the other blocks can tell."""
+
+    values: np.ndarray
+    # The key was sent more than once.
+    elsewhere: np.ndarray
+    # No earlier block sent the combined value as its own, which settles a tie for a minimum or maximum.
+    foremost: np.ndarray
+
+
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Add each document's ``block``, and say how many there are. Rows that share an id share a block."""
+    """Add each document's ``block``, and say how many there are. Even a crowd of rows with one id is dealt out."""
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
     count = ceil(size / block_bytes)
-    identity = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    return docs.withColumn("block", F.pmod(F.xxhash64(identity), F.lit(count))), count
+    dealt = with_lots(docs.selectExpr("doc_id", "text", "coalesce(doc_id, 0) AS key"), ["key"])
+    return dealt.select("doc_id", "text", F.pmod("_lot", F.lit(count)).alias("block")), count
 
 
 def _cut(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,16 +68,15 @@ def with_corpus_totals(
     docs: DataFrame,
     tally: Callable[[pa.Table], SomeTally],
     combine: np.ufunc,
-    finish: Callable[[SomeTally, np.ndarray, np.ndarray], pa.Table],
+    finish: Callable[[SomeTally, Totals], pa.Table],
     schema: str,
     key_type: type = np.uint64,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Tally every block, ``combine`` the values of equal keys over all blocks, and let ``finish`` make the rows.
 
-    ``finish`` gets a block's tally, the combined value of each key, and a mask of the keys that were sent more than
-    once. A tally is computed twice, so it must not depend on the order of the rows. With a narrower ``key_type``
-    only the low bits of a key are sent, and the keys of a shard that agree in them are combined as well.
+    A tally is computed twice, so it must not depend on the order of the rows. With a narrower ``key_type`` only the
+    low bits of a key are sent, and the keys of a shard that agree in them are combined as well.
     """
     blocks, shards = in_blocks(docs, block_bytes)
 
@@ -84,27 +97,32 @@ def with_corpus_totals(
         order = np.argsort(keys)
         firsts = run_starts(keys[order])
         repeated = ~(firsts & np.append(firsts[1:], True))
-        entries, firsts = order[repeated], firsts[repeated]
-        totals = combine.reduceat(_numbers(received["values"], np.int64)[entries], np.flatnonzero(firsts))
+        as_received = np.argsort(order[repeated])
+        entries, groups = order[repeated][as_received], (np.cumsum(firsts[repeated]) - 1)[as_received]
+        values = _numbers(received["values"], np.int64)
+        totals = combine.reduceat(values[order[repeated]], np.flatnonzero(firsts[repeated]))[groups]
 
-        as_received = np.argsort(entries)
-        entries, totals = entries[as_received], totals[np.cumsum(firsts) - 1][as_received]
         rows = np.searchsorted(offsets, entries, "right") - 1
+        senders, earliest = received["block"].to_numpy()[rows], np.full(len(entries), shards)
+        np.minimum.at(earliest, groups, np.where(values[entries] == totals, senders, shards))
         places = entries - offsets[rows] + received["first_place"].to_numpy()[rows]
         answered, answer_offsets = _cut(rows)
         return pa.table({
             "block": received["block"].take(answered),
             "places": binary_rows(places.astype(np.int32), answer_offsets),
             "totals": binary_rows(totals, answer_offsets),
+            "foremost": binary_rows(senders <= earliest[groups], answer_offsets),
         })
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         own, places = tally(block), _numbers(answers["places"], np.int32)
-        totals, elsewhere = own.values.copy(), np.zeros(len(own.keys), bool)
-        totals[places], elsewhere[places] = _numbers(answers["totals"], np.int64), True
-        return finish(own, totals, elsewhere)
+        totals = Totals(own.values.copy(), np.zeros(len(own.keys), bool), np.ones(len(own.keys), bool))
+        totals.values[places] = _numbers(answers["totals"], np.int64)
+        totals.elsewhere[places] = True
+        totals.foremost[places] = _numbers(answers["foremost"], bool)
+        return finish(own, totals)
 
     by_block = blocks.groupBy("block")
-    sent = by_block.applyInArrow(send, "shard long, block long, first_place long, keys binary, values binary")
-    answers = sent.groupBy("shard").applyInArrow(answer, "block long, places binary, totals binary")
+    sent = by_block.applyInArrow(send, _SENT)
+    answers = sent.groupBy("shard").applyInArrow(answer, _ANSWERS)
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(receive, schema)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from platewise.cluster import cut_lineage
 from platewise.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, positions_in, run_starts
-from platewise.llm.blocks import BLOCK_BYTES, with_corpus_totals
+from platewise.llm.blocks import BLOCK_BYTES, Totals, with_corpus_totals
 from platewise.llm.components import smallest_reachable
 from platewise.llm.words import NOT_SPACE, split
 from platewise.operators.grouping import aggregate
@@ -128,13 +128,13 @@ def _prefixes(rule: JaccardRule, shingles: np.ndarray, frequencies: np.ndarray)
     return {"reach": min(reaches), "family": family, "shingles": shingles.tobytes(), "marks": marks.tobytes()}
 
 
-def _profile(rule: JaccardRule, sets: _Sets, frequencies: np.ndarray, _elsewhere: np.ndarray) -> pa.Table:
+def _profile(rule: JaccardRule, sets: _Sets, frequencies: Totals) -> pa.Table:
     rows = []
     for doc_id, (start, stop) in zip(sets.doc_ids, pairwise(sets.offsets.tolist())):
         places = sets.places[start:stop]
         shingles = sets.keys[places]
         identity = {"doc_id": doc_id, "n_shingles": stop - start, "digest": xxhash.xxh3_128_digest(shingles)}
-        rows.append(identity | _prefixes(rule, shingles, frequencies[places]))
+        rows.append(identity | _prefixes(rule, shingles, frequencies.values[places]))
     return pa.Table.from_pylist(rows, _PROFILE)
 
 
@@ -374,11 +374,11 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), count_
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """Keep the document with the smallest id of every component, once even if its row is repeated.
+    """Keep the document with the smallest id of every component; of rows that share that id, the least text.
 
     Documents without words are components of their own, and rows without an id all stay.
     """
     groups = similarity_groups(docs, rule, count_links=False)
-    surplus = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return docs.where("doc_id IS NULL").unionByName(kept)
+    surplus = groups.where("doc_id != component_id").select("doc_id").distinct()
+    once = aggregate(docs.where("doc_id IS NOT NULL"), ["doc_id"], row="min_by(struct(*), struct(text))")
+    return docs.where("doc_id IS NULL").union(once.join(surplus, "doc_id", "left_anti").select("row.*"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.cluster import cut_lineage, spread
+from platewise.cluster import cut_lineage, share_out, spread
 from platewise.llm.arrays import run_starts
 from platewise.llm.sampling import uniform
 from platewise.operators.grouping import aggregate
@@ -26,6 +26,9 @@ from platewise.operators.ordering import number_rows
 
 BANDS_PER_DOUBLING = 4
 
+# The copies of a row that the input repeats even more often than this are made by several tasks.
+_MAX_COPIES_IN_PLACE = 1000
+
 _BANDS = "source string, band long, whole long, scale double, drawn long"
 
 
@@ -165,5 +168,9 @@ def mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataF
     """Each row as often as ``plan_mix`` takes it. Rows alike in id, source and text stand in for each other."""
     copies = aggregate(_plan(docs, weights, rule).where("copies > 0"), ["identity"], copies="sum(copies)")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", docs["source"].cast("string"), "text")
-    taken = rows.select("row", _identity().alias("identity")).join(copies, "identity").dropDuplicates(["identity"])
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    taken = rows.select("row", _identity().alias("identity")).dropDuplicates(["identity"]).join(copies, "identity")
+    few = taken.where(f"copies <= {_MAX_COPIES_IN_PLACE}").selectExpr("row", "copies")
+    slices = f"explode(sequence(copies, 1, -{_MAX_COPIES_IN_PLACE})) AS left"
+    many = share_out(taken.where(f"copies > {_MAX_COPIES_IN_PLACE}").selectExpr("*", slices), "identity", "left")
+    sliced = few.union(many.selectExpr("row", f"least(left, {_MAX_COPIES_IN_PLACE})"))
+    return sliced.selectExpr("row", "explode(sequence(1, copies))").select("row.*")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platewise.llm.arrays import GOLDEN, binary_rows, bytes_of, hash_spans, mix, offsets_of, run_starts, struct_lists
-from platewise.llm.blocks import BLOCK_BYTES, with_corpus_totals
+from platewise.llm.blocks import BLOCK_BYTES, Totals, with_corpus_totals
 from platewise.llm.words import NOT_SPACE, valid_text
 
 # Each step shifts the hash left by one bit, so a 16-bit hash has forgotten a byte after 16 steps.
@@ -118,7 +118,7 @@ def _chain_chunks(chunking: Chunking, block: pa.Table) -> _Chains:
     return _Chains(keys[leading], owners, block, chunks, np.cumsum(leading) - 1, rows, firsts, stops)
 
 
-def _cut_repeats(chains: _Chains, owners: np.ndarray, elsewhere: np.ndarray) -> pa.Table:
+def _cut_repeats(chains: _Chains, owners: Totals) -> pa.Table:
     block, chunks, leading = chains.block, chains.chunks, run_starts(chains.places)
     data, texts = bytes_of(block["text"])
     sizes, bounds = np.diff(chunks), np.searchsorted(chunks, texts)
@@ -130,8 +130,9 @@ def _cut_repeats(chains: _Chains, owners: np.ndarray, elsewhere: np.ndarray) ->
     def bytes_per_text(mask: np.ndarray) -> np.ndarray:
         return np.diff(offsets_of(sizes * mask)[bounds])
 
-    removed = covered(~leading | (owners != chains.values)[chains.places])
-    in_several_rows = elsewhere.copy()
+    kept_here = (owners.values == chains.values) & owners.foremost
+    removed = covered(~(leading & kept_here[chains.places]))
+    in_several_rows = owners.elsewhere.copy()
     in_several_rows[chains.places[~leading & run_starts(chains.rows)]] = True
 
     rows = np.repeat(np.arange(len(block)), np.diff(bounds))
@@ -158,9 +159,9 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     same text. ``removed_spans`` are byte ranges of the original UTF-8 text, ``removed_bytes`` is their total, and
     ``shared_bytes`` counts the passages that other rows have too, whether they were kept here or not.
 
-    A null text stays null and an empty one empty. A text of any length is chunked whole. Rows that share an id are
-    taken in the order of their texts, so of repeated rows one keeps its passages. A row without an id takes no part
-    and is returned as it is. An empty table gives no rows.
+    A null text stays null and an empty one empty. A text of any length is chunked whole. Of repeated rows, and of
+    others that share an id, just one keeps a passage. A row without an id takes no part and is returned as it is. An
+    empty table gives no rows.
     """
     docs = docs.select(docs["doc_id"].cast("long"), valid_text())
     named, tally = docs.where("doc_id IS NOT NULL"), partial(_chain_chunks, chunking)

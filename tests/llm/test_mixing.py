@@ -75,6 +75,12 @@ def test_odd_rows_and_the_rows_that_the_mix_gives(spark):
     assert mixed.dtypes == docs.dtypes and Counter(row.doc_id for row in mixed.collect()) == +copies
 
 
+def test_a_row_that_is_repeated_very_often_meets_its_target_in_many_tasks(spark):
+    docs = spark.range(9001).selectExpr("if(id = 0, 1L, 2L) AS doc_id", "'w' AS text", "'a' AS source")
+    mixed = mix(docs, weights_of(spark, ("a", 1))).selectExpr("spark_partition_id() AS task").toPandas()["task"]
+    assert len(mixed) in (13_501, 13_502) and mixed.value_counts().max() < len(mixed) / 2
+
+
 def test_a_budget_beyond_all_limits_and_an_empty_table(spark):
     docs, nothing = sized(spark, {"a": [3, 5], "b": [7]}), sized(spark, {})
     assert {row.copies for row in plan_mix(docs, cyclic_weights(docs, (1, 7)), MixRule(budget=9)).collect()} == {2}

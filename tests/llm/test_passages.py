@@ -91,9 +91,10 @@ def test_every_long_passage_is_found_wherever_it_stands_and_no_short_one(spark):
 
 def test_odd_rows(spark):
     text = prose(random.Random(5), 100)
-    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), *((doc_id, text) for doc_id in range(10, 60))]
+    kept, copies = [(1, None), (2, ""), (3, text), (None, text)], [*[3] * 40, *range(10, 60)]
+    rows = [*kept, *((doc_id, text) for doc_id in copies)]
     results = remove_repeated_passages(documents(spark, rows), Chunking(block_bytes=5000))
-    expected = [(1, None), (2, ""), (3, text), (3, ""), (None, text), *((doc_id, "") for doc_id in range(10, 60))]
+    expected = [*kept, *((doc_id, "") for doc_id in copies)]
     assert sorted(map(tuple, results.select("doc_id", "text").collect()), key=str) == sorted(expected, key=str)
     assert remove_repeated_passages(documents(spark, [(1, None)])).collect() == [(1, None, 0, 0, 0, [])]
     assert not remove_repeated_passages(documents(spark, [])).collect()

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platewise.llm.arrays import bytes_of, hash_spans, mix, portions
-from platewise.llm.blocks import with_corpus_totals
+from platewise.llm.blocks import in_blocks, with_corpus_totals
 from platewise.llm.components import smallest_reachable
 from platewise.llm.words import NOT_SPACE, plain_words, split
 from tests.llm.corpus import table
@@ -57,8 +58,9 @@ def test_block_totals_equal_a_count_over_the_whole_table(spark):
         keys, firsts, counts = np.unique(mix(own.astype(np.uint64)), return_index=True, return_counts=True)
         return SimpleNamespace(keys=keys, values=counts, numbers=own[firsts])
 
-    def finish(own, totals, elsewhere):
-        return pa.table({"number": own.numbers, "total": totals, "consistent": elsewhere == (totals > own.values)})
+    def finish(own, totals):
+        consistent = totals.elsewhere == (totals.values > own.values)
+        return pa.table({"number": own.numbers, "total": totals.values, "consistent": consistent})
 
     docs = table(spark, list(enumerate(map(str, numbers))), "doc_id long, text string")
     schema = "number long, total long, consistent boolean"
@@ -66,6 +68,14 @@ def test_block_totals_equal_a_count_over_the_whole_table(spark):
     assert set(map(tuple, totals.collect())) == {(*counted, True) for counted in Counter(numbers).items()}
 
 
+@pytest.mark.parametrize("crowded_id", ["7", "NULL"])
+def test_a_row_that_makes_up_a_third_of_the_table_is_dealt_to_all_blocks(spark, crowded_id):
+    docs = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {crowded_id}, id) AS doc_id", "'the same old' AS text")
+    blocks, count = in_blocks(docs, 20_000)
+    sizes = dict(blocks.groupBy("block").count().collect())
+    assert len(sizes) == count == 30 and sum(sizes.values()) == 30_000 and max(sizes.values()) < 1200
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(-50, 250), 300)
     star, cycle = [(5000, leaf) for leaf in range(1000, 1400)], [(7001, 7002), (7002, 7000), (7000, 7001), (7002, 7000)]
