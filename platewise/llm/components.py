@@ -1,4 +1,4 @@
-"""Connected components by joins alone, so that no task and no driver ever holds a component."""
+"""Connected components by joins alone, so that a component never has to fit into one process."""
 
 from __future__ import annotations
 

@@ -234,7 +234,7 @@ def _gathered(batches: Iterator[_Windows]) -> Iterator[_Windows]:
 
 
 def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
-    """A column of matches for each part of the benchmark. Only one part at a time passes through the driver."""
+    """A column of matches for each part of the benchmark. Only one part at a time is collected."""
     items = benchmark.select(benchmark["item_id"].cast("long"), valid_text()).where("text IS NOT NULL").distinct()
     # An item's index entries take as much room as a few hundred bytes of text do.
     size = items.agg(F.sum(F.octet_length("text") + 256)).first()[0] or 1

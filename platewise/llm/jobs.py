@@ -17,8 +17,8 @@ from platewise.workspace import Source, Workspace
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
-def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    return spark.read.parquet(Workspace(spark, source).input_path(name))
+def read_input(spark: SparkSession, tables: Source, name: str) -> DataFrame:
+    return spark.read.parquet(Workspace(spark, tables).input_path(name))
 
 
 def identify_languages(spark: SparkSession, source: Source) -> DataFrame:

@@ -133,11 +133,14 @@ def selection_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int
     for one document the worst counts. Without any good label there is no target, and all weights are 1.
     """
     verdicts = aggregate(labels, ["doc_id"], good="min(int(quality = 1))", toxic="bool_or(toxic <=> 1)")
-    examples = verdicts.where("good = 1 AND NOT toxic").select("doc_id")
-    examples = examples.orderBy(uniform(0, "doc_id"), "doc_id").limit(max_examples)
+    is_example, draw = F.expr("good = 1 AND NOT toxic"), uniform(1, "doc_id")
+    share, available = verdicts.agg(F.avg("good"), F.count_if(is_example)).first()
+    # The filter leaves about twice the sample, so that the tasks do not each hand in a whole one.
+    examples = verdicts.where(is_example & (draw * available <= 2 * max_examples)).select("doc_id")
+    examples = examples.orderBy(draw, "doc_id").limit(max_examples)
     target = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id", "left_semi")
     model = fit_importance(docs, target)
-    return Selection(model, verdicts.agg(F.avg("good")).first()[0] or 0.0, room_from=model.least_plausible())
+    return Selection(model, share or 0.0, room_from=model.least_plausible())
 
 
 def _draw(docs: DataFrame, selection: Selection) -> tuple[DataFrame, float]:

@@ -1,4 +1,4 @@
-"""Tokenizers from vocabulary files. A file is read once by the driver, and its bytes travel to the tasks."""
+"""Tokenizers from vocabulary files. A file is read where the job starts, and its bytes travel to the tasks."""
 
 from __future__ import annotations
 

@@ -58,7 +58,7 @@ def test_licences_are_found_as_people_write_them(spark):
         f"{prose(rng, 200_000)} RELEASED under the “MIT” licence. {prose(rng, 9)}",
         "This work is licensed under the GNU General\nPublic License, v. 2",
         "Photos: licensed under CC BY-NC-SA 4.0. Code: licensed under the Apache License, Version 2.0.",
-        "The driver was licensed under the old rules, and lost the MIT parking license. All rights are theirs.",
+        "The pilot was licensed under the old rules, and lost the MIT parking license. All rights are theirs.",
     ]
     results = by_id(scan_licences(documents(spark, list(enumerate(texts)))))
     assert [[match.licence for match in results[doc_id].matches] for doc_id in range(len(texts))] == [
