@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Every stage reads texts of any length whole, and
+gives no rows for an empty table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.cli import main
 from platewise.llm import decontamination, jaccard, mixing, packing, quality
 from platewise.llm.jobs import SOURCE_WEIGHTS, read_input
 from platewise.llm.tokenizer import Vocabulary
@@ -16,28 +18,43 @@ from platewise.workspace import Source, Workspace
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Keep a sample that resembles the documents labelled good."""
+    """Keep a sample that resembles the documents labelled good.
+
+    Null and blank texts go. Repeated rows tie, and stay or go together. A null id is an id like any other.
+    """
     labels = read_input(spark, sf_dir, "labels")
     return quality.keep_resampled(docs, quality.selection_from_labels(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: the one with the smallest id.
+
+    Of rows that share an id, one stays. Texts without words resemble nothing, and rows without an id all stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Keep the documents that contain no benchmark item."""
+    """Keep the documents that contain no benchmark item.
+
+    Each row is judged by its text alone, so ids may be null or repeated. Null and empty texts stay.
+    """
     return decontamination.drop_leaks(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Texts without words go. A null source is a source of its own, and each of several repeated rows counts.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Tokenize the documents, and pack them into sequences of one length."""
+    """Tokenize the documents, and pack them into sequences of one length.
+
+    Null texts are left out. Empty texts, repeated rows and rows without an id are all packed.
+    """
     return packing.pack_tokens(docs, Vocabulary.read())
 
 
@@ -61,3 +78,7 @@ def run(spark: SparkSession, sf_dir: Source) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(available={"run": run})
