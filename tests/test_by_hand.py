@@ -5,7 +5,23 @@ from datetime import date, datetime
 
 import pytest
 
-from platewise.plans import batting, features, form, innings, matchups, parks, rolling, screening
+from platewise.plans import (
+    batting,
+    exploration,
+    features,
+    form,
+    incremental,
+    ingest,
+    innings,
+    matchups,
+    parks,
+    quality,
+    rolling,
+    screening,
+)
+from platewise.schemas import PITCH_KEY
+from platewise.streaming import appearances as appearance_streams
+from platewise.streaming import pitches as pitch_streams
 from platewise.vocabulary import PARK_STATS
 from tests import made_up
 
@@ -41,21 +57,25 @@ def pitch(turn: int, number: int, events: str | None, fetched: str = "06-02", **
     return row | {"at_bat_number": turn, "pitch_number": number, "events": events, "fetched_at": fetched_at} | changes
 
 
+PLANNED = [*turns("06-10", "?", matchup_id=1, p_throws="L"), *turns("06-10", "?", matchup_id=2, batter=2, pitcher=7)]
+
+
 @pytest.fixture
 def result_of(spark, tmp_path):
     """Run a job on appearances, which are numbered from 1 unless they have a number, or on pitches."""
 
-    def run(job, appearances=(), pitches=(), where="true", without=()):
+    def run(job, appearances=(), pitches=(), where="true", without=(), shown=("*",)):
         tables = {
             "plate_appearances": [{"at_bat_number": n} | row for n, row in enumerate(appearances, 1)],
             "pitches": list(pitches),
+            "planned_matchups": PLANNED,
             "season_openers": [{"season": 2020, "opening_day": on("07-23")}],
             "park_factor_files": [{"edition": 1, "doc": json.dumps(FACTORS)}],
             "club_names": [{"club_name": "Kiln Cats", "team": "KLN"}],
         }
         for name, rows in tables.items():
             made_up.write_table(tmp_path, name, rows)
-        rows = job(spark, tmp_path).where(where).drop(*without).collect()
+        rows = job(spark, tmp_path).where(where).drop(*without).selectExpr(*shown).collect()
         return sorted((tuple(round(x, 4) if isinstance(x, float) else x for x in row) for row in rows), key=str)
 
     return run
@@ -209,3 +229,144 @@ def test_pitch_counts_and_positions(result_of):
         (100, 3, 1, 3, 8, 0, 10),
         (100, 4, 2, 9, 1, 0, 1),
     ]
+
+
+# Batter 1 meets pitcher 9 on two days and pitcher 8 in between. Batter 2 only ever strikes out.
+SEASON = [
+    *turns("04-01", "hr", launch_speed=110.0),
+    *turns("04-01", "so"),
+    *turns("05-20", "s", pitcher=8, p_throws="L", launch_speed=80.0, game_pk=101),
+    *turns("05-20", "so", batter=2, stand="L", game_pk=101, on_1b=1),
+    *turns("06-01", "w", game_pk=102, launch_speed=float("nan")),
+]
+LAST_TURN = {"where": "at_bat_number = 5"}
+BLOCK = {**LAST_TURN, "without": [*PITCH_KEY, "batter", "pitcher", "game_date"]}
+THIRD = 0.3333
+ALL_TIME = (0, 0, THIRD, THIRD, THIRD, 3, 0.9137)
+SAMPLED = ["batter_365[12]", "pitcher_365[16]", "batter_30[1]", "pitcher_30[6]", "h2h_pa", "h2h_woba", "park_hr"]
+
+# Each job, the part of its result to look at, and what that must be.
+ON_THE_SEASON = [
+    (rolling.batter_365_block, BLOCK, [(3, THIRD, 0, 0, THIRD, 0, THIRD, 0, 0, 0, 0, 0, 0.977, 110, 95, 1.0195, 2)]),
+    (rolling.pitcher_365_block, BLOCK, [(3, 0, 0, 0, THIRD, 0, 0.6667, 0, 0, 0, 0, 0, 0.6797, 110, 110, 1.0195, 2)]),
+    (rolling.batter_30_block, BLOCK, [(1, 1, 0, 0, 0, 0, 0, 0.892)]),
+    (rolling.pitcher_30_block, BLOCK, [(1, 0, 0, 0, 0, 0, 1, 0)]),
+    (rolling.lookup_rolling_stats, {}, [(1, 4122, 4, 0.9082, 110, 0.892, 1, 2, 0.351), (2, 4122, 1, 0, 0, 0, 1, 0, 0)]),
+    (
+        rolling.daily_player_totals,
+        {"where": "month(game_date) = 5", "shown": ["player", "pa", "n_so", "ev_max", "pa_l", "pa_r", "points_l"]},
+        [(1, 1, 0, 80, 1, 0, 0.892), (2, 1, 1, None, 0, 1, 0), (8, 1, 0, 80, 0, 1, 0), (9, 1, 1, None, 1, 0, 0)],
+    ),
+    (
+        rolling.densify_daily_series,
+        {"where": "game_date = '2020-04-01'", "without": ["game_date"]},
+        [(8, 0, 0, 0), (9, 2, 1, 2.039)],
+    ),
+    (form.rolling_platoon_splits, {"where": "month(game_date) = 6"}, [(1, on("06-01"), 1, 2, 0, 0.892, 1.0195)]),
+    (matchups.head_to_head_table, {}, [(1, 8, "18", 1, 0, 0, 0, 0, 1, 0.892), (1, 9, "19", *ALL_TIME)]),
+    (matchups.lookup_head_to_head, {}, [(1, True, *ALL_TIME), (2, False, 0, 0, 0, 0, 0, 0, 0)]),
+    (matchups.head_to_head_point_in_time, {"where": "pa > 0"}, [(1, 9, on("06-01"), 0, 0, 0.5, 0, 0.5, 2, 1.0195)]),
+    (matchups.matchup_event_counts, {"where": "events = 'so'"}, [(1, 9, "so", 1, 3, THIRD), (2, 9, "so", 1, 1, 1)]),
+    (matchups.matchup_event_rates, {"where": "batter = 2", "shown": ["pa", "rate_so", "woba"]}, [(1, 1, 0)]),
+    (features.build_feature_matrix, {**LAST_TURN, "shown": SAMPLED}, [(0.977, 2, 1, 1, 3, 0.9137, 50)]),
+    (features.build_point_in_time_features, {**LAST_TURN, "shown": SAMPLED}, [(0.977, 2, 1, 1, 2, 1.0195, 50)]),
+    (
+        features.features_from_saved_stats,
+        {"shown": SAMPLED},
+        [(0, 0, 0, 0, 0, 0, 50), (0.9082, 3, 0.5, 0.5, 3, 0.9137, 50)],
+    ),
+    (
+        features.build_rolling_features,
+        {**LAST_TURN, "shown": ["label", "days_since_start", "batter_365_aev", "pitcher_365_so", "batter_30_woba"]},
+        [(4, -52, 95, 0.6667, 0.892)],
+    ),
+    (
+        batting.platoon_advantage,
+        {},
+        [
+            (2020, "L", "R", 1, 0, 0, 1, 0, 0),
+            (2020, "R", "L", 1, 0, 0, 0, 0.892, 122.7636),
+            (2020, "R", "R", 3, THIRD, THIRD, THIRD, 0.9137, 125.7455),
+        ],
+    ),
+    (
+        batting.situational_outcome_rates,
+        {"where": "events = 'so'"},
+        [(0, 0, 0, 0, "so", 1, 4, 0.25, 0.625), (0, 1, 0, 0, "so", 1, 1, 1, 2.5)],
+    ),
+    (batting.player_custom_stat, {}, [(1, 3, 3, on("04-01"), on("06-01")), (2, 1, 0, None, None)]),
+    (exploration.count_distinct_values, {}, [("2020", 4, 2, 2, 3, 3), ("all", 4, 2, 2, 3, 3)]),
+    (exploration.grouped_summary, {}, [(8, 1, 1, 80, 80, 80), (9, 4, 1, 110, 110, 110)]),
+    (exploration.normalize_by_mean, {"shown": ["speed_ratio"]}, [(0.8421,), (1.1579,), (None,), (None,), (None,)]),
+    (exploration.player_history, {"shown": ["turn_number", "events"]}, [(1, "hr"), (2, "so"), (3, "s"), (4, "w")]),
+    (
+        appearance_streams.stream_daily_player_totals,
+        {"where": "batter = 1", "without": ["batter", "game_date"]},
+        [(1, 0, 0, 0.702, 0, None), (1, 1, 0, 0.892, 1, 80), (2, 1, 1, 2.039, 1, 110)],
+    ),
+    (
+        appearance_streams.stream_head_to_head,
+        {"where": "pitcher = 9"},
+        [(1, 9, *ALL_TIME, on("06-01"), True), (2, 9, 0, 0, 0, 0, 1, 1, 0, on("05-20"), False)],
+    ),
+    (
+        appearance_streams.stream_rolling_form,
+        {},
+        [(8, on("05-21"), 1, 0, 0, 0, 0.892, 80), (9, on("06-02"), 2, 0, 0.5, 0.5, 0.351, 0)],
+    ),
+]
+
+
+@pytest.mark.parametrize(("job", "part", "expected"), ON_THE_SEASON, ids=[job.__name__ for job, *_ in ON_THE_SEASON])
+def test_a_short_season(result_of, job, part, expected):
+    assert result_of(job, SEASON, **part) == expected
+
+
+# The archived home run becomes a double, the strikeout after it is withdrawn, and a new turn is loaded twice.
+REVISIONS = [
+    pitch(1, 1, "home_run", "04-02", game_date="2020-04-01"),
+    pitch(1, 1, "double", "04-09", game_date="2020-04-01", des='a "long",\nfly '),
+    pitch(2, 1, "strikeout", "04-02", game_date="2020-04-01"),
+    pitch(2, 1, None, "06-02", game_date="2020-04-01", des=""),
+    *[pitch(1, 3, "walk", "06-04", game_date="2020-06-03", game_pk=103)] * 2,
+    pitch(2, 1, "single", "06-04", game_date="2020-06-31", game_pk=103),
+]
+ON_THE_REVISIONS = [
+    (
+        incremental.upsert_pitch_revisions,
+        {"shown": ["game_pk", "at_bat_number", "events"]},
+        [(100, 1, "double"), (100, 2, None), (103, 1, "walk"), (103, 2, "single")],
+    ),
+    (
+        incremental.merge_new_appearances,
+        {"where": "game_pk != 101", "shown": ["game_pk", "events", "origin"]},
+        [(100, "d", "pitches"), (102, "w", "archive"), (103, "w", "pitches")],
+    ),
+    (incremental.refresh_rolling_stats, {}, [(9, on("04-01"), 1, 0, 0), (9, on("06-03"), 1, 0, 0)]),
+    (
+        incremental.refresh_feature_table,
+        {"where": "game_pk != 101", "shown": ["game_pk", "label", "batter_365[0]", "h2h_woba"]},
+        [(100, 1, 0, 0), (102, 4, 2, 1.261), (103, 4, 3, 0.9815)],
+    ),
+    (
+        pitch_streams.stream_outcome_counts,
+        {"without": ["season", "team"]},
+        [("double", 1), ("single", 1), ("walk", 1)],
+    ),
+    (pitch_streams.stream_prepare_appearances, {"shown": ["events"]}, [("d",), ("hr",), ("so",), ("w",)]),
+    (pitch_streams.stream_arrival_lag, {}, [("KLN", on("04-01"), 3, 0, 1, 8), ("KLN", on("06-01"), 4, 1, 1, 62)]),
+    (ingest.scan_pitch_csv, {"shown": ["des"]}, [('a "long",\nfly ',), *[(None,)] * 6]),
+    (
+        quality.audit_pitch_files,
+        {"where": "season IN (2019, 2020)"},
+        [(2019, "KLN", "missing", 0, 0, 0, 0), (2020, "KLN", "present", 7, 6, 4, 2)],
+    ),
+    (quality.audit_team_codes, {}, [(2020, "FJD", 0, 2, False, 2020, 2020), (2020, "KLN", 2, 0, True, 2020, 2020)]),
+]
+
+
+@pytest.mark.parametrize(
+    ("job", "part", "expected"), ON_THE_REVISIONS, ids=[job.__name__ for job, *_ in ON_THE_REVISIONS]
+)
+def test_a_few_revisions(result_of, job, part, expected):
+    assert result_of(job, SEASON, REVISIONS, **part) == expected
