@@ -51,7 +51,7 @@ _PROFILE = pa.schema({
     "marks": pa.binary(),
 })
 _PROFILE_DDL = "doc_id long, n_shingles long, digest binary, reach long, family long, shingles binary, marks binary"
-_MEMBER = ("doc_id", "digest", "copies", "n_shingles", "shingles", "marks")
+_MEMBER = ("doc_id", "digest", "copies", "n_shingles", "family", "shingles", "marks")
 
 _COLUMNS_PER_PRODUCT = 4096
 
@@ -235,12 +235,21 @@ def _fold_copies(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFra
     return profiles.select("doc_id", "n_shingles", "digest"), sets
 
 
-def _packs(sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Cut each family into packs, whose ``members`` are whole sets. ``pack`` sorts light packs first."""
-    weight = f"sum(greatest(length(marks), {rule.pack_shingles // rule.pack_documents}))"
-    cuts = aggregate(sets, ["family"], parts=f"ceil({weight} / {rule.pack_shingles}D)")
-    dealt = look_up(sets.select("family", *_MEMBER), cuts, ["family"], "pmod(xxhash64(digest), parts) AS part")
-    pack = f"struct({weight} AS weight, family, part, min(n_shingles) AS smallest, max(n_shingles) AS largest)"
+def _weight(rule: JaccardRule) -> str:
+    """An aggregate in which a set counts for its shared shingles, or for its place in a pack if that is more."""
+    return f"sum(greatest(length(marks), {rule.pack_shingles // rule.pack_documents}))"
+
+
+def _packs(sets: DataFrame, rule: JaccardRule, connected: str = "false") -> DataFrame:
+    """Cut each family into packs, whose ``members`` are whole sets. ``pack`` sorts light packs first.
+
+    The packs of a family that is known to be ``connected`` form one ``party``. Any other pack is a party of its own.
+    """
+    cuts = aggregate(sets, ["family"], parts=f"ceil({_weight(rule)} / {rule.pack_shingles}D)")
+    sets = sets.selectExpr(*_MEMBER, f"{connected} AS connected")
+    dealt = look_up(sets, cuts, ["family"], "pmod(xxhash64(digest), parts) AS part")
+    party = "xxhash64(family, if(bool_and(connected), -1, part)) AS party"
+    pack = f"struct({_weight(rule)} AS weight, {party}, part, min(n_shingles) AS smallest, max(n_shingles) AS largest)"
     packs = aggregate(dealt, ["family", "part"], pack=pack, members=f"collect_list(struct({', '.join(_MEMBER)}))")
     return cut_lineage(packs.select("pack", "members"))
 
@@ -250,12 +259,12 @@ def _prefix_index(packs: DataFrame) -> DataFrame:
     return packs.mapInArrow(_prefix_entries, schema).selectExpr("pack", "inline(entries)")
 
 
-def _under_every_order(meetings: DataFrame, rule: JaccardRule) -> DataFrame:
+def _under_every_order(contacts: DataFrame, rule: JaccardRule) -> DataFrame:
     """The pairs of packs whose sizes allow a link and whose prefixes meet under all orders."""
     numerator, denominator = rule.fraction()
     smaller, larger = F.least("guest.largest", "host.largest"), F.greatest("guest.smallest", "host.smallest")
-    meetings = meetings.where(smaller * denominator >= larger * numerator)
-    orders = aggregate(meetings, ["guest", "host"], marks="bit_or(guest_marks & host_marks)")
+    contacts = contacts.where(smaller * denominator >= larger * numerator)
+    orders = aggregate(contacts, ["guest", "host"], marks="bit_or(guest_marks & host_marks)")
     return orders.where(f"marks = {(1 << rule.orders) - 1}").select("guest", "host")
 
 
@@ -268,24 +277,20 @@ def _all_candidates(packs: DataFrame, rule: JaccardRule) -> DataFrame:
     return _under_every_order(_side(index, "guest").join(_side(index, "host"), "shingle").where("guest < host"), rule)
 
 
-def _candidates_across_families(packs: DataFrame, rule: JaccardRule) -> DataFrame:
-    """A pack first finds the other families of a shingle, so the packs of one family are never even paired."""
+def _candidates_across_parties(packs: DataFrame, rule: JaccardRule) -> DataFrame:
+    """A pack first finds the other parties at a shingle, so the packs of one party are never even paired."""
     index = _prefix_index(packs)
-    hosts = _side(index, "host").withColumn("family", F.col("host.family"))
-    guests = _side(index, "guest").join(hosts.select("shingle", "family").distinct(), "shingle")
-    meetings = guests.where("guest.family != family").join(hosts, ["shingle", "family"])
-    return _under_every_order(meetings.where("guest < host"), rule)
-
-
-def _with_members(pairs: DataFrame, packs: DataFrame) -> DataFrame:
-    """Only the lighter pack of a pair is shuffled once per pair; the other is joined last."""
-    visiting = pairs.join(packs.toDF("guest", "guests"), "guest")
-    return visiting.join(packs.toDF("host", "hosts"), "host").select("guests", "hosts")
+    hosts = _side(index, "host").withColumn("party", F.col("host.party"))
+    guests = _side(index, "guest").join(hosts.select("shingle", "party").distinct(), "shingle")
+    contacts = guests.where("guest.party != party").join(hosts, ["shingle", "party"])
+    return _under_every_order(contacts.where("guest < host"), rule)
 
 
-def _with_themselves(meetings: DataFrame, packs: DataFrame) -> DataFrame:
+def _meetings(pairs: DataFrame, packs: DataFrame) -> DataFrame:
+    """The members of these pairs of packs, and of each pack by itself. Only a pair's lighter pack is shuffled twice."""
+    visits = pairs.join(packs.toDF("guest", "guests"), "guest").join(packs.toDF("host", "hosts"), "host")
     alone = packs.where("size(members) > 1").selectExpr("members AS hosts")
-    return meetings.unionByName(alone, allowMissingColumns=True)
+    return visits.select("guests", "hosts").unionByName(alone, allowMissingColumns=True)
 
 
 def _verify(meetings: DataFrame, rule: JaccardRule, report: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
@@ -305,7 +310,7 @@ def _forest(meetings: DataFrame, rule: JaccardRule) -> DataFrame:
 
 def _all_meetings(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     packs = _packs(sets.where("reach > copies"), rule)
-    return _with_themselves(_with_members(_all_candidates(packs, rule), packs), packs)
+    return _meetings(_all_candidates(packs, rule), packs)
 
 
 def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
@@ -316,22 +321,26 @@ def _roots_without_counting(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     """The same components as from all links, without verifying pairs that are connected already.
 
     At first a pack meets only the heaviest pack of each shingle, which connects most of any crowd in linear time.
-    Packs that had further company at some shingle are then packed again by component, and meet all other components.
+    Packs that had further company at some shingle are then packed again, with each large component as one party,
+    and meet all packs of other parties.
     """
     packs = _packs(sets.where("reach > copies"), rule)
     index = _prefix_index(packs)
     heaviest = aggregate(index, ["shingle"], host="max(pack)", host_marks="max_by(marks, pack)", company="count(*)")
-    meetings = _side(index, "guest").join(heaviest.where("company > 1"), "shingle")
-    meetings = aggregate(meetings, ["guest", "host", "guest_marks", "host_marks"], crowded="max(company) > 2")
-    meetings = cut_lineage(meetings)
-    first_pairs = _under_every_order(meetings.where("guest < host"), rule)
-    forest = _forest(_with_themselves(_with_members(first_pairs, packs), packs), rule)
+    contacts = _side(index, "guest").join(heaviest.where("company > 1"), "shingle")
+    contacts = aggregate(contacts, ["guest", "host", "guest_marks", "host_marks"], crowded="max(company) > 2")
+    contacts = cut_lineage(contacts)
+    first_pairs = _under_every_order(contacts.where("guest < host"), rule)
+    forest = _forest(_meetings(first_pairs, packs), rule)
     roots = smallest_reachable(forest.select("doc_id", "root"))
 
-    crowded = packs.join(meetings.where("crowded").selectExpr("guest AS pack"), "pack", "left_semi")
-    packs = _packs(_with_root(crowded.selectExpr("inline(members)"), "doc_id", roots, "family"), rule)
-    forest = _forest(_with_members(_candidates_across_families(packs, rule), packs), rule)
-    return roots if forest.isEmpty() else smallest_reachable(roots.union(forest.select("doc_id", "root")))
+    crowded = packs.join(contacts.where("crowded").selectExpr("guest AS pack"), "pack", "left_semi")
+    sets = _with_root(crowded.selectExpr("inline(members)"), "doc_id", roots, "component")
+    sizes = aggregate(sets, ["component"], large=f"{_weight(rule)} > {rule.pack_shingles}")
+    sets = look_up(sets, sizes, ["component"], "large").withColumn("family", F.expr("if(large, component, family)"))
+    packs = _packs(cut_lineage(sets), rule, connected="large")
+    forest = _forest(_meetings(_candidates_across_parties(packs, rule), packs), rule)
+    return smallest_reachable(roots.union(forest.select("doc_id", "root")))
 
 
 def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
