@@ -1,15 +1,18 @@
 """Language identification that trusts words first, and backs off to character n-grams for the unknown ones.
 
 A known word scores its log frequency in each language. An unknown word scores the mean log frequency of its known
-n-grams, at the greatest length that has any. A language that lacks the word or n-gram gets a floor instead. The
-language with the highest sum over a text's words wins.
+n-grams, at the greatest length that has any. A language that lacks the word or n-gram gets a floor instead, so only a
+feature's ``lead`` over that floor is kept. The language with the highest sum over a text's words wins.
+
+The most common words travel to the tasks, and are scored as the texts are read. All other words are scored by joins,
+so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.cluster import checkpointed, share_out, spread
-from platewise.llm.arrays import binary_rows, bytes_of, expand, hash_spans, offsets_of, positions_in
-from platewise.llm.words import per_text, plain_words, text_portions, valid_text
+from platewise.cluster import checkpointed, cut_lineage, share_out, spread
+from platewise.llm.arrays import binary_rows, bytes_of, expand, hash_spans, offsets_of, positions_in, struct_lists
+from platewise.llm.words import Words, per_text, plain_words, text_portions, valid_text
 from platewise.operators.grouping import aggregate
-from platewise.operators.joins import broadcast_if_small
+from platewise.operators.joins import broadcast_if_small, look_up
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -29,75 +32,83 @@ MAX_LANGUAGES = 10_000
 # Features are kept by their length in characters, and whole words count as length 0.
 _WORDS = 0
 _BYTES_PER_COUNT = 4 << 20
-_SPACE = ord(" ")
-
-
-class _Features(NamedTuple):
-    """The hashes of one kind of feature. Each has entries from ``offsets``: a language, and its lead over the floor."""
+_MAX_BROADCAST_LEADS = 400_000
 
-    keys: np.ndarray
-    offsets: np.ndarray
-    languages: np.ndarray
-    leads: np.ndarray
+_SCORED = "struct<has_letter: boolean, totals: array<double>, others: array<struct<word: string, n: long>>>"
 
 
-def _spelt_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """These words laid end to end, each between two spaces that mark its edges, and their offsets."""
-    words, places = expand(ends - starts + 2)
-    offsets = offsets_of(ends - starts + 2)
-    spelt = data.take(starts[words] + places - 1, mode="clip")
-    spelt[offsets[:-1]] = spelt[offsets[1:] - 1] = _SPACE
-    return spelt, offsets
+def _spelt_out(words: Words, chosen: np.ndarray) -> pa.Array:
+    starts, lengths = words.starts[chosen], words.ends[chosen] - words.starts[chosen]
+    rows, places = expand(lengths)
+    return binary_rows(words.data[starts[rows] + places], offsets_of(lengths)).cast(pa.string())
 
 
-def _feature_hashes(spelt: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each feature of this length in spelt-out words, and the word that it is from."""
+def _features_of_word(length: int) -> str:
+    """A space marks each edge of a word. By itself it would pass for evidence about a script that was never seen."""
     if length == _WORDS:
-        return hash_spans(spelt, offsets[:-1], offsets[1:]), np.arange(len(offsets) - 1)
-    characters = np.append(np.flatnonzero(spelt & 0xC0 != 0x80), len(spelt))
-    bounds = np.searchsorted(characters, offsets)
-    words, places = expand(np.maximum(np.diff(bounds) - length + 1, 0))
-    firsts = bounds[words] + places
-    return hash_spans(spelt, characters[firsts], characters[firsts + length]), words
+        return "array(word)"
+    return f"array_remove(regexp_extract_all(' ' || word || ' ', '(?=(.{{{length}}}))'), ' ')"
+
+
+class CommonWords:
+    """The hashes of some words, each with the languages that have it and its lead in them."""
+
+    def __init__(self, table: pa.Table, n_languages: int):
+        spelt, offsets = bytes_of(table["feature"])
+        hashes = hash_spans(spelt, offsets[:-1], offsets[1:])
+        leads = table["leads"].take(np.argsort(hashes)).combine_chunks()
+        self.keys, self.offsets, self.n_languages = np.sort(hashes), leads.offsets.to_numpy(), n_languages
+        self.languages, self.leads = (field.to_numpy() for field in leads.flatten().flatten())
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        """Per text, each language's total over these words, and how often the text has each of its ``others``."""
+        words = plain_words(texts, digits=False)
+        distinct, firsts, places = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        found, slots = positions_in(self.keys, distinct)
+        rows, steps = expand(self.offsets[slots + 1] - self.offsets[slots])
+        entries, text_of = self.offsets[slots][rows] + steps, words.texts()
+        languages, leads = self.languages[entries], self.leads[entries]
+        totals = np.zeros((len(texts), self.n_languages))
+        for language in np.flatnonzero(np.bincount(languages)):
+            scores = np.bincount(found[rows], leads * (languages == language), len(distinct))
+            totals[:, language] = np.bincount(text_of, scores[places], len(texts))
+
+        is_other = (np.bincount(found, minlength=len(distinct)) == 0)[places]
+        pairs, counts = np.unique(text_of[is_other] * len(distinct) + places[is_other], return_counts=True)
+        owners, others = np.divmod(pairs, max(len(distinct), 1))
+        columns = {
+            "has_letter": pc.match_substring_regex(texts, r"\pL"),
+            "totals": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.n_languages, totals.ravel()),
+            "others": struct_lists(owners, len(texts), word=_spelt_out(words, firsts[others]), n=counts),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``languages`` are in order of how much text they had. ``features`` go from words to ever shorter n-grams."""
+    """``features`` has every ``feature`` of each ``length`` with its ``leads``. Languages are in order of size."""
 
     languages: list[str]
-    features: dict[int, _Features]
-
-    def _evidence(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Words, languages and leads that add up to each word's score above the floor."""
-        unknown = np.arange(len(starts))
-        for length, known in self.features.items():
-            hashes, words = _feature_hashes(*_spelt_out(data, starts[unknown], ends[unknown]), length)
-            found, slots = positions_in(known.keys, hashes)
-            hits = np.bincount(words[found], minlength=len(unknown))
-            rows, places = expand(known.offsets[slots + 1] - known.offsets[slots])
-            entries, words = known.offsets[slots][rows] + places, words[found][rows]
-            yield unknown[words], known.languages[entries], known.leads[entries] / hits[words]
-            unknown = unknown[hits == 0]
-
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's language, and that language's share of the likelihood of them all."""
-        words, totals = plain_words(texts, digits=False), np.zeros((len(texts), max(len(self.languages), 1)))
-        if self.features:
-            _, firsts, places = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            evidence = self._evidence(words.data, words.starts[firsts], words.ends[firsts])
-            scored, languages, leads = map(np.concatenate, zip(*evidence))
-            text_of = words.texts()
-            for language in np.flatnonzero(np.bincount(languages)):
-                scores = np.bincount(scored, leads * (languages == language), len(firsts))
-                totals[:, language] = np.bincount(text_of, scores[places], len(texts))
-
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        decided = has_letter & bool(self.languages)
-        names = pa.array([*self.languages, UNDETERMINED])
-        best = names.take(np.where(decided, totals.argmax(axis=1), len(self.languages)))
-        shares = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([best, np.where(decided, shares, 0.0)], ["lang_pred", "score"])
+    longest: int
+    features: DataFrame
+    common: CommonWords
+
+    def evidence(self, words: DataFrame) -> DataFrame:
+        """The ``lead`` of each ``word``, by its ``key``, in each ``language``, from the first length that knows it."""
+        decided, max_rows = [], _MAX_BROADCAST_LEADS // max(len(self.languages), 1)
+        for length in (_WORDS, *range(self.longest, 0, -1)):
+            known = self.features.where(f"length = {length}").select("feature", "leads")
+            known = known if length == _WORDS else broadcast_if_small(known, max_rows)
+            own = words.selectExpr("key", "word", f"posexplode_outer({_features_of_word(length)}) AS (place, feature)")
+            # A word may be as long as a text, so it travels on with only one of its features.
+            own = own.selectExpr("key", "feature", "if(place > 0, NULL, word) AS word")
+            own = look_up(own, known, ["feature"], "leads")
+            hits = cut_lineage(aggregate(own, ["key"], word="max(word)", hits="collect_list(leads)"))
+            decided.append(hits.selectExpr("key", "size(hits) AS count", "inline(flatten(hits))"))
+            words = hits.where("size(hits) = 0")
+            if words.isEmpty():
+                break
+        return aggregate(reduce(DataFrame.union, decided), ["key", "language"], lead="sum(lead / count)")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +118,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for portion in text_portions(texts, _BYTES_PER_COUNT):
                 words = plain_words(texts[portion], digits=False)
                 _, firsts, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
-                spelt = binary_rows(*_spelt_out(words.data, words.starts[firsts], words.ends[firsts]))
-                columns = {"lang": pa.repeat(language, len(counts)), "word": spelt.cast(pa.string()), "n": counts}
+                columns = {"lang": pa.repeat(language, len(counts)), "word": _spelt_out(words, firsts), "n": counts}
                 yield pa.record_batch(columns)
 
 
@@ -120,60 +130,64 @@ def count_features(docs: DataFrame, longest: int) -> DataFrame:
     labelled = spread(docs.select(docs["lang"].cast("string"), valid_text()).dropna(), docs)
     words = labelled.mapInArrow(_count_words, "lang string, word string, n long")
     words = aggregate(share_out(words, "word"), ["lang", "word"], n="sum(n)")
-    grams = "".join(f", {length}, regexp_extract_all(word, '(?=(.{{{length}}}))')" for length in range(1, longest + 1))
-    features = words.selectExpr("lang", "n", f"explode(map({_WORDS}, array(word){grams})) AS (length, grams)")
-    features = features.selectExpr("lang", "length", "n", "explode(grams) AS feature")
-    # The edge of a word alone says nothing, and would pass for evidence about a script that was never seen.
-    return aggregate(features.where("feature != ' '"), ["lang", "length", "feature"], n="sum(n)")
-
-
-def _most_frequent(counts: DataFrame, bytes_per_list: int) -> DataFrame:
-    """The features of each language and length, from the most frequent down, that fit into this much memory."""
-    sizes = aggregate(counts, ["lang", "length", "n"], size="sum(octet_length(feature) + 24)", occurrences="sum(n)")
-    same_list = Window.partitionBy("lang", "length")
-    sizes = sizes.withColumn("size", F.sum("size").over(same_list.orderBy(F.desc("n"))))
-    least = f"min(n) FILTER (WHERE size <= {bytes_per_list})"
-    lists = aggregate(sizes, ["lang", "length"], total="sum(occurrences)", least=least)
-    return counts.join(broadcast_if_small(lists), ["lang", "length"]).where("n >= least")
-
-
-def _indexed(table: pa.Table, languages: list[str]) -> _Features:
-    spelt, offsets = bytes_of(table["feature"])
-    hashes = hash_spans(spelt, offsets[:-1], offsets[1:])
-    numbers = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
-    frequencies = table["frequency"].to_numpy()
-    order = np.lexsort((numbers, hashes))
-    keys, counts = np.unique(hashes, return_counts=True)
-    # The floor is half the lowest frequency that any language knows.
-    leads = np.log(2 * frequencies / frequencies.min()).astype(np.float32)
-    return _Features(keys, offsets_of(counts).astype(np.int32), numbers[order].astype(np.int16), leads[order])
-
-
-def fit_languages(docs: DataFrame, longest: int = 5, model_bytes: int = 48 << 20) -> LanguageModel:
-    """Learn words, and n-grams of up to ``longest`` characters, from every ``text`` with a non-null ``lang``.
-
-    Frequencies are counted over all of these texts, repeated rows included. The model goes to every task, so each
-    language and length gets an equal part of ``model_bytes`` for its most frequent features. A word that is too rare
-    for that is scored by its n-grams, like any other unknown word.
+    by_length = ", ".join(_features_of_word(length) for length in range(longest + 1))
+    features = words.selectExpr("lang", "n", f"posexplode(array({by_length})) AS (length, features)")
+    features = features.selectExpr("lang", "length", "n", "explode(features) AS feature")
+    return aggregate(features, ["lang", "length", "feature"], n="sum(n)")
+
+
+def _with_leads(counts: DataFrame, lists: DataFrame, languages: list[str]) -> DataFrame:
+    """The floor is half the lowest frequency that any language knows at that length."""
+    floor = F.min(F.col("least") / F.col("total")).over(Window.partitionBy("length")) / 2
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    floors = lists.withColumns({"language": number.cast("int"), "floor": floor * F.col("total")})
+    leads = "collect_list(struct(language, float(ln(n / floor)) AS lead))"
+    floored = counts.join(broadcast_if_small(floors), ["lang", "length"])
+    return aggregate(floored, ["length", "feature"], leads=leads, n="sum(n)")
+
+
+def _most_common(features: DataFrame, max_bytes: int) -> pa.Table:
+    """The words from the most frequent down that fit into this much memory, by bands of like frequency."""
+    words = features.where(f"length = {_WORDS}").withColumn("band", F.floor(8 * F.log2("n")))
+    bands = aggregate(words, ["band"], size="sum(octet_length(feature) + 12 + 8 * size(leads))").collect()
+    fitting = [band for band, _ in bands if sum(size for other, size in bands if other >= band) <= max_bytes]
+    return words.where(F.col("band").isin(fitting)).select("feature", "leads").toArrow()
+
+
+def fit_languages(docs: DataFrame, longest: int = 5, broadcast_bytes: int = 32 << 20) -> LanguageModel:
+    """Learn all words, and n-grams of up to ``longest`` characters, from every ``text`` with a non-null ``lang``.
+
+    Repeated rows count. ``broadcast_bytes`` bounds the words that go to every task, and changes no prediction.
     """
     with checkpointed(count_features(docs, longest)) as counts:
-        sizes = aggregate(counts.where(f"length = {_WORDS}"), ["lang"], n="sum(n)")
-        languages = [row["lang"] for row in sizes.orderBy(F.desc("n"), "lang").take(MAX_LANGUAGES + 1)]
-        if len(languages) > MAX_LANGUAGES:
+        lists = cut_lineage(aggregate(counts, ["lang", "length"], total="sum(n)", least="min(n)"))
+        largest = lists.where(f"length = {_WORDS}").orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
+        if len(largest) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot be a column of languages")
-        kept = _most_frequent(counts, model_bytes // (max(len(languages), 1) * (longest + 1)))
-        table = kept.selectExpr("lang", "length", "feature", "n / total AS frequency").toArrow()
-    by_length = {length: table.filter(pc.field("length") == length) for length in (_WORDS, *range(longest, 0, -1))}
-    return LanguageModel(languages, {length: _indexed(part, languages) for length, part in by_length.items() if part})
+        languages = [row["lang"] for row in largest]
+        features = cut_lineage(_with_leads(counts, lists, languages))
+    common = CommonWords(_most_common(features, broadcast_bytes), len(languages))
+    return LanguageModel(languages, longest, features, common)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang_pred``, and a ``score`` from 0 to 1. Only the whole ``text`` is used.
+    """One row per document: ``doc_id``, ``lang_pred``, and its share of the likelihood as ``score``, from 0 to 1.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    Ties, as for a script that was never seen, go to the language that had the most words. Rows are scored one by
-    one, so null and repeated ids make no difference. An empty table gives no rows.
+    Only the whole ``text`` is used. A text that is null or has no letter is ``und`` with score 0, as is every text if
+    the model knows no language. Ties, as for a script that was never seen, go to the language that had the most
+    words. Rows are scored one by one, so null and repeated ids make no difference. An empty table gives no rows.
     """
-    prediction = per_text(model.predict, "struct<lang_pred: string, score: double>")
-    predicted = spread(docs.select("doc_id", "text"), docs).select("doc_id", prediction.alias("prediction"))
-    return predicted.select("doc_id", "prediction.*")
+    scored = spread(docs.select("doc_id", "text"), docs).withColumn("scored", per_text(model.common.score, _SCORED))
+    rows = cut_lineage(scored.select("doc_id", "scored.*", F.monotonically_increasing_id().alias("row")))
+    others = rows.selectExpr("row", "inline(others)").withColumn("key", F.xxhash64("word"))
+    leads = others.join(model.evidence(others.select("key", "word").distinct()), "key")
+    leads = aggregate(leads, ["row", "language"], lead="sum(n * lead)")
+    leads = aggregate(leads, ["row"], leads="map_from_entries(collect_list(struct(language, lead)))")
+
+    totals = "transform(totals, (total, language) -> total + coalesce(leads[language], 0)) AS totals"
+    rows = rows.join(leads, "row", "left").selectExpr("doc_id", "has_letter", totals)
+    rows = rows.withColumn("best", F.when(F.col("has_letter"), F.array_max("totals")))
+    winner = F.get(F.lit(model.languages), (F.array_position("totals", F.col("best")) - 1).cast("int"))
+    share = F.expr("try_divide(1, aggregate(totals, 0D, (all, total) -> all + exp(total - best)))")
+    predicted = rows.select("doc_id", winner.cast("string").alias("lang_pred"), share.alias("score"))
+    return predicted.fillna({"lang_pred": UNDETERMINED, "score": 0.0})

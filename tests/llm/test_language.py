@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from math import exp, log
 
-import pyarrow as pa
 import pytest
 
 from platewise.llm.language import fit_languages, identify_languages
@@ -48,23 +47,23 @@ def model(spark, training):
     return fit_languages(labelled(spark, [*training, (None, "dd"), ("123", "ee"), ("words without a language", None)]))
 
 
-def test_scores_back_off_from_words_to_ever_shorter_ngrams(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 70, 9999])
+def test_scores_back_off_from_words_to_ever_shorter_ngrams_whichever_words_are_broadcast(spark, broadcast_bytes):
     training = [("the cat sat on the mat there", "en"), ("die katze saß auf der matte the", "de"), ("on dort", "fr")]
-    texts = ["the", "on the", "katzen", "theory mat", "tat", "zz", "ß", "sattel dorthin on"]
-    predictions = fit_languages(labelled(spark, training), longest=4).predict(pa.array(texts)).to_pylist()
-    for text, prediction in zip(texts, predictions):
+    texts = ["the", "on the", "katzen", "theory mat", "tat tat on on", "zz", "ß", "sattel dorthin on"]
+    model = fit_languages(labelled(spark, training), 4, broadcast_bytes)
+    predictions = by_id(identify_languages(documents(spark, list(enumerate(texts))), model))
+    assert len(model.common.keys) == {0: 0, 70: 2, 9999: 13}[broadcast_bytes]
+    for doc_id, text in enumerate(texts):
         language, score = brute_force(training, text, 4)
-        assert prediction == {"lang_pred": language, "score": pytest.approx(score, rel=1e-5)}
+        assert predictions[doc_id] == (doc_id, language, pytest.approx(score, rel=1e-5))
 
 
-def test_held_out_texts_are_recognised_even_by_a_small_model(spark, training, model):
+def test_short_held_out_texts_are_recognised_whatever_their_label_says(spark, model):
     rng = random.Random(2)
     rows = [(prose(rng, rng.randrange(1, 9), language), language) for language in list(SYLLABLES) * 60]
-    small = fit_languages(labelled(spark, training), model_bytes=30_000)
-    assert len(small.features[0].keys) < len(model.features[0].keys) / 10
-    for fitted in (model, small):
-        predictions = by_id(identify_languages(labelled(spark, [(text, "aa") for text, _ in rows]), fitted))
-        assert [predictions[doc_id].lang_pred for doc_id in range(len(rows))] == [language for _, language in rows]
+    predictions = by_id(identify_languages(labelled(spark, [(text, "aa") for text, _ in rows]), model))
+    assert [predictions[doc_id].lang_pred for doc_id in range(len(rows))] == [language for _, language in rows]
 
 
 def test_odd_rows(spark, model):
