@@ -39,6 +39,7 @@ from platewise.llm.components import smallest_reachable
 from platewise.llm.words import NOT_SPACE, split
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import look_up
+from platewise.operators.skew import find_hot_keys
 
 _PROFILE = pa.schema({
     "doc_id": pa.int64(),
@@ -313,8 +314,8 @@ def _all_meetings(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     return _meetings(_all_candidates(packs, rule), packs)
 
 
-def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
-    return look_up(rows, roots.withColumnRenamed("node", node), [node], f"coalesce(root, {node}) AS {name}")
+def _with_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
+    return look_up(rows, roots.withColumnRenamed("node", node), [node], f"coalesce(root, {node}) AS component")
 
 
 def _roots_without_counting(sets: DataFrame, rule: JaccardRule) -> DataFrame:
@@ -335,7 +336,7 @@ def _roots_without_counting(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     roots = smallest_reachable(forest.select("doc_id", "root"))
 
     crowded = packs.join(contacts.where("crowded").selectExpr("guest AS pack"), "pack", "left_semi")
-    sets = _with_root(crowded.selectExpr("inline(members)"), "doc_id", roots, "component")
+    sets = _with_root(crowded.selectExpr("inline(members)"), "doc_id", roots)
     sizes = aggregate(sets, ["component"], large=f"{_weight(rule)} > {rule.pack_shingles}")
     sets = look_up(sets, sizes, ["component"], "large").withColumn("family", F.expr("if(large, component, family)"))
     packs = _packs(cut_lineage(sets), rule, connected="large")
@@ -362,30 +363,34 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), count_
     the work for a crowd follows its size instead of the square of it.
 
     A null or blank text has no shingles and links with nothing. A text of any length is taken whole. A row without
-    an id takes no part and gets nulls. Repeated rows are copies of each other, and rows that share an id always
-    share a component. A similarity exactly at the threshold links. An empty table gives no rows.
+    an id takes no part and gets nulls. Repeated rows are copies of each other. Different texts should have different
+    ids, or their components may get one name. A similarity exactly at the threshold links. An empty table gives no
+    rows.
     """
     documents, sets = _fold_copies(docs, rule)
     classes = sets.selectExpr("digest", "doc_id AS representative", "copies - 1 AS links")
+    added = ["coalesce(component, doc_id) AS component_id", "coalesce(representative, doc_id) AS representative_id"]
     if count_links:
         forest = _forest(_all_meetings(sets, rule), rule)
         roots = smallest_reachable(forest.select("doc_id", "root"))
         counted = classes.unionByName(forest.selectExpr("digest", "doc_id AS representative", "links"))
         classes = aggregate(counted, ["digest"], representative="min(representative)", links="sum(links)")
+        added.append("coalesce(links, 0) AS n_links")
     else:
         roots = _roots_without_counting(sets, rule)
 
-    added = "coalesce(representative, doc_id) AS representative_id", "coalesce(links, 0) AS n_links"
-    groups = _with_root(look_up(documents, classes, ["digest"], *added), "representative_id", roots, "component_id")
-    groups = groups.select("doc_id", "n_shingles", "component_id", "representative_id", *["n_links"] * count_links)
+    classes = _with_root(classes, "representative", roots)
+    (crowds,) = find_hot_keys(documents, ["digest"])
+    groups = look_up(documents, classes, ["digest"], *added, hot_keys=crowds).drop("digest")
     nameless = docs.where("doc_id IS NULL").selectExpr("bigint(doc_id) AS doc_id")
     return groups.unionByName(nameless, allowMissingColumns=True)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """Keep the document with the smallest id of every component; of rows that share that id, the least text.
+    """Keep the document with the smallest id of every component; rows without an id all stay.
 
-    Documents without words are components of their own, and rows without an id all stay.
+    Rows that share an id count as one document: it goes if any of them is a duplicate, and else its least text stays.
+    Documents without words are components of their own.
     """
     groups = similarity_groups(docs, rule, count_links=False)
     surplus = groups.where("doc_id != component_id").select("doc_id").distinct()

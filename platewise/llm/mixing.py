@@ -23,6 +23,7 @@ from platewise.llm.sampling import uniform
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import broadcast_if_small, look_up
 from platewise.operators.ordering import number_rows
+from platewise.operators.skew import find_hot_keys
 
 BANDS_PER_DOUBLING = 4
 
@@ -91,6 +92,7 @@ def _sample_sizes(rule: MixRule, histogram: pa.Table) -> pa.Table:
     """From how many documents of each size a source has, the number to draw from each band.
 
     A band gets the sum of its chances, rounded. The words that rounding gains or loses are made up by the next band.
+    A source of ``w`` words has fewer than ``sqrt(2 * w)`` different sizes, so even the largest fits into a task.
     """
     histogram = histogram.sort_by([("size", "descending")])
     sizes, counts, bands = (histogram[name].to_numpy() for name in ("size", "documents", "band"))
@@ -112,8 +114,9 @@ def _sample_sizes(rule: MixRule, histogram: pa.Table) -> pa.Table:
 def _by_source(rows: DataFrame, table: DataFrame, *added: str, keys: tuple[str, ...] = ("source",)) -> DataFrame:
     """Append columns of a table with one row per key. A null source matches a null source."""
     key = F.struct(*keys)
-    table = broadcast_if_small(table).withColumn("key", key).drop(*keys)
-    return look_up(rows.withColumn("key", key), table, ["key"], *added).drop("key")
+    rows, marked = rows.withColumn("key", key), broadcast_if_small(table)
+    hot_keys = find_hot_keys(rows, ["key"])[0] if marked is table else None
+    return look_up(rows, marked.withColumn("key", key).drop(*keys), ["key"], *added, hot_keys=hot_keys).drop("key")
 
 
 def _identity() -> Column:

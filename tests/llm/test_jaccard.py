@@ -96,6 +96,23 @@ def test_dropping_keeps_one_row_of_each_component_with_all_its_columns(spark, ro
     assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted([*components, None, None], key=str)
 
 
+def test_a_crowd_of_copies_is_connected_through_few_meetings_of_packs(spark, monkeypatch):
+    rng, counts, meetings = random.Random(4), [], jaccard._meetings
+    original = prose(rng, 100)
+    near = [edited(rng, original, 1) for _ in range(3000)]
+    outliers = [edited(rng, original, 5) for _ in range(100)]
+
+    def counted(pairs, packs):
+        counts.append((pairs.count(), packs.count()))
+        return meetings(pairs, packs)
+
+    monkeypatch.setattr(jaccard, "_meetings", counted)
+    docs = documents(spark, list(enumerate([*[original] * 20_000, *near, *outliers])))
+    groups = similarity_groups(docs, JaccardRule(pack_documents=50), count_links=False).toPandas()
+    assert len(groups) == 23_100 and set(groups["component_id"][groups["doc_id"] < 23_000]) == {0}
+    assert all(pairs < 12 * packs < 1500 for pairs, packs in counts)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not similarity_groups(documents(spark, [])).collect()
     assert not drop_near_duplicates(documents(spark, [])).collect()

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from platewise.llm.mixing import MixRule, cyclic_weights, inclusion_scale, mix, plan_mix
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, table, with_clashing_columns
 
 
@@ -62,6 +63,14 @@ def test_a_hot_source_meets_its_target_and_documents_are_drawn_by_their_chances(
         assert (other.sort_values("doc_id")["copies"].tolist() == plan["copies"].tolist()) == same
 
 
+def test_the_plan_is_the_same_when_the_sources_are_too_many_to_broadcast(spark, monkeypatch):
+    columns = "id AS doc_id", "repeat('w ', int(id % 9)) AS text", "if(id % 3 = 0, NULL, string(id % 50)) AS source"
+    docs = spark.range(60_000).selectExpr(*columns)
+    expected = plan_mix(docs, cyclic_weights(docs, (3, 1, 2)))
+    monkeypatch.setattr("platewise.llm.mixing.broadcast_if_small", lambda table: table)
+    assert_same_rows(plan_mix(docs, cyclic_weights(docs, (3, 1, 2))), expected)
+
+
 def test_odd_rows_and_the_rows_that_the_mix_gives(spark):
     rows = [(1, None, "a"), (2, " \n", "a"), (3, "w " * 100_000, "a"), (None, "x\xa0y\tz", None), (4, "", "hollow")]
     rows += [(5, "w", "unlisted"), (6, "w", "unweighted"), *[(7, "w " * 1000, "repeated")] * 100]
