@@ -48,9 +48,11 @@ class Codec(NamedTuple):
         start = 0
         while len(text) - start > MAX_PASSAGE_CHARS:
             words = _UP_TO_LAST_WORD.match(text, start, start + MAX_PASSAGE_CHARS)
+            if self.adds_space and not words:
+                break
             stop = words.end() if words else start + MAX_PASSAGE_CHARS
             yield text[start:stop]
-            start = stop + bool(words and self.adds_space)
+            start = stop + self.adds_space
         yield text[start:]
 
 

@@ -32,9 +32,9 @@ from platewise.llm.arrays import expand
 from platewise.operators.grouping import aggregate
 
 # The inner product of two vectors below this squared length fits into 64 bits, with room for the bounds on it.
-MAX_SQUARED_LENGTH = float(1 << 60)
+MAX_SQUARED_LENGTH = float(1 << 62)
 
-_LOWEST, _HIGHEST_ID = -(1 << 61), np.iinfo(np.int64).max
+_LOWEST, _HIGHEST_ID = -(1 << 62), np.iinfo(np.int64).max
 _EXACT_IN_DOUBLES = 1 << 53
 _QUERIES_PER_PRODUCT = 64
 
