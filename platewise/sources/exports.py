@@ -4,7 +4,7 @@ Spark's overwrite mode deletes before it has finished writing. Here the rows go
 takes the table's place once it is complete::
 
     features/part-00000-....csv
-    features/_table.json
+    features/_TABLE
     _features.superseded/2024-05-01-.../
 
 A stop before that leaves the previous table as it was, and a stop during the swap is made good by the next job that
@@ -25,7 +25,7 @@ from platewise.sources import filesystem, formats
 from platewise.sources.formats import Partition, no_rows, partition_of
 
 # Written last. A draft without it was left unfinished by a stop.
-_DESCRIPTION = "_table.json"
+_DESCRIPTION = "_TABLE"
 
 
 def _beside(path: str, purpose: str) -> str:

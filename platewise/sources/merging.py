@@ -21,17 +21,18 @@ def stored_for(table: StoredTable, batch: DataFrame, id_column: str = "game_pk")
     return having_ids_of(table.read(), batch, id_column).selectExpr(*batch.columns)
 
 
-def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None = None) -> None:
+def upsert_versions(table: StoredTable, versions: DataFrame, batch: int | None = None, keep: str = "true") -> None:
     """Keep each pitch once, in its newest version, even where that version belongs in another partition.
 
-    New pitches are appended. Only partitions that hold an earlier version are read in full and rewritten.
+    New pitches are appended. A pitch whose newest version fails the SQL condition ``keep`` leaves the table.
     """
     if table.has_batch(batch):
         return
     keys = versions.select(*PITCH_KEY).distinct()
     rewritten = table.partitions_in(stored_for(table, versions).join(keys, keys.columns, "left_semi"))
+    rewritten |= table.overgrown_partitions_in(versions)
     stored = table.read(rewritten, versions.schema)
-    winners = newest_versions(versions.unionByName(stored.join(keys, keys.columns, "left_semi")))
+    winners = newest_versions(versions.unionByName(stored.join(keys, keys.columns, "left_semi"))).where(keep)
     merged = winners.unionByName(stored.join(keys, keys.columns, "left_anti"))
     table.write(table.clustered(merged, *PITCH_KEY), rewritten, batch)
 
@@ -46,13 +47,12 @@ class Journal:
     """A table to which each batch only appends what it changes. ``fold`` turns all that into the current rows.
 
     Files are sorted by ``id_column``, so that reading for some ids skips the rest; ``fold`` must not mix rows of
-    different ids. Once there are ``max_writes`` appends, the next batch first rewrites them as one, folded.
+    different ids. Once the table has its ``max_writes``, the next batch first rewrites them as one, folded.
     """
 
     table: StoredTable
     id_column: str
     fold: Callable[[DataFrame], DataFrame]
-    max_writes: int
 
     def read(self) -> DataFrame:
         return self.fold(self.table.read())
@@ -65,7 +65,7 @@ class Journal:
         """Append a batch's changes, unless they are in the table already."""
         if self.table.has_batch(batch):
             return
-        if len(self.table.folders()) >= self.max_writes:
+        if len(self.table.folders()) >= self.table.max_writes:
             self.table.replace(self.read().orderBy(self.id_column))
         self.table.append(changes.sortWithinPartitions(self.id_column), batch)
 

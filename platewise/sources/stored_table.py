@@ -12,8 +12,10 @@ A job that stops half way leaves the previous table as it was. No file is ever c
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +45,16 @@ def _partition_of(folder: str) -> Partition:
 
 
 class StoredTable:
-    """A table under ``path``, optionally kept in one folder per value of the ``partition_by`` columns."""
+    """A table under ``path``, optionally kept in one folder per value of the ``partition_by`` columns.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    A partition that is made up of ``max_writes`` appends is due to be rewritten as one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), max_writes: float = inf):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.max_writes = max_writes
         self._commit = commit = _newest_commit(spark, self.path)
         if commit and commit.partition_by != self.partition_by:
             raise ValueError(f"{path} is partitioned by {commit.partition_by}")
@@ -94,6 +100,11 @@ class StoredTable:
         values = (f"coalesce(cast({name} AS string), '')" for name in self.partition_by)
         return {tuple(row) for row in rows.selectExpr(*values).distinct().collect()} & self.partitions
 
+    def overgrown_partitions_in(self, rows: DataFrame) -> set[Partition]:
+        writes = Counter(map(_partition_of, self._live))
+        overgrown = {partition for partition, count in writes.items() if count >= self.max_writes}
+        return overgrown and overgrown & self.partitions_in(rows)
+
     def read(self, partitions: Collection[Partition] | None = None, schema: StructType | None = None) -> DataFrame:
         """The current rows, or those of some partitions. With a ``schema``, a table not yet written reads as empty."""
         if self._commit:

@@ -39,6 +39,7 @@ def stream_land_downloads(spark: SparkSession, source: Source) -> DataFrame:
 
             def land(table: StoredTable, rows: DataFrame) -> None:
                 rewritten = table.partitions_in(earlier.join(accepted, "request_id", "left_semi"))
+                rewritten |= table.overgrown_partitions_in(accepted)
                 others = table.read(rewritten, rows.schema).join(accepted, "request_id", "left_anti")
                 table.write(table.clustered(rows.unionByName(others)), rewritten, number)
 

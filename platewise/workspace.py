@@ -90,13 +90,13 @@ class Workspace:
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         """A table that batches are merged into."""
-        return StoredTable(self.spark, self.output_path(name), partition_by)
+        return StoredTable(self.spark, self.output_path(name), partition_by, self.config.writes_per_compaction)
 
     def journal(
         self, name: str, id_column: str = "game_pk", fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> Journal:
         """A table that batches append their changes to."""
-        return Journal(self.table(name), id_column, fold, self.config.writes_per_compaction)
+        return Journal(self.table(name), id_column, fold)
 
     def quarantine(self, name: str) -> Export:
         """Where a job keeps the rows that it rejects."""

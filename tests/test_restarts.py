@@ -157,6 +157,20 @@ def test_compaction_changes_no_result(spark, config, job, statement, table):
     assert len(Workspace(spark, config).table(table).folders()) <= 2
 
 
+def test_a_partition_that_batches_keep_adding_to_is_rewritten_as_one(spark, config):
+    table = Workspace(spark, replace(config, writes_per_compaction=2)).table("current", ["season"])
+    for number in range(3):
+        key = (f"{number} AS {name}" for name in (*PITCH_KEY, "fetched_at"))
+        upsert_versions(table, spark.range(1).selectExpr(*key, "2020 AS season"))
+    assert (len(table.folders()), table.read().count()) == (1, 3)
+
+
+def test_the_merged_archive_serves_as_the_appearances_of_other_jobs(spark, config):
+    merged = incremental.merge_new_appearances(spark, config)
+    next_job = Workspace(spark, replace(config, inputs={"plate_appearances": f"{config.output_dir}/archive"}))
+    assert_same_rows(next_job.appearances, merged.drop("origin"))
+
+
 def test_malformed_records_go_with_the_attempt_that_a_lower_one_replaces(spark, config, tmp_path):
     config = replace(config, inboxes={"pitch_downloads": str(tmp_path / "inbox")})
     # The cut-off record is made up for the test.

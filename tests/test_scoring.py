@@ -136,8 +136,8 @@ def test_fine_tuning(spark, data_dir, config, scored):
 def test_fine_tuning_resumes_at_the_last_finished_epoch(spark, league_dir, config, monkeypatch):
     unbroken = scoring.fine_tune_output_layer(spark, league_dir)
     scoring.fine_tune_output_layer(spark, replace(config, training=TrainingSettings(epochs=7)))
-    passes, total = [], RowBlocks.sum_over_partitions
-    monkeypatch.setattr(RowBlocks, "sum_over_partitions", lambda *arguments: passes.append(1) or total(*arguments))
+    passes, total = [], RowBlocks.sum_over_blocks
+    monkeypatch.setattr(RowBlocks, "sum_over_blocks", lambda *arguments: passes.append(1) or total(*arguments))
     assert_same_rows(scoring.fine_tune_output_layer(spark, config), unbroken)
     assert len(passes) == 4
     assert_same_rows(scoring.fine_tune_output_layer(spark, config), unbroken)
