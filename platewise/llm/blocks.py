@@ -81,6 +81,7 @@ def with_corpus_totals(
     blocks, shards = in_blocks(docs, block_bytes)
 
     def send(block: pa.Table) -> pa.Table:
+        """One row per shard, with a range of the block's keys. The leading bits of a key choose its shard."""
         own = tally(block)
         shard, offsets = _cut((own.keys >> np.uint64(33)).view(np.int64) * shards >> 31)
         return pa.table({
@@ -92,6 +93,7 @@ def with_corpus_totals(
         })
 
     def answer(received: pa.Table) -> pa.Table:
+        """One row per block that sent a repeated key, which names such keys by their places in that block's tally."""
         key_bytes, offsets = bytes_of(received["keys"])
         keys, offsets = key_bytes.view(key_type), offsets // np.dtype(key_type).itemsize
         order = np.argsort(keys)

@@ -124,6 +124,7 @@ def _identity() -> Column:
 
 
 def _plan(docs: DataFrame, weights: DataFrame, rule: MixRule) -> DataFrame:
+    """The texts are read once. Targets and sample sizes come from a histogram, and ranks from a total sort."""
     docs = spread(docs.selectExpr("doc_id", "string(source) AS source", "text"), docs)
     sized = docs.select("doc_id", "source", word_count().alias("size"), _identity().alias("identity"))
     sized = cut_lineage(sized.withColumn("band", F.floor(F.log2("size") * BANDS_PER_DOUBLING)))
