@@ -92,18 +92,21 @@ def import_pitch_files(spark: SparkSession, source: Source) -> DataFrame:
     """Combine pitch files whose headers differ into one typed table, by the names of their columns.
 
     Further columns are kept as text, and what a file lacks is null; both are reported per file. A file without one
-    of the columns that cleaning needs is refused. A record with a value that does not fit its type is quarantined.
+    of the columns that cleaning needs is refused. A record with the wrong number of fields, or with a value that
+    does not fit its type, is quarantined.
     """
     workspace = Workspace(spark, source)
     config = workspace.config
     files = list_pitch_files(spark, workspace.input_path("pitches"), config.seasons, config.teams, any_header=True)
     differences = ((file.path, " ".join(file.further), " ".join(file.missing)) for file in files)
     headers = workspace.summary(differences, "file string, further string, missing string")
-    text = read_as_text(spark, files)
+    text = read_as_text(spark, files, keep_malformed=True)
     typed = {field.name: f"{formats.parsed(field)} AS {quoted(field.name)}" for field in PITCH_FILE}
-    with checkpointed(text.selectExpr("*", f"'misfit in ' || {formats.first_misfit(PITCH_FILE)} AS _reason")) as judged:
-        sound = judged.where("_reason IS NULL").selectExpr(*(typed.get(name, quoted(name)) for name in text.columns))
-        misfits = judged.where("_reason IS NOT NULL").withColumn("reason", judged["_reason"]).drop("_reason")
+    columns = [typed.get(name, quoted(name)) for name in text.columns if name != formats.MALFORMED]
+    reason = f"if({formats.MALFORMED} IS NULL, 'misfit in ' || {formats.first_misfit(PITCH_FILE)}, 'malformed')"
+    with checkpointed(text.selectExpr("*", f"{reason} AS _reason")) as records:
+        sound = records.where("_reason IS NULL").selectExpr(*columns)
+        misfits = records.where("_reason IS NOT NULL").withColumn("reason", records["_reason"]).drop("_reason")
         table, *_ = run_together(
             spark,
             lambda: workspace.export("imported_pitches").replace(sound),

@@ -23,6 +23,10 @@ _CSV = {"header": "true", "escape": '"'}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
 # The escape's own escape is NUL by default, which would make the reader drop that character from quoted text.
 CSV_READ = {**_CSV, "enforceSchema": "false", "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
+# A parser that skips the columns which a query does not need cannot tell that a record has too few or too many.
+CSV_READ |= {"mode": "FAILFAST", "columnPruning": "false"}
+
+MALFORMED = "_malformed"
 
 _ZERO_FRACTION = literal(r"(?<=[0-9])\.0*\z")
 
@@ -44,7 +48,7 @@ def reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFra
     if file_format == "csv":
         # Text may hold line breaks. Only tables without any can have one file read by several tasks.
         has_text = any(isinstance(field.dataType, StringType) for field in schema)
-        options = {**CSV_READ, "multiLine": has_text, "mode": "FAILFAST"}
+        options = {**CSV_READ, "multiLine": has_text}
     return spark.read.format(file_format).schema(schema).options(**options)
 
 
@@ -65,17 +69,27 @@ def as_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def read_csv_text(spark: SparkSession, paths: str | list[str], names: Sequence[str]) -> DataFrame:
+def _csv_options(spark: SparkSession, paths: str | list[str]) -> dict[str, str]:
+    """Split large files among tasks, unless a quoted line break would make it unclear where a record starts."""
+    lines = spark.read.text(paths)
+    if lines.rdd.getNumPartitions() <= spark.read.text(paths, wholetext=True).rdd.getNumPartitions():
+        return CSV_READ
+    open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return CSV_READ if lines.where(open_quote).count() else CSV_READ | {"multiLine": "false"}
+
+
+def read_csv_text(
+    spark: SparkSession, paths: str | list[str], names: Sequence[str], keep_malformed: bool = False
+) -> DataFrame:
     """Headed CSV with every column as text. A file whose header names other columns is refused.
 
-    Large files are split among tasks, unless a quoted line break would make it unclear where a record starts.
+    So is a record with too few or too many fields, unless a filter on the scan drops it first, or its text is to be
+    kept in the column ``MALFORMED``.
     """
-    whole = spark.read.load(paths, "csv", as_text(names), **CSV_READ)
-    split = spark.read.load(paths, "csv", as_text(names), **CSV_READ | {"multiLine": "false"})
-    if split.rdd.getNumPartitions() <= whole.rdd.getNumPartitions():
-        return whole
-    open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return whole if spark.read.text(paths).where(open_quote).count() else split
+    options = _csv_options(spark, paths)
+    if keep_malformed:
+        names, options = [*names, MALFORMED], options | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+    return spark.read.load(paths, "csv", as_text(names), **options)
 
 
 def parsed(field: StructField) -> str:
@@ -112,7 +126,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Read headed CSV that has no declared schema. ``overrides`` gives the type of columns known in advance."""
-    inferred = spark.read.options(**CSV_READ, inferSchema="true").csv(path)
+    inferred = spark.read.options(**_csv_options(spark, path), inferSchema="true").csv(path)
     if unknown := sorted(set(overrides or ()) - set(inferred.columns)):
         raise ValueError(f"{path} has no columns named {unknown}")
     schema = inferred.withColumns({name: F.lit(None).cast(kind) for name, kind in (overrides or {}).items()}).schema

@@ -99,16 +99,18 @@ def list_pitch_files(
     return files
 
 
-def read_as_text(spark: SparkSession, files: Sequence[PitchFile]) -> DataFrame:
+def read_as_text(spark: SparkSession, files: Sequence[PitchFile], keep_malformed: bool = False) -> DataFrame:
     """The declared columns as text, ``season``, ``team``, and any further columns. What a file lacks is null."""
     paths_by_header = defaultdict(list)
     for file in files:
         paths_by_header[file.header].append(file.path)
-    tables = [no_rows(spark, formats.as_text(PITCH_FILE.names).add("season", "integer").add("team", "string"))]
+    declared = formats.as_text(PITCH_FILE.names).add("season", "integer").add("team", "string")
+    tables = [no_rows(spark, declared.add(formats.MALFORMED, "string") if keep_malformed else declared)]
     for header, paths in paths_by_header.items():
+        text = formats.read_csv_text(spark, paths, header, keep_malformed)
         # pandas writes its row numbers under an empty name.
-        columns = (f"{quoted(name)} AS {quoted(_NAME_OF_HEADER.get(name, name))}" for name in header if name)
-        tables.append(formats.read_csv_text(spark, paths, header).selectExpr(*columns, *_SEASON_AND_TEAM_OF_PATH))
+        columns = (f"{quoted(name)} AS {quoted(_NAME_OF_HEADER.get(name, name))}" for name in text.columns if name)
+        tables.append(text.selectExpr(*columns, *_SEASON_AND_TEAM_OF_PATH))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 

@@ -232,6 +232,19 @@ def test_a_value_that_does_not_fit_its_type_is_refused_or_quarantined(spark, con
     assert (rejected.reason, rejected[name]) == (f"misfit in {name}", str(value))
 
 
+@pytest.mark.parametrize("fields", [40, 93])
+def test_a_record_with_the_wrong_number_of_fields_is_refused_or_quarantined(spark, config, raw_files, fields):
+    folder, rows = raw_files
+    # The broken record is made up for the test. Its event is one that cleaning keeps.
+    with Path(folder, "2020", "FJD.csv").open("a") as file:
+        file.write(",".join(["single"] * fields) + "\n")
+    config = replace(config, inputs={"pitches": folder})
+    assert ingest.import_pitch_files(spark, config).count() == len(rows)
+    assert [row.reason for row in output_rows(spark, config, "quarantine/imported_pitches")] == ["malformed"]
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingest.prepare_plate_appearances(spark, config)
+
+
 def test_an_import_reports_differing_headers_and_refuses_one_that_cleaning_cannot_use(spark, config, tmp_path):
     needed = dict.fromkeys(APPEARANCES.names, "1.0")
     for season, row in {2019: needed, 2020: {"feed": " b ", **needed, "pitcher.1": "7"}}.items():
