@@ -1,6 +1,6 @@
 """Finding benchmark items inside documents by the SimHash of item-sized windows.
 
-For every length that an item has, each window of that many words gets a 64-bit SimHash of its words. Fingerprints
+For every length that an item has, each window of that many words gets a 64-bit SimHash, as the item does. Fingerprints
 are cut into four blocks of 16 bits. Two that differ in at most ``radius`` bits differ in at most ``radius // 4`` in
 some block, so an index of each item block with all its variants finds every window within the radius. Such a
 candidate is then verified by the exact share of the item's shingle weight that the window holds.
@@ -29,9 +29,9 @@ BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _SHORT_WORD_BYTES = 3
 
-# The bit counts of this many windows stay in the processor's cache while all item lengths are tried.
+# The bit counts of this many windows stay in the processor's cache while many item lengths are tried.
 _WINDOWS_PER_TILE = 4096
-_LENGTHS_PER_PASS = 16
+_FINGERPRINTS_PER_PASS = 1 << 20
 _ENTRIES_PER_STEP = 1 << 19
 
 _MATCHES = "array<struct<item_id: long, similarity: double, hamming: int, first_word: long, n_words: long>>"
@@ -55,13 +55,21 @@ class LeakRule:
 
 
 def word_features(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """What each word adds to a fingerprint. The last word of a window adds nothing by itself.
+    """What each word adds to a fingerprint.
 
     Short words are so common that they would make all fingerprints alike, so they count together with the next word.
     """
     return np.where(words.ends - words.starts <= _SHORT_WORD_BYTES, mix(hashes * GOLDEN + np.roll(hashes, -1)), hashes)
 
 
+def _votes(counts: np.ndarray) -> np.ndarray:
+    """How many features vote in the fingerprint of a window of this many words.
+
+    The last word's may reach beyond the window and is left out, as is one more if an even number could tie.
+    """
+    return np.where(counts > 1, (counts - 2) | 1, 0)
+
+
 def _running_bit_counts(hashes: np.ndarray, counter: np.dtype) -> np.ndarray:
     """Row ``i`` holds how often each bit is set in the first ``i`` hashes.
 
@@ -86,8 +94,9 @@ def text_fingerprints(hashes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray)
 
 def window_fingerprints(hashes: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
     """For each of the ascending lengths, the SimHash of the window that starts at every feature."""
-    for start in range(0, len(lengths), _LENGTHS_PER_PASS):
-        together = lengths[start : start + _LENGTHS_PER_PASS]
+    per_pass = ceil(_FINGERPRINTS_PER_PASS / max(len(hashes), 1))
+    for start in range(0, len(lengths), per_pass):
+        together = lengths[start : start + per_pass]
         counter, tiles = np.min_scalar_type(together[-1]), [[hashes[:0]] for _ in together]
         for first in range(0, len(hashes), _WINDOWS_PER_TILE):
             counts = _running_bit_counts(hashes[first : first + _WINDOWS_PER_TILE + together[-1]], counter)
@@ -114,7 +123,8 @@ class HammingIndex:
         for block, (values, offsets, entries) in zip(probes.view(np.uint16).reshape(-1, BLOCKS).T, self.tables):
             listed, slot_of = np.zeros(_BLOCK_VALUES, bool), np.empty(_BLOCK_VALUES, np.int32)
             listed[values], slot_of[values] = True, np.arange(len(values))
-            hits = np.flatnonzero(listed.take(block))
+            # No block is out of range. This mode only spares checking that.
+            hits = np.flatnonzero(listed.take(block, mode="wrap"))
             slots = slot_of[block[hits]]
             firsts, sizes = offsets[slots], offsets[slots + 1] - offsets[slots]
             for step in portions(sizes, _ENTRIES_PER_STEP):
@@ -149,10 +159,10 @@ class BenchmarkIndex:
         self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
         words = plain_words(items["text"])
         counts = words.counts()
-        features = word_features(words, words.hashes())
-        fingerprints = text_fingerprints(features, words.bounds[:-1], np.maximum(counts - 1, 0))
-        self.lengths = np.unique(counts[counts > 1]).tolist()
-        self.items = [np.flatnonzero(counts == length) for length in self.lengths]
+        features, votes = word_features(words, words.hashes()), _votes(counts)
+        fingerprints = text_fingerprints(features, words.bounds[:-1], votes)
+        self.sizes, self.lengths = counts, np.unique(votes[votes > 0]).tolist()
+        self.items = [np.flatnonzero(votes == length) for length in self.lengths]
         self.indexes = [HammingIndex(fingerprints[alike], rule.radius) for alike in self.items]
 
         shingles, offsets = words.shingles(rule.width)
@@ -168,17 +178,17 @@ class BenchmarkIndex:
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[_Windows]:
         counts, text_of, features = words.counts(), words.texts(), word_features(words, hashes)
-        short = np.flatnonzero((counts >= self.rule.width) & (counts < max(self.lengths, default=0)))
-        whole = text_fingerprints(features, words.bounds[short], counts[short] - 1)
-        sliding = window_fingerprints(features, [length - 1 for length in self.lengths])
-        for length, items, index, fingerprints in zip(self.lengths, self.items, self.indexes, sliding):
+        short = np.flatnonzero((counts >= self.rule.width) & (counts < self.sizes.max(initial=0)))
+        whole = text_fingerprints(features, words.bounds[short], _votes(counts[short]))
+        for items, index, fingerprints in zip(self.items, self.indexes, window_fingerprints(features, self.lengths)):
+            sizes = self.sizes[items]
             for firsts, entries, distances in index.search(fingerprints):
-                found = _Windows(text_of[firsts], firsts, np.full(len(firsts), length), items[entries], distances)
-                yield found.take(firsts + length <= words.bounds[found.texts + 1])
-            shorter = counts[short] < length
-            for probes, entries, distances in index.search(whole[shorter]) if shorter.any() else ():
-                texts = short[shorter][probes]
-                yield _Windows(texts, words.bounds[texts], counts[texts], items[entries], distances)
+                found = _Windows(text_of[firsts], firsts, sizes[entries], items[entries], distances)
+                yield found.take(firsts + found.sizes <= words.bounds[found.texts + 1])
+            for probes, entries, distances in index.search(whole) if (counts[short] < sizes.max()).any() else ():
+                texts = short[probes]
+                found = _Windows(texts, words.bounds[texts], counts[texts], items[entries], distances)
+                yield found.take(found.sizes < sizes[entries])
 
     def _similarities(self, hashes: np.ndarray, windows: _Windows) -> np.ndarray:
         """The weight of the item's distinct shingles that each window has, over the weight of them all."""
