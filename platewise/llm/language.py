@@ -93,22 +93,31 @@ class LanguageModel:
     features: DataFrame
     common: CommonWords
 
+    def _mean_leads(self, words: DataFrame, length: int) -> DataFrame:
+        """Per ``key`` and ``language``, the mean ``lead`` of the known features; or just the ``word``, if none is."""
+        known = self.features.where(f"length = {length}").select("feature", "leads")
+        if length != _WORDS:
+            known = broadcast_if_small(known, _MAX_BROADCAST_LEADS // max(len(self.languages), 1))
+        own = words.selectExpr("key", "word", f"posexplode_outer({_features_of_word(length)}) AS (place, feature)")
+        # A word may be as long as a text, so it travels on with only one of its features.
+        own = look_up(own.withColumn("word", F.expr("if(place > 0, NULL, word)")), known, ["feature"], "leads")
+        own = own.selectExpr("key", "word", "posexplode_outer(leads)").selectExpr("key", "word", "pos", "col.*")
+        totals = {"word": "max(word)", "lead": "sum(lead)", "hits": "count_if(pos = 0)"}
+        sums = aggregate(own.repartition("key"), ["key", "language"], **totals)
+        sums = sums.withColumn("hits", F.sum("hits").over(Window.partitionBy("key")))
+        return sums.where("hits = 0 OR lead IS NOT NULL").selectExpr(
+            "key", "language", "float(try_divide(lead, hits)) AS lead", "if(hits = 0, word, NULL) AS word"
+        )
+
     def evidence(self, words: DataFrame) -> DataFrame:
         """The ``lead`` of each ``word``, by its ``key``, in each ``language``, from the first length that knows it."""
-        decided, max_rows = [], _MAX_BROADCAST_LEADS // max(len(self.languages), 1)
+        decided = []
         for length in (_WORDS, *range(self.longest, 0, -1)):
-            known = self.features.where(f"length = {length}").select("feature", "leads")
-            known = known if length == _WORDS else broadcast_if_small(known, max_rows)
-            own = words.selectExpr("key", "word", f"posexplode_outer({_features_of_word(length)}) AS (place, feature)")
-            # A word may be as long as a text, so it travels on with only one of its features.
-            own = own.selectExpr("key", "feature", "if(place > 0, NULL, word) AS word")
-            own = look_up(own, known, ["feature"], "leads")
-            hits = cut_lineage(aggregate(own, ["key"], word="max(word)", hits="collect_list(leads)"))
-            decided.append(hits.selectExpr("key", "size(hits) AS count", "inline(flatten(hits))"))
-            words = hits.where("size(hits) = 0")
+            decided.append(cut_lineage(self._mean_leads(words, length)))
+            words = decided[-1].where("word IS NOT NULL")
             if words.isEmpty():
                 break
-        return aggregate(reduce(DataFrame.union, decided), ["key", "language"], lead="sum(lead / count)")
+        return reduce(DataFrame.union, decided).where("word IS NULL").drop("word")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
