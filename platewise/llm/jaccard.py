@@ -7,7 +7,8 @@ the many ties with a hash of its own.
 
 1. Shingle frequencies are counted over all documents. Most documents end here, as no other one has a shingle of
    their prefix.
-2. Documents with equal sets are folded into one representative.
+2. Documents with equal sets are folded into one representative. So are variants of one text that differ only in
+   shingles which no other document has, such as pages that each carry their own time stamp.
 3. Representatives with like prefixes form a family, which is cut into packs of bounded size. The prefix index lists
    packs, not documents, so a crowd of near copies makes a few entries, and never a row per pair.
 4. Two packs that meet under every order go to one task, which filters their pairs in the same way and counts the
@@ -45,13 +46,17 @@ _PROFILE = pa.schema({
     "doc_id": pa.int64(),
     "n_shingles": pa.int64(),
     "digest": pa.binary(),
+    "has_own": pa.bool_(),
     # The other four are null for a document that can link with nothing.
     "reach": pa.int64(),
     "family": pa.int64(),
     "shingles": pa.binary(),
     "marks": pa.binary(),
 })
-_PROFILE_DDL = "doc_id long, n_shingles long, digest binary, reach long, family long, shingles binary, marks binary"
+_PROFILE_DDL = (
+    "doc_id long, n_shingles long, digest binary, has_own boolean, "
+    "reach long, family long, shingles binary, marks binary"
+)
 _MEMBER = ("doc_id", "digest", "copies", "n_shingles", "family", "shingles", "marks")
 
 _COLUMNS_PER_PRODUCT = 4096
@@ -129,13 +134,24 @@ def _prefixes(rule: JaccardRule, shingles: np.ndarray, frequencies: np.ndarray)
     return {"reach": min(reaches), "family": family, "shingles": shingles.tobytes(), "marks": marks.tobytes()}
 
 
-def _profile(rule: JaccardRule, sets: _Sets, frequencies: Totals) -> pa.Table:
+def _class_digest(rule: JaccardRule, shingles: np.ndarray, shared: np.ndarray) -> bytes:
+    """Sets of one size with the same ``shared`` shingles are equally similar to any other set.
+
+    They get one digest if those shingles are enough to link them with each other too.
+    """
+    interchangeable = rule.reaches(len(shared), 2 * len(shingles) - len(shared))
+    return xxhash.xxh3_128_digest(shared if interchangeable else shingles, seed=len(shingles))
+
+
+def _profile(rule: JaccardRule, fold_variants: bool, sets: _Sets, totals: Totals) -> pa.Table:
     rows = []
     for doc_id, (start, stop) in zip(sets.doc_ids, pairwise(sets.offsets.tolist())):
         places = sets.places[start:stop]
-        shingles = sets.keys[places]
-        identity = {"doc_id": doc_id, "n_shingles": stop - start, "digest": xxhash.xxh3_128_digest(shingles)}
-        rows.append(identity | _prefixes(rule, shingles, frequencies.values[places]))
+        shingles, frequencies = sets.keys[places], totals.values[places]
+        shared = shingles[frequencies > 1]
+        digest = _class_digest(rule, shingles, shared if fold_variants else shingles)
+        row = {"doc_id": doc_id, "n_shingles": len(shingles), "digest": digest, "has_own": len(shared) < len(shingles)}
+        rows.append(row | _prefixes(rule, shingles, frequencies))
     return pa.Table.from_pylist(rows, _PROFILE)
 
 
@@ -225,15 +241,15 @@ def _prefix_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"pack": batch["pack"][row : row + 1], "entries": listed})
 
 
-def _fold_copies(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame]:
-    """Every document with the digest of its set, and one representative of each set that others have a share in."""
+def _fold_copies(docs: DataFrame, rule: JaccardRule, fold_variants: bool) -> tuple[DataFrame, DataFrame]:
+    """Every document with the digest of its class, and a representative of each class that others have a share in."""
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").where("doc_id IS NOT NULL")
     # A frequency only decides a shingle's place in the orders, so it may now and then include another shingle's.
-    tally, finish = partial(_shingle_sets, rule), partial(_profile, rule)
+    tally, finish = partial(_shingle_sets, rule), partial(_profile, rule, fold_variants)
     profiles = cut_lineage(with_corpus_totals(docs, tally, np.add, finish, _PROFILE_DDL, np.uint32, rule.block_bytes))
     alike = {name: f"first({name})" for name in ("n_shingles", "reach", "family", "shingles", "marks")}
     sets = aggregate(profiles.where("reach > 1"), ["digest"], doc_id="min(doc_id)", copies="count(*)", **alike)
-    return profiles.select("doc_id", "n_shingles", "digest"), sets
+    return profiles.select("doc_id", "n_shingles", "digest", "has_own"), sets
 
 
 def _weight(rule: JaccardRule) -> str:
@@ -349,7 +365,7 @@ def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFra
 
     The ids are representatives; ``similarity_groups`` says which documents each one stands for, and how odd rows count.
     """
-    meetings = _all_meetings(_fold_copies(docs, rule)[1], rule)
+    meetings = _all_meetings(_fold_copies(docs, rule, fold_variants=False)[1], rule)
     return _verify(meetings, rule, _as_pairs, "doc_id long, other_id long, jaccard double")
 
 
@@ -359,17 +375,20 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), count_
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A text of too few words is a single
     shingle. The component is named by the smallest id that links lead to, and the representative is the smallest id
     with the very same set. ``n_links`` counts the other documents that this one links with, copies included.
-    Counting has to verify every pair in a crowd of near copies; without ``count_links`` that column is left out, and
-    the work for a crowd follows its size instead of the square of it.
+    Counting has to verify every pair of the near copies in a crowd that do not fold into one; without ``count_links``
+    that column is left out, and the work for any crowd follows its size instead of the square of it.
 
     A null or blank text has no shingles and links with nothing. A text of any length is taken whole. A row without
     an id takes no part and gets nulls. Repeated rows are copies of each other. Different texts should have different
     ids, or their components may get one name. A similarity exactly at the threshold links. An empty table gives no
     rows.
     """
-    documents, sets = _fold_copies(docs, rule)
+    documents, sets = _fold_copies(docs, rule, fold_variants=True)
     classes = sets.selectExpr("digest", "doc_id AS representative", "copies - 1 AS links")
-    added = ["coalesce(component, doc_id) AS component_id", "coalesce(representative, doc_id) AS representative_id"]
+    added = [
+        "coalesce(component, doc_id) AS component_id",
+        "if(has_own, doc_id, coalesce(representative, doc_id)) AS representative_id",
+    ]
     if count_links:
         forest = _forest(_all_meetings(sets, rule), rule)
         roots = smallest_reachable(forest.select("doc_id", "root"))
@@ -381,7 +400,7 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), count_
 
     classes = _with_root(classes, "representative", roots)
     (crowds,) = find_hot_keys(documents, ["digest"])
-    groups = look_up(documents, classes, ["digest"], *added, hot_keys=crowds).drop("digest")
+    groups = look_up(documents, classes, ["digest"], *added, hot_keys=crowds).drop("digest", "has_own")
     nameless = docs.where("doc_id IS NULL").selectExpr("bigint(doc_id) AS doc_id")
     return groups.unionByName(nameless, allowMissingColumns=True)
 

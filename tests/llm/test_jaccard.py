@@ -96,17 +96,42 @@ def test_dropping_keeps_one_row_of_each_component_with_all_its_columns(spark, ro
     assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted([*components, None, None], key=str)
 
 
-def test_a_crowd_of_copies_is_connected_through_few_meetings_of_packs(spark, monkeypatch):
-    rng, counts, meetings = random.Random(4), [], jaccard._meetings
-    original = prose(rng, 100)
-    near = [edited(rng, original, 1) for _ in range(3000)]
-    outliers = [edited(rng, original, 5) for _ in range(100)]
+@pytest.fixture
+def counts(monkeypatch):
+    """How many pairs of packs meet, and how many packs there are, at each verification."""
+    counts, meetings = [], jaccard._meetings
 
     def counted(pairs, packs):
         counts.append((pairs.count(), packs.count()))
         return meetings(pairs, packs)
 
     monkeypatch.setattr(jaccard, "_meetings", counted)
+    return counts
+
+
+def test_variants_with_words_of_their_own_link_as_all_pairs_say(spark):
+    page = " ".join(f"w{n}" for n in range(64))
+    # With ten words of their own two variants are exactly at the threshold, and with twenty one is with the bare page.
+    lengths = [0, 1, 1, 2, 9, 10, 10, 10, 11, 11, 20, 20, 21, 21]
+    rows = [(doc_id, page + "".join(f" {doc_id}:{n}" for n in range(own))) for doc_id, own in enumerate(lengths)]
+    for chosen in ([*rows, (99, rows[2][1])], rows[5:]):
+        assert sorted(similarity_groups(documents(spark, chosen)).collect()) == brute_force(chosen, JaccardRule())[1]
+
+
+def test_the_links_of_a_crowd_of_stamped_pages_are_counted_without_pairing_them(spark, counts):
+    page = prose(random.Random(5), 100)
+    rows = [(doc_id, f"{page} served at {doc_id}") for doc_id in range(20_000)]
+    groups = similarity_groups(documents(spark, [(-1, page), *rows])).toPandas()
+    assert set(zip(groups["component_id"], groups["n_links"])) == {(-1, 20_000)}
+    assert groups["representative_id"].tolist() == groups["doc_id"].tolist()
+    assert all(pairs <= 1 and packs <= 2 for pairs, packs in counts)
+
+
+def test_a_crowd_of_copies_is_connected_through_few_meetings_of_packs(spark, counts):
+    rng = random.Random(4)
+    original = prose(rng, 100)
+    near = [edited(rng, original, 1) for _ in range(3000)]
+    outliers = [edited(rng, original, 5) for _ in range(100)]
     docs = documents(spark, list(enumerate([*[original] * 20_000, *near, *outliers])))
     groups = similarity_groups(docs, JaccardRule(pack_documents=50), count_links=False).toPandas()
     assert len(groups) == 23_100 and set(groups["component_id"][groups["doc_id"] < 23_000]) == {0}
