@@ -5,6 +5,9 @@ are cut into four blocks of 16 bits. Two that differ in at most ``radius`` bits
 some block, so an index of each item block with all its variants finds every window within the radius. Such a
 candidate is then verified by the exact share of the item's shingle weight that the window holds.
 
+A SimHash only estimates likeness, and a shortened or edited copy now and then lies beyond the radius. So the first,
+middle and last half of an item are indexed too, each naming the item-sized window around it as a candidate.
+
 The benchmark travels to the tasks, and the documents are never shuffled.
 """
 
@@ -13,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
+from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +32,9 @@ BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _SHORT_WORD_BYTES = 3
 
+# Any fewer words in a row recur by chance, and would make too many candidates.
+_MIN_HALF_WORDS = 7
+
 # The bit counts of this many windows stay in the processor's cache while many item lengths are tried.
 _WINDOWS_PER_TILE = 4096
 _FINGERPRINTS_PER_PASS = 1 << 20
@@ -39,8 +45,9 @@ _MATCHES = "array<struct<item_id: long, similarity: double, hamming: int, first_
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A window holds an item if its fingerprint is within ``radius`` bits and its similarity is ``threshold`` or more.
+    """A window holds an item if it is a candidate and its similarity is ``threshold`` or more.
 
+    It is a candidate if its fingerprint is within ``radius`` bits of the item's, or if it has a half of the item.
     Shingles have ``width`` words. A benchmark of more than ``part_bytes`` is searched in parts of about that size.
     """
 
@@ -107,15 +114,17 @@ def window_fingerprints(hashes: np.ndarray, lengths: list[int]) -> Iterator[np.n
 
 
 class HammingIndex:
-    """Finds all indexed fingerprints within a radius, through one table per block."""
+    """Finds all indexed fingerprints within one radius, or each within its own, through one table per block."""
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius, self.tables = fingerprints, radius, []
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // BLOCKS).astype(np.uint16)
+    def __init__(self, fingerprints: np.ndarray, radius: int | np.ndarray):
+        self.fingerprints, self.radii, self.tables = fingerprints, np.full(len(fingerprints), radius, np.int16), []
+        flipped_bits = np.bitwise_count(np.arange(_BLOCK_VALUES))
+        flips = np.argsort(flipped_bits, kind="stable").astype(np.uint16)
+        owners, places = expand(np.searchsorted(flipped_bits[flips], self.radii // BLOCKS, "right"))
         for block in fingerprints.view(np.uint16).reshape(-1, BLOCKS).T:
-            variants = (block[:, None] ^ flips).ravel()
+            variants = block[owners] ^ flips[places]
             values, counts = np.unique(variants, return_counts=True)
-            entries = (np.argsort(variants, kind="stable") // len(flips)).astype(np.int32)
+            entries = owners[np.argsort(variants, kind="stable")].astype(np.int32)
             self.tables.append((values, offsets_of(counts).astype(np.int32), entries))
 
     def search(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -131,7 +140,7 @@ class HammingIndex:
                 rows, places = expand(sizes[step])
                 probed, found = hits[step][rows], entries[firsts[step][rows] + places]
                 distances = np.bitwise_count(probes[probed] ^ self.fingerprints[found])
-                near = np.flatnonzero(distances <= self.radius)
+                near = np.flatnonzero(distances <= self.radii[found])
                 if len(near):
                     yield probed[near], found[near], distances[near]
 
@@ -149,6 +158,20 @@ class _Windows(NamedTuple):
         return _Windows(*(column[chosen] for column in self))
 
 
+def _stretches(sizes: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and number of words of everything that is indexed: whole items, and their three halves.
+
+    One changed, added or lost word spares the first or the last half. An excerpt with the threshold's share of the
+    shingles holds the middle one, if that share is above a half.
+    """
+    excerpts = np.ceil(rule.threshold * (sizes - rule.width + 1)).astype(np.int64) + rule.width - 1
+    halves = np.minimum((sizes - 1) // 2, 2 * excerpts - sizes)
+    halved = np.flatnonzero(halves >= _MIN_HALF_WORDS)
+    leads = np.outer([0, 1, 2], (sizes - halves)[halved]).ravel() // 2
+    items = np.append(np.arange(len(sizes)), np.tile(halved, 3))
+    return items, np.append(np.zeros_like(sizes), leads), np.append(sizes, np.tile(halves[halved], 3))
+
+
 class BenchmarkIndex:
     """The fingerprints of items by length, and the weights of their shingles.
 
@@ -159,11 +182,13 @@ class BenchmarkIndex:
         self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
         words = plain_words(items["text"])
         counts = words.counts()
-        features, votes = word_features(words, words.hashes()), _votes(counts)
-        fingerprints = text_fingerprints(features, words.bounds[:-1], votes)
+        self.items, self.leads, self.spans = _stretches(counts, rule)
+        features, votes = word_features(words, words.hashes()), _votes(self.spans)
+        fingerprints = text_fingerprints(features, words.bounds[self.items] + self.leads, votes)
+        radii = np.where(self.spans == counts[self.items], rule.radius, min(rule.radius, BLOCKS - 1))
         self.sizes, self.lengths = counts, np.unique(votes[votes > 0]).tolist()
-        self.items = [np.flatnonzero(votes == length) for length in self.lengths]
-        self.indexes = [HammingIndex(fingerprints[alike], rule.radius) for alike in self.items]
+        self.by_length = [np.flatnonzero(votes == length) for length in self.lengths]
+        self.indexes = [HammingIndex(fingerprints[alike], radii[alike]) for alike in self.by_length]
 
         shingles, offsets = words.shingles(rule.width)
         owners = np.repeat(np.arange(len(counts)), np.diff(offsets))
@@ -176,16 +201,24 @@ class BenchmarkIndex:
     def _key(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
         return shingles ^ mix(items.astype(np.uint64))
 
+    def _around(self, stretches: np.ndarray, places: np.ndarray, distances: np.ndarray, words: Words) -> _Windows:
+        """The item-sized windows that have these stretches at these places, as far as they lie within their texts."""
+        texts, items = np.searchsorted(words.bounds, places, "right") - 1, self.items[stretches]
+        origins, ends = places - self.leads[stretches], words.bounds[texts + 1]
+        firsts, stops = np.maximum(origins, words.bounds[texts]), np.minimum(origins + self.sizes[items], ends)
+        return _Windows(texts, firsts, stops - firsts, items, distances).take(places + self.spans[stretches] <= ends)
+
     def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[_Windows]:
-        counts, text_of, features = words.counts(), words.texts(), word_features(words, hashes)
+        counts, features = words.counts(), word_features(words, hashes)
         short = np.flatnonzero((counts >= self.rule.width) & (counts < self.sizes.max(initial=0)))
         whole = text_fingerprints(features, words.bounds[short], _votes(counts[short]))
-        for items, index, fingerprints in zip(self.items, self.indexes, window_fingerprints(features, self.lengths)):
+        windows, shortest = window_fingerprints(features, self.lengths), min(counts[short], default=inf)
+        for alike, index, fingerprints in zip(self.by_length, self.indexes, windows):
+            for places, entries, distances in index.search(fingerprints):
+                yield self._around(alike[entries], places, distances, words)
+            items = self.items[alike]
             sizes = self.sizes[items]
-            for firsts, entries, distances in index.search(fingerprints):
-                found = _Windows(text_of[firsts], firsts, sizes[entries], items[entries], distances)
-                yield found.take(firsts + found.sizes <= words.bounds[found.texts + 1])
-            for probes, entries, distances in index.search(whole) if (counts[short] < sizes.max()).any() else ():
+            for probes, entries, distances in index.search(whole) if shortest < self.spans[alike].max() else ():
                 texts = short[probes]
                 found = _Windows(texts, words.bounds[texts], counts[texts], items[entries], distances)
                 yield found.take(found.sizes < sizes[entries])
@@ -260,7 +293,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     The columns are ``doc_id``, ``item_id``, ``similarity``, ``hamming``, and the window's ``first_word`` from 0 and
     ``n_words``. Words are runs of letters and digits, so case, punctuation and spacing do not matter. Of equally
-    similar windows, the one with the nearest fingerprint and then the earliest is reported.
+    similar windows, the one with the nearest fingerprint, of the item or a half, and then the earliest is reported.
 
     Every window of a text of any length is tried. A text shorter than an item is its own only window, and an item
     shorter than a shingle must occur word for word. Null texts and texts of fewer than two words match nothing, on
