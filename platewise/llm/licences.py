@@ -8,6 +8,7 @@ text at once, and end the search for a passage early.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platewise.cluster import spread
-from platewise.llm.arrays import expand, offsets_of, positions_in, run_starts
+from platewise.llm.arrays import expand, offsets_of, portions, positions_in, run_starts
 from platewise.llm.licence_texts import Template, common_templates
 from platewise.llm.words import hash_runs, per_text, plain_words
 
 MAX_TEMPLATE_CHARS = 16 << 20
 
+_BIGRAMS_PER_STEP = 1 << 15
+
 # Spellings that count as the same word.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http", "v": "version"}
 
@@ -37,7 +40,7 @@ _MATCHES_DDL = "array<struct<licence: string, terms: string, dice: double, first
 
 
 class _Match(NamedTuple):
-    """A range of a text's bigrams, both ends included, and how many of them the template has."""
+    """A range of bigrams, both ends included, and how many of them the template has."""
 
     template: int
     dice: float
@@ -57,6 +60,22 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(hashes, firsts, 2), offsets_of(np.maximum(words.counts() - 1, 0))
 
 
+def _earlier_places(bigrams: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each bigram of these texts, the place of the nearest equal one before it, or -1."""
+    rows, steps = expand(np.diff(offsets)[texts])
+    places = offsets[texts][rows] + steps
+    places = places[np.argsort(bigrams[places], kind="stable")]
+    earlier = np.full(len(bigrams), -1)
+    earlier[places] = np.where(run_starts(bigrams[places]), -1, np.roll(places, 1))
+    return earlier
+
+
+def _counts_so_far(marked: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A running count that starts again with each row, for rows of these sizes laid end to end."""
+    counts = offsets_of(marked)
+    return counts[1:] - np.repeat(counts[offsets_of(sizes)[:-1]], sizes)
+
+
 class LicenceMatcher:
     """The bigram sets of the templates, and for each bigram the templates that have it."""
 
@@ -68,7 +87,7 @@ class LicenceMatcher:
         self.templates, self.threshold = list(templates), threshold
         bigrams, offsets = _bigrams(pa.array([template.text for template in templates], pa.string()))
         self.sets = [np.unique(bigrams[start:stop]) for start, stop in pairwise(offsets)]
-        sizes = np.array([len(own) for own in self.sets], np.int64)
+        self.sizes = sizes = np.array([len(own) for own in self.sets], np.int64)
         # Rounding must not let a bound rule out a passage that is exactly at the threshold.
         self.fewest = np.maximum(np.ceil(sizes * threshold / (2 - threshold) - 1e-9), 1).astype(np.int64)
         self.most = np.floor(sizes * (2 - threshold) / threshold + 1e-9).astype(np.int64)
@@ -76,49 +95,72 @@ class LicenceMatcher:
         entries = np.concatenate([bigrams[:0], *self.sets])
         self.known, counts = np.unique(entries, return_counts=True)
         self.offsets, self.owners = offsets_of(counts), expand(sizes)[0][np.argsort(entries, kind="stable")]
+        self.memberships = expand(counts)[0] * len(self.sets) + self.owners
 
-    def _candidates(self, bigrams: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The pairs of a text and a template that have enough bigrams in common."""
-        found, slots = positions_in(self.known, bigrams)
-        held = np.unique((np.searchsorted(offsets, found, "right") - 1) * len(self.known) + slots)
-        texts, slots = np.divmod(held, max(len(self.known), 1))
+    def _candidates(self, texts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the known bigrams of all texts, the pairs of a text and a template that have enough in common."""
+        texts, slots = np.divmod(np.unique(texts * len(self.known) + slots), max(len(self.known), 1))
         rows, places = expand(self.offsets[slots + 1] - self.offsets[slots])
         pairs = texts[rows] * len(self.sets) + self.owners[self.offsets[slots][rows] + places]
         pairs, shared = np.unique(pairs, return_counts=True)
         texts, templates = np.divmod(pairs, max(len(self.sets), 1))
         enough = shared >= self.fewest[templates]
-        return zip(texts[enough].tolist(), templates[enough].tolist())
-
-    def _passages(self, bigrams: np.ndarray, template: int) -> Iterator[_Match]:
-        """From each bigram of the template on, the best passage if it reaches the threshold."""
-        own, fewest, most = self.sets[template], self.fewest[template], self.most[template]
-        hits = positions_in(own, bigrams)[0]
-        stops = np.searchsorted(hits, hits + most)
-        for start in np.flatnonzero(stops - np.arange(len(hits)) >= fewest):
-            ends = hits[start : stops[start]] - hits[start]
-            is_new = np.zeros(ends[-1] + 1, bool)
-            is_new[np.unique(bigrams[hits[start] :][: len(is_new)], return_index=True)[1]] = True
-            shared = np.cumsum(is_new[ends])
-            dice = 2 * shared / (np.cumsum(is_new)[ends] + len(own))
-            best = dice.argmax()
-            if dice[best] >= self.threshold:
-                yield _Match(template, dice[best], shared[best], hits[start], hits[start] + ends[best])
-
-    def _strongest(self, matches: list[_Match]) -> list[tuple]:
+        return texts[enough], templates[enough]
+
+    def _passages(
+        self, hits: np.ndarray, pairs: np.ndarray, templates: np.ndarray, earlier: np.ndarray
+    ) -> Iterator[_Match]:
+        """From each hit on, the best passage if it reaches the threshold.
+
+        A hit is the place of a template's bigram in a text. Those of one candidate pair come together, ascending.
+        """
+        apart = pairs * (len(earlier) + self.most.max()) + hits
+        in_reach = np.searchsorted(apart, apart + self.most[templates]) - np.arange(len(hits))
+        viable = np.flatnonzero(in_reach >= self.fewest[templates])
+        for step in portions(self.most[templates[viable]], _BIGRAMS_PER_STEP):
+            starts = viable[step]
+            firsts, own, counts = hits[starts], templates[starts], in_reach[starts]
+            spans = hits[starts + counts - 1] - firsts + 1
+            rows, steps = expand(spans)
+            distinct = _counts_so_far(earlier[firsts[rows] + steps] < firsts[rows], spans)
+
+            rows, steps = expand(counts)
+            lasts = hits[starts[rows] + steps]
+            shared = _counts_so_far(earlier[lasts] < firsts[rows], counts)
+            dice = 2 * shared / (distinct[(offsets_of(spans)[:-1] - firsts)[rows] + lasts] + self.sizes[own][rows])
+            needed = np.maximum(np.maximum.reduceat(dice, offsets_of(counts)[:-1]), self.threshold)
+            best = np.flatnonzero(dice >= needed[rows])
+            best = best[run_starts(rows[best])]
+            columns = own[rows[best]], dice[best], shared[best], firsts[rows[best]], lasts[best]
+            yield from map(_Match, *(column.tolist() for column in columns))
+
+    def _search(self, bigrams: np.ndarray, offsets: np.ndarray) -> Iterator[_Match]:
+        """The passages of all candidate pairs, by their places among the bigrams of all texts."""
+        found, slots = positions_in(self.known, bigrams)
+        bounds = np.searchsorted(found, offsets)
+        texts, templates = self._candidates(expand(np.diff(bounds))[0], slots)
+        earlier, counts = _earlier_places(bigrams, offsets, np.unique(texts)), np.diff(bounds)[texts]
+        for step in portions(counts, _BIGRAMS_PER_STEP):
+            pairs, places = expand(counts[step])
+            known, own = bounds[texts[step]][pairs] + places, templates[step][pairs]
+            held = positions_in(self.memberships, slots[known] * len(self.sets) + own)[0]
+            yield from self._passages(found[known[held]], pairs[held], own[held], earlier)
+
+    def _strongest(self, matches: list[_Match], offset: int) -> list[tuple]:
         """Of matches that overlap, the one whose shared bigrams most outnumber those that differ."""
         kept, taken = [], set()
         for match in sorted(matches, key=lambda m: (round(m.shared * (2 / m.dice - 3)), m.first, m.template)):
             if taken.isdisjoint(covered := range(match.first, match.last + 1)):
                 taken.update(covered)
                 kept.append(match)
-        return [(*self.templates[m.template][:2], m.dice, m.first, m.last - m.first + 2) for m in kept]
+        return [(*self.templates[m.template][:2], m.dice, m.first - offset, m.last - m.first + 2) for m in kept]
 
     def matches(self, texts: pa.Array) -> pa.Array:
         bigrams, offsets = _bigrams(texts)
-        found = [[] for _ in range(len(texts))]
-        for text, template in self._candidates(bigrams, offsets):
-            found[text] += self._passages(bigrams[offsets[text] : offsets[text + 1]], template)
-        return pa.array([self._strongest(matches) for matches in found], pa.list_(_MATCH))
+        found, starts = [[] for _ in range(len(texts))], offsets.tolist()
+        for match in self._search(bigrams, offsets):
+            found[bisect_right(starts, match.first) - 1].append(match)
+        return pa.array(list(map(self._strongest, found, starts)), pa.list_(_MATCH))
 
 
 def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:

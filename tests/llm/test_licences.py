@@ -49,6 +49,16 @@ def test_every_template_is_told_from_all_others():
     ]
 
 
+def test_a_text_gets_the_same_matches_alone_as_among_many():
+    rng, templates = random.Random(3), common_templates()
+    notices = [edited(rng, template.text, len(template.text) // 200) for template in templates]
+    halves = [half for notice in notices for half in (notice[: len(notice) // 2], notice[len(notice) // 2 :])]
+    mixed = [f" {prose(rng, rng.randrange(3))} ".join(rng.choices(notices, k=4)) for _ in range(150)]
+    texts, matcher = [None, *halves, "", *mixed], LicenceMatcher(templates, 0.85)
+    alone = [matcher.matches(pa.array([text], pa.string()))[0].as_py() for text in texts]
+    assert matcher.matches(pa.array(texts)).to_pylist() == alone and all(alone[-150:])
+
+
 def test_licences_are_found_as_people_write_them(spark):
     rng = random.Random(2)
     # The company and the notices are made up for the test.
