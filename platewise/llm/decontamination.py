@@ -5,8 +5,8 @@ are cut into four blocks of 16 bits. Two that differ in at most ``radius`` bits
 some block, so an index of each item block with all its variants finds every window within the radius. Such a
 candidate is then verified by the exact share of the item's shingle weight that the window holds.
 
-A SimHash only estimates likeness, and a shortened or edited copy now and then lies beyond the radius. So the first,
-middle and last half of an item are indexed too, each naming the item-sized window around it as a candidate.
+A SimHash only estimates likeness, and a shortened or edited copy now and then lies beyond the radius. So an item's
+start, middle and end are indexed too, as anchors that make the item-sized window around them a candidate.
 
 The benchmark travels to the tasks, and the documents are never shuffled.
 """
@@ -33,7 +33,7 @@ _BLOCK_VALUES = 1 << 16
 _SHORT_WORD_BYTES = 3
 
 # Any fewer words in a row recur by chance, and would make too many candidates.
-_MIN_HALF_WORDS = 7
+_MIN_ANCHOR_WORDS = 7
 
 # The bit counts of this many windows stay in the processor's cache while many item lengths are tried.
 _WINDOWS_PER_TILE = 4096
@@ -47,7 +47,7 @@ _MATCHES = "array<struct<item_id: long, similarity: double, hamming: int, first_
 class LeakRule:
     """A window holds an item if it is a candidate and its similarity is ``threshold`` or more.
 
-    It is a candidate if its fingerprint is within ``radius`` bits of the item's, or if it has a half of the item.
+    It is a candidate if its fingerprint is within ``radius`` bits of the item's, or if it has one of its anchors.
     Shingles have ``width`` words. A benchmark of more than ``part_bytes`` is searched in parts of about that size.
     """
 
@@ -159,17 +159,19 @@ class _Windows(NamedTuple):
 
 
 def _stretches(sizes: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The item, first word and number of words of everything that is indexed: whole items, and their three halves.
+    """The item, first word and number of words of everything that is indexed: whole items, and their three anchors.
 
-    One changed, added or lost word spares the first or the last half. An excerpt with the threshold's share of the
-    shingles holds the middle one, if that share is above a half.
+    Anchors are so short that one changed, added or lost word spares the first or the last, and that any excerpt with
+    the threshold's share of the shingles holds the middle one. Each length costs a pass over the texts, so theirs
+    are rounded down to one below a power of two.
     """
     excerpts = np.ceil(rule.threshold * (sizes - rule.width + 1)).astype(np.int64) + rule.width - 1
-    halves = np.minimum((sizes - 1) // 2, 2 * excerpts - sizes)
-    halved = np.flatnonzero(halves >= _MIN_HALF_WORDS)
-    leads = np.outer([0, 1, 2], (sizes - halves)[halved]).ravel() // 2
-    items = np.append(np.arange(len(sizes)), np.tile(halved, 3))
-    return items, np.append(np.zeros_like(sizes), leads), np.append(sizes, np.tile(halves[halved], 3))
+    longest = np.minimum((sizes - 1) // 2, 2 * excerpts - sizes)
+    anchored = np.flatnonzero(longest >= _MIN_ANCHOR_WORDS)
+    spans = 2 ** np.log2(longest[anchored] + 1).astype(np.int64) - 1
+    leads = np.outer([0, 1, 2], sizes[anchored] - spans).ravel() // 2
+    items = np.append(np.arange(len(sizes)), np.tile(anchored, 3))
+    return items, np.append(np.zeros_like(sizes), leads), np.append(sizes, np.tile(spans, 3))
 
 
 class BenchmarkIndex:
@@ -293,7 +295,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     The columns are ``doc_id``, ``item_id``, ``similarity``, ``hamming``, and the window's ``first_word`` from 0 and
     ``n_words``. Words are runs of letters and digits, so case, punctuation and spacing do not matter. Of equally
-    similar windows, the one with the nearest fingerprint, of the item or a half, and then the earliest is reported.
+    similar windows, the one with the nearest fingerprint, of item or anchor, and then the earliest is reported.
 
     Every window of a text of any length is tried. A text shorter than an item is its own only window, and an item
     shorter than a shingle must occur word for word. Null texts and texts of fewer than two words match nothing, on
