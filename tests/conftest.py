@@ -3,6 +3,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -71,6 +73,37 @@ def stop_before(monkeypatch):
     return stopping
 
 
+@pytest.fixture
+def losing_shuffles(spark):
+    """A context in which Spark loses all shuffle output again and again, as it would with the executors holding it."""
+    environment, tracker = spark._jsc.sc().env(), spark.sparkContext.statusTracker()
+
+    def repeated_a_stage(job: int) -> bool:
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        return any(stage and stage.currentAttemptId for stage in stages)
+
+    def lose_until(finished: Event):
+        pause = 0.3
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            # The pauses grow, so that even a slow machine gets through.
+            pause *= 1.25
+
+    @contextmanager
+    def losing():
+        finished, earlier_jobs = Event(), set(tracker.getJobIdsForGroup())
+        with ThreadPoolExecutor(1) as pool:
+            losses = pool.submit(lose_until, finished)
+            try:
+                yield
+            finally:
+                finished.set()
+            losses.result()
+        assert any(map(repeated_a_stage, set(tracker.getJobIdsForGroup()) - earlier_jobs)), "no task met a loss"
+
+    return losing
+
+
 @pytest.fixture(scope="session")
 def tables_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

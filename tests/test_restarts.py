@@ -34,6 +34,12 @@ STOPS = [
 ]
 
 
+def test_lost_shuffle_output_changes_no_feature(spark, config, losing_shuffles):
+    with losing_shuffles():
+        rows = features.build_feature_matrix(spark, config).toArrow()
+    assert_same_rows(rows, run_sql(config.data_dir, features_sql.FEATURE_MATRIX))
+
+
 @pytest.mark.parametrize(("job", "statement", "table"), STOPS, ids=[job.__name__ for job, *_ in STOPS])
 def test_a_restart_goes_on_with_the_unfinished_batch(spark, config, stop_before, job, statement, table):
     with stop_before(f"/out/{table}/_commits/0*2.json"):
