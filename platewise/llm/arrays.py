@@ -54,6 +54,8 @@ def positions_in(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
 
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut rows into consecutive ranges. The sizes of a range exceed the budget by less than its last row."""
+    if len(sizes) and sizes.sum() < budget:
+        return iter([slice(0, len(sizes))])
     firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // budget))
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(sizes)]))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil, inf
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -134,13 +134,14 @@ class HammingIndex:
             listed[values], slot_of[values] = True, np.arange(len(values))
             # No block is out of range. This mode only spares checking that.
             hits = np.flatnonzero(listed.take(block, mode="wrap"))
-            slots = slot_of[block[hits]]
-            firsts, sizes = offsets[slots], offsets[slots + 1] - offsets[slots]
+            slots = slot_of.take(block[hits])
+            firsts = offsets.take(slots)
+            sizes = offsets[1:].take(slots) - firsts
             for step in portions(sizes, _ENTRIES_PER_STEP):
                 rows, places = expand(sizes[step])
-                probed, found = hits[step][rows], entries[firsts[step][rows] + places]
-                distances = np.bitwise_count(probes[probed] ^ self.fingerprints[found])
-                near = np.flatnonzero(distances <= self.radii[found])
+                probed, found = hits[step].take(rows), entries.take(firsts[step].take(rows) + places)
+                distances = np.bitwise_count(probes.take(probed) ^ self.fingerprints.take(found))
+                near = np.flatnonzero(distances <= self.radii.take(found))
                 if len(near):
                     yield probed[near], found[near], distances[near]
 
@@ -214,16 +215,13 @@ class BenchmarkIndex:
         counts, features = words.counts(), word_features(words, hashes)
         short = np.flatnonzero((counts >= self.rule.width) & (counts < self.sizes.max(initial=0)))
         whole = text_fingerprints(features, words.bounds[short], _votes(counts[short]))
-        windows, shortest = window_fingerprints(features, self.lengths), min(counts[short], default=inf)
-        for alike, index, fingerprints in zip(self.by_length, self.indexes, windows):
-            for places, entries, distances in index.search(fingerprints):
-                yield self._around(alike[entries], places, distances, words)
-            items = self.items[alike]
-            sizes = self.sizes[items]
-            for probes, entries, distances in index.search(whole) if shortest < self.spans[alike].max() else ():
-                texts = short[probes]
-                found = _Windows(texts, words.bounds[texts], counts[texts], items[entries], distances)
-                yield found.take(found.sizes < sizes[entries])
+        for alike, index, windows in zip(self.by_length, self.indexes, window_fingerprints(features, self.lengths)):
+            for probes, entries, distances in index.search(np.append(windows, whole)):
+                stretches, is_window = alike[entries], probes < len(windows)
+                yield self._around(stretches[is_window], probes[is_window], distances[is_window], words)
+                texts, items = short[probes[~is_window] - len(windows)], self.items[stretches[~is_window]]
+                found = _Windows(texts, words.bounds[texts], counts[texts], items, distances[~is_window])
+                yield found.take(found.sizes < self.sizes[items])
 
     def _similarities(self, hashes: np.ndarray, windows: _Windows) -> np.ndarray:
         """The weight of the item's distinct shingles that each window has, over the weight of them all."""
