@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.cluster import cut_lineage, run_together, spread
 from platewise.operators.cleaning import RUNNERS
-from platewise.operators.features import GAME_STATE, FeatureSet, after_warm_up, with_label, with_opening_day
+from platewise.operators.features import (
+    GAME_STATE,
+    FeatureSet,
+    after_warm_up,
+    in_storage_order,
+    with_label,
+    with_opening_day,
+)
 from platewise.operators.joins import broadcast_if_small
 from platewise.operators.stages import FeatureUnion, GameState, HeadToHead, NamedStage, Rolling, feature_columns
 from platewise.plans.training_rows import sift_appearances, situation_of
@@ -42,18 +49,19 @@ def _write_training_table(
         return usable
 
     appearances, root = workspace.appearances, workspace.output_path("statistics")
-    usable, fitted, hot_keys = run_together(
+    usable, fitted, load = run_together(
         workspace.spark,
         sift_and_quarantine,
         lambda: save_statistics(appearances, features.histories, root),
-        lambda: features.hot_keys(appearances),
+        lambda: features.load(appearances),
     )
-    rows = features.attach(spread(usable, appearances), fitted, hot_keys).selectExpr(*PITCH_KEY, *columns)
+    attached = features.attach(spread(usable, appearances), fitted, load)
+    rows = in_storage_order(attached).selectExpr(*PITCH_KEY, *columns)
     if file_format != "csv":
         return workspace.export(name, file_format).replace(rows).read()
     # Reading a checkpoint costs less than parsing the rows back from text, or than joining them again.
     rows = cut_lineage(rows)
-    workspace.export(name, file_format).replace(rows)
+    workspace.export(name, file_format).replace(rows, gzip=workspace.config.compresses_csv(usable.count()))
     return rows
 
 
