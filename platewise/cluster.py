@@ -148,8 +148,11 @@ def spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once, so that one's tail does not idle the cluster; return their results."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions at once, so that one's tail does not idle the cluster; return their results.
+
+    With ``at_once``, no more than that many run at a time.
+    """
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

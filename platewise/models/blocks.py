@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.cluster import checkpointed
 from platewise.functions.literals import quoted
@@ -32,8 +35,8 @@ class Block(NamedTuple):
     folds: np.ndarray
 
 
-def input_vector(features: Sequence[str]) -> str:
-    return f"cast(array({', '.join(map(quoted, features))}) AS array<double>) AS inputs"
+def input_vector(features: Sequence[str], kind: str = "double") -> str:
+    return f"cast(array({', '.join(map(quoted, features))}) AS array<{kind}>) AS inputs"
 
 
 def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -56,16 +59,54 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     return totals
 
 
+def _only_partitions(rows: RDD, numbers: Sequence[int]) -> RDD:
+    """An RDD of just these partitions, so that no task is started for the others."""
+    jvm = rows.context._jvm
+    is_wanted = jvm.PythonUtils.toSeq(list(numbers)).toSet()
+    pruned = jvm.org.apache.spark.rdd.PartitionPruningRDD.create(rows._jrdd.rdd(), is_wanted)
+    return RDD(pruned.toJavaRDD(), rows.context, rows._jrdd_deserializer)
+
+
 @dataclass(frozen=True)
-class RowBlocks:
-    """The blocks of a table, and one without rows that has their shape. A pass over them only copies bytes."""
+class _Packing:
+    """How a block becomes a row of three binary cells and back. ``empty`` is a block without rows that has its shape.
+
+    ``compressed`` inputs are stored byte by byte of each column, since the leading bytes of a feature barely vary.
+    """
 
-    blocks: RDD[Block]
     empty: Block
+    compressed: bool = False
+
+    def pack(self, block: Block) -> pa.RecordBatch:
+        if self.compressed:
+            planes = np.ascontiguousarray(block.inputs.T).view(np.uint8).reshape(-1, block.inputs.itemsize).T
+            block = block._replace(inputs=np.frombuffer(pa.compress(planes.tobytes(), "zstd"), np.uint8))
+        return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
+
+    def unpack(self, row: Sequence[bytes]) -> Block:
+        labels, folds = (np.frombuffer(cell, np.int32) for cell in row[1:])
+        kind, width = self.empty.inputs.dtype, self.empty.inputs.shape[1]
+        if not self.compressed:
+            return Block(np.frombuffer(row[0], kind).reshape(len(labels), width), labels, folds)
+        planes = np.frombuffer(pa.decompress(row[0], len(labels) * width * kind.itemsize, "zstd"), np.uint8)
+        columns = np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).reshape(width, len(labels))
+        return Block(np.ascontiguousarray(columns.T), labels, folds)
+
+
+@dataclass(frozen=True)
+class RowBlocks:
+    """The blocks of a table, each packed into a row of bytes."""
+
+    rows: RDD
+    packing: _Packing
+
+    @property
+    def empty(self) -> Block:
+        return self.packing.empty
 
     @property
     def partitions(self) -> int:
-        return self.blocks.getNumPartitions()
+        return self.rows.getNumPartitions()
 
     def sum_over_blocks(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: add up what ``measure`` computes for each block."""
@@ -75,31 +116,43 @@ class RowBlocks:
 
         depth = 1 if self.partitions <= _MAX_SUMS_AT_ONCE else 3
         # Starting from the empty block gives zeros of the right shapes where there are no rows at all.
-        return self.blocks.map(measure).treeAggregate(add(measure(self.empty)), add, add, depth)
+        return self.rows.map(self.packing.unpack).map(measure).treeAggregate(add(measure(self.empty)), add, add, depth)
 
-    def sum_over_partitions(self, summarise: Callable[[int, Iterable[Block]], Sums], numbers: Iterable[int]) -> Sums:
-        """Call ``summarise`` with the number and the blocks of each of these partitions, and add up the results."""
-        summaries = self.blocks.mapPartitionsWithIndex(lambda number, blocks: [summarise(number, blocks)])
-        return add_up(self.blocks.context.runJob(summaries, iter, list(numbers)))
+    def sum_over_partitions(
+        self, summarise: Callable[[int, Iterable[Block]], Sums], numbers: range, finish: Callable[[Sums], Any]
+    ) -> Any:
+        """Call ``summarise`` with the number and the blocks of each of these partitions, and ``finish`` with the total.
 
+        A task adds the results up, in the order of their numbers. Only what ``finish`` returns is collected.
+        """
+        unpack = self.packing.unpack
+
+        def summary(place: int, rows: Iterable[Sequence[bytes]]) -> list[tuple[int, Sums]]:
+            return [(place, summarise(numbers[place], map(unpack, rows)))]
+
+        def total(summaries: Iterable[tuple[int, Sums]]) -> list[Any]:
+            return [finish(add_up(sums for _, sums in sorted(summaries, key=itemgetter(0))))]
+
+        gathered = _only_partitions(self.rows, numbers).mapPartitionsWithIndex(summary).repartition(1)
+        (result,) = gathered.mapPartitions(total).collect()
+        gathered.cleanShuffleDependencies()
+        return result
 
-def _as_bytes(rows: DataFrame, features: Sequence[str], fold: str, encode: Encoder) -> tuple[DataFrame, Block]:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, inputs in matrices(batches):
-            block = Block(encode(inputs), part["label"].to_numpy(), part["fold"].to_numpy())
-            yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
-    vectors = rows.selectExpr(input_vector(features), "int(label) AS label", f"int({fold}) AS fold")
-    empty = Block(encode(np.empty((0, len(features)))), np.empty(0, np.int32), np.empty(0, np.int32))
-    return vectors.mapInArrow(pack, "inputs binary, labels binary, folds binary"), empty
+def _vectors(rows: DataFrame, features: Sequence[str], fold: str, kind: str, *carried: str) -> DataFrame:
+    return rows.selectExpr(input_vector(features, kind), "int(label) AS label", f"int({fold}) AS fold", *carried)
 
 
-def _from_bytes(rows: RDD, empty: Block) -> RowBlocks:
-    def unpack(row: Sequence[bytes]) -> Block:
-        inputs, labels, folds = (np.frombuffer(cell, array.dtype) for cell, array in zip(row, empty))
-        return Block(inputs.reshape(len(labels), -1), labels, folds)
+def _without_rows(inputs: np.ndarray) -> Block:
+    return Block(inputs, np.empty(0, np.int32), np.empty(0, np.int32))
+
+
+def _as_bytes(vectors: DataFrame, packing: _Packing, encode: Encoder = np.asarray) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, inputs in matrices(batches):
+            yield packing.pack(Block(encode(inputs), part["label"].to_numpy(), part["fold"].to_numpy()))
 
-    return RowBlocks(rows.map(unpack), empty)
+    return vectors.mapInArrow(pack, "inputs binary, labels binary, folds binary")
 
 
 @contextmanager
@@ -108,21 +161,33 @@ def packed(rows: DataFrame, features: Sequence[str], encode: Encoder = np.asarra
 
     ``encode`` is applied to each matrix on the way in.
     """
-    table, empty = _as_bytes(rows, features, "0", encode)
-    with checkpointed(table) as kept:
-        yield _from_bytes(kept.rdd, empty)
+    packing = _Packing(_without_rows(encode(np.empty((0, len(features))))))
+    with checkpointed(_as_bytes(_vectors(rows, features, "0", "double"), packing, encode)) as kept:
+        yield RowBlocks(kept.rdd, packing)
 
 
-@contextmanager
-def cached_blocks(rows: DataFrame, features: Sequence[str], fold: str) -> Iterator[RowBlocks]:
-    """Single-precision matrices of rows that lie in a checkpoint already, from which lost ones are packed again.
+def streamed_blocks(rows: DataFrame, features: Sequence[str], fold: str) -> RowBlocks:
+    """Single-precision matrices of rows that lie in a checkpoint already. Each pass packs them anew and stores nothing.
 
     ``fold`` is SQL for a whole number by which passes can tell rows apart, such as the season.
     """
-    table, empty = _as_bytes(rows, features, fold, lambda inputs: inputs.astype(np.float32))
-    matrices_of_rows = _from_bytes(table.rdd, empty)
-    matrices_of_rows.blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield matrices_of_rows
-    finally:
-        matrices_of_rows.blocks.unpersist()
+    packing = _Packing(_without_rows(np.empty((0, len(features)), np.float32)))
+    return RowBlocks(_as_bytes(_vectors(rows, features, fold, "float"), packing).rdd, packing)
+
+
+@contextmanager
+def dealt_blocks(rows: DataFrame, features: Sequence[str], fold: str, shards: int, waves: int) -> Iterator[RowBlocks]:
+    """Like ``streamed_blocks``, but dealt into shards and ordered by the rows' ``_draw``, and kept inside the context.
+
+    Rows in random order hardly compress in a shuffle. The shards are therefore filled in a few ``waves``, each of which
+    frees its shuffle files before the next begins.
+    """
+    packing = _Packing(_without_rows(np.empty((0, len(features)), np.float32)), compressed=True)
+    vectors, shard = _vectors(rows, features, fold, "float", "_draw"), F.expr(f"int(pmod(_draw, {shards}))")
+    with ExitStack() as checkpoints:
+        parts = []
+        for first, end in pairwise(shards * wave // waves for wave in range(waves + 1)):
+            dealt = vectors.where(shard.between(first, end - 1)).repartitionById(end - first, shard - first)
+            table = _as_bytes(dealt.sortWithinPartitions("_draw", "label"), packing)
+            parts.append(checkpoints.enter_context(checkpointed(table)).rdd)
+        yield RowBlocks(rows.sparkSession.sparkContext.union(parts), packing)

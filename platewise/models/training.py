@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
@@ -17,7 +17,7 @@ from platewise.cluster import checkpointed, run_together
 from platewise.config import TrainingSettings
 from platewise.functions.literals import quoted
 from platewise.models.averaging import Trainee
-from platewise.models.blocks import Block, RowBlocks, Sums, add_up, cached_blocks
+from platewise.models.blocks import Block, RowBlocks, Sums, add_up, dealt_blocks, streamed_blocks
 from platewise.models.census import Census, Examples
 from platewise.models.linear import fit_linear
 from platewise.models.network import Network, loss_and_accuracy, scorecard
@@ -31,6 +31,12 @@ METRICS = ("train_loss", "train_acc", "val_loss", "val_acc")
 # An average of copies gets only as far as one of them, so a worker that would take fewer steps is not started.
 MIN_BATCHES_PER_WORKER = 64
 
+# The shards are filled in at most this many shuffles. Each reads all rows, and holds only its own on disk.
+MAX_WAVES = 4
+
+# MLlib keeps a copy of the training rows for each model. Those fitted side by side hold at most this many values.
+LINEAR_VALUES_AT_ONCE = 100_000_000
+
 # Scoring counts no probability as lower than this, so that one wild row cannot decide a comparison.
 PROBABILITY_FLOOR = 1e-15
 
@@ -124,13 +130,22 @@ class _Round:
         return {"copies": {number: copy.weighted(rows[number]) for number, copy in copies.items()}, "cards": cards}
 
 
+def _averages(trainees: Mapping[int, Trainee], sums: Sums) -> tuple[dict[int, Trainee], Sums]:
+    """The trainees after a round, and its scorecards."""
+    return {number: trainee.average_of(sums["copies"][number]) for number, trainee in trainees.items()}, sums["cards"]
+
+
 @dataclass(frozen=True)
 class Shards:
-    """Labelled rows without null features in a checkpoint. Each partition is a random sample, in random order."""
+    """Labelled rows without null features. Their random ``_draw`` says in which shard, and where, a network meets them.
+
+    There is a shard for each worker in each of an epoch's ``rounds``. Linear models take the rows as they lie.
+    """
 
     rows: DataFrame
     settings: TrainingSettings
     seed: int
+    rounds: int
 
     def fit(self, fold: str, designs: Sequence[Design]) -> list[FittedModel]:
         """Fit each design. ``fold`` is SQL for a row's fold number."""
@@ -147,14 +162,17 @@ class Shards:
                     values.append(value)
                 log.info("model %d, epoch %d: %s", number + 1, len(values), dict(zip(METRICS, latest)))
 
-        with cached_blocks(self.rows, features, fold) as blocks:
-            censuses = [Census(**sums) for sums in blocks.sum_over_blocks(partial(_take_census, views)).values()]
-            trainees = {}
-            for number, (design, census) in enumerate(zip(designs, censuses)):
-                if design.hidden_layers:
-                    views[number] = replace(views[number], mean=census.mean, scale=census.scale)
-                    trainees[number] = Trainee.untrained(census, design.hidden_layers, self.seed)
-            networks = self._fit_linear(fold, designs, censuses) | self._train(blocks, views, trainees, record)
+        streamed = streamed_blocks(self.rows, features, fold)
+        censuses = [Census(**sums) for sums in streamed.sum_over_blocks(partial(_take_census, views)).values()]
+        trainees = {}
+        for number, (design, census) in enumerate(zip(designs, censuses)):
+            if design.hidden_layers:
+                views[number] = replace(views[number], mean=census.mean, scale=census.scale)
+                trainees[number] = Trainee.untrained(census, design.hidden_layers, self.seed)
+        networks = self._fit_linear(fold, designs, censuses)
+        shards, waves = self.settings.workers * self.rounds, min(self.rounds, MAX_WAVES)
+        with dealt_blocks(self.rows, features, fold, shards, waves) if trainees else nullcontext(streamed) as blocks:
+            networks |= self._train(blocks, views, trainees, record)
             record(blocks.sum_over_blocks(partial(_score_block, views, networks)))
 
         for number in trainees:
@@ -167,7 +185,9 @@ class Shards:
             return fit_linear(training, design.features, census, self.settings.max_linear_passes)
 
         fits = {n: partial(fit, design, censuses[n]) for n, design in enumerate(designs) if not design.hidden_layers}
-        return dict(zip(fits, run_together(self.rows.sparkSession, *fits.values())))
+        largest = max((censuses[n].training_rows * len(designs[n].features) for n in fits), default=0)
+        at_once = max(LINEAR_VALUES_AT_ONCE // max(largest, 1), 1)
+        return dict(zip(fits, run_together(self.rows.sparkSession, *fits.values(), at_once=at_once)))
 
     def _train(
         self, blocks: RowBlocks, views: Sequence[_View], trainees: Mapping[int, Trainee], record: Callable[[Sums], None]
@@ -178,9 +198,9 @@ class Shards:
             cards = {}
             for first in range(0, blocks.partitions, workers):
                 work = _Round(views, trainees, finished, self.settings, (self.seed, epoch))
-                sums = blocks.sum_over_partitions(work, range(first, first + workers))
-                trainees = {number: trainee.average_of(sums["copies"][number]) for number, trainee in trainees.items()}
-                cards = add_up([cards, sums["cards"]])
+                shards = range(first, first + workers)
+                trainees, scores = blocks.sum_over_partitions(work, shards, partial(_averages, trainees))
+                cards = add_up([cards, scores])
             record(cards if cards or not finished else _score_block(views, finished, blocks.empty))
             finished = {number: trainee.network for number, trainee in trainees.items()}
         return finished
@@ -191,29 +211,29 @@ def in_shards(
     rows: DataFrame,
     settings: TrainingSettings,
     seed: int,
-    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
     columns: Sequence[str] | None = None,
     key: Sequence[str] = PITCH_KEY,
 ) -> Iterator[Shards]:
     """Deal rows into shards by the seed and their keys, so that no layout of the input changes what is learnt.
 
     There is a shard for each worker and round, and as many rounds as keep a shard to ``steps_per_round`` batches.
-    ``widen`` adds costly columns after the rows were counted, and only ``columns`` are kept.
+    ``widen`` adds costly columns after the rows were counted, and only ``columns`` are kept. Widened rows go to a
+    checkpoint; any others are read again in each pass.
     """
     rows = with_lots(rows, key)
     batches = max(rows.count(), 1) / settings.batch_size
     settings = replace(settings, workers=min(settings.workers, ceil(batches / MIN_BATCHES_PER_WORKER)))
-    shards = settings.workers * ceil(batches / (settings.workers * settings.steps_per_round))
-    rows = widen(rows)
+    rounds = ceil(batches / (settings.workers * settings.steps_per_round))
+    rows = widen(rows) if widen else rows
     drawn = rows.select(*map(quoted, columns or rows.columns), F.xxhash64("_lot", F.lit(seed)).alias("_draw"))
-    dealt = drawn.repartitionById(shards, F.pmod("_draw", F.lit(shards)).cast("int"))
-    with checkpointed(dealt.sortWithinPartitions("_draw", "label")) as kept:
-        yield Shards(kept, settings, seed)
+    with checkpointed(drawn) if widen else nullcontext(drawn) as kept:
+        yield Shards(kept, settings, seed, rounds)
 
 
 def fit_models(
     rows: DataFrame, fold: str, designs: Sequence[Design], settings: TrainingSettings, seed: int
 ) -> list[FittedModel]:
     """Fit each design to rows that have a ``label`` and no null feature. ``fold`` is SQL for a row's fold number."""
-    with in_shards(rows, settings, seed) as shards:
+    with checkpointed(rows) as kept, in_shards(kept, settings, seed) as shards:
         return shards.fit(fold, designs)

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from platewise.cluster import run_together, spread
 from platewise.functions.numbers import all_present
 from platewise.models.training import Shards, in_shards
-from platewise.operators.features import GAME_STATE, FeatureSet, Sifted, Situation, after_warm_up, with_label
+from platewise.operators.features import (
+    GAME_STATE,
+    FeatureSet,
+    Sifted,
+    Situation,
+    after_warm_up,
+    in_storage_order,
+    with_label,
+)
 from platewise.operators.grouping import aggregate
 from platewise.operators.joins import look_up
 from platewise.schemas import PITCH_KEY
@@ -102,4 +110,8 @@ class TrainingRows:
     def in_shards(self, workspace: Workspace, *carried: str) -> AbstractContextManager[Shards]:
         """The features, the label and the ``carried`` columns, ready for fitting models until the context is left."""
         config, columns = workspace.config, [*carried, "label", *self.features]
-        return in_shards(self.rows, config.training, config.seed, self.add_histories, columns)
+
+        def widen(rows: DataFrame) -> DataFrame:
+            return in_storage_order(self.add_histories(rows))
+
+        return in_shards(self.rows, config.training, config.seed, widen, columns)
