@@ -64,8 +64,8 @@ def blanked_quality(
     masks = {group: np.isin(features, list(names)) for group, names in groups.items()}
 
     def scorecards(means: np.ndarray, block: Block) -> Sums:
-        blanked = {group: np.where(mask, means, block.inputs) for group, mask in masks.items()}
-        return {group: scorecard(network.logits(inputs), block.labels) for group, inputs in blanked.items()}
+        blanked = network.logits_with_each_replaced(block.inputs, masks.values(), means)
+        return {group: scorecard(logits, block.labels) for group, logits in zip(masks, blanked)}
 
     with packed(rows, features) as blocks:
         totals = blocks.sum_over_blocks(lambda block: {"rows": len(block.labels), "inputs": block.inputs.sum(axis=0)})

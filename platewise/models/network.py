@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -73,6 +73,17 @@ class Network:
         weights, bias = self.layers[-1]
         return self.activations(inputs)[-1] @ weights + bias
 
+    def logits_with_each_replaced(
+        self, inputs: np.ndarray, masks: Iterable[np.ndarray], values: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The logits with each mask's inputs in turn set to ``values``. The first layer redoes only those inputs."""
+        (weights, bias), *others = self.layers
+        usual, rest = inputs @ weights + bias, Network.of(others) if others else None
+        for mask in masks:
+            first = (values[mask] - inputs[:, mask]) @ weights[mask]
+            first += usual
+            yield rest.logits(np.maximum(first, np.zeros_like(bias), out=first)) if rest else first
+
     def gradient(self, inputs: np.ndarray, labels: np.ndarray, dropout_mask: np.ndarray | None = None) -> np.ndarray:
         """The gradient of the summed negative log-likelihood. The mask multiplies what enters the output layer."""
         layers, entering = self.layers, self.activations(inputs)

@@ -296,3 +296,12 @@ def test_search_saves_the_best_candidate(spark, sample_dir, config):
     (best,) = [row for row in rows if row.is_best]
     assert best.val_loss == min(row.val_loss for row in rows) < best.val_entropy
     assert len(saved_document(config, "selected_model", "settings")["features"]) == best.feature_count
+
+
+@pytest.mark.parametrize("sizes", [(3, 14), (3, 6, 5, 14)])
+def test_replacing_inputs_after_the_first_layer_equals_replacing_them_before(sizes):
+    rng = np.random.default_rng(0)
+    network = Network.of([(rng.normal(size=shape), rng.normal(size=shape[1])) for shape in zip(sizes, sizes[1:])])
+    inputs, values, masks = rng.normal(size=(9, 3)), rng.normal(size=3), np.tri(4, 3, -1, dtype=bool)
+    expected = [network.logits(np.where(mask, values, inputs)) for mask in masks]
+    np.testing.assert_allclose(list(network.logits_with_each_replaced(inputs, masks, values)), expected, atol=1e-12)
