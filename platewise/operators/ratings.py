@@ -11,16 +11,17 @@ therefore eliminated, and the pitcher effects found by conjugate gradients, with
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from platewise.cluster import cut_lineage
+from platewise.cluster import cached, checkpointed, cut_lineage
 from platewise.functions.outcomes import points_as_weight
 from platewise.operators.counters import tally
 from platewise.operators.grouping import aggregate
 from platewise.operators.head_to_head import PAIR
-from platewise.operators.joins import MAX_BROADCAST_ROWS
+from platewise.operators.joins import MAX_BROADCAST_ROWS, TASK, placed
 
 _OPPONENT = {"batter": "pitcher", "pitcher": "batter"}
 _PITCHER = ["game_year", "pitcher"]
@@ -35,6 +36,15 @@ def _by_season(values: Mapping[int, float]) -> str:
     return f"cast(map({entries}) AS map<int, double>)[game_year]"
 
 
+def _task_spans(sizes: Mapping[int, int], tasks: int) -> tuple[str, str]:
+    """SQL for each season's first and last task, when seasons of these sizes fill the tasks one after another."""
+    firsts, lasts, start, total = {}, {}, 0, sum(sizes.values())
+    for season, size in sorted(sizes.items()):
+        firsts[season], lasts[season] = start * tasks // total, (start + size - 1) * tasks // total
+        start += size
+    return f"int({_by_season(firsts)})", f"int({_by_season(lasts)})"
+
+
 def _step_and_momentum(season: Row) -> tuple[float, float]:
     """How far to go along the search direction, and how much of it to keep in the next one."""
     if season.norm <= 0 or season.curvature <= 0:
@@ -45,31 +55,48 @@ def _step_and_momentum(season: Row) -> tuple[float, float]:
 
 
 class _Equations:
-    """The equations of one table of appearances, all seasons side by side."""
+    """The equations of one table of appearances, all seasons side by side. What they store goes with ``storage``.
 
-    def __init__(self, appearances: DataFrame, prior_pa: float):
+    Each season's pairs are kept in as few tasks as their share of all pairs allows. A step then shuffles only a few
+    partial sums per player, where pairs in any order would give one from every task.
+    """
+
+    def __init__(self, appearances: DataFrame, prior_pa: float, storage: ExitStack):
         self.prior_pa = prior_pa
-        self._pairs = cut_lineage(tally(appearances, ["game_year", *PAIR], ["pa", "points"]))
+        pairs = storage.enter_context(checkpointed(tally(appearances, ["game_year", *PAIR], ["pa", "points"])))
         seasons = aggregate(
-            self._pairs,
+            pairs,
             ["game_year"],
+            pairs="count(*)",
             mean=_MEAN_WEIGHT,
             players="greatest(count(DISTINCT batter), count(DISTINCT pitcher))",
         ).collect()
         self.league_mean = _by_season({season.game_year: season.mean for season in seasons})
         self._players_are_few = sum(season.players for season in seasons) <= MAX_BROADCAST_ROWS
+        self._tasks = appearances.sparkSession.sparkContext.defaultParallelism
+        first, last = self._span = _task_spans({season.game_year: season.pairs for season in seasons}, self._tasks)
+        task = f"{first} + pmod(hash(batter), {last} - {first} + 1)"
+        self._pairs = storage.enter_context(cached(placed(pairs, task, self._tasks)))
+        # Only once they are computed does Spark know where the cached rows lie.
+        self._pairs.count()
 
     def _for_lookup(self, players: DataFrame) -> DataFrame:
-        """While a table of players can be broadcast, no step has to shuffle the pairs."""
         return F.broadcast(players) if self._players_are_few else players
 
+    def _pairs_with(self, players: DataFrame, key: list[str]) -> DataFrame:
+        """The pairs are never shuffled: players who are too many to broadcast are sent to their season's tasks."""
+        if self._players_are_few:
+            return self._pairs.join(F.broadcast(players), key)
+        copies = placed(players, f"explode(sequence({', '.join(self._span)}))", self._tasks)
+        return self._pairs.join(copies.hint("shuffle_hash"), [TASK, *key])
+
     def totals(self, role: str, opponents: DataFrame | None = None, value: str = _OWN_EFFECT) -> DataFrame:
         """Each player's terms. ``faced`` sums a value of the ``opponents`` over the player's appearances."""
         if opponents is None:
             meetings = self._pairs.selectExpr("*", "0D AS value")
         else:
             key = ["game_year", _OPPONENT[role]]
-            meetings = self._pairs.join(self._for_lookup(opponents.selectExpr(*key, f"{value} AS value")), key)
+            meetings = self._pairs_with(opponents.selectExpr(*key, f"{value} AS value"), key)
         return aggregate(
             meetings,
             ["game_year", role],
@@ -127,8 +154,6 @@ def adjusted_woba(
     appearances: DataFrame, prior_pa: float = 50, tolerance: float = 1e-9, max_steps: int = 500
 ) -> DataFrame:
     """Per season, role and player: ``pa``, ``raw_woba`` and ``adjusted_woba``, the latter within ``tolerance``."""
-    equations = _Equations(appearances, prior_pa)
-    batters = equations.totals("batter", _pitcher_effects(equations, tolerance, max_steps), "effect")
 
     def rated(players: DataFrame, role: str) -> DataFrame:
         return players.selectExpr(
@@ -140,4 +165,7 @@ def adjusted_woba(
             f"{equations.league_mean} + {_OWN_EFFECT} AS adjusted_woba",
         )
 
-    return rated(batters, "batter").unionByName(rated(equations.totals("pitcher", batters), "pitcher"))
+    with ExitStack() as storage:
+        equations = _Equations(appearances, prior_pa, storage)
+        batters = equations.totals("batter", _pitcher_effects(equations, tolerance, max_steps), "effect")
+        return cut_lineage(rated(batters, "batter").unionByName(rated(equations.totals("pitcher", batters), "pitcher")))
