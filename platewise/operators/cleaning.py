@@ -12,6 +12,7 @@ from platewise.functions.outcomes import is_listed_event, outcome_code
 from platewise.functions.parsing import calendar_day
 from platewise.operators.grouping import count_copies
 from platewise.operators.joins import broadcast_if_small
+from platewise.operators.skew import ready_to_group
 from platewise.schemas import APPEARANCES, MEASUREMENT_GROUPS, PITCH_FILE_KEY
 from platewise.vocabulary import OUTCOMES
 
@@ -92,7 +93,7 @@ def with_faults(appearances: DataFrame, clubs: DataFrame, openers: DataFrame) ->
     # array_compact would say this more plainly, but takes the whole row out of generated code.
     faults = "if(failed = '', array(), split(failed, ','))"
     return (
-        count_copies(appearances)
+        count_copies(ready_to_group(appearances, ["game_pk"]))
         .join(broadcast_if_small(clubs.select("team").distinct()), F.expr("home_team = team"), "left")
         .join(broadcast_if_small(openers.select("season")), F.expr("year(game_date) = season"), "left")
         .selectExpr("*", f"concat_ws(',', {failures}) AS failed")
