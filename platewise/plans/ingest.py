@@ -84,7 +84,8 @@ def scan_pitch_csv(spark: SparkSession, source: Source) -> DataFrame:
     The returned rows show each group of measurements as one array.
     """
     workspace = Workspace(spark, source)
-    files = write_pitch_files(workspace.pitches(), workspace.output_path("pitch_files"))
+    pitches, path = workspace.pitches(), workspace.output_path("pitch_files")
+    files = write_pitch_files(pitches, path, workspace.config.compresses_csv(pitches.count()))
     return group_measurements(read_pitch_files(spark, files.path))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+import zlib
 from contextlib import closing
 from datetime import UTC, datetime
 from typing import Any
@@ -74,10 +75,12 @@ def as_json(document: Any) -> str:
 
 
 def first_line(spark: SparkSession, path: str, max_bytes: int = 16_384) -> str:
-    """The header line of a UTF-8 text file, without any byte order mark."""
+    """The header line of a UTF-8 text file, plain or gzipped, without any byte order mark."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         start = bytes(stream.readNBytes(max_bytes))
+    if path.endswith(".gz"):
+        start = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(start, max_bytes)
     return start.partition(b"\n")[0].decode("utf-8-sig", errors="replace").removesuffix("\r")
 
 

@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.cluster import tasks_for
 from platewise.functions.literals import literal, quoted
-from platewise.operators.skew import find_hot_keys, with_salt
+from platewise.operators.skew import estimate_load, with_salt
 from platewise.schemas import APPEARANCES, PITCH_FILE, PITCH_FILE_HEADER, PITCH_FILE_KEY, PLAYING_ORDER
 from platewise.sources import filesystem, formats
 from platewise.sources.exports import Export
@@ -27,8 +28,8 @@ _HEADERS_AT_ONCE = 16
 
 _ANY = "*"
 _PLAIN_FILES = "[0-9][0-9][0-9][0-9]/*.csv"
-_PARTITIONED_FILES = "season=*/team=*/*.csv"
-_LOCATION = literal(r"([0-9]+)/(?:team=([^/]*)/[^/]*|([^/]*))\.csv\z")
+_PARTITIONED_FILES = "season=*/team=*/*.{csv,csv.gz}"
+_LOCATION = literal(r"([0-9]+)/(?:team=([^/]*)/[^/]*|([^/]*))\.csv(?:\.gz)?\z")
 
 
 def _decoded(text: str) -> str:
@@ -53,13 +54,15 @@ class PitchFile(NamedTuple):
         return [name for name in PITCH_FILE_HEADER if name not in self.header]
 
 
-def write_pitch_files(pitches: DataFrame, path: str) -> Export:
+def write_pitch_files(pitches: DataFrame, path: str, gzip: bool = False) -> Export:
     """Store pitches by season and team, newest first in each file, in place of those seasons' and teams' files."""
-    (hot_files,) = find_hot_keys(pitches, PITCH_FILE_KEY)
+    load = estimate_load(pitches, PITCH_FILE_KEY)
+    (hot_files,), tasks = load.hot_keys, tasks_for(pitches.sparkSession, load.rows * len(pitches.columns))
     salted = with_salt(pitches.selectExpr(*_TO_HEADER, *PITCH_FILE_KEY), PITCH_FILE_KEY, hot_files)
-    by_file = salted.hint("rebalance", *PITCH_FILE_KEY, "_salt").drop("_salt")
+    by_file = salted.repartition(tasks, *PITCH_FILE_KEY, "_salt").drop("_salt")
     newest_first = by_file.sortWithinPartitions(*PITCH_FILE_KEY, *map(F.desc, PLAYING_ORDER))
-    return Export(pitches.sparkSession, path, "csv", PITCH_FILE_KEY).replace(newest_first, keep_other_partitions=True)
+    files = Export(pitches.sparkSession, path, "csv", PITCH_FILE_KEY)
+    return files.replace(newest_first, keep_other_partitions=True, gzip=gzip)
 
 
 def _files_by_partition(spark: SparkSession, path: str) -> dict[Partition, list[str]]:
