@@ -11,20 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from platewise.cluster import cut_lineage, task_count
+from platewise.cluster import cut_lineage, task_count, tasks_for
 from platewise.operators.grouping import ROWS_PER_SLICE, aggregate
 from platewise.operators.joins import broadcast_if_small
-from platewise.operators.skew import with_ticket
+from platewise.operators.skew import estimate_load, with_salt
 
 # Spark numbers output files with five digits. Any more partitions would not be in order by file name.
 MAX_SORTED_PARTITIONS = 100_000
 
 
 def sort_across_partitions(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """A total sort into partitions of about equally many rows, even if most of them are copies of one."""
-    partitions = min(task_count(rows.sparkSession), MAX_SORTED_PARTITIONS)
-    ranges = with_ticket(rows, *order).repartitionByRange(partitions, *order, "_ticket")
-    return ranges.drop("_ticket").sortWithinPartitions(*order)
+    """A total sort into partitions of about equally many rows, even if most of them are copies of one.
+
+    The partitions grow in number with the rows, not in size. A row's hash breaks ties, and only crowds of copies are
+    salted, since that takes a sort of each input split.
+    """
+    spark, hashed = rows.sparkSession, rows.selectExpr("*", "xxhash64(*) AS _hash")
+    load = estimate_load(hashed, ["_hash"])
+    partitions = min(max(task_count(spark), tasks_for(spark, load.rows * len(rows.columns))), MAX_SORTED_PARTITIONS)
+    ranges = with_salt(hashed, ["_hash"], *load.hot_keys).repartitionByRange(partitions, *order, "_hash", "_salt")
+    return ranges.sortWithinPartitions(*order, "_hash").drop("_hash", "_salt")
 
 
 def _as_one_key(group: Sequence[str]) -> Column:

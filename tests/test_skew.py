@@ -10,6 +10,7 @@ from platewise.operators.stages import HeadToHead
 from platewise.plans import features, features_sql, ingest, ingest_sql
 from platewise.workspace import Workspace
 from tests.comparison import assert_same_rows, run_sql
+from tests.test_scaling import plan_of
 
 ROWS = 150_000
 
@@ -83,3 +84,11 @@ def test_a_fitted_stage_salts_a_key_that_is_hot_only_in_the_rows_it_is_applied_t
     rows = crowded.selectExpr("key AS batter", "key AS pitcher", "'s' AS events")
     model = HeadToHead(name="pair", columns=["pa"]).fit(rows.distinct())
     assert largest_task(model.transform(rows)) < ROWS / 8
+
+
+def test_a_total_sort_of_more_rows_takes_more_tasks_and_sorts_no_input_split(spark, monkeypatch):
+    monkeypatch.setattr("platewise.cluster.VALUES_PER_TASK", ROWS // 50)
+    ordered = sort_across_partitions(spark.range(ROWS, numPartitions=1).selectExpr("hash(id) AS key"), "key")
+    assert "Sort" not in plan_of(ordered).partition("Exchange")[2]
+    assert largest_task(ordered) < ROWS / 25
+    assert ordered.toPandas()["key"].is_monotonic_increasing
