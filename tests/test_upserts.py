@@ -24,3 +24,14 @@ def test_only_the_pitches_of_a_batch_are_revised_and_no_join_is_needed(spark):
     assert "Join" not in plan_of(rows)
     expected = [*untouched, (3, 3, "t"), (4, 9, "s"), (6, 2, "w"), (None, 2, "w")]
     assert sorted((row[:3] for row in rows.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_large_partition_is_rewritten_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cluster, "VALUES_PER_TASK", 5 * 1000)
+    table, key = StoredTable(spark, str(tmp_path / "current"), ["season"]), [f"id AS {name}" for name in PITCH_KEY]
+    for fetch, count in enumerate((20_000, 10)):
+        upsert_versions(table, spark.range(count).selectExpr(*key, f"{fetch} AS fetched_at", "2020 AS season"))
+    (folder,) = table.folders()
+    sizes = [pq.read_metadata(path).num_rows for path in Path(folder).glob("*.parquet")]
+    assert sum(sizes) == 20_000 and max(sizes) < 2000
+    assert table.read().where("fetched_at = 1").count() == 10
