@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from platewise.cluster import share_out
 from platewise.operators.grouping import aggregate
+from platewise.operators.skew import ready_to_group
 from platewise.vocabulary import OUTCOMES
 
 LINEUP = ("game_pk", "inning_topbot")
@@ -64,9 +65,10 @@ def play_out(probabilities: np.ndarray, games: int, random: np.random.Generator)
 
 def starting_lineups(appearances: DataFrame) -> DataFrame:
     """The first appearance of each side's first nine batters, with their ``slot`` in the batting order."""
-    first = aggregate(appearances, [*LINEUP, "batter"], row="min_by(struct(*), struct(at_bat_number, pitch_number))")
-    slot = f"row_number() OVER (PARTITION BY {', '.join(LINEUP)} ORDER BY at_bat_number, pitch_number) AS slot"
-    return first.select("row.*").selectExpr("*", slot).where(f"slot <= {BATTERS}")
+    sides = ready_to_group(appearances, LINEUP)
+    first = aggregate(sides, [*LINEUP, "batter"], row="min_by(struct(*), struct(at_bat_number, pitch_number))")
+    slot = f"row_number() OVER (PARTITION BY {', '.join(LINEUP)} ORDER BY row.at_bat_number, row.pitch_number) AS slot"
+    return first.selectExpr("row", slot).where(f"slot <= {BATTERS}").select("row.*", "slot")
 
 
 def simulate(scored: DataFrame, games: int, seed: int) -> DataFrame:

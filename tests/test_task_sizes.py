@@ -23,6 +23,10 @@ def test_appearances_are_validated_in_tasks_of_bounded_size(spark, sample_dir):
     assert largest_task(with_faults(*tables)) < 2500
 
 
+def test_lineups_are_found_in_tasks_of_bounded_size(spark, sample_dir):
+    assert largest_task(starting_lineups(Workspace(spark, sample_dir).appearances)) < 600
+
+
 def test_a_crowd_of_copies_is_counted_in_slices(spark):
     rows = spark.range(30_000).selectExpr("if(id < 20000, 0, id) AS key")
     dealt = skew.ready_to_group(rows, ["key"])
