@@ -129,9 +129,14 @@ def _write_columns(rows: DataFrame) -> tuple[DataFrame, str]:
     return spark.read.schema(rows.schema).parquet(own_folder), own_folder
 
 
+def store_in_columns(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, for wide rows whose values repeat. By column they take a fraction of the space."""
+    return _write_columns(rows)[0]
+
+
 @contextmanager
 def kept_in_columns(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``checkpointed``, for wide rows whose values repeat. By column they take a fraction of the space."""
+    """``store_in_columns`` for rows that are needed only inside the block. The folder made here is removed after it."""
     kept, own_folder = _write_columns(rows)
     try:
         yield kept

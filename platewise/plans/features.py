@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.cluster import cut_lineage, run_together, spread
+from platewise.cluster import run_together, spread, store_in_columns
 from platewise.operators.cleaning import RUNNERS
 from platewise.operators.features import (
     GAME_STATE,
@@ -59,8 +59,8 @@ def _write_training_table(
     rows = in_storage_order(attached).selectExpr(*PITCH_KEY, *columns)
     if file_format != "csv":
         return workspace.export(name, file_format).replace(rows).read()
-    # Reading a checkpoint costs less than parsing the rows back from text, or than joining them again.
-    rows = cut_lineage(rows)
+    # Reading stored columns costs less than parsing the rows back from text, or than joining them again.
+    rows = store_in_columns(rows)
     workspace.export(name, file_format).replace(rows, gzip=workspace.config.compresses_csv(usable.count()))
     return rows
 
