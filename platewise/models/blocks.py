@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from operator import itemgetter
 from typing import Any, NamedTuple
@@ -59,6 +61,10 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     return totals
 
 
+def _as_one_rdd(tables: Sequence[DataFrame]) -> RDD:
+    return tables[0].sparkSession.sparkContext.union([table.rdd for table in tables])
+
+
 def _only_partitions(rows: RDD, numbers: Sequence[int]) -> RDD:
     """An RDD of just these partitions, so that no task is started for the others."""
     jvm = rows.context._jvm
@@ -92,14 +98,31 @@ class _Packing:
         columns = np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).reshape(width, len(labels))
         return Block(np.ascontiguousarray(columns.T), labels, folds)
 
+    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield self.unpack([cell.as_buffer() for cell in row])
+
+
+class _Unpacked(_Packing):
+    """For rows that each hold their own vector, and are cut into blocks as they are read."""
+
+    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+        for part, inputs in matrices(batches):
+            yield Block(inputs, part["label"].to_numpy(), part["fold"].to_numpy())
+
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """The blocks of a table, each packed into a row of bytes."""
+    """The blocks of a table, which may be stored in several ``parts``."""
 
-    rows: RDD
+    parts: Sequence[DataFrame]
     packing: _Packing
 
+    @cached_property
+    def rows(self) -> RDD:
+        return _as_one_rdd(self.parts)
+
     @property
     def empty(self) -> Block:
         return self.packing.empty
@@ -109,14 +132,23 @@ class RowBlocks:
         return self.rows.getNumPartitions()
 
     def sum_over_blocks(self, measure: Callable[[Block], Sums]) -> Sums:
-        """One pass: add up what ``measure`` computes for each block."""
+        """One pass: add up what ``measure`` computes for each block.
+
+        The blocks reach Python through Arrow, since an RDD of rows would encode every byte as text on the way.
+        """
+        blocks = self.packing.blocks
+
+        def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"sums": [pickle.dumps(add_up(map(measure, blocks(batches))))]})
 
         def add(*parts: Sums) -> Sums:
             return add_up(parts)
 
-        depth = 1 if self.partitions <= _MAX_SUMS_AT_ONCE else 3
+        subtotals = _as_one_rdd([part.mapInArrow(subtotal, "sums binary") for part in self.parts])
+        depth = 1 if subtotals.getNumPartitions() <= _MAX_SUMS_AT_ONCE else 3
         # Starting from the empty block gives zeros of the right shapes where there are no rows at all.
-        return self.rows.map(self.packing.unpack).map(measure).treeAggregate(add(measure(self.empty)), add, add, depth)
+        zeros = add(measure(self.empty))
+        return subtotals.map(lambda row: pickle.loads(row.sums)).treeAggregate(zeros, add, add, depth)
 
     def sum_over_partitions(
         self, summarise: Callable[[int, Iterable[Block]], Sums], numbers: range, finish: Callable[[Sums], Any]
@@ -163,16 +195,16 @@ def packed(rows: DataFrame, features: Sequence[str], encode: Encoder = np.asarra
     """
     packing = _Packing(_without_rows(encode(np.empty((0, len(features))))))
     with checkpointed(_as_bytes(_vectors(rows, features, "0", "double"), packing, encode)) as kept:
-        yield RowBlocks(kept.rdd, packing)
+        yield RowBlocks([kept], packing)
 
 
 def streamed_blocks(rows: DataFrame, features: Sequence[str], fold: str) -> RowBlocks:
-    """Single-precision matrices of rows that are stored already. Each pass packs them anew and stores nothing.
+    """Single-precision matrices of rows that are stored already. Each pass forms them anew and stores nothing.
 
     ``fold`` is SQL for a whole number by which passes can tell rows apart, such as the season.
     """
-    packing = _Packing(_without_rows(np.empty((0, len(features)), np.float32)))
-    return RowBlocks(_as_bytes(_vectors(rows, features, fold, "float"), packing).rdd, packing)
+    empty = _without_rows(np.empty((0, len(features)), np.float32))
+    return RowBlocks([_vectors(rows, features, fold, "float")], _Unpacked(empty))
 
 
 @contextmanager
@@ -189,5 +221,5 @@ def dealt_blocks(rows: DataFrame, features: Sequence[str], fold: str, shards: in
         for first, end in pairwise(shards * wave // waves for wave in range(waves + 1)):
             dealt = vectors.where(shard.between(first, end - 1)).repartitionById(end - first, shard - first)
             table = _as_bytes(dealt.sortWithinPartitions("_draw", "label"), packing)
-            parts.append(checkpoints.enter_context(checkpointed(table)).rdd)
-        yield RowBlocks(rows.sparkSession.sparkContext.union(parts), packing)
+            parts.append(checkpoints.enter_context(checkpointed(table)))
+        yield RowBlocks(parts, packing)
