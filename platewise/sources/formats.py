@@ -58,6 +58,8 @@ def writer(rows: DataFrame, file_format: str, gzip: bool = False) -> DataFrameWr
 
     ``gzip`` asks for .csv.gz files in place of plain ones.
     """
+    if file_format == "parquet":
+        return rows.write.format(file_format).option("compression", "zstd")
     if file_format != "csv":
         return rows.write.format(file_format)
     columns = [(quoted(field.name), isinstance(field.dataType, DoubleType)) for field in rows.schema]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewise.cluster import run_together
-from platewise.sources import filesystem
+from platewise.sources import filesystem, formats
 
 # Written last. A folder without it was left unfinished by a stop.
 _CONTENTS = "_contents.json"
@@ -31,7 +31,8 @@ class Snapshot:
     ) -> Snapshot:
         """Write a new snapshot under ``root``: each table as Parquet and each document as JSON."""
         path = f"{root}/{filesystem.run_name()}"
-        run_together(spark, *(partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()))
+        writes = (partial(formats.writer(rows, "parquet").save, f"{path}/{name}") for name, rows in tables.items())
+        run_together(spark, *writes)
         for name, document in documents.items():
             filesystem.write_json(spark, f"{path}/{name}.json", document)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
