@@ -36,3 +36,15 @@ def test_large_models_make_no_copy_for_mllib_and_predict_as_it_would(spark, tabl
         assert model.val_loss == pytest.approx(usual.val_loss, rel=1e-4)
     with pytest.raises(ArithmeticError, match="not converged"):
         fit_models(rows, "season", designs, TrainingSettings(max_linear_passes=2), 0)
+
+
+def test_models_of_successive_seasons_share_one_copy_and_learn_nothing_from_later_ones(spark, table, monkeypatch):
+    copies, compact = [], training.compact_blocks
+    monkeypatch.setattr(training, "LINEAR_VALUES_AT_ONCE", 100)
+    monkeypatch.setattr(training, "compact_blocks", lambda rows, *rest: copies.append(rows) or compact(rows, *rest))
+    designs, changed = [Design(["a"], (), year, year + 1) for year in range(3)], table.copy()
+    changed.loc[changed["season"] > 0, ["a", "label"]] = 9, 2
+    usual = fit_models(spark.createDataFrame(table).coalesce(1), "season", designs, TrainingSettings(), 0)
+    assert len(copies) == 1 and [model.census.training_rows for model in usual] == [1000, 2000, 3000]
+    other = fit_models(spark.createDataFrame(changed).coalesce(1), "season", designs, TrainingSettings(), 0)
+    np.testing.assert_allclose(other[0].network.parameters, usual[0].network.parameters, rtol=1e-12)
