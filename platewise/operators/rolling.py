@@ -115,20 +115,25 @@ class RollingHistory:
     def blocks(self) -> dict[str, Sequence[str]]:
         return {f"{self.role}_{days}": stats for days, stats in self.windows.items()}
 
+    @property
+    def totals(self) -> list[str]:
+        """The fitted columns that the features follow from. Counts take far less room than the rates between them."""
+        return [f"{counter}_{days}" for days, names in self._series.items() for counter in counters_for(names)]
+
     def fit(self, appearances: DataFrame) -> DataFrame:
-        """One row per player and playing day, with the day's counters and the statistics going into that day."""
-        return self._with_series(tally(appearances, self.key, self._counters, self.role))
+        """One row per player and playing day, with the day's counters and the ``totals`` going into that day."""
+        return self._with_totals(tally(appearances, self.key, self._counters, self.role))
 
     def extend(self, fitted: DataFrame, requests: DataFrame) -> DataFrame:
         """The table to ``attach`` to rows that were not fitted: statistics for each player and date among them."""
         counters = fitted.selectExpr(*self.key, *self._counters)
         daily = with_requested_days(counters, requests, [self.role], reach=max(self.windows))
-        return self._with_series(daily).where("requested").drop("requested")
+        return self._with_totals(daily).where("requested").drop("requested")
 
     def attach(self, rows: DataFrame, table: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add ``<role>_<days>_<stat>`` to each row, from a table that was fitted or extended to these rows."""
         features = (self._feature(block, stat) for block, stats in self.blocks.items() for stat in stats)
-        return look_up(rows, table.drop(*self._counters), self.key, *features, hot_keys=hot_keys)
+        return look_up(rows, self._as_series(table), self.key, *features, hot_keys=hot_keys)
 
     @property
     def _series(self) -> dict[int, list[str]]:
@@ -141,14 +146,16 @@ class RollingHistory:
     def _counters(self) -> list[str]:
         return counters_for(name for names in self._series.values() for name in names)
 
-    def _with_series(self, daily: DataFrame) -> DataFrame:
+    def _with_totals(self, daily: DataFrame) -> DataFrame:
         windows = {days: counters_for(names) for days, names in self._series.items()}
+        return with_trailing_totals(daily, [self.role], windows, self.training_range)
+
+    def _as_series(self, table: DataFrame) -> DataFrame:
         series = []
         for days, names in self._series.items():
             warm = f"game_date >= {literal(self.training_range.after_warm_up(days))}"
             series += [f"if({warm}, {statistic(n, f'_{days}', EPSILON)}, 0) AS {self.role}_{days}_{n}" for n in names]
-        totals = with_trailing_totals(daily, [self.role], windows, self.training_range)
-        return totals.selectExpr(*daily.columns, *series)
+        return table.selectExpr("*", *series).drop(*self._counters, *self.totals)
 
     def _feature(self, block: str, stat: str) -> str:
         value = f"{block}_{stat}"
