@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from platewise.cluster import run_together, tasks_for
 from platewise.config import DateRange
 from platewise.functions.game_state import base_occupied, net_score, right_handed, top_of_inning
-from platewise.functions.literals import literal
+from platewise.functions.literals import is_in, literal
 from platewise.functions.numbers import all_present
 from platewise.functions.outcomes import outcome_label
 from platewise.operators.cleaning import RUNNERS
 from platewise.operators.head_to_head import AllTimeHeadToHead, EarlierHeadToHead
-from platewise.operators.joins import TASK, broadcast_if_small, placed
+from platewise.operators.joins import TASK, broadcast_if_small, narrowed, placed
 from platewise.operators.parks import PARK_FEATURES, park_lookup, with_park_factors
 from platewise.operators.rolling import LONG_TERM_STATS, SHORT_TERM_STATS, RollingHistory
-from platewise.operators.skew import Load, estimate_load, key_hash
+from platewise.operators.skew import HotKeys, Load, estimate_load, find_hot_keys, key_hash
 from platewise.vocabulary import ROLES
 
 History = RollingHistory | AllTimeHeadToHead | EarlierHeadToHead
@@ -43,6 +43,9 @@ BOTH_WINDOWS = {LONG_WINDOW: LONG_TERM_STATS, SHORT_WINDOW: SHORT_TERM_STATS}
 # The players of a larger day might not fit into the memory of one task.
 MAX_ROWS_PER_DAY = 500_000
 
+# The ids come last and so share a column of their own, which a job that needs neither does not shuffle.
+_SMALL_NUMBERS = ("label", *GAME_STATE, *PARK_FEATURES, "at_bat_number", "pitch_number")
+
 
 def with_label(appearances: DataFrame) -> DataFrame:
     return appearances.withColumn("label", F.expr(outcome_label("events")))
@@ -65,8 +68,14 @@ def in_storage_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*order) if set(ROLES) <= set(order) else rows
 
 
-def _placing_by(keys: Sequence[str], tasks: int) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: placed(rows, f"pmod({key_hash(keys)}, {tasks})", tasks)
+def _placing_by(number: str, tasks: int, small: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: placed(rows.drop(TASK), f"pmod({number}, {tasks})", tasks, small)
+
+
+def _pitcher_unless_hot(key: Sequence[str], hot_pitchers: HotKeys) -> str:
+    """A pitcher's rows of a game are alike, and compress well if they travel together. Hot ones go by the whole key."""
+    pitcher = key_hash(["pitcher"])
+    return f"if({is_in(pitcher, list(hot_pitchers))}, {key_hash(key)}, {pitcher})"
 
 
 class Sifted(NamedTuple):
@@ -170,29 +179,49 @@ class FeatureSet:
         """How many these rows are, and which keys very many of them share: per history, and lastly among the days."""
         return estimate_load(rows, *(history.key for history in self.histories), ["game_date"])
 
-    def attach(self, rows: DataFrame, fitted: Mapping[str, DataFrame], load: Load) -> DataFrame:
+    def hot_pitchers(self, appearances: DataFrame) -> HotKeys:
+        """The pitchers with too many rows for one task. They only matter to a history without dates."""
+        if all("game_date" in history.key for history in self.histories):
+            return {}
+        return find_hot_keys(appearances, ["pitcher"])[0]
+
+    def attach(
+        self, rows: DataFrame, fitted: Mapping[str, DataFrame], load: Load, hot_pitchers: HotKeys | None = None
+    ) -> DataFrame:
         """Add every history's features to rows that the tables were fitted to.
 
         One task joins a day's rows with that day of every dated history, so their features are never shuffled with
         the rows. If a day is too much for one task, each history is joined by its own key instead. The narrowest goes
         first, since each such join shuffles the columns that came before it.
+
+        Given the ``hot_pitchers`` of all fitted rows, a history without dates is joined by pitcher and without sorting.
         """
         spark, (*hot_keys, hot_days) = rows.sparkSession, load.hot_keys
         crowded = bool(hot_days) or load.rows_of_largest_key > MAX_ROWS_PER_DAY
         by_day = [history for history in self.histories if "game_date" in history.key and not crowded]
         by_key = [(history, hot) for history, hot in zip(self.histories, hot_keys) if history not in by_day]
-        for history, hot in sorted(by_key, key=lambda join: sum(map(len, join[0].blocks.values()))):
-            if hot or crowded:
-                rows = history.attach(rows, fitted[history.name], hot)
+        by_key.sort(key=lambda join: sum(map(len, join[0].blocks.values())))
+        rows, restore = narrowed(rows, _SMALL_NUMBERS)
+        small = [name for history in self.histories for name in history.totals]
+        to_days = _placing_by(key_hash(["game_date"]), tasks_for(spark, load.rows * len(self.columns)), small)
+        for number, (history, hot) in enumerate(by_key, start=1):
+            table = fitted[history.name]
+            if not (hot or crowded):
+                tasks = tasks_for(spark, load.rows * len(rows.columns))
+                if hot_pitchers is None:
+                    rows, table = map(_placing_by(key_hash(history.key), tasks, small), (rows, table))
+                else:
+                    place = _placing_by(_pitcher_unless_hot(history.key, hot_pitchers), tasks, small)
+                    rows, table = place(rows), place(table).hint("shuffle_hash")
+            if by_day and number == len(by_key):
+                rows = history.attach(rows, table, hot, move=to_days)
             else:
-                place = _placing_by(history.key, tasks_for(spark, load.rows * len(rows.columns)))
-                rows = history.attach(place(rows), place(fitted[history.name])).drop(TASK)
-        if by_day:
-            place = _placing_by(["game_date"], tasks_for(spark, load.rows * len(self.columns)))
-            rows = place(rows)
-            for history in by_day:
-                rows = history.attach(rows, place(fitted[history.name]).hint("shuffle_hash"))
-        return rows.drop(TASK)
+                rows = history.attach(rows, table, hot).drop(TASK)
+        if by_day and not by_key:
+            rows = to_days(rows)
+        for history in by_day:
+            rows = history.attach(rows, to_days(fitted[history.name]).hint("shuffle_hash"))
+        return restore(rows.drop(TASK))
 
     def answer(self, requests: DataFrame, fitted: Mapping[str, DataFrame]) -> DataFrame:
         """Add every history's features to any rows, whatever their players and dates."""

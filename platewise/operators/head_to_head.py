@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from platewise.operators.counters import counters_for, statistic, tally
-from platewise.operators.joins import look_up
+from platewise.operators.joins import TASK, look_up
 from platewise.operators.rolling import with_requested_days, with_trailing_totals
 from platewise.operators.skew import HotKeys
 from platewise.vocabulary import OUTCOME_OF_STAT
@@ -29,6 +29,7 @@ def qualifies(stats: Sequence[str] = PAIR_STATS, suffix: str = "") -> str:
 @dataclass(frozen=True)
 class _PairHistory:
     key: ClassVar[Sequence[str]]
+    _suffix: ClassVar[str]
     stats: Sequence[str] = PAIR_STATS
 
     def __post_init__(self) -> None:
@@ -40,13 +41,32 @@ class _PairHistory:
     def blocks(self) -> dict[str, Sequence[str]]:
         return {"h2h": self.stats}
 
-    def attach(self, rows: DataFrame, table: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
-        """Add ``h2h_<stat>`` to each row, from a table that was fitted or extended to these rows."""
-        or_zero = (f"coalesce(h2h_{stat}, 0) AS h2h_{stat}" for stat in self.stats)
-        return look_up(rows, table.drop(*counters_for(self.stats)), self.key, *or_zero, hot_keys=hot_keys)
-
-    def _statistics(self, suffix: str = "") -> list[str]:
-        return [f"{statistic(stat, suffix)} AS h2h_{stat}" for stat in self.stats]
+    @property
+    def totals(self) -> list[str]:
+        """The fitted columns that the features follow from. Counts take far less room than the rates between them."""
+        return [counter + self._suffix for counter in counters_for(self.stats)]
+
+    def attach(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        hot_keys: HotKeys | None = None,
+        move: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add ``h2h_<stat>`` to each row, from a table that was fitted or extended to these rows.
+
+        ``move`` may shuffle the joined rows while they still carry totals. A table saved with rates alone serves too.
+        """
+        has_totals = set(self.totals) <= set(table.columns)
+        taken = self.totals if has_totals else [f"h2h_{stat}" for stat in self.stats]
+        table = table.select(*(name for name in table.columns if name in (TASK, *self.key, *taken)))
+        or_zero = (f"coalesce({name}, 0) AS {name}" for name in taken)
+        joined = move(look_up(rows, table, self.key, *or_zero, hot_keys=hot_keys))
+        return self.with_rates(joined).drop(*self.totals) if has_totals else joined
+
+    def with_rates(self, table: DataFrame) -> DataFrame:
+        """Add ``h2h_<stat>`` to a table that has the ``totals``."""
+        return table.selectExpr("*", *(f"{statistic(stat, self._suffix)} AS h2h_{stat}" for stat in self.stats))
 
 
 @dataclass(frozen=True)
@@ -59,12 +79,13 @@ class AllTimeHeadToHead(_PairHistory):
 
     name: ClassVar[str] = "head-to-head"
     key: ClassVar[Sequence[str]] = PAIR
+    _suffix: ClassVar[str] = "_ever"
     keep_all_pairs: bool = False
 
     def fit(self, appearances: DataFrame) -> DataFrame:
         pairs = tally(appearances, PAIR, counters_for(self.stats))
         kept = pairs if self.keep_all_pairs else pairs.where(qualifies(self.stats))
-        return kept.selectExpr(*PAIR, *self._statistics())
+        return self.with_rates(kept.toDF(*PAIR, *self.totals))
 
     def extend(self, fitted: DataFrame, requests: DataFrame) -> DataFrame:
         """The record does not depend on the date, so the fitted table serves any request."""
@@ -77,9 +98,10 @@ class EarlierHeadToHead(_PairHistory):
 
     name: ClassVar[str] = "head-to-head-by-day"
     key: ClassVar[Sequence[str]] = PAIR_DAY
+    _suffix: ClassVar[str] = "_before"
 
     def fit(self, appearances: DataFrame) -> DataFrame:
-        """One row per pair and day on which they met, with the day's counters and the record before it."""
+        """One row per pair and day on which they met, with the day's counters and the ``totals`` before it."""
         return self._with_record(tally(appearances, PAIR_DAY, counters_for(self.stats)))
 
     def extend(self, fitted: DataFrame, requests: DataFrame) -> DataFrame:
@@ -88,5 +110,4 @@ class EarlierHeadToHead(_PairHistory):
         return self._with_record(daily).where("requested").drop("requested")
 
     def _with_record(self, daily: DataFrame) -> DataFrame:
-        totals = with_trailing_totals(daily, PAIR, {None: counters_for(self.stats)})
-        return totals.selectExpr(*daily.columns, *self._statistics("_before"))
+        return with_trailing_totals(daily, PAIR, {None: counters_for(self.stats)})

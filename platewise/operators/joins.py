@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +51,34 @@ def having_ids_of(rows: DataFrame, others: DataFrame, column: str, max_listed: i
     return rows.where(is_in(column, listed))
 
 
-def placed(rows: DataFrame, task: str, tasks: int) -> DataFrame:
-    """Send each row to the task that the SQL ``task`` numbers. Joins that include ``TASK`` then need no shuffle."""
-    return rows.selectExpr("*", f"{task} AS {TASK}").repartitionById(tasks, TASK)
+def narrowed(rows: DataFrame, small: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows in a form that takes less room in a shuffle, and the function that restores them, whatever the values.
+
+    Whole numbers in the ``small`` columns put their last bytes side by side, eight to a column. What is left of them
+    is mostly 0 and compresses away.
+    """
+    kinds, parts, whole, words = dict(rows.dtypes), {}, {}, {}
+    names = [name for name in dict.fromkeys(small) if kinds.get(name) in ("int", "bigint")]
+    for number, name in enumerate(names):
+        word, shift = f"_bytes_from_{names[number - number % 8]}", 8 * (number % 8)
+        words.setdefault(word, []).append(f"shiftleft(coalesce({name}, 0) & 255L, {shift})")
+        parts[name] = f"shiftright({name}, 8) AS {name}"
+        whole[name] = f"shiftleft({name}, 8) | {kinds[name]}(shiftright({word}, {shift}) & 255) AS {name}"
+
+    def restore(moved: DataFrame) -> DataFrame:
+        return moved.selectExpr(*(whole.get(name, quoted(name)) for name in moved.columns if name not in words))
+
+    joined = (f"{' | '.join(last_bytes)} AS {word}" for word, last_bytes in words.items())
+    return rows.selectExpr(*(parts.get(name, quoted(name)) for name in rows.columns), *joined), restore
+
+
+def placed(rows: DataFrame, task: str, tasks: int, small: Sequence[str] = ()) -> DataFrame:
+    """Send each row to the task that the SQL ``task`` numbers. Joins that include ``TASK`` then need no shuffle.
+
+    The ``small`` columns travel ``narrowed``.
+    """
+    sent, restore = narrowed(rows.selectExpr("*", f"{task} AS {TASK}"), small)
+    return restore(sent.repartitionById(tasks, TASK))
 
 
 def look_up(

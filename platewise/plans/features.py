@@ -49,13 +49,14 @@ def _write_training_table(
         return usable
 
     appearances, root = workspace.appearances, workspace.output_path("statistics")
-    usable, fitted, load = run_together(
+    usable, fitted, load, hot_pitchers = run_together(
         workspace.spark,
         sift_and_quarantine,
         lambda: save_statistics(appearances, features.histories, root),
         lambda: features.load(appearances),
+        lambda: features.hot_pitchers(appearances),
     )
-    attached = features.attach(spread(usable, appearances), fitted, load)
+    attached = features.attach(spread(usable, appearances), fitted, load, hot_pitchers)
     rows = in_storage_order(attached).selectExpr(*PITCH_KEY, *columns)
     if file_format != "csv":
         return workspace.export(name, file_format).replace(rows).read()

@@ -49,7 +49,8 @@ def head_to_head_point_in_time(spark: SparkSession, source: Source) -> DataFrame
 
     Every pair is kept, whatever its outcomes, and its first day reads 0. Nothing here knows that day's results.
     """
-    return EarlierHeadToHead().fit(Workspace(spark, source).appearances).selectExpr(*PAIR_DAY, *_RECORD)
+    history = EarlierHeadToHead()
+    return history.with_rates(history.fit(Workspace(spark, source).appearances)).selectExpr(*PAIR_DAY, *_RECORD)
 
 
 def matchup_event_counts(

@@ -56,15 +56,16 @@ class TrainingRows:
         """From the appearances; by default with the 72 inputs of the outcome network."""
         feature_set = feature_set or FeatureSet.full(workspace.config.training_range)
         appearances = workspace.appearances
-        sifted, fitted, load = run_together(
+        sifted, fitted, load, hot_pitchers = run_together(
             workspace.spark,
             lambda: sift_appearances(workspace, feature_set),
             lambda: feature_set.fit(appearances),
             lambda: feature_set.load(appearances),
+            lambda: feature_set.hot_pitchers(appearances),
         )
 
         def add_histories(rows: DataFrame) -> DataFrame:
-            return feature_set.attach(spread(rows, appearances), fitted, load)
+            return feature_set.attach(spread(rows, appearances), fitted, load, hot_pitchers)
 
         return cls(feature_set, sifted.usable, add_histories)
 
