@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from platewise.operators.counters import counters_for, statistic, tally
 from platewise.operators.joins import TASK, look_up
 from platewise.operators.rolling import with_requested_days, with_trailing_totals
-from platewise.operators.skew import HotKeys
+from platewise.operators.skew import HotKeys, ready_to_group
 from platewise.vocabulary import OUTCOME_OF_STAT
 
 PAIR = ("batter", "pitcher")
@@ -101,8 +101,14 @@ class EarlierHeadToHead(_PairHistory):
     _suffix: ClassVar[str] = "_before"
 
     def fit(self, appearances: DataFrame) -> DataFrame:
-        """One row per pair and day on which they met, with the day's counters and the ``totals`` before it."""
-        return self._with_record(tally(appearances, PAIR_DAY, counters_for(self.stats)))
+        """One row per pair and day on which they met, with the day's counters and the ``totals`` before it.
+
+        Unless a pair is hot, one shuffle serves both for counting the days and for adding them up.
+        """
+        # A task holds each day's counters three times: in both halves of the aggregate, and in the window's sort.
+        width = 3 * (len(PAIR_DAY) + len(self.totals))
+        meetings = ready_to_group(appearances.select(*PAIR_DAY, "events"), PAIR, width)
+        return self._with_record(tally(meetings, PAIR_DAY, counters_for(self.stats)))
 
     def extend(self, fitted: DataFrame, requests: DataFrame) -> DataFrame:
         """The table to ``attach`` to rows that were not fitted: the record for each pair and date among them."""

@@ -87,14 +87,15 @@ def with_every_salt(table: DataFrame, keys: Sequence[str], hot_keys: HotKeys) ->
     return table.selectExpr("*", f"explode(sequence(0, {_slice_count(keys, hot_keys)} - 1)) AS _salt")
 
 
-def ready_to_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ready_to_group(rows: DataFrame, keys: Sequence[str], width: int | None = None) -> DataFrame:
     """Deal rows into tasks of bounded size, ahead of an aggregate by these keys and others that keeps most of them.
 
     Spark would first aggregate each input split whole, however many rows it unpacks to. Here the aggregate follows
     the shuffle, and needs a second one only if there are hot keys, whose rows are combined in slices first.
+    ``width`` is the number of values that a task will hold for each row, by default its columns.
     """
     load = estimate_load(rows, keys)
-    (hot_keys,), tasks = load.hot_keys, tasks_for(rows.sparkSession, load.rows * len(rows.columns))
+    (hot_keys,), tasks = load.hot_keys, tasks_for(rows.sparkSession, load.rows * (width or len(rows.columns)))
     if hot_keys:
         return with_salt(rows, keys, hot_keys).repartition(tasks, *keys, "_salt").drop("_salt")
     return rows.repartition(tasks, *keys)
