@@ -35,3 +35,14 @@ def test_a_large_partition_is_rewritten_by_tasks_of_bounded_size(spark, tmp_path
     sizes = [pq.read_metadata(path).num_rows for path in Path(folder).glob("*.parquet")]
     assert sum(sizes) == 20_000 and max(sizes) < 2000
     assert table.read().where("fetched_at = 1").count() == 10
+
+
+def test_a_batch_is_shuffled_once_and_a_crowd_of_copies_is_folded_without_salting(spark):
+    def versions(pitch: str):
+        return spark.range(60_000).selectExpr(*(f"{pitch} AS {name}" for name in PITCH_KEY), "id % 3 AS fetched_at")
+
+    stored = versions("id").where("game_pk < 10")
+    assert plan_of(revised(stored, versions("id"))).count("Exchange") == 1
+    rows = revised(stored, versions("if(id < 100, id, 0)"))
+    assert "_salt" not in plan_of(rows)
+    assert sorted(row[2:] for row in rows.collect()) == [(0, 2), *((pitch, pitch % 3) for pitch in range(1, 100))]
