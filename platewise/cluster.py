@@ -97,7 +97,7 @@ def _dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]
     return _setting(spark, _DROP_SHUFFLE_FILES, "true")
 
 
-def _compiling_wide_stages(spark: SparkSession) -> AbstractContextManager[None]:
+def compiling_wide_stages(spark: SparkSession) -> AbstractContextManager[None]:
     """Actions inside the block run no generated method too long to compile, unless the session sets its own limit."""
     return _setting(spark, _LONGEST_METHOD, spark.conf.get(_LONGEST_METHOD, None) or SESSION_SETTINGS[_LONGEST_METHOD])
 
@@ -134,7 +134,7 @@ def _write_columns(rows: DataFrame) -> tuple[DataFrame, str]:
     own_folder = f"{shared_folder(spark)}/columns-{uuid4().hex}"
     # A dictionary's codes save little on values of four bytes, and hide their repeats from the compression.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "float"}
-    with _dropping_shuffle_files(spark), _compiling_wide_stages(spark):
+    with _dropping_shuffle_files(spark), compiling_wide_stages(spark):
         rows.write.options(**plain).parquet(own_folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(own_folder), own_folder
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from platewise.cluster import cached, checkpointed, cut_lineage, run_together
-from platewise.functions.literals import quoted
+from platewise.cluster import cached, compiling_wide_stages, cut_lineage, run_together
+from platewise.functions.literals import is_in, quoted
 from platewise.operators import downloads
 from platewise.operators.cleaning import clean_pitches, group_measurements, last_pitches, undated_appearances
 from platewise.operators.grouping import aggregate
@@ -102,18 +104,25 @@ def import_pitch_files(spark: SparkSession, source: Source) -> DataFrame:
     differences = ((file.path, " ".join(file.further), " ".join(file.missing)) for file in files)
     headers = workspace.summary(differences, "file string, further string, missing string")
     text = read_as_text(spark, files, keep_malformed=True)
-    typed = {field.name: f"{formats.parsed(field)} AS {quoted(field.name)}" for field in PITCH_FILE}
-    columns = [typed.get(name, quoted(name)) for name in text.columns if name != formats.MALFORMED]
+    numbers = [field for field in PITCH_FILE if not isinstance(field.dataType, StringType)]
+    typed = {field.name: quoted(f"_typed_{field.name}") for field in numbers}
+    parsed = text.selectExpr("*", *(f"{formats.parsed(field)} AS {typed[field.name]}" for field in numbers))
+    fits = (f"isnull({quoted(name)}) = isnull({value})" for name, value in typed.items())
+    checked = parsed.selectExpr("*", f"least(isnull({formats.MALFORMED}), {', '.join(fits)}) AS _sound")
+    # The one pass that writes the table notes where it met unsound records, and only those files are read again.
+    seen, place = Observation(), "concat_ws('/', season, team)"
+    watched = checked.observe(seen, F.expr(f"collect_set(if(_sound, NULL, {place})) AS places"))
+    columns = [f"{typed.get(c, quoted(c))} AS {quoted(c)}" for c in text.columns if c != formats.MALFORMED]
     reason = f"if({formats.MALFORMED} IS NULL, 'misfit in ' || {formats.first_misfit(PITCH_FILE)}, 'malformed')"
-    with checkpointed(text.selectExpr("*", f"{reason} AS _reason")) as records:
-        sound = records.where("_reason IS NULL").selectExpr(*columns)
-        misfits = records.where("_reason IS NOT NULL").withColumn("reason", records["_reason"]).drop("_reason")
-        table, *_ = run_together(
+    with compiling_wide_stages(spark):
+        table, _ = run_together(
             spark,
-            lambda: workspace.export("imported_pitches").replace(sound),
-            lambda: workspace.quarantine("imported_pitches").replace(misfits),
+            lambda: workspace.export("imported_pitches").replace(watched.where("_sound").selectExpr(*columns)),
             lambda: workspace.report("headers", headers),
         )
+        suspects = text.where(is_in(place, seen.get["places"] if files else ()))
+        misfits = suspects.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
+        workspace.quarantine("imported_pitches").replace(misfits)
     return table.read()
 
 

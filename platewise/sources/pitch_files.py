@@ -37,7 +37,8 @@ def _decoded(text: str) -> str:
 
 
 # The path is a URL, in which the name of a partition folder has escapes of its own.
-_SEASON, _FOLDER, _FILE = (f"regexp_extract(_metadata.file_path, {_LOCATION}, {group})" for group in (1, 2, 3))
+_END_OF_PATH = "substring_index(_metadata.file_path, '/', -3)"
+_SEASON, _FOLDER, _FILE = (f"regexp_extract({_END_OF_PATH}, {_LOCATION}, {group})" for group in (1, 2, 3))
 _SEASON_AND_TEAM_OF_PATH = [f"int({_SEASON}) AS season", f"{_decoded(_decoded(_FOLDER))} || {_decoded(_FILE)} AS team"]
 
 
