@@ -8,10 +8,12 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from platewise.cluster import tasks_for
+from platewise.functions.literals import is_in
 from platewise.operators.counters import counters_for, statistic, tally
 from platewise.operators.joins import TASK, look_up
 from platewise.operators.rolling import with_requested_days, with_trailing_totals
-from platewise.operators.skew import HotKeys, ready_to_group
+from platewise.operators.skew import HotKeys, estimate_load, key_hash
 from platewise.vocabulary import OUTCOME_OF_STAT
 
 PAIR = ("batter", "pitcher")
@@ -103,12 +105,20 @@ class EarlierHeadToHead(_PairHistory):
     def fit(self, appearances: DataFrame) -> DataFrame:
         """One row per pair and day on which they met, with the day's counters and the ``totals`` before it.
 
-        Unless a pair is hot, one shuffle serves both for counting the days and for adding them up.
+        One shuffle serves both for counting the days and for adding them up. Only the rows of hot pairs go another
+        way: they are counted where they lie, which leaves a few rows per day.
         """
+        meetings, counters = appearances.select(*PAIR_DAY, "events"), counters_for(self.stats)
+        load = estimate_load(meetings, PAIR)
+        (hot_pairs,) = load.hot_keys
+        is_hot = is_in(key_hash(PAIR), list(hot_pairs))
         # A task holds each day's counters three times: in both halves of the aggregate, and in the window's sort.
-        width = 3 * (len(PAIR_DAY) + len(self.totals))
-        meetings = ready_to_group(appearances.select(*PAIR_DAY, "events"), PAIR, width)
-        return self._with_record(tally(meetings, PAIR_DAY, counters_for(self.stats)))
+        tasks = tasks_for(meetings.sparkSession, load.rows * 3 * (len(PAIR_DAY) + len(counters)))
+        others = meetings.where(f"NOT ({is_hot})").repartition(tasks, *PAIR)
+        records = self._with_record(tally(others, PAIR_DAY, counters))
+        if not hot_pairs:
+            return records
+        return records.unionByName(self._with_record(tally(meetings.where(is_hot), PAIR_DAY, counters)))
 
     def extend(self, fitted: DataFrame, requests: DataFrame) -> DataFrame:
         """The table to ``attach`` to rows that were not fitted: the record for each pair and date among them."""
