@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -73,10 +74,15 @@ def _placing_by(number: str, tasks: int, small: Sequence[str]) -> Callable[[Data
     return lambda rows: placed(rows.drop(TASK), f"pmod({number}, {tasks})", tasks, small)
 
 
-def _pitcher_unless_hot(key: Sequence[str], hot_pitchers: HotKeys) -> str:
-    """A pitcher's rows of a game are alike, and compress well if they travel together. Hot ones go by the whole key."""
-    pitcher = key_hash(["pitcher"])
-    return f"if({is_in(pitcher, list(hot_pitchers))}, {key_hash(key)}, {pitcher})"
+def _player_unless_hot(role: str, key: Sequence[str], hot_players: HotKeys | None) -> str:
+    """A player's rows that are alike compress well if they travel together. Hot ones go by the whole key.
+
+    So do all rows, if it is not known which players are hot.
+    """
+    if hot_players is None:
+        return key_hash(key)
+    player = key_hash([role])
+    return f"if({is_in(player, list(hot_players))}, {key_hash(key)}, {player})"
 
 
 class Sifted(NamedTuple):
@@ -199,7 +205,12 @@ class FeatureSet:
         return find_hot_keys(appearances, ["pitcher"])[0]
 
     def attach(
-        self, rows: DataFrame, fitted: Mapping[str, DataFrame], load: Load, hot_pitchers: HotKeys | None = None
+        self,
+        rows: DataFrame,
+        fitted: Mapping[str, DataFrame],
+        load: Load,
+        hot_pitchers: HotKeys | None = None,
+        hot_batters: HotKeys | None = None,
     ) -> DataFrame:
         """Add every history's features to rows that the tables were fitted to.
 
@@ -208,6 +219,7 @@ class FeatureSet:
         first, since each such join shuffles the columns that came before it.
 
         Given the ``hot_pitchers`` of all fitted rows, a history without dates is joined by pitcher and without sorting.
+        Given the ``hot_batters`` of these rows instead, it is joined by batter.
         """
         spark, (*hot_keys, hot_days) = rows.sparkSession, load.hot_keys
         crowded = bool(hot_days) or load.rows_of_largest_key > MAX_ROWS_PER_DAY
@@ -217,15 +229,15 @@ class FeatureSet:
         rows, restore = narrowed(rows, _SMALL_NUMBERS)
         small = [name for history in self.histories for name in history.totals]
         to_days = _placing_by(key_hash(["game_date"]), tasks_for(spark, load.rows * len(self.columns)), small)
+        role, hot_players = ("batter", hot_batters) if hot_pitchers is None else ("pitcher", hot_pitchers)
         for number, (history, hot) in enumerate(by_key, start=1):
             table = fitted[history.name]
             if not (hot or crowded):
                 tasks = tasks_for(spark, load.rows * len(rows.columns))
-                if hot_pitchers is None:
-                    rows, table = map(_placing_by(key_hash(history.key), tasks, small), (rows, table))
-                else:
-                    place = _placing_by(_pitcher_unless_hot(history.key, hot_pitchers), tasks, small)
-                    rows, table = place(rows), place(table).hint("shuffle_hash")
+                place = _placing_by(_player_unless_hot(role, history.key, hot_players), tasks, small)
+                rows, table = place(rows), place(table)
+                if hot_pitchers is not None:
+                    table = table.hint("shuffle_hash")
             if by_day and number == len(by_key):
                 rows = history.attach(rows, table, hot, move=to_days)
             else:
@@ -236,11 +248,16 @@ class FeatureSet:
             rows = history.attach(rows, to_days(fitted[history.name]).hint("shuffle_hash"))
         return restore(rows.drop(TASK))
 
-    def answer(self, requests: DataFrame, fitted: Mapping[str, DataFrame]) -> DataFrame:
-        """Add every history's features to any rows, whatever their players and dates."""
-        load, extended = run_together(
+    def answer(self, requests: DataFrame, fitted: Mapping[str, DataFrame], by_batter: bool = False) -> DataFrame:
+        """Add every history's features to any rows, whatever their players and dates.
+
+        ``by_batter`` keeps a batter's requests together, which saves room if many differ only in their pitcher.
+        """
+        load, hot_batters, *tables = run_together(
             requests.sparkSession,
             lambda: self.load(requests),
-            lambda: {history.name: history.extend(fitted[history.name], requests) for history in self.histories},
+            lambda: find_hot_keys(requests, ["batter"])[0] if by_batter else None,
+            *(partial(history.extend, fitted[history.name], requests) for history in self.histories),
         )
-        return self.attach(requests, extended, load)
+        extended = {history.name: table for history, table in zip(self.histories, tables)}
+        return self.attach(requests, extended, load, hot_batters=hot_batters)

@@ -16,7 +16,7 @@ from platewise.config import DateRange
 from platewise.functions.literals import literal
 from platewise.operators.counters import EPSILON, counters_for, statistic, tally
 from platewise.operators.grouping import aggregate
-from platewise.operators.joins import look_up
+from platewise.operators.joins import broadcast_if_small, look_up
 from platewise.operators.skew import HotKeys
 from platewise.vocabulary import OPPOSING_HAND, OUTCOME_OF_STAT
 
@@ -72,10 +72,11 @@ def with_requested_days(
     """The daily counters that the requests need, plus an empty row marked ``requested`` for each requested day.
 
     A window over the result answers for idle days and unknown players too, and requests never count as history.
-    ``reach`` is the length of the longest window, if there is one.
+    ``reach`` is the length of the longest window, if there is one. Unless the requests have very many keys, the
+    counters are picked where they lie, and only the window shuffles them.
     """
     days = requests.select(*keys, "game_date").distinct()
-    spans = aggregate(days, keys, first_day="min(game_date)", last_day="max(game_date)")
+    spans = broadcast_if_small(aggregate(requests, keys, first_day="min(game_date)", last_day="max(game_date)"))
     conditions = [*(f"daily.{key} = spans.{key}" for key in keys), "game_date < last_day"]
     if reach is not None:
         conditions.append(f"game_date >= first_day - {reach}")

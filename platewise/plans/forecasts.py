@@ -36,10 +36,13 @@ class Forecaster:
     def unscorable(self, matchups: DataFrame) -> DataFrame:
         return self._situation.sift(matchups, allow_nulls=False).rejected
 
-    def predict(self, matchups: DataFrame, carried: Sequence[str] = ("matchup_id",)) -> Sifted:
-        """The ``carried`` columns, the ``predicted`` label and ``p_<outcome>``; and the rows that cannot be scored."""
+    def predict(self, matchups: DataFrame, carried: Sequence[str] = ("matchup_id",), by_batter: bool = False) -> Sifted:
+        """The ``carried`` columns, the ``predicted`` label and ``p_<outcome>``; and the rows that cannot be scored.
+
+        ``by_batter`` suits matchups of which many differ only in their pitcher.
+        """
         usable, rejected = self._situation.sift(matchups, allow_nulls=False)
-        rows = self._feature_set.answer(usable, self._statistics)
+        rows = self._feature_set.answer(usable, self._statistics, by_batter)
         scored = score(rows, self._feature_set.columns, self._network, carried)
         return Sifted(scored.selectExpr(*carried, "predicted", *PROBABILITIES), rejected)
 
@@ -80,14 +83,15 @@ def rank_relievers(spark: SparkSession, source: Source, staffs: int = 5) -> Data
     day. ``place`` 1 is the best choice. Matchups that cannot be scored as planned are left out.
     """
     workspace = Workspace(spark, source)
-    forecaster, planned = Forecaster(workspace), workspace.read("planned_matchups")
+    forecaster, planned = Forecaster(workspace), workspace.read("planned_matchups").drop("requested_at")
     planned = planned.join(forecaster.unscorable(planned).select("matchup_id"), "matchup_id", "left_anti")
     relieved = planned.join(recent_teammates(workspace.appearances, planned, staffs), ["pitcher", "game_date"])
     relieved = relieved.drop("pitcher", "p_throws").withColumnsRenamed(
         {"candidate": "pitcher", "candidate_throws": "p_throws"}
     )
     choices = planned.selectExpr("*", "true AS is_planned").unionByName(relieved.selectExpr("*", "false AS is_planned"))
-    scored, _ = forecaster.predict(cut_lineage(choices), ["matchup_id", "pitcher", "is_planned", "p_throws"])
+    carried = ["matchup_id", "pitcher", "is_planned", "p_throws"]
+    scored, _ = forecaster.predict(cut_lineage(choices), carried, by_batter=True)
     woba = f"{_EXPECTED_WOBA} AS woba"
     rated = scored.selectExpr("matchup_id", "pitcher AS candidate", "is_planned", "p_throws", woba)
     return rated.selectExpr("*", "row_number() OVER (PARTITION BY matchup_id ORDER BY woba, candidate) AS place")
