@@ -22,7 +22,15 @@ from platewise.operators.head_to_head import AllTimeHeadToHead, EarlierHeadToHea
 from platewise.operators.joins import TASK, broadcast_if_small, narrowed, placed
 from platewise.operators.parks import PARK_FEATURES, park_lookup, with_park_factors
 from platewise.operators.rolling import LONG_TERM_STATS, SHORT_TERM_STATS, RollingHistory
-from platewise.operators.skew import HotKeys, Load, estimate_load, find_hot_keys, key_hash
+from platewise.operators.skew import (
+    HotKeys,
+    Load,
+    estimate_load,
+    find_hot_keys,
+    key_hash,
+    with_every_salt,
+    with_salt_from,
+)
 from platewise.vocabulary import OUTCOME_OF_STAT, ROLES
 
 History = RollingHistory | AllTimeHeadToHead | EarlierHeadToHead
@@ -85,6 +93,19 @@ def _player_unless_hot(role: str, key: Sequence[str], hot_players: HotKeys | Non
     return f"if({is_in(player, list(hot_players))}, {key_hash(key)}, {player})"
 
 
+def _placed_alike(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: HotKeys, number: str, tasks: int, small: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, in the task of their ``number``. A hot key's days are dealt out from that task onwards."""
+    if hot:
+        # With more slices than tasks, a task would get the table's row twice.
+        slices = {hashed: min(count, tasks) for hashed, count in hot.items()}
+        rows, table = with_salt_from(rows, key, slices, "game_date"), with_every_salt(table, key, slices)
+        number = f"pmod({number}, {tasks}) + _salt"
+    place = _placing_by(number, tasks, small)
+    return place(rows).drop("_salt"), place(table).drop("_salt")
+
+
 class Sifted(NamedTuple):
     """The rows that can get features, and the others as they came, with a ``reason``."""
 
@@ -222,7 +243,7 @@ class FeatureSet:
         Given the ``hot_batters`` of these rows instead, it is joined by batter.
         """
         spark, (*hot_keys, hot_days) = rows.sparkSession, load.hot_keys
-        crowded = bool(hot_days) or load.rows_of_largest_key > MAX_ROWS_PER_DAY
+        crowded = bool(hot_days) or load.rows_of_largest_key[-1] > MAX_ROWS_PER_DAY
         by_day = [history for history in self.histories if "game_date" in history.key and not crowded]
         by_key = [(history, hot) for history, hot in zip(self.histories, hot_keys) if history not in by_day]
         by_key.sort(key=lambda join: sum(map(len, join[0].blocks.values())))
@@ -232,10 +253,10 @@ class FeatureSet:
         role, hot_players = ("batter", hot_batters) if hot_pitchers is None else ("pitcher", hot_pitchers)
         for number, (history, hot) in enumerate(by_key, start=1):
             table = fitted[history.name]
-            if not (hot or crowded):
+            if not crowded:
                 tasks = tasks_for(spark, load.rows * len(rows.columns))
-                place = _placing_by(_player_unless_hot(role, history.key, hot_players), tasks, small)
-                rows, table = place(rows), place(table)
+                home = _player_unless_hot(role, history.key, hot_players)
+                rows, table = _placed_alike(rows, table, history.key, hot, home, tasks, small)
                 if hot_pitchers is not None:
                     table = table.hint("shuffle_hash")
             if by_day and number == len(by_key):

@@ -28,10 +28,10 @@ SLICES_PER_TASK = 8
 
 
 class Load(NamedTuple):
-    """What a sample tells: roughly the rows in all and of the largest key, and the hot keys of each set of columns."""
+    """What a sample tells: roughly the rows in all, and per set of columns the most rows of a key and the hot keys."""
 
     rows: int
-    rows_of_largest_key: int
+    rows_of_largest_key: list[int]
     hot_keys: list[HotKeys]
 
 
@@ -53,8 +53,10 @@ def estimate_load(rows: DataFrame, *key_sets: Sequence[str]) -> Load:
         if hashed is not None and tasks_filled > 1 and count >= MIN_SAMPLED_ROWS:
             hot_keys[key_set][hashed] = ceil(SLICES_PER_TASK * tasks_filled)
     sampled = max((count for _, _, count in largest), default=0)
-    of_one_key = max((count for _, hashed, count in largest if hashed is not None), default=0)
-    return Load(round(sampled / SAMPLE_SHARE), round(of_one_key / SAMPLE_SHARE), hot_keys)
+    # A set without a key among the largest has none that is larger than the last of them.
+    of_one_key = dict.fromkeys(range(len(key_sets)), largest[-1]["count"] if largest else 0)
+    of_one_key |= {key_set: count for key_set, hashed, count in reversed(largest) if hashed is not None}
+    return Load(round(sampled / SAMPLE_SHARE), [round(count / SAMPLE_SHARE) for count in of_one_key.values()], hot_keys)
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
@@ -82,6 +84,11 @@ def with_salt(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys) -> DataFr
     return with_ticket(rows).selectExpr("* EXCEPT (_ticket)", f"int(_ticket % {_slice_count(keys, hot_keys)}) AS _salt")
 
 
+def with_salt_from(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, column: str) -> DataFrame:
+    """Like ``with_salt`` but without its sort: the slice follows from a ``column`` of which no value is hot."""
+    return rows.selectExpr("*", f"pmod({key_hash([column])}, {_slice_count(keys, hot_keys)}) AS _salt")
+
+
 def with_every_salt(table: DataFrame, keys: Sequence[str], hot_keys: HotKeys) -> DataFrame:
     """The other side of a join with salted rows: a hot key's row once for each of its slices."""
     return table.selectExpr("*", f"explode(sequence(0, {_slice_count(keys, hot_keys)} - 1)) AS _salt")
