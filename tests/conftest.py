@@ -82,24 +82,28 @@ def losing_shuffles(spark):
         stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
         return any(stage and stage.currentAttemptId for stage in stages)
 
-    def lose_until(finished: Event):
+    def met_a_loss(earlier_jobs: set[int]) -> bool:
+        return any(map(repeated_a_stage, set(tracker.getJobIdsForGroup()) - earlier_jobs))
+
+    def lose_until(finished: Event, earlier_jobs: set[int]):
         pause = 0.3
         while not finished.wait(pause):
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            # The pauses grow, so that even a slow machine gets through.
-            pause *= 1.25
+            # Losses come quickly until one hits. Then the pauses grow, so that even a slow machine gets through.
+            if met_a_loss(earlier_jobs):
+                pause *= 1.25
 
     @contextmanager
     def losing():
         finished, earlier_jobs = Event(), set(tracker.getJobIdsForGroup())
         with ThreadPoolExecutor(1) as pool:
-            losses = pool.submit(lose_until, finished)
+            losses = pool.submit(lose_until, finished, earlier_jobs)
             try:
                 yield
             finally:
                 finished.set()
             losses.result()
-        assert any(map(repeated_a_stage, set(tracker.getJobIdsForGroup()) - earlier_jobs)), "no task met a loss"
+        assert met_a_loss(earlier_jobs), "no task met a loss"
 
     return losing
 
